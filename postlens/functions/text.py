@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 # In Java patterns, \s is the space and U+0009 to U+000D. No-break and ideographic spaces are not in it.
 _SEPARATOR = r"\s"
-# The look-behind starts a match only at the head of a run, so long inner runs cost linear time.
-_TRAILING_SEPARATORS = r"(?<!\s)\s++\z"
+_SEPARATORS = " \t\n\v\f\r"
 _BLANK = r"\A\s*+\z"
 _HASHTAG = r"(?<!\S)#[\p{L}\p{M}\p{N}_]+"
 
@@ -40,7 +39,7 @@ def tokens(text: str = "text") -> Column:
     failing: empty text has one empty token, and text of separators alone has none.
     """
     filled = F.coalesce(text, F.lit(""))
-    pieces = F.split(F.regexp_replace(lower_case(filled), _TRAILING_SEPARATORS, ""), _SEPARATOR)
+    pieces = F.split(F.rtrim(lower_case(filled), F.lit(_SEPARATORS)), _SEPARATOR)
     return F.when((F.col(text) != "") & is_blank(text), F.array()).otherwise(pieces)
 
 

@@ -26,6 +26,11 @@ TREE_DEPTH = 5
 LOGISTIC_PENALTY = 0.01
 LOGISTIC_ITERATIONS = 10
 
+# Every task returns a dense gradient of 2 MB in each iteration. So tasks should be neither more than the rows
+# justify, nor all report to one place.
+_MIN_ROWS_PER_GRADIENT = 25_000
+_AGGREGATION_DEPTH = 3
+
 _PLAIN, _MEDIA = "0.0", "1.0"
 _VECTOR_FOLDER = "word_vectors"
 
@@ -92,16 +97,16 @@ def majority_label(examples: DataFrame) -> float:
     return float(2 * n_media > n_rows)
 
 
-def _training_tokens(examples: DataFrame) -> DataFrame:
-    """``(tokens, label)`` rows. An empty sample or fold learns from one plain post, and so always answers 0."""
-    if examples.isEmpty():
-        examples = small_table(examples.sparkSession, [("", 0.0)], "text string, label double")
-    return with_tokens(examples).select("tokens", "label")
+def _no_examples(spark: SparkSession) -> DataFrame:
+    """What an empty sample or fold learns from instead: one plain post, so that the model always answers 0."""
+    return small_table(spark, [([""], 0.0)], "tokens array<string>, label double")
 
 
 def _grow_tree(tokenized: DataFrame, vectors: WordVectors, seed: int) -> MediaModel:
     learner = DecisionTreeClassifier(labelCol="indexed_label", maxDepth=TREE_DEPTH, impurity="gini", seed=seed)
     with cached(vectors.with_features(tokenized).select("features", "label")) as embedded:
+        if embedded.isEmpty():
+            return _grow_tree(_no_examples(tokenized.sparkSession), vectors, seed)
         by_frequency = [_MEDIA, _PLAIN] if majority_label(embedded) else [_PLAIN, _MEDIA]
         indexer = StringIndexerModel.from_labels(by_frequency, "label", "indexed_label")
         return MediaModel(PipelineModel([indexer, learner.fit(indexer.transform(embedded))]), vectors)
@@ -114,18 +119,33 @@ def fit_tree(
 
     Unless ``vectors`` are given, they are learned from the same rows.
     """
+    tokenized = with_tokens(examples.select("text", "label")).drop("text")
     if vectors is not None:
-        return _grow_tree(_training_tokens(examples), vectors, seed)
-    with cached(_training_tokens(examples)) as tokenized:
+        return _grow_tree(tokenized, vectors, seed)
+    with cached(tokenized):
         return _grow_tree(tokenized, fit_word_vectors(tokenized, max_core=max_core, seed=seed), seed)
 
 
-def fit_logistic(examples: DataFrame, penalty: float = LOGISTIC_PENALTY) -> MediaModel:
-    """A logistic regression with an L2 ``penalty`` on hashed token counts, from ``(text, label)`` rows."""
-    hashing = hasher()
-    learner = LogisticRegression(maxIter=LOGISTIC_ITERATIONS, regParam=penalty, family="binomial")
-    regression = learner.fit(hashing.transform(_training_tokens(examples)))
+def hash_examples(examples: DataFrame) -> DataFrame:
+    """Put the logistic model's ``features`` in the place of ``text``. They can serve any number of fits."""
+    return hasher().transform(with_tokens(examples)).drop("text", "tokens")
+
+
+def fit_hashed(hashed: DataFrame, penalty: float = LOGISTIC_PENALTY) -> MediaModel:
+    """A logistic regression with an L2 ``penalty``, from cached ``(features, label)`` rows."""
+    spark, n_rows = hashed.sparkSession, hashed.count()
+    training = hashed if n_rows else hasher().transform(_no_examples(spark))
+    learner = LogisticRegression(
+        maxIter=LOGISTIC_ITERATIONS, regParam=penalty, family="binomial", aggregationDepth=_AGGREGATION_DEPTH
+    )
+    regression = learner.fit(training.coalesce(n_rows // _MIN_ROWS_PER_GRADIENT + 1))
     # The training summary holds the session, which would be shipped with every scoring task. That fails in
     # Spark 4.1 once the session has used an Observation.
-    regression._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return MediaModel(PipelineModel([hashing, regression]))
+    regression._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return MediaModel(PipelineModel([hasher(), regression]))
+
+
+def fit_logistic(examples: DataFrame, penalty: float = LOGISTIC_PENALTY) -> MediaModel:
+    """A logistic regression on hashed token counts, from ``(text, label)`` rows."""
+    with cached(hash_examples(examples.select("text", "label"))) as hashed:
+        return fit_hashed(hashed, penalty)

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text
+from postlens.session import spread
 
 HASHED_FEATURES = 2**18
 
 
 def with_tokens(rows: DataFrame) -> DataFrame:
     """Add ``tokens``, the list that all models read, from ``text``."""
-    return rows.withColumn("tokens", text.tokens())
+    return spread(rows).withColumn("tokens", text.tokens())
+
+
+def explode_tokens(tokenized: DataFrame, *kept: str) -> DataFrame:
+    """One ``token`` row per occurrence, after the ``kept`` columns."""
+    # From a plain explode, Spark infers a filter for empty lists that cuts every text up twice more.
+    return tokenized.select(*kept, F.explode_outer("tokens").alias("token")).where(F.col("token").isNotNull())
 
 
 def hasher() -> HashingTF:

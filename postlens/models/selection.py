@@ -13,11 +13,18 @@ from itertools import product
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import clock
-from postlens.models.classifiers import MediaModel, fit_logistic, fit_tree, majority_label
+from postlens.models.classifiers import (
+    LOGISTIC_PENALTY,
+    fit_hashed,
+    fit_logistic,
+    fit_tree,
+    hash_examples,
+    majority_label,
+)
 from postlens.models.evaluation import confusion
 from postlens.operators import sampling
 from postlens.session import cached, small_table
@@ -36,8 +43,8 @@ def _run_all(spark: SparkSession, run: Callable[[Trial], Outcome], trials: Seque
         return [future.result() for future in started]
 
 
-def _measure(model: MediaModel, examples: DataFrame) -> Row:
-    return confusion(model.score(examples)).first()
+def _try_logistic(hashed: DataFrame, train: Column, test: Column, penalty: float = LOGISTIC_PENALTY) -> Row:
+    return confusion(fit_hashed(hashed.where(train), penalty).predict(hashed.where(test))).first()
 
 
 def compare_models(training: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -58,12 +65,11 @@ def tune_penalty(examples: DataFrame, penalties: Sequence[float] = PENALTIES, n_
     """Cross-validate the logistic model's penalty. The ``best`` has most right answers, then the largest penalty."""
     spark = examples.sparkSession
     trials = list(product(penalties, range(n_folds)))
-    with cached(examples.select("text", "label", sampling.fold(n_folds).alias("fold"))) as folded:
+    with cached(hash_examples(examples.select("text", "label", sampling.fold(n_folds).alias("fold")))) as folded:
 
         def validate(trial: tuple[float, int]) -> Row:
             penalty, fold = trial
-            held_out = F.col("fold") == fold
-            return _measure(fit_logistic(folded.where(~held_out), penalty), folded.where(held_out))
+            return _try_logistic(folded, F.col("fold") != fold, F.col("fold") == fold, penalty)
 
         outcomes = dict(zip(trials, _run_all(spark, validate, trials), strict=True))
 
@@ -86,7 +92,7 @@ def learning_curve(training: DataFrame, fresh: DataFrame, percents: Sequence[int
 
     def trial(percent: int) -> tuple:
         sample = sampling.sample_rows(training, percent / 100, sampling.SEED)
-        outcome = _measure(fit_tree(sample), fresh)
+        outcome = confusion(fit_tree(sample).score(fresh)).first()
         return percent, sample.count(), outcome.n_scored, outcome.n_media, outcome.n_correct, outcome.accuracy
 
     schema = "sample_pct int, n_train bigint, n_scored bigint, n_media bigint, n_correct bigint, accuracy double"
@@ -108,12 +114,11 @@ def daily_backtest(examples: DataFrame) -> DataFrame:
     """Score each UTC day of ``ts`` with a logistic model that has learned from all earlier days and nothing else."""
     spark = examples.sparkSession
     with_day = examples.where(F.col("ts").isNotNull()).select("text", "label", clock.utc_day("ts").alias("post_day"))
-    with cached(with_day) as dated:
+    with cached(hash_examples(with_day)) as dated:
 
         def trial(testable: tuple[date, int]) -> tuple:
             day, n_train = testable
-            model = fit_logistic(dated.where(F.col("post_day") < day))
-            outcome = _measure(model, dated.where(F.col("post_day") == day))
+            outcome = _try_logistic(dated, F.col("post_day") < day, F.col("post_day") == day)
             return day, n_train, outcome.n_scored, outcome.n_media, outcome.n_correct, outcome.accuracy
 
         rows = _run_all(spark, trial, _testable_days(dated))

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.models.features import with_tokens
+from postlens.models.features import explode_tokens, with_tokens
 from postlens.operators.sampling import SEED
 from postlens.session import cached, small_table, work_dir
 from postlens.sources.files import Files
@@ -45,7 +45,7 @@ class WordVectors:
         return self.core.getVectorSize()
 
     def _core_table(self) -> DataFrame:
-        return self.core.getVectors().select("word", vector_to_array("vector")).toDF("token", "vector")
+        return self.core.getVectors().select("word", F.unwrap_udt("vector")["values"]).toDF("token", "vector")
 
     def table(self) -> DataFrame:
         """``(token, vector)`` for every token."""
@@ -68,11 +68,8 @@ class WordVectors:
         one text is very common.
         """
         keyed = tokenized.withColumn("_text_key", F.unhex(F.sha2(F.to_json("tokens"), 256)))
-        occurrences = (
-            keyed.select("_text_key", "tokens")
-            .distinct()
-            .select("_text_key", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token"))
-        )
+        texts = keyed.select("_text_key", "tokens").distinct().withColumn("n_tokens", F.size("tokens"))
+        occurrences = explode_tokens(texts, "_text_key", "n_tokens")
         known = occurrences.join(F.broadcast(self._core_table()), "token")
         if self.tail is not None:
             known = known.unionByName(self.outside_core(occurrences).join(self.tail, "token"))
@@ -101,7 +98,7 @@ class WordVectors:
 
 def occurrence_counts(tokenized: DataFrame) -> DataFrame:
     """``(token, c)`` over the ``tokens`` of all rows."""
-    return tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("c"))
+    return explode_tokens(tokenized).groupBy("token").agg(F.count("*").alias("c"))
 
 
 @dataclass(frozen=True)
@@ -130,7 +127,7 @@ def _choose_core(tokenized: DataFrame, max_core: int) -> _Core:
 
 def _fit_tail(tokenized: DataFrame, vectors: WordVectors, seed: int) -> DataFrame:
     contexts = vectors.with_features(tokenized).select("tokens", vector_to_array("features").alias("context"))
-    occurrences = vectors.outside_core(contexts.select("context", F.explode("tokens").alias("token")))
+    occurrences = vectors.outside_core(explode_tokens(contexts, "context"))
     # As in word2vec, a token starts from a small random vector, which is all it has if it keeps no company.
     components = (
         F.avg(F.col("context")[axis]) + F.hash("token", F.lit(seed), F.lit(axis)) * (_UNTRAINED_SCALE / 2**31)

@@ -1,4 +1,8 @@
-"""How language use differs from place to place. Only posts with a point on the globe take part."""
+"""How language use differs from place to place. Only posts with a point on the globe take part.
+
+Terms are counted per cell first. After that even the commonest term has one row per cell, 32,768 at most at
+length 3, so gathering a term's rows in one task is safe at any table size.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.functions.geohash import Grid
 from postlens.operators.density import cell_counts, in_cells
 from postlens.operators.ordering import top_per_group
-from postlens.operators.totals import most_frequent, with_group_totals
+from postlens.operators.totals import most_frequent
+from postlens.session import spread
 
 # Regions are compared all with all, so their number must stay small: 1,024 at this length.
 MAX_REGION_LENGTH = 2
@@ -23,17 +28,15 @@ _TERMS_PER_PRODUCT = 512
 
 def _count_per_cell(posts: DataFrame, length: int, items: Column, name: str) -> DataFrame:
     """``(geohash, <name>, c)`` over the array of ``items`` that each post yields."""
-    used = in_cells(posts, length).select("geohash", F.explode(items).alias(name))
+    used = in_cells(spread(posts.select("location", "text")), length).select("geohash", F.explode(items).alias(name))
     return used.groupBy("geohash", name).agg(F.count("*").alias("c"))
 
 
 def distinctive_terms(posts: DataFrame, length: int, k: int = 10, min_posts: int = 3) -> DataFrame:
     """Per cell, the ``k`` terms whose posts are most concentrated in it."""
     counts = _count_per_cell(posts, length, text.distinct_terms(), "term")
-    common = counts.where(F.col("c") >= min_posts)
-    rated = with_group_totals(common, "term", "geohash", among=counts, anywhere=(F.sum, "c")).withColumn(
-        "concentration", F.col("c") / F.col("anywhere")
-    )
+    anywhere = F.sum("c").over(Window.partitionBy("term"))
+    rated = counts.withColumn("concentration", F.col("c") / anywhere).where(F.col("c") >= min_posts)
     ranked = top_per_group(rated, "geohash", [F.desc("concentration"), F.desc("c"), "term"], k)
     return ranked.select("geohash", "rank", "term", "c", "concentration")
 
@@ -59,7 +62,7 @@ def hashtag_density(posts: DataFrame, length: int) -> DataFrame:
     counts = _count_per_cell(posts, length, text.hashtags(), "hashtag")
     cells = cell_counts(posts, length).withColumnRenamed("c", "cell_posts")
     return (
-        with_group_totals(counts, "hashtag", "geohash", largest=(F.max, "c"))
+        counts.withColumn("largest", F.max("c").over(Window.partitionBy("hashtag")))
         .join(cells, "geohash")
         .select(
             "hashtag",
@@ -104,7 +107,7 @@ def language_similarity(posts: DataFrame, length: int = MAX_REGION_LENGTH) -> Da
         raise ValueError(f"regions are geohashes of at most {MAX_REGION_LENGTH} characters, not {length}")
     number = F.col("x") * 2 ** Grid(length).y_bits + F.col("y")
     counts = (
-        in_cells(posts, length)
+        in_cells(spread(posts.select("location", "text")), length)
         .withColumn("cell", number)
         .select("cell", "geohash", F.explode(text.terms()).alias("term"))
         .groupBy("cell", "geohash", "term")

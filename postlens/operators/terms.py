@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import clock, text
 from postlens.operators import records
 from postlens.operators.ordering import top_per_group
-from postlens.operators.totals import overall, with_group_totals
+from postlens.operators.totals import overall
 from postlens.operators.vocabulary import dated_terms
+from postlens.session import freeze, spread
 
 
 def media_counts(posts: DataFrame, min_posts: int) -> DataFrame:
     """``(term, n_posts, n_media)`` for each term that at least ``min_posts`` posts hold."""
     return (
-        posts.select("has_media", F.explode(text.distinct_terms()).alias("term"))
+        spread(posts.select("has_media", "text"))
+        .select("has_media", F.explode(text.distinct_terms()).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_posts"), F.count_if("has_media").alias("n_media"))
         .where(F.col("n_posts") >= min_posts)
@@ -45,16 +49,31 @@ def trending(posts: DataFrame, k: int = 20, min_users: int = 3) -> DataFrame:
 
 def pair_counts(posts: DataFrame) -> DataFrame:
     """``(first_term, second_term, c)`` for all terms that directly follow each other in a post."""
-    termed = posts.select(text.terms().alias("terms"))
+    termed = spread(posts.select("text")).select(text.terms().alias("terms"))
     pairs = termed.select(F.inline(text.adjacent_pairs("terms")).alias("first_term", "second_term"))
     return pairs.groupBy("first_term", "second_term").agg(F.count("*").alias("c"))
 
 
 def collocations(posts: DataFrame, min_count: int = 5) -> DataFrame:
     """Pairs of terms with at least ``min_count`` occurrences, and their ``lift`` over chance."""
-    pairs = pair_counts(posts)
-    common = pairs.where(F.col("c") >= min_count)
-    common = with_group_totals(common, "first_term", "second_term", among=pairs, starting=(F.sum, "c"))
-    common = with_group_totals(common, "second_term", "first_term", among=pairs, ending=(F.sum, "c"))
-    lift = F.col("c") / F.col("starting") * (overall(pairs, F.sum("c")) / F.col("ending"))
-    return common.select("first_term", "second_term", "c", lift.alias("lift"))
+    first, second = F.col("first_term"), F.col("second_term")
+    # Each pair also counts towards its two margins and the grand total, with null standing for any term.
+    patterns = product((first, F.lit(None)), (second, F.lit(None)))
+    tallies = F.array(*(F.struct(a.alias("first_term"), b.alias("second_term")) for a, b in patterns))
+    is_common = F.col("c") >= min_count
+    # Rare pairs, which are most pairs, go no further. A common pair's margins are common too.
+    common = freeze(
+        pair_counts(posts)
+        .select(F.inline(tallies), "c")
+        .where(is_common | first.isNull() | second.isNull())
+        .groupBy(first, second)
+        .agg(F.sum("c").alias("c"))
+        .where(is_common)
+    )
+    starts = common.where(second.isNull()).select(first, F.col("c").alias("starting"))
+    ends = common.where(first.isNull()).select(second, F.col("c").alias("ending"))
+    total = overall(common.where(first.isNull() & second.isNull()), F.sum("c"))
+    lift = F.col("c") / F.col("starting") * (total / F.col("ending"))
+    # Both sides of these joins are plain scans, so adaptive execution can split a hot term.
+    joined = common.join(starts, "first_term").join(ends, "second_term")
+    return joined.select(first, second, "c", lift.alias("lift"))

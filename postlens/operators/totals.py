@@ -17,27 +17,22 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def with_group_totals(
-    rows: DataFrame, group: str, member: str, among: DataFrame | None = None, **totals: Total
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, group: str, member: str, **totals: Total) -> DataFrame:
     """Add each of ``totals``, such as ``(F.sum, "c")`` or ``(F.max, "c")``, over the row's ``group``.
 
-    The totals are taken ``among`` the rows of a larger table if ``rows`` is only a selection from it.
-
     A group is cut into pieces by the hash of ``member``, which must tell its rows apart. Only the pieces'
     subtotals meet in one task, and the rows are joined to the total piece by piece, so a group of any
     size spreads over the cluster while a small one is not copied at all.
     """
-    piece = F.pmod(F.xxhash64(member), F.lit(shuffle_width(rows.sparkSession))).alias("_piece")
-    population = rows if among is None else among
-    subtotals = population.groupBy(group, piece).agg(
+    pieces = rows.withColumn("_piece", F.pmod(F.xxhash64(member), F.lit(shuffle_width(rows.sparkSession))))
+    subtotals = pieces.groupBy(group, "_piece").agg(
         *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
     )
     whole_group = Window.partitionBy(group)
     summed = subtotals.withColumns(
         {name: aggregate(name).over(whole_group) for name, (aggregate, _) in totals.items()}
     )
-    return rows.select("*", piece).join(summed, [group, "_piece"]).drop("_piece")
+    return pieces.join(summed, [group, "_piece"]).drop("_piece")
 
 
 def most_frequent(member: str, count: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.session import shuffle_width
+from postlens.session import bulk_listing, shuffle_width
 from postlens.sources.corpus import EARLY_COLUMNS, with_current_names
 from postlens.sources.files import Files
 
@@ -39,11 +39,12 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     ``root`` may also be an archive packed into plain files that hold the window as a column.
     """
     files = Files(spark)
-    if not files.glob(f"{root}/{_OLD_FOLDERS}"):
-        return _read_new(spark, root, mixed=False)
-    if not files.glob(f"{root}/{_NEW_FOLDERS}"):
-        return _read_old(spark, root)
-    return _read_new(spark, root, mixed=True).unionByName(_read_old(spark, root))
+    with bulk_listing(spark):
+        if not files.matches_any(f"{root}/{_OLD_FOLDERS}"):
+            return _read_new(spark, root, mixed=False)
+        if not files.matches_any(f"{root}/{_NEW_FOLDERS}"):
+            return _read_old(spark, root)
+        return _read_new(spark, root, mixed=True).unionByName(_read_old(spark, root))
 
 
 def cluster_by_folder(rows: DataFrame, folder_column: str) -> DataFrame:

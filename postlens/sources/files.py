@@ -33,6 +33,10 @@ class Files:
         system, location = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
+    def matches_any(self, pattern: str) -> bool:
+        system, location = self._resolve(pattern)
+        return bool(system.globStatus(location))
+
     def require_apart(self, source: str, target: str) -> None:
         """Refuse a target that is, holds or lies inside the source, since writing it would damage the source."""
         first, second = (self._resolve(path)[1].toString().rstrip("/") + "/" for path in (source, target))

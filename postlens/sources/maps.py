@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.density import densest_first
-from postlens.session import work_dir
+from postlens.session import bulk_listing, shuffle_width, work_dir
 from postlens.sources.files import Files
 
 FEATURE = (
@@ -57,6 +57,7 @@ def write_tiles(features: DataFrame, folder: str, length: int, tile_length: int)
     after = F.when(F.lead("c").over(in_tile).isNull(), f"\n{_TAIL}").otherwise(",")
     lines = (
         features.withColumn("tile", F.substring("geohash", 1, tile_length))
+        .repartition(shuffle_width(features.sparkSession), "tile")
         .withColumn("line", F.concat(before, F.to_json("feature"), after))
         .sortWithinPartitions("tile", *densest_first())
         .select("tile", "line")
@@ -87,9 +88,10 @@ def read_map(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per Feature of a tiled export, with its ``tile`` and its ``feature_no`` in that document."""
-    lines = spark.read.schema("value string, tile string").text(folder)
+    with bulk_listing(spark):
+        lines = spark.read.text(folder, recursiveFileLookup=True)
     placed = lines.where(F.col("value").startswith(_INDENT)).select(
-        "tile",
+        F.regexp_extract("_metadata.file_path", r"/tile=(\w+)/[^/]+$", 1).alias("tile"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line_no"),
         F.from_json(F.rtrim("value", F.lit(",")), FEATURE, {"mode": "FAILFAST"}).alias("feature"),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlens import schemas
+from postlens.session import setting
 
 TABLES = {
     "posts": schemas.POST,
@@ -33,6 +35,15 @@ def supplied(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of the block."""
+    with ExitStack() as stack:
+        for key, value in values.items():
+            stack.enter_context(setting(spark, key, value))
+        yield
+
+
 def at(seconds: float) -> datetime:
     """The instant so many seconds into 2024."""
     return NEW_YEAR + timedelta(seconds=seconds)
