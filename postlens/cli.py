@@ -50,6 +50,7 @@ _LINE_FORMAT = _argument("--format", "how the lines are stored", choices=["parqu
 _ARCHIVE = _argument("archive", "folder of the window archive")
 _CORPUS = _argument("corpus", "folder of the corpus")
 _MODEL = _argument("model", "folder of the saved model")
+_SAVE = _argument("--model", "folder in which to save the model")
 _OUTPUT = _argument("output", "where to write")
 _LENGTH = _argument("length", "characters per geohash", type=int, choices=range(1, MAX_LENGTH + 1), metavar="length")
 _DRAIN = _argument("--drain", "stop once everything that has landed is processed", action="store_true")
@@ -203,15 +204,15 @@ def _train_tree(spark: SparkSession, args: Namespace) -> None:
     _show("tree", trained.model.classifier.toDebugString)
 
 
-@_command("train-tree-on-shared-vectors", _CORPUS)
+@_command("train-tree-on-shared-vectors", _CORPUS, _SAVE)
 def _train_tree_on_shared_vectors(spark: SparkSession, args: Namespace) -> None:
     """Embed the whole corpus first, then train and evaluate a decision tree."""
-    trained = training.train_tree_on_shared_vectors(spark, args.corpus)
+    trained = training.train_tree_on_shared_vectors(spark, args.corpus, args.model)
     _show_training(trained)
     _show("tree", trained.model.classifier.toDebugString)
 
 
-@_command("train-logistic", _CORPUS, _argument("--model", "folder in which to save the model"))
+@_command("train-logistic", _CORPUS, _SAVE)
 def _train_logistic(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate a logistic regression on hashed token counts."""
     _show_training(training.train_logistic(spark, args.corpus, args.model))

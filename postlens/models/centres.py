@@ -32,8 +32,8 @@ _RESULT = "cluster_id int, x double, y double, z double, n_posts bigint, sum_sq
 def _first_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
     mean = array_to_vector(F.array(F.avg("x"), F.avg("y"), F.avg("z")))
     summary = freeze(points.groupBy("geohash").agg(mean.alias("features"), F.count("*").alias("weight")))
-    if summary.isEmpty():
-        return []
+    if len(cells := summary.take(k + 1)) <= k:
+        return [cell.features.toArray().tolist() for cell in cells]
     return [centre.tolist() for centre in KMeans(k=k, weightCol="weight", seed=seed).fit(summary).clusterCenters()]
 
 

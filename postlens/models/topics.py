@@ -1,57 +1,115 @@
-"""Topics of the posts by latent Dirichlet allocation, and their shares from region to region."""
+"""The topics that posts are about, and their shares from region to region.
+
+A post of a dozen words is too short to mix topics, so the model is a mixture of unigrams: each post draws all
+its terms from one topic. It is fitted by expectation maximisation with naive Bayes as the inner step (Nigam et
+al., "Text Classification from Labeled and Unlabeled Documents using EM", 2000).
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.operators.density import with_geohash
 from postlens.operators.sampling import SEED
-from postlens.session import cached, small_table
+from postlens.session import cached, small_table, spread
 
-N_TOPICS = 12
-MAX_TERMS = 2**16
+N_TOPICS = 16
+N_PASSES = 8
 TYPICAL_TERMS = 10
 
+# The model's size is fixed by these: the terms that carry topics are the commonest ones that recur.
+MAX_TERMS = 2**16
+MIN_TEXTS_PER_TERM = 5
+
+_SMOOTHING = 0.05
+_NEGLIGIBLE_WEIGHT = 1e-3
+
+_TOPIC = "topic int, typical_terms array<string>, corpus_share double"
+
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The terms that carry topics, and the topics over them."""
+    """The terms that carry topics, and each topic's distribution over them."""
 
     vectorizer: CountVectorizerModel
-    lda: LDAModel
+    mixture: NaiveBayesModel
+
+    def describe(self, n_terms: int = TYPICAL_TERMS) -> list[tuple[int, list[str], float]]:
+        """Each topic's number, its typical terms, and its share of the distinct texts.
+
+        A term is typical if it is frequent in the topic and more so than overall, which leaves out filler words.
+        """
+        vocabulary = self.vectorizer.vocabulary
+        shares, usage = np.exp(self.mixture.pi.toArray()), np.exp(self.mixture.theta.toArray())
+        typicality = usage * np.log(usage / (shares @ usage))
+        return [
+            (topic, [vocabulary[term] for term in np.argsort(-scores, kind="stable")[:n_terms]], float(shares[topic]))
+            for topic, scores in enumerate(typicality)
+        ]
+
+    def with_topic(self, posts: DataFrame) -> DataFrame:
+        """Add each post's likeliest ``topic``; null if it has none of the model's terms."""
+        judged = self.mixture.transform(self.vectorizer.transform(_with_terms(spread(posts))))
+        topic = F.when(F.size(_term_numbers()) > 0, F.col("prediction").cast("int"))
+        return judged.select(*posts.columns, topic.alias("topic"))
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
-    return posts.where(F.col("text").isNotNull()).withColumn("terms", text.distinct_terms())
-
-
-def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS, seed: int = SEED) -> TopicModel:
-    """Learn topics from the distinct texts, over the terms that are neither rare nor everywhere."""
-    with cached(_with_terms(posts.select("text").distinct()).select("terms")) as texts:
-        counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=3, maxDF=0.02, vocabSize=MAX_TERMS)
-        vectorizer = counter.fit(texts)
-        learner = LDA(k=n_topics, maxIter=10, subsamplingRate=0.25, learningOffset=1, seed=seed)
-        return TopicModel(vectorizer, learner.fit(vectorizer.transform(texts)))
-
-
-def regional_shares(model: TopicModel, posts: DataFrame, length: int) -> DataFrame:
-    """Each topic's typical terms, and its share among the posts of each cell."""
-    vocabulary = model.vectorizer.vocabulary
-    described = model.lda.describeTopics(TYPICAL_TERMS).collect()
-    rows = [(row.topic, [vocabulary[index] for index in row.termIndices]) for row in described]
-    typical = small_table(posts.sparkSession, rows, "topic int, typical_terms array<string>")
-    mixed = model.lda.transform(model.vectorizer.transform(_with_terms(with_geohash(posts, length))))
-    weights = (
-        mixed.select("geohash", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-        .groupBy("geohash", "topic")
-        .agg(F.sum("weight").alias("weight"))
+    return posts.withColumn("terms", F.coalesce(text.distinct_terms(), F.array()))
+
+
+def _term_numbers() -> Column:
+    return F.unwrap_udt("features")["indices"]
+
+
+def _fit_mixture(texts: DataFrame, n_topics: int, seed: int) -> NaiveBayesModel:
+    learner = NaiveBayes(labelCol="topic", weightCol="weight", smoothing=_SMOOTHING)
+    # Texts start in the topic of one of their terms, picked by its hash. Dealing them out at random would make
+    # all topics of a large corpus start alike.
+    picked_term = F.array_min(F.transform(_term_numbers(), lambda term: F.xxhash64(term, F.lit(seed))))
+    mixture = learner.fit(texts.withColumns({"topic": F.pmod(picked_term, F.lit(n_topics)), "weight": F.lit(1.0)}))
+    for _ in range(N_PASSES):
+        chances = F.posexplode_outer(vector_to_array("probability")).alias("topic", "weight")
+        weighted = mixture.transform(texts).select("features", chances)
+        mixture = learner.fit(weighted.where(F.col("weight") > _NEGLIGIBLE_WEIGHT))
+    return mixture
+
+
+def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS, seed: int = SEED) -> TopicModel | None:
+    """Learn up to ``n_topics`` topics; None if no term recurs. Each text counts once, so copies set no topic."""
+    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_TEXTS_PER_TERM, vocabSize=MAX_TERMS)
+    with cached(_with_terms(posts.select("text").distinct()).select("terms")) as termed:
+        vectorizer = counter.fit(termed)
+        if not vectorizer.vocabulary:
+            return None
+        with cached(vectorizer.transform(termed).select("features")) as counted:
+            # Each task hands on a whole table of term weights in every pass, so there is one task per core.
+            cores = posts.sparkSession.sparkContext.defaultParallelism
+            texts = counted.where(F.size(_term_numbers()) > 0).coalesce(cores)
+            return TopicModel(vectorizer, _fit_mixture(texts, n_topics, seed))
+
+
+def regional_topics(posts: DataFrame, length: int, n_topics: int = N_TOPICS) -> DataFrame:
+    """One row per topic and cell in which it occurs, with the topic's share among the cell's posts that have one.
+
+    The ``geohash`` is null for the posts without a point on the globe.
+    """
+    spark, model = posts.sparkSession, fit_topics(posts, n_topics)
+    if model is None:
+        return small_table(spark, [], f"{_TOPIC}, geohash string, n_posts bigint, region_share double")
+    counts = (
+        with_geohash(model.with_topic(posts.select("location", "text")), length)
+        .groupBy("topic", "geohash")
+        .agg(F.count("topic").alias("n_posts"))
     )
-    share = F.try_divide("weight", F.sum("weight").over(Window.partitionBy("geohash")))
-    return weights.join(F.broadcast(typical), "topic").select("topic", "typical_terms", "geohash", share.alias("share"))
+    in_region = F.sum("n_posts").over(Window.partitionBy("geohash"))
+    shares = counts.withColumn("region_share", F.try_divide("n_posts", in_region))
+    return F.broadcast(small_table(spark, model.describe(), _TOPIC)).join(shares, "topic")

@@ -26,8 +26,9 @@ from postlens.sources.files import Files
 VECTOR_SIZE = 3
 MAX_CORE = 2**18
 
-# Tasks learn on their own and are then averaged, so each needs enough text to learn something.
-MIN_TOKENS_PER_TASK = 10_000
+# Executors learn on their own and are then averaged, so each task needs enough text to learn something.
+# Tasks on one executor share their weights without locks, so only a fit in a single task repeats exactly.
+MIN_TOKENS_PER_TASK = 100_000
 
 _TABLE = "token string, vector array<double>"
 _UNTRAINED_SCALE = 1e-3

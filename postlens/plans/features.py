@@ -51,5 +51,4 @@ def nearest_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the corpus with their typical terms, and each topic's share in each cell of length 2."""
-    posts = tables.posts(spark, data_dir)
-    return topics.regional_shares(topics.fit_topics(posts), posts, 2)
+    return topics.regional_topics(tables.posts(spark, data_dir), 2)

@@ -18,11 +18,11 @@ TEXTS = [
     " leading",
     "a\nb\tc\vd\fe\rf",
     "trailing line end\n",
-    "no break wide　space zero​width next\u0085line\u0085",
-    "ПРИВЕТ привет Éa éa",
+    "no\u00a0break wide\u3000space zero\u200bwidth next\u0085line\u0085",
+    "ПРИВЕТ привет Éa e\u0301a",
     '"quoted" back\\slash &amp;',
-    "#Tag #tag, #tag_2! ##double x#inner # #́mark #ホー #٣",
-    "😀 ￿  z",
+    "#Tag #tag, #tag_2! ##double x#inner # #\u0301mark #ホー #٣",
+    "😀 \uffff \ue000 z",
     "echo echo echo echo echo echo echo",
     "long " * 1500 + "end",
     "w" * 3000,
