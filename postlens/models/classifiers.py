@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.models.features import hasher, with_tokens
-from postlens.models.word_vectors import MAX_CORE, WordVectors, fit_word_vectors
+from postlens.models.word_vectors import MAX_CORE, WordVectors, learn_from_text
 from postlens.operators.sampling import SEED
 from postlens.session import cached, small_table
 from postlens.sources.files import Files
@@ -61,9 +61,9 @@ class MediaModel:
         return examples.withColumn("indexed_label", (F.col("label") == self.media_index).cast("double"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add ``tokens`` and ``features`` from ``text``."""
+        """Add ``features`` from ``text``."""
         featurize = self.pipeline.stages[0].transform if self.vectors is None else self.vectors.with_features
-        return featurize(with_tokens(rows))
+        return featurize(with_tokens(rows)).drop("tokens")
 
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of media, and ``prediction``, a label, from ``features``."""
@@ -91,10 +91,14 @@ class MediaModel:
         return cls(PipelineModel.load(path), WordVectors.load(spark, folder) if Files(spark).exists(folder) else None)
 
 
+def _count_labels(examples: DataFrame) -> tuple[int, int]:
+    return examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+
+
 def majority_label(examples: DataFrame) -> float:
     """The commoner ``label``; 0 on a tie."""
-    n_media, n_rows = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    return float(2 * n_media > n_rows)
+    n_plain, n_media = _count_labels(examples)
+    return float(n_media > n_plain)
 
 
 def _no_examples(spark: SparkSession) -> DataFrame:
@@ -102,14 +106,14 @@ def _no_examples(spark: SparkSession) -> DataFrame:
     return small_table(spark, [([""], 0.0)], "tokens array<string>, label double")
 
 
-def _grow_tree(tokenized: DataFrame, vectors: WordVectors, seed: int) -> MediaModel:
+def _grow_tree(embedded: DataFrame, vectors: WordVectors, seed: int) -> MediaModel:
+    n_plain, n_media = _count_labels(embedded)
+    if not n_plain + n_media:
+        embedded = vectors.with_features(_no_examples(embedded.sparkSession))
+    by_frequency = [_MEDIA, _PLAIN] if n_media > n_plain else [_PLAIN, _MEDIA]
+    indexer = StringIndexerModel.from_labels(by_frequency, "label", "indexed_label")
     learner = DecisionTreeClassifier(labelCol="indexed_label", maxDepth=TREE_DEPTH, impurity="gini", seed=seed)
-    with cached(vectors.with_features(tokenized).select("features", "label")) as embedded:
-        if embedded.isEmpty():
-            return _grow_tree(_no_examples(tokenized.sparkSession), vectors, seed)
-        by_frequency = [_MEDIA, _PLAIN] if majority_label(embedded) else [_PLAIN, _MEDIA]
-        indexer = StringIndexerModel.from_labels(by_frequency, "label", "indexed_label")
-        return MediaModel(PipelineModel([indexer, learner.fit(indexer.transform(embedded))]), vectors)
+    return MediaModel(PipelineModel([indexer, learner.fit(indexer.transform(embedded))]), vectors)
 
 
 def fit_tree(
@@ -119,11 +123,9 @@ def fit_tree(
 
     Unless ``vectors`` are given, they are learned from the same rows.
     """
-    tokenized = with_tokens(examples.select("text", "label")).drop("text")
-    if vectors is not None:
-        return _grow_tree(tokenized, vectors, seed)
-    with cached(tokenized):
-        return _grow_tree(tokenized, fit_word_vectors(tokenized, max_core=max_core, seed=seed), seed)
+    vectors = vectors or learn_from_text(examples, max_core, seed)
+    with cached(vectors.with_features(with_tokens(examples).select("tokens", "label"))) as embedded:
+        return _grow_tree(embedded, vectors, seed)
 
 
 def hash_examples(examples: DataFrame) -> DataFrame:

@@ -17,12 +17,6 @@ def with_tokens(rows: DataFrame) -> DataFrame:
     return spread(rows).withColumn("tokens", text.tokens())
 
 
-def explode_tokens(tokenized: DataFrame, *kept: str) -> DataFrame:
-    """One ``token`` row per occurrence, after the ``kept`` columns."""
-    # From a plain explode, Spark infers a filter for empty lists that cuts every text up twice more.
-    return tokenized.select(*kept, F.explode_outer("tokens").alias("token")).where(F.col("token").isNotNull())
-
-
 def hasher() -> HashingTF:
     """The stage that turns ``tokens`` into a sparse vector of counts, ``features``."""
     return HashingTF(numFeatures=HASHED_FEATURES, inputCol="tokens", outputCol="features")

@@ -1,167 +1,147 @@
-"""Word2vec vectors for every token, however large the vocabulary.
+"""Embedding posts as the mean of their tokens' vectors, however large the vocabulary.
 
-Spark's Word2Vec keeps its whole vocabulary in the memory of every JVM, but one-off links and misspellings
-make the vocabulary of posts grow without end. So the vocabulary is measured first:
+The vocabulary is measured and then cut in two:
 
-* The *core* is the most frequent tokens, at most ``max_core`` of them. Word2Vec learns their vectors, and
-  they are broadcast. If the whole vocabulary fits, that is all, and embedding needs no shuffle.
-* The *tail* is all other tokens. Each gets the mean core vector of the posts it occurs in (after Khodak et
-  al., "A La Carte Embedding", 2018). The tail stays a distributed table and is looked up by a join.
+* The *core* is the most frequent tokens, at most ``max_core`` of them. It is broadcast, so no common token is
+  ever a join key. If the whole vocabulary fits, that is all, and embedding needs no shuffle.
+* The *tail* is all other tokens. It stays a distributed table and is looked up by a join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.models.features import explode_tokens, with_tokens
+from postlens.models.features import with_tokens
+from postlens.models.skipgram import VECTOR_SIZE, token_vectors
 from postlens.operators.sampling import SEED
-from postlens.session import cached, small_table, work_dir
+from postlens.session import freeze
 from postlens.sources.files import Files
 
-VECTOR_SIZE = 3
-MAX_CORE = 2**18
+# A core token takes a 64-bit hash and three floats, whatever its length: 20 MB in all.
+MAX_CORE = 2**20
+
+_TABLE = "token string, c bigint, vector array<double>"
+
+
+def _least_core_count(table: DataFrame, max_core: int) -> int:
+    """The occurrences that put a token in the core; 0 if all tokens fit. Counts are grouped by powers of two."""
+    histogram = table.groupBy(F.length(F.bin("c"))).count().collect()
+    n_tokens = 0
+    for n_bits, n_more in sorted(histogram, reverse=True):
+        n_tokens += n_more
+        if n_tokens > max_core:
+            return 2**n_bits
+    return 0
+
+
+def _broadcast(core: DataFrame) -> Broadcast:
+    """The core's token hashes as an index, and its vectors as a matrix with one row per hash."""
+    compact = core.select(F.xxhash64("token"), F.col("vector").cast("array<float>")).toArrow()
+    hashes, vectors = (column.combine_chunks() for column in compact.columns)
+    keys, rows = np.unique(hashes.to_numpy(), return_index=True)
+    matrix = vectors.flatten().to_numpy().reshape(-1, VECTOR_SIZE)
+    return core.sparkSession.sparkContext.broadcast((pd.Index(keys), matrix[rows]))
+
 
-# Executors learn on their own and are then averaged, so each task needs enough text to learn something.
-# Tasks on one executor share their weights without locks, so only a fit in a single task repeats exactly.
-MIN_TOKENS_PER_TASK = 100_000
+def _look_up(core: Broadcast, tokens: str) -> Column:
+    """A struct of the ``total`` of a row's core vectors, and the positions of the tokens that the core ``lacks``."""
 
-_TABLE = "token string, vector array<double>"
-_UNTRAINED_SCALE = 1e-3
+    @F.arrow_udf("total array<double>, lacks array<int>")
+    def add_up(hashed: pa.Array) -> pa.Array:
+        keys, vectors = core.value
+        n_rows, size = len(hashed), vectors.shape[1]
+        wanted, lengths = hashed.flatten().to_numpy(), hashed.value_lengths().to_numpy()
+        row = np.repeat(np.arange(n_rows), lengths)
+        position = (np.arange(len(wanted)) - (lengths.cumsum() - lengths)[row]).astype(np.int32)
+        place = keys.get_indexer(wanted)
+        found = place >= 0
+        totals = np.stack([np.bincount(row[found], axis, n_rows) for axis in vectors[place[found]].T], 1, dtype=float)
+        total = pa.ListArray.from_arrays(np.arange(n_rows + 1) * size, totals.ravel())
+        lacks = pa.ListArray.from_arrays(row[~found].searchsorted(np.arange(n_rows + 1)), position[~found])
+        return pa.StructArray.from_arrays([total, lacks], ["total", "lacks"])
+
+    return add_up(F.transform(tokens, lambda token: F.xxhash64(token)))
 
 
-@dataclass(frozen=True)
 class WordVectors:
-    """A vector for each token of the text they were learned from."""
+    """Stored ``(token, c, vector)`` rows, ready for looking up."""
 
-    core: Word2VecModel
-    tail: DataFrame | None = None
+    def __init__(self, core: DataFrame, tail: DataFrame | None) -> None:
+        self.core, self.tail = core, tail
+        self._shipped = _broadcast(core)
 
-    @property
-    def size(self) -> int:
-        return self.core.getVectorSize()
+    @classmethod
+    def of(cls, table: DataFrame, max_core: int = MAX_CORE) -> WordVectors:
+        """Cut a stored table of vectors into core and tail."""
+        least = _least_core_count(table, max_core)
+        in_core = F.col("c") >= least
+        return cls(table.where(in_core), table.where(~in_core) if least else None)
 
-    def _core_table(self) -> DataFrame:
-        return self.core.getVectors().select("word", F.unwrap_udt("vector")["values"]).toDF("token", "vector")
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WordVectors:
+        """Read saved vectors. A tail stays on storage, so the folder must outlive its use."""
+        reader, has_tail = spark.read.schema(_TABLE), Files(spark).exists(f"{path}/tail")
+        return cls(reader.parquet(f"{path}/core"), reader.parquet(f"{path}/tail") if has_tail else None)
+
+    def save(self, path: str) -> None:
+        """Write the vectors to a new folder, as plain Parquet tables."""
+        self.core.write.parquet(f"{path}/core")
+        if self.tail is not None:
+            self.tail.write.parquet(f"{path}/tail")
 
     def table(self) -> DataFrame:
-        """``(token, vector)`` for every token."""
-        return self._core_table() if self.tail is None else self._core_table().unionByName(self.tail)
+        """``(token, c, vector)`` for every token."""
+        return self.core if self.tail is None else self.core.unionByName(self.tail)
 
-    def outside_core(self, occurrences: DataFrame) -> DataFrame:
-        """The rows whose ``token`` is not in the core. No hot token is among them."""
-        return occurrences.join(F.broadcast(self._core_table()), "token", "left_anti")
+    def _add_tail(self, summed: DataFrame) -> DataFrame:
+        """Add the vectors of the ``_rare`` tokens to ``_total``, and their number to ``n_known``.
 
-    def with_features(self, tokenized: DataFrame) -> DataFrame:
-        """Add ``features``, the mean of the vectors of ``tokens``. Unknown tokens count as zeros."""
-        if self.tail is None:
-            return self.core.transform(tokenized)
-        return self.embed(tokenized).withColumn("features", array_to_vector("vector")).drop("vector", "n_known")
+        Rows are numbered, so copies of a text do not meet. The numbers are frozen, since a repeated task might
+        deal them out differently. A flood of one unknown token is split by adaptive execution.
+        """
+        numbered = freeze(summed.withColumn("_row", F.monotonically_increasing_id()))
+        total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(VECTOR_SIZE)))
+        found = (
+            numbered.select("_row", F.explode("_rare").alias("token"))
+            .join(self.tail, "token")
+            .groupBy("_row")
+            .agg(F.count("*").cast("int").alias("_n_tail"), total.alias("_tail"))
+        )
+        both = (F.col("_total")[axis] + F.zeroifnull(F.col("_tail")[axis]) for axis in range(VECTOR_SIZE))
+        return numbered.join(found, "_row", "left").withColumns(
+            {"_total": F.array(*both), "n_known": F.col("n_known") + F.zeroifnull("_n_tail")}
+        )
 
     def embed(self, tokenized: DataFrame) -> DataFrame:
-        """Add ``n_known``, the number of ``tokens`` that have a vector, and the mean ``vector`` as a list.
+        """Put ``n_tokens``, ``n_known`` and the mean ``vector`` in the place of ``tokens``.
 
-        Each distinct token list is embedded once. Adaptive execution splits the join back to the rows where
-        one text is very common.
+        Unknown tokens add nothing to the vector, but count in its divisor.
         """
-        keyed = tokenized.withColumn("_text_key", F.unhex(F.sha2(F.to_json("tokens"), 256)))
-        texts = keyed.select("_text_key", "tokens").distinct().withColumn("n_tokens", F.size("tokens"))
-        occurrences = explode_tokens(texts, "_text_key", "n_tokens")
-        known = occurrences.join(F.broadcast(self._core_table()), "token")
-        if self.tail is not None:
-            known = known.unionByName(self.outside_core(occurrences).join(self.tail, "token"))
-        mean = F.array(*(F.sum(F.col("vector")[axis]) / F.col("n_tokens") for axis in range(self.size)))
-        means = known.groupBy("_text_key", "n_tokens").agg(F.count("*").alias("n_known"), mean.alias("vector"))
-        zeros = F.array_repeat(F.lit(0.0), self.size)
-        return (
-            keyed.join(means.drop("n_tokens"), "_text_key", "left")
-            .withColumns({"n_known": F.zeroifnull("n_known").cast("int"), "vector": F.coalesce("vector", zeros)})
-            .drop("_text_key")
+        kept = [name for name in tokenized.columns if name != "tokens"]
+        summed = tokenized.withColumn("_core", _look_up(self._shipped, "tokens")).select(
+            *kept,
+            F.size("tokens").alias("n_tokens"),
+            (F.size("tokens") - F.size("_core.lacks")).alias("n_known"),
+            F.col("_core.total").alias("_total"),
+            F.transform("_core.lacks", lambda position: F.get("tokens", position)).alias("_rare"),
         )
-
-    def save(self, path: str) -> None:
-        """Write the vectors to a new folder."""
-        self.core.save(f"{path}/core")
         if self.tail is not None:
-            self.tail.write.parquet(f"{path}/tail")
+            summed = self._add_tail(summed)
+        mean = F.array(*(F.col("_total")[axis] / F.greatest("n_tokens", F.lit(1)) for axis in range(VECTOR_SIZE)))
+        return summed.select(*kept, "n_tokens", "n_known", mean.alias("vector"))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> WordVectors:
-        """Read saved vectors. The tail stays on storage, so the folder must outlive its use."""
-        has_tail = Files(spark).exists(f"{path}/tail")
-        tail = spark.read.schema(_TABLE).parquet(f"{path}/tail") if has_tail else None
-        return cls(Word2VecModel.load(f"{path}/core"), tail)
-
-
-def occurrence_counts(tokenized: DataFrame) -> DataFrame:
-    """``(token, c)`` over the ``tokens`` of all rows."""
-    return explode_tokens(tokenized).groupBy("token").agg(F.count("*").alias("c"))
-
-
-@dataclass(frozen=True)
-class _Core:
-    """Which tokens Word2Vec learns: those with ``min_count`` occurrences, ``n_occurrences`` in all."""
-
-    min_count: int
-    n_occurrences: int
-
-    @property
-    def is_everything(self) -> bool:
-        return self.min_count == 0
-
-
-def _choose_core(tokenized: DataFrame, max_core: int) -> _Core:
-    """The largest core that fits, from a histogram of the counts by powers of two: at most 63 rows."""
-    octave = (F.length(F.bin("c")) - 1).alias("octave")
-    histogram = occurrence_counts(tokenized).groupBy(octave).agg(F.count("*"), F.sum("c")).collect()
-    n_tokens = n_occurrences = 0
-    for exponent, tokens, occurrences in sorted(histogram, reverse=True):
-        if n_tokens + tokens > max_core:
-            return _Core(2 ** (exponent + 1), n_occurrences)
-        n_tokens, n_occurrences = n_tokens + tokens, n_occurrences + occurrences
-    return _Core(0, n_occurrences)
-
-
-def _fit_tail(tokenized: DataFrame, vectors: WordVectors, seed: int) -> DataFrame:
-    contexts = vectors.with_features(tokenized).select("tokens", vector_to_array("features").alias("context"))
-    occurrences = vectors.outside_core(explode_tokens(contexts, "context"))
-    # As in word2vec, a token starts from a small random vector, which is all it has if it keeps no company.
-    components = (
-        F.avg(F.col("context")[axis]) + F.hash("token", F.lit(seed), F.lit(axis)) * (_UNTRAINED_SCALE / 2**31)
-        for axis in range(vectors.size)
-    )
-    path = work_dir(tokenized.sparkSession, "tail-vectors")
-    occurrences.groupBy("token").agg(F.array(*components).alias("vector")).write.parquet(path)
-    return tokenized.sparkSession.read.schema(_TABLE).parquet(path)
-
-
-def fit_word_vectors(
-    tokenized: DataFrame, size: int = VECTOR_SIZE, max_core: int = MAX_CORE, seed: int = SEED
-) -> WordVectors:
-    """Learn a vector for every token in ``tokens``. The rows are read several times, so cache them."""
-    spark = tokenized.sparkSession
-    core = _choose_core(tokenized, max_core)
-    tasks = min(spark.sparkContext.defaultParallelism, core.n_occurrences // MIN_TOKENS_PER_TASK + 1)
-    learner = Word2Vec(vectorSize=size, numPartitions=tasks, seed=seed, inputCol="tokens", outputCol="features")
-    if core.n_occurrences:
-        model = learner.setMinCount(core.min_count).fit(tokenized)
-    else:
-        # Word2Vec refuses an empty vocabulary. A space can never be a token, so it stands in harmlessly.
-        model = learner.setMinCount(0).fit(small_table(spark, [([" "],)], "tokens array<string>"))
-    vectors = WordVectors(model)
-    return vectors if core.is_everything else WordVectors(model, _fit_tail(tokenized, vectors, seed))
-
-
-def learn_from_text(posts: DataFrame, max_core: int = MAX_CORE) -> WordVectors:
-    """Learn a vector for every token in the ``text`` of posts."""
-    with cached(with_tokens(posts).select("tokens")) as tokenized:
-        return fit_word_vectors(tokenized, max_core=max_core)
+    def with_features(self, tokenized: DataFrame) -> DataFrame:
+        """Put ``features``, the mean vector as Spark ML reads it, in the place of ``tokens``."""
+        embedded = self.embed(tokenized).withColumn("features", array_to_vector("vector"))
+        return embedded.drop("n_tokens", "n_known", "vector")
 
 
-def counted_vectors(posts: DataFrame, vectors: WordVectors, min_count: int = 0) -> DataFrame:
-    """``(token, c, vector)`` for each token with at least ``min_count`` occurrences in the posts."""
-    return occurrence_counts(with_tokens(posts)).where(F.col("c") >= min_count).join(vectors.table(), "token")
+def learn_from_text(posts: DataFrame, max_core: int = MAX_CORE, seed: int = SEED) -> WordVectors:
+    """Learn a vector for every token in the ``text`` of posts."""
+    return WordVectors.of(freeze(token_vectors(with_tokens(posts), seed=seed)), max_core)

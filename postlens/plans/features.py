@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 from postlens.models import topics
 from postlens.models.features import with_hashed_counts, with_tokens
 from postlens.models.neighbours import with_nearest
-from postlens.models.word_vectors import counted_vectors, learn_from_text
+from postlens.models.skipgram import VECTOR_SIZE, token_vectors
+from postlens.models.word_vectors import learn_from_text
 from postlens.plans import sql_parts as sql
 from postlens.sources import tables
 
 
-def _tokenize(rows: DataFrame) -> DataFrame:
-    return with_tokens(rows).select("id", "tokens", F.size("tokens").alias("n_tokens"))
-
-
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post as the list of lower-case tokens that all models read."""
-    return _tokenize(tables.posts(spark, data_dir))
+    return with_tokens(tables.posts(spark, data_dir)).select("id", "tokens", F.size("tokens").alias("n_tokens"))
 
 
 TOKENIZE_POSTS_SQL = f"SELECT id, {sql.TOKENS} AS tokens, len(tokens)::INTEGER AS n_tokens FROM posts"
@@ -32,21 +29,18 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-number word vector for every token of the corpus."""
-    posts = tables.posts(spark, data_dir)
-    return counted_vectors(posts, learn_from_text(posts))
+    return token_vectors(with_tokens(tables.posts(spark, data_dir)))
 
 
 def embed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status as the mean of its tokens' vectors, which are learned from the corpus."""
     vectors = learn_from_text(tables.posts(spark, data_dir))
-    return vectors.embed(_tokenize(tables.statuses(spark, data_dir))).drop("tokens")
+    return vectors.embed(with_tokens(tables.statuses(spark, data_dir)).select("id", "tokens"))
 
 
 def nearest_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token with ten or more occurrences, the five such tokens whose vectors are most like its own."""
-    posts = tables.posts(spark, data_dir)
-    vectors = learn_from_text(posts)
-    return with_nearest(counted_vectors(posts, vectors, min_count=10), "token", vectors.size, k=5)
+    return with_nearest(fit_word_vectors(spark, data_dir).where(F.col("c") >= 10), "token", VECTOR_SIZE, k=5)
 
 
 def discover_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:

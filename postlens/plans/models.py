@@ -48,7 +48,7 @@ def tree_held_out_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_tree_on_shared_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the whole corpus, train a tree on 70% of the ids, and answer for the other 30%."""
     trained = training.train_tree_on_shared_vectors(spark, tables.path(data_dir, "posts"))
-    embedded = trained.all_predictions().withColumn("vector", vector_to_array("features"))
+    embedded = trained.all_features().withColumn("vector", vector_to_array("features"))
     return embedded.selectExpr("id", "label", "vector", "held_out", "prediction AS predicted_label")
 
 

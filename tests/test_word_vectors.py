@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 
 from postlens.models.features import with_tokens
-from postlens.models.word_vectors import MAX_CORE, WordVectors, counted_vectors, learn_from_text
+from postlens.models.skipgram import token_vectors
+from postlens.models.word_vectors import MAX_CORE, WordVectors, learn_from_text
 from postlens.plans import features
 from postlens.sources import tables
 from tests import awkward, plain
-from tests.tools import assert_rows, frame, post, supplied
+from tests.tools import assert_rows, frame, post, settings, supplied
 
 SMALL_CORE = 1_000
 
@@ -21,7 +22,7 @@ SMALL_CORE = 1_000
 @pytest.fixture(scope="module", params=[MAX_CORE, SMALL_CORE], ids=["all_core", "mostly_tail"])
 def vectors(request, spark) -> WordVectors:
     learned = learn_from_text(tables.posts(spark, supplied("sf0.01")), max_core=request.param)
-    assert learned.core.getVectors().count() <= request.param
+    assert learned.core.count() <= request.param
     assert (learned.tail is None) == (request.param == MAX_CORE)
     return learned
 
@@ -37,32 +38,53 @@ def assert_one_usable_vector_per_token(rows: list, token_lists: list[list[str]])
     assert all(len(row.vector) == 3 and np.isfinite(row.vector).all() and any(row.vector) for row in rows)
 
 
-def test_every_token_has_a_vector(spark, vectors, token_lists):
-    rows = counted_vectors(tables.posts(spark, supplied("sf0.01")), vectors).collect()
-    assert_one_usable_vector_per_token(rows, token_lists)
-
-
-def test_tokens_that_are_used_together_lie_together(vectors, token_lists):
-    direction = {token: np.array(vector) / np.linalg.norm(vector) for token, vector in vectors.table().collect()}
+def assert_neighbours_lie_together(rows: list, token_lists: list[list[str]]) -> None:
+    direction = {row.token: np.array(row.vector) / np.linalg.norm(row.vector) for row in rows}
     neighbours = np.mean([direction[a] @ direction[b] for tokens in token_lists for a, b in pairwise(tokens)])
     centre = np.mean([direction[token] for tokens in token_lists for token in tokens], axis=0)
     assert neighbours > centre @ centre + 0.2
 
 
+def test_every_token_has_a_vector(vectors, token_lists):
+    assert_one_usable_vector_per_token(vectors.table().collect(), token_lists)
+
+
+def test_tokens_that_are_used_together_lie_together(vectors, token_lists):
+    assert_neighbours_lie_together(vectors.table().collect(), token_lists)
+
+
+def test_many_shards_average_to_good_vectors_that_repeat(spark, token_lists):
+    tokenized = with_tokens(tables.posts(spark, supplied("sf0.01")))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        first, second = (sorted(token_vectors(tokenized, shard_tokens=3_000).collect()) for _ in range(2))
+    assert first == second
+    assert_one_usable_vector_per_token(first, token_lists)
+    assert_neighbours_lie_together(first, token_lists)
+
+
+def test_tokens_are_never_paired_across_posts(spark):
+    def vector_of_loner(*others: str) -> list[float]:
+        posts = frame(spark, (post(1, text) for text in ["loner", *others] * 20))
+        return token_vectors(with_tokens(posts)).where("token = 'loner'").first().vector
+
+    assert vector_of_loner("a b", "c d e") == vector_of_loner()
+
+
 def test_an_embedding_is_the_mean_with_zeros_for_unknown_tokens(spark, vectors):
-    known = dict(vectors.table().collect())
+    known = {row.token: row.vector for row in vectors.table().collect()}
     texts = awkward.TEXTS * 2 + [row["text"] for row in plain.read(supplied("sf0.001"), "statuses")]
     tokenized = with_tokens(frame(spark, (post(1, text) for text in texts)))
     embedded, featured = vectors.embed(tokenized).collect(), vectors.with_features(tokenized).collect()
 
-    def mean(tokens: list[str]):
+    def mean(text: str | None):
+        tokens = plain.tokens(text)
         total = sum((np.array(known[token]) for token in tokens if token in known), np.zeros(3))
         return pytest.approx(total / max(len(tokens), 1), abs=1e-9)
 
     assert len(embedded) == len(featured) == len(texts)
-    assert all(row.n_known == sum(token in known for token in row.tokens) for row in embedded)
-    assert all(row.vector == mean(row.tokens) for row in embedded)
-    assert all(row.features.toArray() == mean(row.tokens) for row in featured)
+    assert all(row.n_known == sum(token in known for token in plain.tokens(row.text)) for row in embedded)
+    assert all(row.vector == mean(row.text) for row in embedded)
+    assert all(row.features.toArray() == mean(row.text) for row in featured)
 
 
 def test_vectors_survive_saving(spark, vectors, tmp_path):
@@ -73,8 +95,9 @@ def test_vectors_survive_saving(spark, vectors, tmp_path):
 def test_a_vocabulary_without_any_frequent_token_is_all_tail(spark):
     texts = [f"only-{number} once-{number}" for number in range(10)]
     posts = frame(spark, (post(1, text) for text in texts))
-    rows = counted_vectors(posts, learn_from_text(posts, max_core=5)).collect()
-    assert_one_usable_vector_per_token(rows, [text.split() for text in texts])
+    vectors = learn_from_text(posts, max_core=5)
+    assert_one_usable_vector_per_token(vectors.tail.collect(), [text.split() for text in texts])
+    assert {row.n_known for row in vectors.embed(with_tokens(posts)).collect()} == {2}
 
 
 def test_vectors_of_awkward_texts(spark, awkward_dir):
