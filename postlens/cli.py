@@ -191,7 +191,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _show_training(trained: training.Training) -> None:
     _show("class_balance", trained.class_balance())
     with cached(trained.held_out_predictions()) as predictions:
-        _show("held_out_metrics", trained.metrics())
+        _show("held_out_metrics", evaluation.confusion(predictions))
         for title, rows in ("right", evaluation.correct(predictions)), ("wrong", evaluation.incorrect(predictions)):
             _show(f"{rows.count()} {title} predictions", rows)
 

@@ -1,7 +1,7 @@
 """Taking stock of the window archive, on its own and against the corpus.
 
-Bursts crowd single windows and redeliveries crowd single ids, so both sides of every join are reduced
-to distinct keys first, and no window's rows are ever gathered in one place.
+Bursts crowd single windows and redeliveries crowd single ids, so every join looks rows up among distinct
+keys, and no window's rows are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from postlens.functions.clock import WINDOW_MS
 from postlens.operators.ordering import consecutive_pairs, top_per_group
 from postlens.operators.profile import PREVIEW_ROWS
 from postlens.operators.totals import overall
+from postlens.session import freeze
 
 
 def window_preview(archive: DataFrame, n_shown: int = PREVIEW_ROWS) -> DataFrame:
@@ -77,11 +78,12 @@ def reconcile(archive: DataFrame, corpus: DataFrame) -> DataFrame:
     # Structs compare field by field with null equal to null and NaN equal to NaN.
     record = F.struct("id", "user_id", "text", "location.latitude", "location.longitude", "has_media", "ts")
     archived = archive.select("window_end_ms", "id", record.alias("record")).distinct()
-    candidates = within_id_range(corpus, archive)
-    known_ids = candidates.select("id", F.lit(True).alias("known")).distinct()
-    known_records = candidates.select(record.alias("record"), F.lit(True).alias("matched")).distinct()
+    # The corpus dwarfs the archive, so it is read once and cut down to the archived ids before texts are compared.
+    candidates = within_id_range(corpus, archive).join(freeze(archive.select("id").distinct()), "id", "left_semi")
+    known_records = freeze(candidates.select(record.alias("record")).distinct())
+    known_ids = known_records.select("record.id", F.lit(True).alias("known")).distinct()
     return (
-        archived.join(known_records, "record", "left")
+        archived.join(known_records.withColumn("matched", F.lit(True)), "record", "left")
         .join(known_ids, "id", "left")
         .groupBy("window_end_ms")
         .agg(

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import clock
-from postlens.operators.density import in_cells
+from postlens.operators.density import cell_counts, in_cells
 from postlens.operators.ordering import consecutive_pairs
 from postlens.operators.totals import most_frequent, overall
+from postlens.session import freeze
 
 
 def activity_profile(posts: DataFrame) -> DataFrame:
@@ -48,20 +49,22 @@ def cell_media_and_users(posts: DataFrame, length: int) -> DataFrame:
 
 def home_cell_density(posts: DataFrame, length: int) -> DataFrame:
     """Per cell, its residents and visitors and their posts. An author lives where they post most."""
-    visits = in_cells(posts, length).groupBy("geohash", "user_id").agg(F.count("*").alias("n"))
-    homes = visits.groupBy("user_id").agg(most_frequent("geohash", "n").alias("geohash"), F.max("n").alias("n"))
+    visits = cell_counts(posts, length, "user_id")
+    homes = visits.groupBy("user_id").agg(most_frequent("geohash", "c").alias("geohash"), F.max("c").alias("c"))
 
     # Everyone is entered as a visitor, and each home then moves its author over to the residents.
     entries = visits.withColumn("home", F.lit(False)).unionByName(homes.withColumn("home", F.lit(True)))
     sign = F.when(F.col("home"), -1).otherwise(1)
-    n_authors = overall(in_cells(posts, length), F.count_distinct("user_id"))
-    return entries.groupBy("geohash").agg(
-        F.count_if("home").alias("n_residents"),
-        (100 * F.count_if("home") / n_authors).alias("p_residents"),
-        F.sum(sign).alias("n_visitors"),
-        F.sum(F.when(F.col("home"), F.col("n")).otherwise(0)).alias("resident_posts"),
-        F.sum(sign * F.col("n")).alias("visitor_posts"),
+    cells = freeze(
+        entries.groupBy("geohash").agg(
+            F.count_if("home").alias("n_residents"),
+            F.sum(sign).alias("n_visitors"),
+            F.sum(F.when(F.col("home"), F.col("c")).otherwise(0)).alias("resident_posts"),
+            F.sum(sign * F.col("c")).alias("visitor_posts"),
+        )
     )
+    share = (100 * F.col("n_residents") / overall(cells, F.sum("n_residents"))).alias("p_residents")
+    return cells.select("geohash", "n_residents", share, "n_visitors", "resident_posts", "visitor_posts")
 
 
 def cell_flows(posts: DataFrame, length: int) -> DataFrame:

@@ -40,14 +40,14 @@ def in_cells(rows: DataFrame, length: int, point: str = "location") -> DataFrame
     return rows.where(is_on_globe(point)).withColumns(grid.position(point)).withColumn("geohash", grid.encode())
 
 
-def grid_counts(posts: DataFrame, length: int) -> DataFrame:
-    """``(x, y, c)``: the number of posts in each occupied cell, by grid position."""
-    return in_cells(posts, length).groupBy("x", "y").agg(F.count("*").alias("c"))
+def grid_counts(posts: DataFrame, length: int, *per: str) -> DataFrame:
+    """``(x, y, c)``: the number of posts in each occupied cell, by grid position, after the ``per`` columns."""
+    return in_cells(posts, length).groupBy(*per, "x", "y").agg(F.count("*").alias("c"))
 
 
-def cell_counts(posts: DataFrame, length: int) -> DataFrame:
-    """``(geohash, c)``: the number of posts in each occupied cell."""
-    return grid_counts(posts, length).select(Grid(length).encode().alias("geohash"), "c")
+def cell_counts(posts: DataFrame, length: int, *per: str) -> DataFrame:
+    """``(geohash, c)``: the number of posts in each occupied cell, within each group of the ``per`` columns."""
+    return grid_counts(posts, length, *per).select(*per, Grid(length).encode().alias("geohash"), "c")
 
 
 def with_shares(cells: DataFrame) -> DataFrame:
@@ -58,9 +58,7 @@ def with_shares(cells: DataFrame) -> DataFrame:
 
 def ranked_density(posts: DataFrame, length: int) -> DataFrame:
     """Every occupied cell with its count, its shares and its ``rank``, densest first."""
-    return with_shares(with_rank(cell_counts(posts, length), densest_first())).select(
-        "geohash", "c", "p", "p_scaled", "rank"
-    )
+    return with_rank(with_shares(cell_counts(posts, length)), densest_first())
 
 
 def with_bounds(cells: DataFrame, length: int) -> DataFrame:
@@ -115,8 +113,8 @@ def pyramid(posts: DataFrame, max_length: int) -> DataFrame:
 
 def daily_frames(posts: DataFrame, length: int) -> DataFrame:
     """One density map per UTC day, with each cell's change against the calendar day before."""
-    dated = in_cells(posts.where(F.col("ts").isNotNull()), length)
-    cells = dated.groupBy(clock.utc_day("ts").alias("post_day"), "geohash").agg(F.count("*").alias("c"))
+    dated = posts.where(F.col("ts").isNotNull()).withColumn("post_day", clock.utc_day("ts"))
+    cells = freeze(cell_counts(dated, length, "post_day"))
     framed = with_group_totals(cells, "post_day", "geohash", total=(F.sum, "c"), largest=(F.max, "c"))
     return framed.select(
         "post_day",

@@ -52,8 +52,15 @@ def with_running(rows: DataFrame, order: Order, **totals: Running) -> DataFrame:
 
 
 def with_rank(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``rank``, which numbers all rows from 1."""
-    return with_running(rows, order, rank=Running(F.lit(1)))
+    """Add ``rank``, which numbers all rows from 1. Mere counting needs no window, which saves a shuffle."""
+    in_order = sliced(rows, order).sortWithinPartitions(*order)
+    # These numbers run without gaps within a slice, so each slice only has to be shifted into place.
+    numbered = freeze(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    per_slice = numbered.groupBy("_slice").agg(F.count("*").alias("size"), F.max("rank").alias("last"))
+    # One row per shuffle partition: small enough for one task and for a broadcast at any table size.
+    shifts = per_slice.select("_slice", (F.sum("size").over(Window.orderBy("_slice")) - F.col("last")).alias("_shift"))
+    shifted = numbered.join(F.broadcast(shifts), "_slice").withColumn("rank", F.col("rank") + F.col("_shift"))
+    return shifted.drop("_slice", "_shift")
 
 
 def consecutive_pairs(rows: DataFrame, condition: Column) -> DataFrame:

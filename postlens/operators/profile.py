@@ -31,8 +31,7 @@ def _statistics(rows: DataFrame, name: str) -> Column:
         # Ids overflow a 64-bit sum and lose their last digits as doubles. So the sum is a decimal, and the
         # spread is taken from the exact distances to one of the values.
         value = value.cast("decimal(28, 0)")
-        anchor = rows.select(name).dropna().first()
-        spread = (value - (anchor[0] if anchor else 0)).cast("double")
+        spread = (value - rows.select(name).dropna().limit(1).scalar()).cast("double")
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count(name).alias("n"),

@@ -59,6 +59,13 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def freeze_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Freeze ``rows`` partitioned and sorted by ``key``, so that joins on it never shuffle or sort them again."""
+    # A checkpoint remembers its layout only if that was fixed before the plan ran.
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return freeze(rows.repartition(key).sortWithinPartitions(key))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of the block. A cache that the caller made is left alone."""

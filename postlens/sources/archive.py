@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.session import bulk_listing, shuffle_width
+from postlens.session import bulk_listing
 from postlens.sources.corpus import EARLY_COLUMNS, with_current_names
 from postlens.sources.files import Files
+from postlens.sources.folders import cluster_by_folder, replace_folders
 
 WINDOW_COLUMN = "window_end_ms"
 
@@ -47,16 +48,6 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
         return _read_new(spark, root, mixed=True).unionByName(_read_old(spark, root))
 
 
-def cluster_by_folder(rows: DataFrame, folder_column: str) -> DataFrame:
-    """Arrange rows so that a partitioned write gives few files per folder, yet no task a whole burst.
-
-    Ranges of (folder, input partition) keep a small folder in one task and cut a crowded one into as
-    many pieces as its share of the rows calls for, even if all its rows are copies.
-    """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(shuffle_width(rows.sparkSession), folder_column, "_origin").drop("_origin")
-
-
 def replace_windows(posts: DataFrame, root: str) -> None:
     """Make each window that occurs in ``posts`` hold exactly those rows, leaving all others untouched.
 
@@ -64,7 +55,7 @@ def replace_windows(posts: DataFrame, root: str) -> None:
     """
     spark = posts.sparkSession
     rows = cluster_by_folder(posts.select(*schemas.POST_COLUMNS, WINDOW_COLUMN), WINDOW_COLUMN)
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", WINDOW_COLUMN)
+    replace_folders(rows, root, WINDOW_COLUMN)
 
     # A replaced window that also has an old folder would be read twice, so that folder is written empty.
     old_folders = {path.rsplit("/", 1)[1]: path for path in Files(spark).glob(f"{root}/{_OLD_FOLDERS}")}

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.sources.files import Files
 
+# A backlog is worked off in batches of bounded size, so that a failure repeats little and a batch fits in cache.
+BATCH_BYTES_PER_CORE = 2**29
+
 
 def _watch(spark: SparkSession, path: str, kind: str, schema: str, files_per_batch: int | None) -> DataFrame:
     if Files(spark).is_file(path):
@@ -20,8 +23,8 @@ def _watch(spark: SparkSession, path: str, kind: str, schema: str, files_per_bat
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.format(kind).schema(schema)
     if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism).load(path)
 
 
 def read_statuses(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +33,7 @@ def read_statuses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_statuses(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Statuses as they land as Parquet. ``files_per_batch`` spreads a backlog over several batches."""
+    """Statuses as they land as Parquet. ``files_per_batch`` sets the size of a batch by hand."""
     return _watch(spark, path, "parquet", schemas.STATUS, files_per_batch)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -15,62 +16,58 @@ class Files:
         self._path = self._hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _resolve(self, path: str):
+    def resolve(self, path: str):
+        """The path's Hadoop file system, and the path in full."""
         location = self._path(path)
         system = location.getFileSystem(self._settings)
         return system, system.makeQualified(location)
 
     def exists(self, path: str) -> bool:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         return system.exists(location)
 
     def is_file(self, path: str) -> bool:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         return system.isFile(location)
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a Hadoop glob pattern, in name order."""
-        system, location = self._resolve(pattern)
+        system, location = self.resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
     def matches_any(self, pattern: str) -> bool:
-        system, location = self._resolve(pattern)
+        system, location = self.resolve(pattern)
         return bool(system.globStatus(location))
 
     def require_apart(self, source: str, target: str) -> None:
         """Refuse a target that is, holds or lies inside the source, since writing it would damage the source."""
-        first, second = (self._resolve(path)[1].toString().rstrip("/") + "/" for path in (source, target))
+        first, second = (self.resolve(path)[1].toString().rstrip("/") + "/" for path in (source, target))
         if first.startswith(second) or second.startswith(first):
             raise ValueError(f"the output {target} overlaps the input {source}")
 
     def make_folder(self, path: str) -> None:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         system.mkdirs(location)
 
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         system.createNewFile(location)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
-        system, location = self._resolve(source)
+        system, location = self.resolve(source)
         if not system.rename(location, self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def discard(self, folder: str) -> None:
-        """Delete a folder of intermediate files that the caller has made in this run."""
-        system, location = self._resolve(folder)
-        system.delete(location, True)
-
     def join(self, parts: Iterable[str], target: str, head: str, tail: str) -> None:
         """Write ``head``, the bytes of all parts and ``tail`` as one file, in constant memory."""
-        system, location = self._resolve(target)
+        system, location = self.resolve(target)
         output = system.create(location, True)
         try:
             output.write(head.encode())
             for part in parts:
-                part_system, part_location = self._resolve(part)
+                part_system, part_location = self.resolve(part)
                 content = part_system.open(part_location)
                 try:
                     self._hadoop.io.IOUtils.copyBytes(content, output, self._settings, False)
@@ -79,3 +76,14 @@ class Files:
             output.write(tail.encode())
         finally:
             output.close()
+
+
+class Scratch:
+    """A new, uniquely named folder for intermediate files. Only such a folder can be discarded."""
+
+    def __init__(self, files: Files, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+        self._system, self._location = files.resolve(self.path)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)

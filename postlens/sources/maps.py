@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.density import densest_first
-from postlens.session import bulk_listing, shuffle_width, work_dir
-from postlens.sources.files import Files
+from postlens.session import bulk_listing, shared_dir, shuffle_width
+from postlens.sources.files import Files, Scratch
 
 FEATURE = (
     "struct<id: string, geometry: struct<coordinates: array<array<array<double>>>>, properties: struct<"
@@ -32,13 +32,12 @@ def write_map(features: DataFrame, path: str) -> None:
     last = features.orderBy("c", F.desc("geohash")).limit(1).select("geohash").scalar()
     indented = F.replace(F.to_json("feature", {"pretty": "true"}), F.lit("\n"), F.lit(f"\n{_INDENT}"))
     comma = F.when(F.col("geohash") == last, "").otherwise(",")
-    parts = work_dir(spark, "map-parts")
-    features.orderBy(*densest_first()).select(F.concat(F.lit(_INDENT), F.trim(indented), comma)).write.text(
-        parts, compression="none"
-    )
+    entries = features.orderBy(*densest_first()).select(F.concat(F.lit(_INDENT), F.trim(indented), comma))
     files = Files(spark)
-    files.join(sorted(files.glob(f"{parts}/part-*"), key=_part_number), path, _HEAD, f"{_TAIL}\n")
-    files.discard(parts)
+    parts = Scratch(files, shared_dir(spark), "map-parts")
+    entries.write.text(parts.path, compression="none")
+    files.join(sorted(files.glob(f"{parts.path}/part-*"), key=_part_number), path, _HEAD, f"{_TAIL}\n")
+    parts.discard()
 
 
 def _part_number(path: str) -> int:

@@ -42,10 +42,9 @@ def start_archive(
     sink = AppendSink(output, folder_column=WINDOW_COLUMN)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sink(batch, batch_id)
-            if preview is not None:
-                preview(window_preview(batch))
+        sink(batch, batch_id)
+        if preview is not None:
+            preview(window_preview(batch))
 
     rows = records.to_archive_rows(statuses, clock.event_time() if by_event_time else "received_at")
     return runner.for_each_batch(rows, store, output, drain)
@@ -105,7 +104,7 @@ def start_first_deliveries(statuses: DataFrame, output: str, *, drain: bool = Fa
     An id stays in the folder of the batch that first brought it. A batch thus adds one folder, and rewrites
     an older one only to put an earlier delivery in the place of a later one.
     """
-    sink = MergeSink(output, "first_batch", replacing("id"))
+    sink = MergeSink(output, "first_batch", replacing("id"), gather=False)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stored = read_table(batch.sparkSession, output, "id bigint, received_at timestamp, first_batch bigint")

@@ -14,7 +14,7 @@ from postlens import schemas
 from postlens.functions import clock, text
 from postlens.operators import density, records, sketches, vocabulary
 from postlens.operators.ordering import top_per_group
-from postlens.session import cached, freeze, setting
+from postlens.session import cached, freeze_by_key, setting
 from postlens.streaming import runner
 from postlens.streaming.sinks import (
     AppendSink,
@@ -141,18 +141,22 @@ def read_density(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_window_words(statuses: DataFrame, output: str, *, drain: bool = False) -> StreamingQuery:
-    """Count every word per five-minute window of arrival. All are kept, since late rows can lift any to the top."""
-    sink = MergeSink(output, "period_ms", combining(["period_ms", "window_end_ms", "word"], c=F.sum))
+    """Count every word per five-minute window of arrival. All are kept, since late rows can lift any to the top.
+
+    A window spans only a few batches, so each batch appends its counts and reading adds them up.
+    """
+    sink = AppendSink(output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sink(with_period(vocabulary.word_counts(batch, "window_end_ms"), clock.HOUR_MS), batch_id)
+        sink(vocabulary.word_counts(batch, "window_end_ms"), batch_id)
 
     return runner.for_each_batch(records.with_window(statuses).select("window_end_ms", "text"), store, output, drain)
 
 
 def read_top_words(spark: SparkSession, output: str, k: int = vocabulary.TOP_WORDS) -> DataFrame:
     """The ``k`` most frequent words of each window so far."""
-    counts = read_table(spark, output, "window_end_ms bigint, word string, c bigint")
+    stored = read_table(spark, output, "window_end_ms bigint, word string, c bigint")
+    counts = stored.groupBy("window_end_ms", "word").agg(F.sum("c").alias("c"))
     return top_per_group(counts, "window_end_ms", [F.desc("c"), "word"], k).select("window_end_ms", "rank", "word", "c")
 
 
@@ -183,10 +187,10 @@ def read_frequent_words(
 def start_unknown_tokens(statuses: DataFrame, corpus: DataFrame, output: str, *, drain: bool = False) -> StreamingQuery:
     """Count per window of arrival the tokens, and those among them that no post of ``corpus`` has.
 
-    The vocabulary is too large to broadcast. It is built once, and each batch is counted per token before
-    the join, so a common token sends one row per window.
+    The vocabulary is too large to broadcast. It is built and partitioned once, so only the batches are shuffled.
+    Each is counted per token before the join, so a common token sends one row per window.
     """
-    known = freeze(vocabulary.token_vocabulary(corpus)).withColumn("known", F.lit(True))
+    known = freeze_by_key(vocabulary.token_vocabulary(corpus), "token").withColumn("known", F.lit(True))
     sink = window_sink(output, n_statuses=F.sum, n_tokens=F.sum, n_unknown=F.sum)
 
     def store(batch: DataFrame, batch_id: int) -> None:

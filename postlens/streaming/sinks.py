@@ -8,7 +8,6 @@ its marked output and merely finishes publishing it.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from postlens.functions import clock
 from postlens.session import cached, small_table
-from postlens.sources.archive import cluster_by_folder
-from postlens.sources.files import Files
+from postlens.sources.files import Files, Scratch
+from postlens.sources.folders import cluster_by_folder, replace_folders
 from postlens.streaming.runner import BatchAction, checkpoint_of
 
 # How stored rows and a batch's rows, in that order, become the new stored rows.
@@ -39,7 +38,7 @@ class _Staging:
 
     def __init__(self, output: str, table: str) -> None:
         self._folder = f"{checkpoint_of(output)}/staged{table.removeprefix(output)}"
-        self._own_attempt: str | None = None
+        self._own_attempt: Scratch | None = None
 
     def stage(self, files: Files, batch_id: int, write: Callable[[str], None]) -> str:
         """The folder with the batch's output. ``write`` fills it, unless an earlier attempt already has."""
@@ -47,11 +46,11 @@ class _Staging:
             return markers[0].removesuffix(f"/{_COMPLETE}")
         if self._own_attempt is not None:
             # A new batch starts only after the one before has been committed.
-            files.discard(self._own_attempt)
-        self._own_attempt = f"{self._folder}/{batch_id}-{uuid.uuid4().hex[:12]}"
-        write(self._own_attempt)
-        files.touch(f"{self._own_attempt}/{_COMPLETE}")
-        return self._own_attempt
+            self._own_attempt.discard()
+        self._own_attempt = Scratch(files, self._folder, str(batch_id))
+        write(self._own_attempt.path)
+        files.touch(f"{self._own_attempt.path}/{_COMPLETE}")
+        return self._own_attempt.path
 
 
 class AppendSink:
@@ -91,32 +90,34 @@ class MergeSink:
 
     The table is the stream's ``output`` folder itself, or its subfolder ``name``.
     ``merge`` may add to stored values: a repeated batch is published again but never merged again.
+    With ``gather``, a folder's rows are brought together first, so that rewriting it never multiplies its files.
     """
 
-    def __init__(self, output: str, folder_column: str, merge: Merge, name: str | None = None) -> None:
+    def __init__(
+        self, output: str, folder_column: str, merge: Merge, name: str | None = None, gather: bool = True
+    ) -> None:
         self.table = f"{output}/{name}" if name else output
         self._folder_column = folder_column
         self._merge = merge
+        self._gather = gather
         self._staging = _Staging(output, self.table)
 
     def _publish(self, rows: DataFrame) -> None:
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.table, "overwrite", self._folder_column)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._merge(stored, changes).hint("rebalance", self._folder_column)
+        arranged = rows.hint("rebalance", self._folder_column) if self._gather else rows
+        replace_folders(arranged, self.table, self._folder_column)
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         if batch_id == 0:
             # The first batch depends on no stored row, so writing it twice does no harm.
-            self._publish(self._merged(changes.limit(0), changes))
+            self._publish(self._merge(changes.limit(0), changes))
             return
         with cached(changes):
             touched = [folder for (folder,) in changes.select(self._folder_column).distinct().collect()]
             if not touched:
                 return
             stored = spark.read.schema(changes.schema).parquet(self.table)
-            merged = self._merged(stored.where(F.col(self._folder_column).isin(touched)), changes)
+            merged = self._merge(stored.where(F.col(self._folder_column).isin(touched)), changes)
             staged = self._staging.stage(Files(spark), batch_id, merged.write.parquet)
         self._publish(spark.read.schema(merged.schema).parquet(staged))
 

@@ -8,8 +8,9 @@ import pytest
 
 from postlens import schemas
 from postlens.jobs import archive as jobs
-from postlens.sources.archive import cluster_by_folder, read_archive
+from postlens.sources.archive import read_archive
 from postlens.sources.corpus import read_corpus
+from postlens.sources.folders import cluster_by_folder
 from tests.tools import assert_rows, at, point, post, status, window, write_parquet
 
 UNDATED_POST = schemas.POST.removesuffix(", ts timestamp")

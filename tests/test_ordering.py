@@ -49,3 +49,9 @@ def test_group_totals_leave_a_hot_group_spread_over_tasks(spark):
     assert result.count() == 8_000
     assert_rows(result.drop("id").distinct(), expected)
     assert result.where("group = 0").select(F.spark_partition_id()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 3, 1_000])
+def test_ranks_cross_the_seams(spark, n_rows):
+    ranked = ordering.with_rank(spark.range(n_rows), [F.desc("id")])
+    assert_rows(ranked, [(number, n_rows - number) for number in range(n_rows)])
