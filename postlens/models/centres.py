@@ -1,7 +1,8 @@
 """Centres of posting activity: k-means on the points as unit vectors, so that no meridian or pole is a border.
 
-Spark's KMeans first runs on a summary with one weighted point per coarse cell, where its many passes cost
-next to nothing. Lloyd steps over all the points then settle those centres, usually within two passes.
+Lloyd steps over all the points settle the centres. They start from the best of several tries on a summary with
+one weighted point per coarse cell, so a pass or two is usually enough. Spark's KMeans cannot be given a start, and
+its own seeding ignores weights: it spends centres on stray points while leaving towns without one.
 """
 
 from __future__ import annotations
@@ -9,15 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlens.functions.geohash import unit_vector
 from postlens.operators.density import in_cells
 from postlens.operators.sampling import SEED
-from postlens.session import freeze, small_table
+from postlens.session import small_table
 
 Centre = Sequence[float]
 
@@ -25,16 +25,37 @@ Centre = Sequence[float]
 TOLERANCE = 1e-3
 MAX_PASSES = 100
 
+# The summary has at most 32^3 = 32,768 rows, whatever the size of the table.
 _SUMMARY_LENGTH = 3
+_TRIES = 8
+# Cells that meet in a corner can stand for one and the same point. They keep a chance of being drawn.
+_LEAST_SQUARE = 1e-30
 _RESULT = "cluster_id int, x double, y double, z double, n_posts bigint, sum_sq double, total_posts bigint"
 
 
+def _try_centres(places: np.ndarray, weights: np.ndarray, k: int, dice: np.random.Generator) -> tuple[float, list]:
+    """The cost and the centres of one run of weighted k-means++."""
+    centres, squares = np.empty((k, 3)), np.full(len(places), 4.0)
+    for number in range(k):
+        odds = weights * squares.clip(min=_LEAST_SQUARE)
+        centres[number] = dice.choice(places, p=odds / odds.sum())
+        squares = np.minimum(squares, ((places - centres[number]) ** 2).sum(axis=1))
+    for _ in range(MAX_PASSES):
+        nearest = ((centres**2).sum(axis=1) - 2 * places @ centres.T).argmin(axis=1)
+        sizes = np.bincount(nearest, weights, k)[:, None]
+        sums = np.stack([np.bincount(nearest, weights * axis, k) for axis in places.T], axis=1)
+        before, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        if np.array_equal(before, centres):
+            break
+    return weights @ ((places - centres[nearest]) ** 2).sum(axis=1), centres.tolist()
+
+
 def _first_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
-    mean = array_to_vector(F.array(F.avg("x"), F.avg("y"), F.avg("z")))
-    summary = freeze(points.groupBy("geohash").agg(mean.alias("features"), F.count("*").alias("weight")))
-    if len(cells := summary.take(k + 1)) <= k:
-        return [cell.features.toArray().tolist() for cell in cells]
-    return [centre.tolist() for centre in KMeans(k=k, weightCol="weight", seed=seed).fit(summary).clusterCenters()]
+    cells = points.groupBy("geohash").agg(*map(F.avg, "xyz"), F.count("*")).drop("geohash").collect()
+    if len(cells) <= k:
+        return sorted(cell[:3] for cell in cells)
+    summary, dice = np.array(sorted(cells)), np.random.default_rng(seed)
+    return min(_try_centres(summary[:, :3], summary[:, 3], k, dice) for _ in range(_TRIES))[1]
 
 
 def _gather(points: DataFrame, centres: list[Centre]) -> list[Row]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.models.features import with_tokens
 from postlens.models.skipgram import VECTOR_SIZE, token_vectors
+from postlens.operators.lookups import with_keys_of
 from postlens.operators.sampling import SEED
 from postlens.session import freeze
 from postlens.sources.files import Files
@@ -106,10 +107,10 @@ class WordVectors:
         deal them out differently. A flood of one unknown token is split by adaptive execution.
         """
         numbered = freeze(summed.withColumn("_row", F.monotonically_increasing_id()))
+        rare = numbered.select("_row", F.explode("_rare").alias("token"))
         total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(VECTOR_SIZE)))
         found = (
-            numbered.select("_row", F.explode("_rare").alias("token"))
-            .join(self.tail, "token")
+            rare.join(with_keys_of(self.tail, rare, "token"), "token")
             .groupBy("_row")
             .agg(F.count("*").cast("int").alias("_n_tail"), total.alias("_tail"))
         )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from postlens import schemas
 from postlens.functions.clock import WINDOW_MS
+from postlens.operators.lookups import near_ids
 from postlens.operators.ordering import consecutive_pairs, top_per_group
 from postlens.operators.profile import PREVIEW_ROWS
-from postlens.operators.totals import overall
 from postlens.session import freeze
 
 
@@ -61,15 +61,10 @@ def gaps(archive: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
-def within_id_range(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored rows that could share an id with a fresh one. Ids grow with time, so Parquet skips old files."""
-    return stored.where((F.col("id") >= overall(fresh, F.min("id"))) & (F.col("id") <= overall(fresh, F.max("id"))))
-
-
 def missing_from_corpus(archive: DataFrame, corpus: DataFrame) -> DataFrame:
     """One post per archived id that the corpus lacks, as its earliest window holds it."""
     earliest = archive.groupBy("id").agg(F.min_by(F.struct(*schemas.POST_COLUMNS), "window_end_ms").alias("post"))
-    known = within_id_range(corpus, archive).select("id").distinct()
+    known = near_ids(corpus, archive).select("id").distinct()
     return earliest.join(known, "id", "left_anti").select("post.*")
 
 
@@ -78,9 +73,7 @@ def reconcile(archive: DataFrame, corpus: DataFrame) -> DataFrame:
     # Structs compare field by field with null equal to null and NaN equal to NaN.
     record = F.struct("id", "user_id", "text", "location.latitude", "location.longitude", "has_media", "ts")
     archived = archive.select("window_end_ms", "id", record.alias("record")).distinct()
-    # The corpus dwarfs the archive, so it is read once and cut down to the archived ids before texts are compared.
-    candidates = within_id_range(corpus, archive).join(freeze(archive.select("id").distinct()), "id", "left_semi")
-    known_records = freeze(candidates.select(record.alias("record")).distinct())
+    known_records = freeze(near_ids(corpus, archive).select(record.alias("record")).distinct())
     known_ids = known_records.select("record.id", F.lit(True).alias("known")).distinct()
     return (
         archived.join(known_records.withColumn("matched", F.lit(True)), "record", "left")

@@ -40,14 +40,10 @@ STATUS_FIELDS = (
 )
 NOTICE_FIELDS = ("delete", "limit")
 
-# How schema_of_variant spells each JSON type. Integers beyond 64 bits are decimals or doubles.
-_SPELLING = {
-    "integer": "BIGINT",
-    "number": "BIGINT|DECIMAL|DOUBLE",
-    "string": "STRING",
-    "object": "OBJECT",
-    "array": "ARRAY",
-}
+# How schema_of_variant spells each plain JSON type. Integers beyond 64 bits are decimals or doubles.
+_SPELLINGS = {"integer": ["BIGINT"], "number": ["BIGINT", "DECIMAL", "DOUBLE"], "string": ["STRING"]}
+# Only an object or an array can be cast to these, which is cheaper than spelling out all that it holds.
+_CONTAINERS = {"object": "struct<>", "array": "array<variant>"}
 
 # ISO 8601 date and time with a zone, in the extended or the basic format.
 _INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -76,8 +72,11 @@ def _value(path: str) -> Column:
 
 
 def _fits(value: Column, json_type: str, optional: bool = True) -> Column:
-    allowed = _SPELLING[json_type] + ("|VOID" if optional else "")
-    return F.coalesce(F.schema_of_variant(value).rlike(f"^({allowed})"), F.lit(optional))
+    if json_type in _CONTAINERS:
+        has_type = F.try_variant_get(value, "$", _CONTAINERS[json_type]).isNotNull()
+    else:
+        has_type = F.substring_index(F.schema_of_variant(value), "(", 1).isin(_SPELLINGS[json_type])
+    return has_type | value.isNull() | F.is_variant_null(value) if optional else F.coalesce(has_type, F.lit(False))
 
 
 def _cast(path: str, sql_type: str) -> Column:

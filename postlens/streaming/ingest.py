@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens import schemas
 from postlens.functions import clock
 from postlens.operators import feed, records, sampling
-from postlens.operators.archive_audit import window_preview, within_id_range
+from postlens.operators.archive_audit import window_preview
+from postlens.operators.lookups import near_ids
 from postlens.session import cached
 from postlens.sources.archive import WINDOW_COLUMN
 from postlens.streaming import runner
@@ -107,9 +108,9 @@ def start_first_deliveries(statuses: DataFrame, output: str, *, drain: bool = Fa
     sink = MergeSink(output, "first_batch", replacing("id"), gather=False)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = read_table(batch.sparkSession, output, "id bigint, received_at timestamp, first_batch bigint")
-        known = within_id_range(stored.where(F.col("first_batch") < batch_id), batch)
         earliest = batch.groupBy("id").agg(F.min_by(F.struct("*"), "received_at").alias("post")).select("post.*")
+        stored = read_table(batch.sparkSession, output, "id bigint, received_at timestamp, first_batch bigint")
+        known = near_ids(stored.where(F.col("first_batch") < batch_id), batch) if batch_id else stored.limit(0)
         changes = (
             earliest.join(known.withColumnRenamed("received_at", "stored_at"), "id", "left")
             .where(F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at")))
