@@ -1,8 +1,9 @@
 """The topics that posts are about, and their shares from region to region.
 
-A post of a dozen words is too short to mix topics, so the model is a mixture of unigrams: each post draws all
-its terms from one topic. It is fitted by expectation maximisation with naive Bayes as the inner step (Nigam et
-al., "Text Classification from Labeled and Unlabeled Documents using EM", 2000).
+On posts of a dozen words, unguided topic models find languages and stock phrases instead of subjects. But authors
+label their subjects themselves, with hashtags that all languages share. So the commonest hashtags serve as
+*anchors*: those that are used together form a topic, and naive Bayes learns from the anchored posts to tell the
+topic of all the others. A corpus with hardly any hashtags is anchored by its commonest terms.
 """
 
 from __future__ import annotations
@@ -11,39 +12,47 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.operators.density import with_geohash
-from postlens.operators.sampling import SEED
 from postlens.session import cached, small_table, spread
 
 N_TOPICS = 16
-N_PASSES = 8
 TYPICAL_TERMS = 10
 
 # The model's size is fixed by these: the terms that carry topics are the commonest ones that recur.
 MAX_TERMS = 2**16
 MIN_TEXTS_PER_TERM = 5
+N_ANCHORS = 256
 
-_SMOOTHING = 0.05
-_NEGLIGIBLE_WEIGHT = 1e-3
+# Two groups of anchors are one topic if they meet this many times more often than by chance, and if their
+# bond is not far weaker than the strongest one found.
+MIN_LIFT = 1.5
+MIN_SHARE_OF_BEST_LIFT = 0.2
+
+_MIN_HASHTAGS = 8
+# Added to the meetings expected by chance, so that rare anchors are not joined by a coincidence.
+_COINCIDENCES = 0.7
+_SMOOTHING = 0.5
 
 _TOPIC = "topic int, typical_terms array<string>, corpus_share double"
+_IN_REGION = "geohash string, n_posts bigint, n_anchored bigint, region_share double"
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The terms that carry topics, and each topic's distribution over them."""
+    """The terms that carry topics, the places of the anchors among them, and each topic's use of the terms."""
 
     vectorizer: CountVectorizerModel
+    anchors: list[int]
     mixture: NaiveBayesModel
 
     def describe(self, n_terms: int = TYPICAL_TERMS) -> list[tuple[int, list[str], float]]:
-        """Each topic's number, its typical terms, and its share of the distinct texts.
+        """Each topic's number, its typical terms, and its share of the anchored texts.
 
         A term is typical if it is frequent in the topic and more so than overall, which leaves out filler words.
         """
@@ -56,59 +65,86 @@ class TopicModel:
         ]
 
     def with_topic(self, posts: DataFrame) -> DataFrame:
-        """Add each post's likeliest ``topic``; null if it has none of the model's terms."""
+        """Add each post's likeliest ``topic``, null if it has none of the model's terms, and ``is_anchored``."""
         judged = self.mixture.transform(self.vectorizer.transform(_with_terms(spread(posts))))
-        topic = F.when(F.size(_term_numbers()) > 0, F.col("prediction").cast("int"))
-        return judged.select(*posts.columns, topic.alias("topic"))
+        topic = F.when(F.size(_indices("features")) > 0, F.col("prediction").cast("int"))
+        is_anchored = F.arrays_overlap(_indices("features"), F.lit(self.anchors))
+        return judged.select(*posts.columns, topic.alias("topic"), is_anchored.alias("is_anchored"))
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("terms", F.coalesce(text.distinct_terms(), F.array()))
 
 
-def _term_numbers() -> Column:
-    return F.unwrap_udt("features")["indices"]
+def _indices(sparse_vector: str) -> Column:
+    return F.unwrap_udt(sparse_vector)["indices"]
+
+
+def _pick_anchors(vocabulary: list[str]) -> list[int]:
+    """The anchors' places in a vocabulary that is sorted by frequency."""
+    hashtags = [place for place, term in enumerate(vocabulary) if term.startswith("#") and term[1:].isalnum()]
+    return (hashtags if len(hashtags) >= _MIN_HASHTAGS else list(range(len(vocabulary))))[:N_ANCHORS]
+
+
+def _count_meetings(texts: DataFrame, n_anchors: int) -> np.ndarray:
+    """For every two anchors, the texts that hold both."""
+    held = texts.select(F.explode_outer(_indices("anchors")).alias("anchor"), "anchors").dropna()
+    meetings = np.zeros((n_anchors, n_anchors))
+    for anchor, counts in held.groupBy("anchor").agg(Summarizer.sum(F.col("anchors"))).collect():
+        meetings[anchor] = counts.toArray().round()
+    return meetings
+
+
+def _group_anchors(meetings: np.ndarray, n_texts: int) -> list[list[int]]:
+    """Merge the two groups with the highest lift for as long as that is high. The most used group comes first."""
+    groups = [[anchor] for anchor in range(len(meetings))]
+    sizes, between, least_lift = meetings.diagonal().copy(), meetings.copy(), MIN_LIFT
+    while True:
+        np.fill_diagonal(between, 0)
+        lift = between / (np.outer(sizes, sizes) / n_texts + _COINCIDENCES)
+        kept, merged = np.unravel_index(lift.argmax(), lift.shape)
+        least_lift = max(least_lift, MIN_SHARE_OF_BEST_LIFT * lift[kept, merged])
+        if lift[kept, merged] < least_lift:
+            return [groups[place] for place in np.argsort(-sizes, kind="stable") if groups[place]]
+        groups[kept], groups[merged] = groups[kept] + groups[merged], []
+        for totals in (sizes, between, between.T):
+            totals[kept] += totals[merged]
+            totals[merged] = 0
 
 
-def _fit_mixture(texts: DataFrame, n_topics: int, seed: int) -> NaiveBayesModel:
-    learner = NaiveBayes(labelCol="topic", weightCol="weight", smoothing=_SMOOTHING)
-    # Texts start in the topic of one of their terms, picked by its hash. Dealing them out at random would make
-    # all topics of a large corpus start alike.
-    picked_term = F.array_min(F.transform(_term_numbers(), lambda term: F.xxhash64(term, F.lit(seed))))
-    mixture = learner.fit(texts.withColumns({"topic": F.pmod(picked_term, F.lit(n_topics)), "weight": F.lit(1.0)}))
-    for _ in range(N_PASSES):
-        chances = F.posexplode_outer(vector_to_array("probability")).alias("topic", "weight")
-        weighted = mixture.transform(texts).select("features", chances)
-        mixture = learner.fit(weighted.where(F.col("weight") > _NEGLIGIBLE_WEIGHT))
-    return mixture
+def _learn_from_anchors(texts: DataFrame, groups: list[list[int]]) -> NaiveBayesModel:
+    holds = F.array(*(F.arrays_overlap(_indices("anchors"), F.lit(group)) for group in groups))
+    anchored = texts.select("features", F.posexplode(holds).alias("topic", "is_held")).where("is_held")
+    return NaiveBayes(labelCol="topic", smoothing=_SMOOTHING).fit(anchored)
 
 
-def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS, seed: int = SEED) -> TopicModel | None:
+def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS) -> TopicModel | None:
     """Learn up to ``n_topics`` topics; None if no term recurs. Each text counts once, so copies set no topic."""
     counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_TEXTS_PER_TERM, vocabSize=MAX_TERMS)
     with cached(_with_terms(posts.select("text").distinct()).select("terms")) as termed:
         vectorizer = counter.fit(termed)
-        if not vectorizer.vocabulary:
+        if not (anchors := _pick_anchors(vectorizer.vocabulary)):
             return None
-        with cached(vectorizer.transform(termed).select("features")) as counted:
-            # Each task hands on a whole table of term weights in every pass, so there is one task per core.
-            cores = posts.sparkSession.sparkContext.defaultParallelism
-            texts = counted.where(F.size(_term_numbers()) > 0).coalesce(cores)
-            return TopicModel(vectorizer, _fit_mixture(texts, n_topics, seed))
+        slicer = VectorSlicer(inputCol="features", outputCol="anchors", indices=anchors)
+        texts = slicer.transform(vectorizer.transform(termed))
+        groups = _group_anchors(_count_meetings(texts, len(anchors)), termed.count())[:n_topics]
+        used = [anchors[anchor] for group in groups for anchor in group]
+        return TopicModel(vectorizer, used, _learn_from_anchors(texts, groups))
 
 
 def regional_topics(posts: DataFrame, length: int, n_topics: int = N_TOPICS) -> DataFrame:
     """One row per topic and cell in which it occurs, with the topic's share among the cell's posts that have one.
 
-    The ``geohash`` is null for the posts without a point on the globe.
+    ``n_anchored`` of the ``n_posts`` hold an anchor; for the others the topic is a guess from their wording. The
+    ``geohash`` is null for the posts without a point on the globe.
     """
     spark, model = posts.sparkSession, fit_topics(posts, n_topics)
     if model is None:
-        return small_table(spark, [], f"{_TOPIC}, geohash string, n_posts bigint, region_share double")
+        return small_table(spark, [], f"{_TOPIC}, {_IN_REGION}")
     counts = (
         with_geohash(model.with_topic(posts.select("location", "text")), length)
         .groupBy("topic", "geohash")
-        .agg(F.count("topic").alias("n_posts"))
+        .agg(F.count("topic").alias("n_posts"), F.count_if("is_anchored").alias("n_anchored"))
     )
     in_region = F.sum("n_posts").over(Window.partitionBy("geohash"))
     shares = counts.withColumn("region_share", F.try_divide("n_posts", in_region))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -33,6 +34,18 @@ def test_planted_topics_are_found_in_their_regions(spark):
     assert sum(row.n_posts for row in rows) == 600
 
 
+def test_hashtags_tie_a_topic_together_across_languages(spark):
+    dice, posts = random.Random(1), []
+    for theme, language in product(HOMES, ("north", "south")):
+        for number in range(200):
+            filler = [f"{language}-filler-{dice.randrange(20)}" for _ in range(8)]
+            tags = [f"#{theme}{tag}" for tag in dice.sample(range(4), 2)] if number % 2 else []
+            wording = f"{language}-{theme}-{dice.randrange(2)}"
+            posts.append(post(1, " ".join([*filler, wording, *tags]), location=HOMES[theme]))
+    rows = regional_topics(frame(spark, posts), length=1).collect()
+    assert sorted((row.topic, row.n_posts, row.n_anchored) for row in rows) == [(topic, 400, 200) for topic in range(3)]
+
+
 def test_shares_add_up_in_every_region(spark):
     rows = discover_post_topics(spark, supplied("sf0.01")).collect()
     shares = Counter()
