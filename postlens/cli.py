@@ -182,9 +182,16 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     _show_fields(words.explore(spark, args.corpus))
 
 
-@_command("sql", _CORPUS, _argument("statement", "Spark SQL over the views 'posts' and 'words'"))
+@_command(
+    "sql",
+    _CORPUS,
+    _argument("statement", "Spark SQL over the views 'posts' and 'words'"),
+    _argument("--model", "also offer this saved model's answers as the view 'predictions'"),
+)
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Query the corpus and its words in SQL."""
+    """Query the corpus, its words and a model's predictions in SQL."""
+    if args.model is not None:
+        training.register_predictions(spark, args.model, args.corpus)
     _show("result", words.query(spark, args.corpus, args.statement))
 
 

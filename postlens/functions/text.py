@@ -16,6 +16,9 @@ _SEPARATORS = " \t\n\v\f\r"
 _BLANK = r"\A\s*+\z"
 _HASHTAG = r"(?<!\S)#[\p{L}\p{M}\p{N}_]+"
 
+# The Unicode scripts that are told apart. Letters of any other script count as 'Other'.
+SCRIPTS = "Latin Greek Cyrillic Hebrew Arabic Devanagari Thai Hangul Hiragana Katakana Han".split()
+
 
 def lower_case(text: str | Column) -> Column:
     """Lower case by Unicode rules. Plain ``lower`` follows each executor's locale; the root collation has none."""
@@ -59,6 +62,12 @@ def hashtags(text: str = "text") -> Column:
     return F.when(F.col(text).contains("#"), F.array_distinct(found))
 
 
+def script_of(character: str) -> Column:
+    """The writing system of a letter; null for any other character."""
+    named = (F.when(F.col(character).rlike(rf"\p{{Is{script}}}"), script) for script in SCRIPTS)
+    return F.when(F.col(character).rlike(r"\p{L}"), F.coalesce(*named, F.lit("Other")))
+
+
 def adjacent_pairs(items: str) -> Column:
     """Each element of an array with the one after it, as an array of two-field structs."""
     n_pairs = F.greatest(F.size(items) - 1, F.lit(0))

@@ -20,7 +20,6 @@ from postlens.models.features import hasher, with_tokens
 from postlens.models.word_vectors import MAX_CORE, WordVectors, learn_from_text
 from postlens.operators.sampling import SEED
 from postlens.session import cached, small_table
-from postlens.sources.files import Files
 
 TREE_DEPTH = 5
 LOGISTIC_PENALTY = 0.01
@@ -60,10 +59,10 @@ class MediaModel:
         """Add ``indexed_label``, the class that stands for each row's ``label`` in this model."""
         return examples.withColumn("indexed_label", (F.col("label") == self.media_index).cast("double"))
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` from ``text``."""
+    def prepare(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns, by default all, and the ``features`` of the ``text``."""
         featurize = self.pipeline.stages[0].transform if self.vectors is None else self.vectors.with_features
-        return featurize(with_tokens(rows)).drop("tokens")
+        return featurize(with_tokens(rows).select(*(kept or rows.columns), "tokens")).drop("tokens")
 
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of media, and ``prediction``, a label, from ``features``."""
@@ -74,9 +73,12 @@ class MediaModel:
             (F.col("prediction") == media_index).cast("double").alias("prediction"),
         )
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction`` from ``text`` alone. Null text is scored as empty."""
-        return self.predict(self.prepare(rows)).select(*rows.columns, "probability", "prediction")
+    def score(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns, by default all, with ``probability`` and ``prediction`` from the ``text`` alone.
+
+        Null text is scored as empty. Keep no more than is needed: a large vocabulary makes a tree shuffle the rows.
+        """
+        return self.predict(self.prepare(rows, *kept)).drop("features")
 
     def save(self, path: str) -> None:
         """Write the whole model as a folder in Spark ML's format, replacing any earlier one."""
@@ -87,8 +89,10 @@ class MediaModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MediaModel:
         """Read a saved model of either kind."""
-        folder = f"{path}/{_VECTOR_FOLDER}"
-        return cls(PipelineModel.load(path), WordVectors.load(spark, folder) if Files(spark).exists(folder) else None)
+        pipeline = PipelineModel.load(path)
+        if isinstance(pipeline.stages[-1], LogisticRegressionModel):
+            return cls(pipeline)
+        return cls(pipeline, WordVectors.load(spark, f"{path}/{_VECTOR_FOLDER}"))
 
 
 def _count_labels(examples: DataFrame) -> tuple[int, int]:

@@ -51,7 +51,7 @@ def leaf_rules(tree: DecisionTreeClassificationModel) -> list[Rule]:
 def leaf_report(model: MediaModel, examples: DataFrame) -> DataFrame:
     """One row per leaf that ``examples`` reach: its rule, its rows, its answer and how often that is right."""
     tree = model.classifier
-    routed = tree.transform(model.prepare(examples), {tree.leafCol: "leaf"})
+    routed = tree.transform(model.prepare(examples, "label"), {tree.leafCol: "leaf"})
     answer = (F.col("prediction") == model.media_index).cast("double")
     leaves = freeze(
         routed.groupBy(F.col("leaf").cast("int").alias("leaf"), answer.alias("predicted_label")).agg(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.operators.ordering import sliced, top_per_group
+from postlens.operators.ordering import one_task_per_slice, sliced, top_per_group
 from postlens.session import freeze
 
 _CURVE_BITS = 20
@@ -44,7 +44,7 @@ def _with_radius(points: DataFrame, k: int, size: int) -> DataFrame:
     """Add ``radius``, which holds at least ``k`` other points, and the ``level`` of the grid to search."""
     order = ["position", "point", "key"]
     along = Window.partitionBy("_slice").orderBy(*order).rowsBetween(-2 * k, 2 * k)
-    curve = sliced(points.withColumn("position", _curve_position("point", size)), order)
+    curve = one_task_per_slice(sliced(points.withColumn("position", _curve_position("point", size)), order))
     # The point itself is among those nearby, so the k-th other one is at index k.
     distances = F.array_sort(F.expr(f"transform(nearby, other -> {_distance('point', 'other', size)})"))
     radius = F.coalesce(F.get(distances, k), F.lit(_DIAMETER)) + _SLACK

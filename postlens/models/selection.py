@@ -55,8 +55,8 @@ def compare_models(training: DataFrame, fresh: DataFrame) -> DataFrame:
         return confusion(predictions).select(F.lit(name).alias("model"), "*").drop("n_correct")
 
     return (
-        judged("tree", tree.score(fresh))
-        .unionByName(judged("logistic", logistic.score(fresh)))
+        judged("tree", tree.score(fresh, "label"))
+        .unionByName(judged("logistic", logistic.score(fresh, "label")))
         .unionByName(judged("majority", fresh.withColumn("prediction", F.lit(majority_label(training)))))
     )
 
@@ -92,7 +92,7 @@ def learning_curve(training: DataFrame, fresh: DataFrame, percents: Sequence[int
 
     def trial(percent: int) -> tuple:
         sample = sampling.sample_rows(training, percent / 100, sampling.SEED)
-        outcome = confusion(fit_tree(sample).score(fresh)).first()
+        outcome = confusion(fit_tree(sample).score(fresh, "label")).first()
         return percent, sample.count(), outcome.n_scored, outcome.n_media, outcome.n_correct, outcome.accuracy
 
     schema = "sample_pct int, n_train bigint, n_scored bigint, n_media bigint, n_correct bigint, accuracy double"

@@ -26,10 +26,13 @@ MAX_REGION_LENGTH = 2
 _TERMS_PER_PRODUCT = 512
 
 
+def _items_in_cells(posts: DataFrame, length: int, items: Column, name: str) -> DataFrame:
+    """``(geohash, <name>)`` for each element of the array of ``items`` that a post yields."""
+    return in_cells(spread(posts.select("location", "text")), length).select("geohash", F.explode(items).alias(name))
+
+
 def _count_per_cell(posts: DataFrame, length: int, items: Column, name: str) -> DataFrame:
-    """``(geohash, <name>, c)`` over the array of ``items`` that each post yields."""
-    used = in_cells(spread(posts.select("location", "text")), length).select("geohash", F.explode(items).alias(name))
-    return used.groupBy("geohash", name).agg(F.count("*").alias("c"))
+    return _items_in_cells(posts, length, items, name).groupBy("geohash", name).agg(F.count("*").alias("c"))
 
 
 def distinctive_terms(posts: DataFrame, length: int, k: int = 10, min_posts: int = 3) -> DataFrame:
@@ -74,6 +77,24 @@ def hashtag_density(posts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def script_use(posts: DataFrame, length: int) -> DataFrame:
+    """Per cell and writing system, the term occurrences that start with one of its letters, and their ``share``.
+
+    Hashtags, mentions and links say little about an author's language, and are left out like numbers and emoji.
+    """
+    scripts = (
+        _items_in_cells(posts, length, text.terms(), "term")
+        .where(~F.col("term").contains("://"))
+        .groupBy("geohash", F.substring("term", 1, 1).alias("initial"))
+        .count()
+        .groupBy("geohash", text.script_of("initial").alias("script"))
+        .agg(F.sum("count").alias("c"))
+    )
+    # Dropping the non-letters only after the window keeps the patterns from being pushed down to every occurrence.
+    of_letters = F.sum(F.when(F.col("script").isNotNull(), F.col("c"))).over(Window.partitionBy("geohash"))
+    return scripts.withColumn("share", F.col("c") / of_letters).where(F.col("script").isNotNull())
+
+
 def _gram_matrix(profiles: DataFrame, n_cells: int) -> DataFrame:
     """``(a, b, n_shared, dot)`` for cell numbers ``a < b``, from one ``(cells, counts)`` row per term.
 

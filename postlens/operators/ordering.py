@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import freeze
+from postlens.session import freeze, shuffle_width
 
 Order = Sequence[str | Column]
 
@@ -32,6 +32,11 @@ def sliced(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
+def one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Prepare for a window over ``_slice``, which would otherwise hash several slices into one task."""
+    return slices.repartitionById(shuffle_width(slices.sparkSession), "_slice")
+
+
 def with_running(rows: DataFrame, order: Order, **totals: Running) -> DataFrame:
     """Add each of ``totals`` over all rows up to and including the current one. ``order`` must have no ties."""
     # Slice bounds come from a random sample, so they are frozen before two branches rely on them.
@@ -46,7 +51,9 @@ def with_running(rows: DataFrame, order: Order, **totals: Running) -> DataFrame:
     )
 
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = frozen.withColumns({name: t.aggregate(t.value).over(so_far) for name, t in totals.items()})
+    local = one_task_per_slice(frozen).withColumns(
+        {name: t.aggregate(t.value).over(so_far) for name, t in totals.items()}
+    )
     mended = {name: F.coalesce(t.add(F.col(f"_carried.{name}"), F.col(name)), name) for name, t in totals.items()}
     return local.join(F.broadcast(carried), "_slice").withColumns(mended).drop("_slice", "_carried")
 
@@ -70,7 +77,7 @@ def consecutive_pairs(rows: DataFrame, condition: Column) -> DataFrame:
     pass distinct rows.
     """
     in_slice = Window.partitionBy("_slice").orderBy(*rows.columns)
-    walked = sliced(rows, rows.columns).select(
+    walked = one_task_per_slice(sliced(rows, rows.columns)).select(
         F.lag(F.struct(*rows.columns)).over(in_slice).alias("previous"),
         F.struct(*rows.columns).alias("current"),
         F.lead("_slice").over(in_slice).isNull().alias("_closes"),

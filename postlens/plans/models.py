@@ -31,10 +31,15 @@ def _saved(spark: SparkSession, model: MediaModel) -> str:
 def train_media_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save word vectors and a tree on 70% of the ids, and answer for the other 30%."""
     trained = training.train_tree(spark, tables.path(data_dir, "posts"), 1.0, work_dir(spark, "model"))
-    indexed = trained.model.with_indexed_label(trained.all_predictions())
+    indexed = trained.model.with_indexed_label(trained.all_predictions("id", "label", "held_out"))
     return indexed.selectExpr("id", "label", "held_out", "indexed_label", "prediction AS predicted_label")
 
 
+def tree_held_out_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out posts that the tree model gets right, with their text, to see what it goes by."""
+    return evaluation.correct(training.train_tree(spark, tables.path(data_dir, "posts")).held_out_predictions())
+
+
 def tree_held_out_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out posts that the tree model gets wrong, with their text, to see what misleads it."""
     return evaluation.incorrect(training.train_tree(spark, tables.path(data_dir, "posts")).held_out_predictions())
@@ -55,13 +60,14 @@ def train_tree_on_shared_vectors(spark: SparkSession, data_dir: str) -> DataFram
 def train_media_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a logistic regression on 90% of the ids, and answer for the other 10%."""
     trained = training.train_logistic(spark, tables.path(data_dir, "posts"))
-    return trained.all_predictions().select("id", "text", "label", "held_out", "prediction")
+    return trained.all_predictions("id", "text", "label", "held_out")
 
 
 def score_archive_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a tree model of the whole corpus, load it again, and score every archived post."""
     model_path = _saved(spark, fit_tree(_corpus(spark, data_dir)))
-    scored = records.with_label(training.score_archive(spark, model_path, tables.path(data_dir, "archived_posts")))
+    archive = tables.path(data_dir, "archived_posts")
+    scored = records.with_label(training.score_archive(spark, model_path, archive, "id", "window_end_ms", "has_media"))
     return scored.selectExpr("id", "window_end_ms", "label", "probability", "prediction AS predicted_label")
 
 
@@ -97,6 +103,11 @@ def logistic_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(fit_logistic(_corpus(spark, data_dir)).score(_fresh(spark, data_dir)))
 
 
+def logistic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logistic model's probabilities can be taken at their word on the statuses, in bands of 10%."""
+    return evaluation.calibration(fit_logistic(_corpus(spark, data_dir)).score(_fresh(spark, data_dir)))
+
+
 def accuracy_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree model's errors on the statuses, per cell of length 2."""
     return evaluation.accuracy_by_cell(fit_tree(_corpus(spark, data_dir)), _fresh(spark, data_dir), 2)

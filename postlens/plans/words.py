@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.functions.text import SCRIPTS
 from postlens.jobs import words as jobs
 from postlens.operators import dialects, terms, vocabulary
 from postlens.plans import sql_parts as sql
@@ -122,6 +123,20 @@ REGION_LANGUAGE_SIMILARITY_SQL = f"""
     FROM profiles a JOIN profiles b ON a.term = b.term AND a.geohash < b.geohash GROUP BY ALL"""
 
 
+def script_use_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which writing systems are used in each cell of length 2: the plainest map of languages."""
+    return dialects.script_use(tables.posts(spark, data_dir), 2)
+
+
+_SCRIPT_CASES = " ".join(rf"WHEN regexp_matches(term, '^\p{{{script}}}') THEN '{script}'" for script in SCRIPTS)
+
+SCRIPT_USE_BY_REGION_SQL = rf"""
+    SELECT geohash, CASE {_SCRIPT_CASES} ELSE 'Other' END AS script, count(*) AS c,
+           c / sum(c) OVER (PARTITION BY geohash) AS share
+    FROM (SELECT geohash, unnest({sql.TERMS}) AS term FROM {sql.hashed(2)})
+    WHERE regexp_matches(term, '^\pL') AND NOT contains(term, '://') GROUP BY geohash, script"""
+
+
 def term_media_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each common term goes with media."""
     return terms.media_association(tables.posts(spark, data_dir))

@@ -20,6 +20,8 @@ WINDOW_COLUMN = "window_end_ms"
 _NEW_FOLDERS = f"{WINDOW_COLUMN}=*"
 _OLD_FOLDERS = "{-,[0-9]}*.parquet"
 _OLD_FOLDER_IN_PATH = r"/(-?\d+)\.parquet/[^/]+$"
+# Marks an old folder whose window has been written anew. Its files stay, but are no longer read.
+_REPLACED = "_REPLACED"
 
 
 def _read_new(spark: SparkSession, root: str, mixed: bool) -> DataFrame:
@@ -28,10 +30,17 @@ def _read_new(spark: SparkSession, root: str, mixed: bool) -> DataFrame:
     return posts.withColumn("layout", F.lit("new"))
 
 
+def _old_windows(files: Files, root: str, marker: str = "") -> set[int]:
+    """The windows that have an old folder, or one with the given marker in it."""
+    paths = files.glob(f"{root}/{_OLD_FOLDERS}/{marker}")
+    return {int(path.rpartition(".parquet")[0].rpartition("/")[2]) for path in paths}
+
+
 def _read_old(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.schema(f"{schemas.POST}, {EARLY_COLUMNS}").parquet(f"{root}/{_OLD_FOLDERS}")
     window = F.regexp_extract("_metadata.file_path", _OLD_FOLDER_IN_PATH, 1).cast("bigint")
-    return with_current_names(stored.withColumns({WINDOW_COLUMN: window, "layout": F.lit("old")}))
+    current = stored.where(~window.isin(_old_windows(Files(spark), root, _REPLACED)))
+    return with_current_names(current.withColumns({WINDOW_COLUMN: window, "layout": F.lit("old")}))
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -41,9 +50,9 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """
     files = Files(spark)
     with bulk_listing(spark):
-        if not files.matches_any(f"{root}/{_OLD_FOLDERS}"):
+        if not files.has_folder(f"{root}/{_OLD_FOLDERS}"):
             return _read_new(spark, root, mixed=False)
-        if not files.matches_any(f"{root}/{_NEW_FOLDERS}"):
+        if not files.has_folder(f"{root}/{_NEW_FOLDERS}"):
             return _read_old(spark, root)
         return _read_new(spark, root, mixed=True).unionByName(_read_old(spark, root))
 
@@ -57,9 +66,8 @@ def replace_windows(posts: DataFrame, root: str) -> None:
     rows = cluster_by_folder(posts.select(*schemas.POST_COLUMNS, WINDOW_COLUMN), WINDOW_COLUMN)
     replace_folders(rows, root, WINDOW_COLUMN)
 
-    # A replaced window that also has an old folder would be read twice, so that folder is written empty.
-    old_folders = {path.rsplit("/", 1)[1]: path for path in Files(spark).glob(f"{root}/{_OLD_FOLDERS}")}
-    if old_folders:
-        replaced = {f"{window}.parquet" for (window,) in posts.select(WINDOW_COLUMN).distinct().collect()}
-        for name in replaced & old_folders.keys():
-            posts.select(*schemas.POST_COLUMNS).limit(0).write.parquet(old_folders[name], "overwrite")
+    files = Files(spark)
+    if old_windows := _old_windows(files, root):
+        replaced = {window for (window,) in posts.select(WINDOW_COLUMN).distinct().collect()}
+        for window in replaced & old_windows:
+            files.touch(f"{root}/{window}.parquet/{_REPLACED}")

@@ -35,9 +35,10 @@ class Files:
         system, location = self.resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
-    def matches_any(self, pattern: str) -> bool:
+    def has_folder(self, pattern: str) -> bool:
+        """Whether any folder matches a Hadoop glob pattern."""
         system, location = self.resolve(pattern)
-        return bool(system.globStatus(location))
+        return any(status.isDirectory() for status in system.globStatus(location) or [])
 
     def require_apart(self, source: str, target: str) -> None:
         """Refuse a target that is, holds or lies inside the source, since writing it would damage the source."""

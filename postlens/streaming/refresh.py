@@ -20,7 +20,7 @@ from postlens.models.registry import ModelRegistry
 from postlens.operators import records
 from postlens.session import cached
 from postlens.streaming import runner
-from postlens.streaming.scoring import PREDICTION, live_examples
+from postlens.streaming.scoring import PREDICTION, live_examples, predictions_for
 from postlens.streaming.sinks import AppendSink, read_table
 
 # Once an hour, at one batch a minute.
@@ -61,7 +61,7 @@ class _RefreshingClassifier:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = self._current_version(batch_id)
         with cached(batch):
-            scored = self._load(version).score(batch).drop("text")
+            scored = predictions_for(batch, self._load(version))
             self._predictions(scored.withColumn("model_version", F.lit(version)), batch_id)
             self._examples(batch, batch_id)
 

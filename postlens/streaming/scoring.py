@@ -24,13 +24,20 @@ def live_examples(statuses: DataFrame) -> DataFrame:
     return records.with_label(records.to_posts(statuses)).select("id", "received_at", "text", "label")
 
 
+def predictions_for(examples: DataFrame, model: MediaModel) -> DataFrame:
+    """The ``PREDICTION`` columns for a batch of live examples."""
+    return model.score(examples, "id", "received_at", "label")
+
+
 def start_predictions(statuses: DataFrame, model_path: str, output: str, *, drain: bool = False) -> StreamingQuery:
     """Score every status with the saved model and store the predictions."""
     model = MediaModel.load(statuses.sparkSession, model_path)
     sink = AppendSink(output)
-    return runner.for_each_batch(
-        live_examples(statuses), lambda batch, batch_id: sink(model.score(batch).drop("text"), batch_id), output, drain
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sink(predictions_for(batch, model), batch_id)
+
+    return runner.for_each_batch(live_examples(statuses), store, output, drain)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -41,7 +48,7 @@ def read_predictions(spark: SparkSession, output: str) -> DataFrame:
 def _tally(deliveries: DataFrame, model: MediaModel) -> DataFrame:
     """Per window, all statuses and the media ones, and the picked ones with the right answers among them."""
     arrived = deliveries.selectExpr("window_end_ms", "copies AS n_statuses", "copies * bigint(label) AS n_media")
-    scored = model.score(deliveries.where(F.col("picked") > 0)).select(
+    scored = model.score(deliveries.where(F.col("picked") > 0), "window_end_ms", "label", "picked").select(
         "window_end_ms",
         F.col("picked").alias("n_scored"),
         F.when(evaluation.is_correct(), F.col("picked")).alias("n_correct"),

@@ -60,6 +60,11 @@ def test_either_layout_may_be_missing(spark, tmp_path, fill, n_rows):
     assert len(read_archive(spark, str(tmp_path)).collect()) == n_rows
 
 
+def test_numbered_files_of_a_packed_archive_are_not_taken_for_windows(spark, tmp_path):
+    write_parquet(tmp_path / "0.parquet", [post(1, window_end_ms=window(5))], schemas.ARCHIVED_POST)
+    assert_rows(read_archive(spark, str(tmp_path)).select("window_end_ms"), [(window(5),)])
+
+
 def test_a_filter_on_the_window_opens_no_other_folder(spark, archive):
     # Deliberately corrupted for the test: reading this file would fail.
     (archive / f"window_end_ms={window(3)}/part-0.parquet").write_text("not Parquet")
@@ -100,7 +105,7 @@ def test_a_backfill_replaces_the_windows_it_covers_in_either_layout(spark, archi
     replay = [status(10 + number, 300 * number, geo_location=somewhere) for number in (0, 2, 7)] + [status(20, 900)]
     statuses = write_parquet(tmp_path / "statuses.parquet", replay, schemas.STATUS)
     others = [archive / f"{window(2)}.parquet", archive / f"window_end_ms={window(4)}"]
-    before = [contents(folder) for folder in others]
+    before, superseded = [contents(folder) for folder in others], contents(archive / f"{window(1)}.parquet")
     for _ in range(2):
         jobs.backfill(spark, statuses, str(archive))
         assert_rows(
@@ -108,6 +113,7 @@ def test_a_backfill_replaces_the_windows_it_covers_in_either_layout(spark, archi
             [(10, window(1)), (2, window(2)), (12, window(3)), (4, window(4)), (1, window(4)), (17, window(8))],
         )
     assert [contents(folder) for folder in others] == before
+    assert superseded.items() <= contents(archive).items()
 
 
 def test_a_burst_of_copies_is_written_by_several_tasks(spark):

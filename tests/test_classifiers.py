@@ -81,11 +81,16 @@ def test_accuracy_is_that_of_the_stock_evaluator(spark):
 
 
 def test_a_probability_on_a_threshold_counts(spark):
-    scored = frame(spark, ({"label": 1.0, "probability": pct / 100} for pct in range(0, 101, 5)), "label double, probability double")
+    scored = spark.range(0, 101, 5).selectExpr("1D AS label", "id / 100 AS probability")
     curve = evaluation.threshold_curve(scored).select("threshold_pct", "tp")
     assert_rows(curve, [(5 * step, 21 - step) for step in range(21)])
 
 
+def test_certainty_belongs_to_the_last_band(spark):
+    scored = spark.range(5).selectExpr("double(id > 2) AS label", "id / 4 AS probability")
+    assert_rows(evaluation.calibration(scored, step_pct=50), [(0, 2, 0, 0.125, 0.0), (50, 3, 2, 0.75, 2 / 3)])
+
+
 def test_a_terms_weight_is_the_change_in_log_odds(spark):
     rows = examples(spark, 20, 30)
     model = fit_logistic(rows)

@@ -62,6 +62,7 @@ def test_training_a_tree_and_using_it(run, spark, tmp_path):
     shown = run("train-tree", table("posts"), 0.5, model)
     assert all(part in shown for part in ("class_balance", "test_error", "right predictions", "wrong predictions", "If ("))
     assert "test_error" in run("classify-live", model, table("statuses"), tmp_path / "accuracy", "--drain")
+    assert "true" in run("sql", table("posts"), "SELECT bool_or(label = prediction) FROM predictions", "--model", model)
     run("score-live", model, table("statuses"), tmp_path / "live", "--drain")
     run("score-archive", model, table("archived_posts"), tmp_path / "scored")
     for output, source in (("live", "statuses"), ("scored", "archived_posts")):

@@ -10,9 +10,9 @@ from functools import cached_property
 import numpy as np
 import pytest
 
-from postlens.plans import catalog, models
+from postlens.plans import catalog, corpus, models
 from tests import plain
-from tests.tools import rows_of, supplied
+from tests.tools import assert_rows, rows_of, supplied
 
 
 @dataclass
@@ -76,6 +76,13 @@ def test_the_errors_are_those_that_the_accuracy_counts(spark, data):
     data.assert_has_learned(metrics.n_correct, metrics.n_scored)
 
 
+def test_hits_and_errors_make_up_the_held_out_posts(spark, data):
+    hits, errors = models.tree_held_out_hits(spark, data.folder), models.tree_held_out_errors(spark, data.folder)
+    assert hits.where("label != prediction").isEmpty()
+    held_out = corpus.split_labelled_examples(spark, data.folder).where("split = 'test'").drop("split")
+    assert_rows(hits.union(errors).select(*held_out.columns), held_out)
+
+
 def test_scoring_the_archive(spark, data):
     rows = models.score_archive_with_saved_model(spark, data.folder).collect()
     assert_same_labelled_ids(rows, plain.read(data.folder, "archived_posts"))
@@ -142,6 +149,14 @@ def test_the_threshold_curve(spark, data):
         assert np.trapezoid(hits, alarms) / (hits[-1] * alarms[-1]) > 0.8
 
 
+def test_calibration(spark, data):
+    rows = sorted(models.logistic_calibration(spark, data.folder).collect())
+    assert (sum(row.n_scored for row in rows), sum(row.n_media for row in rows)) == size_and_media(data.statuses)
+    assert all(row.from_pct <= 100 * row.mean_probability <= row.from_pct + 10 for row in rows)
+    if data.is_learnable:
+        assert rows[0].media_rate < 0.2 < 0.8 < rows[-1].media_rate
+
+
 def test_accuracy_by_region(spark, data):
     rows = models.accuracy_by_region(spark, data.folder).collect()
     placed = [row | {"cell": plain.geohash(row["geo_location"], 2)} for row in data.statuses]
