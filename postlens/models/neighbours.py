@@ -37,7 +37,8 @@ def _curve_position(point: str, size: int) -> Column:
     """The bits of all coordinates interleaved. Reading binary digits in base ``2^size`` spreads them apart."""
     bits = min(_CURVE_BITS, 62 // size - 1)
     steps = (f"floor(({point}[{axis}] + 1) * {2 ** (bits - 1)})" for axis in range(size))
-    return F.expr(" + ".join(f"bigint(conv(bin({step}), {2**size}, 10)) * {2**axis}" for axis, step in enumerate(steps)))
+    spaced = (f"bigint(conv(bin({step}), {2**size}, 10)) * {2**axis}" for axis, step in enumerate(steps))
+    return F.expr(" + ".join(spaced))
 
 
 def _with_radius(points: DataFrame, k: int, size: int) -> DataFrame:

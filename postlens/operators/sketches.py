@@ -9,13 +9,16 @@ from postlens.functions import clock, text
 from postlens.operators.density import in_cells, level_counts, with_ancestors
 from postlens.operators.ordering import Running, with_running
 from postlens.operators.totals import overall
-from postlens.session import spread
+from postlens.session import setting, spread
 
 # 2^14 registers give a standard error below 1%. Sketches of small sets stay small and all but exact.
 HLL_PRECISION = 14
 # Quantiles are off by at most one 10,000th of the number of values.
 QUANTILE_ACCURACY = 10_000
 
+# By default a task that meets more than 128 groups sorts all its rows. This many sketches take at most 32 MB.
+_SKETCHES_PER_TASK = 2_048
+
 
 def _percentiles(value: str, percents: tuple[int, ...], suffix: str = "") -> list[Column]:
     found = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
@@ -50,7 +53,9 @@ def vocabulary_size(posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_occurrences"), F.hll_sketch_agg("term", HLL_PRECISION).alias("terms"))
     )
     so_far = Running(F.col("terms"), F.hll_union_agg, F.hll_union)
-    return with_running(hours, ["hour_start"], terms_to_date=so_far).select(
+    with setting(posts.sparkSession, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", _SKETCHES_PER_TASK):
+        accumulated = with_running(hours, ["hour_start"], terms_to_date=so_far)
+    return accumulated.select(
         "hour_start",
         "n_occurrences",
         F.hll_sketch_estimate("terms").alias("approx_terms"),

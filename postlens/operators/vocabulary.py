@@ -75,4 +75,5 @@ def growth(posts: DataFrame) -> DataFrame:
         .groupBy("post_day")
         .agg(F.sum("c").alias("n_occurrences"), F.count("*").alias("n_terms"), F.count_if("is_new").alias("n_new"))
     )
-    return with_running(days, ["post_day"], vocabulary_size=Running(F.col("n_new")))
+    # Only one row per calendar day is left.
+    return days.withColumn("vocabulary_size", F.sum("n_new").over(Window.orderBy("post_day")))

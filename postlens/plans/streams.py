@@ -121,7 +121,8 @@ def stream_window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_WINDOW_TOP_WORDS_SQL = f"""
-    SELECT window_end_ms, (row_number() OVER (PARTITION BY window_end_ms ORDER BY count(*) DESC, word))::INTEGER AS rank,
+    SELECT window_end_ms,
+           (row_number() OVER (PARTITION BY window_end_ms ORDER BY count(*) DESC, word))::INTEGER AS rank,
            word, count(*) AS c
     FROM (SELECT {_ARRIVAL_WINDOW}, unnest({sql.WORDS}) AS word FROM statuses)
     GROUP BY window_end_ms, word QUALIFY rank <= 20"""

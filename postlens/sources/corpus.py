@@ -29,7 +29,8 @@ def replace_corpus(posts: DataFrame, path: str, max_files: int = MAX_FILES) -> N
 
     There is no shuffle, and one task writes each file: raise ``max_files`` with the size of the corpus.
     """
-    posts.select(*schemas.POST_COLUMNS).coalesce(max_files).write.option("maxRecordsPerFile", 0).parquet(path, "overwrite")
+    packed = posts.select(*schemas.POST_COLUMNS).coalesce(max_files)
+    packed.write.option("maxRecordsPerFile", 0).parquet(path, "overwrite")
 
 
 def append_to_corpus(posts: DataFrame, path: str) -> None:

@@ -99,14 +99,13 @@ def start_late_arrivals(
     is_late = F.col("received_at") > F.timestamp_millis(F.col("window_end_ms") + lateness_ms)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            side_table(batch.where(is_late), batch_id)
-            windows = batch.groupBy("window_end_ms").agg(
-                F.count_if(~is_late).alias("n_on_time"),
-                F.count_if(is_late).alias("n_late"),
-                F.max("received_at").alias("last_received_at"),
-            )
-            counts(windows, batch_id)
+        side_table(batch.where(is_late), batch_id)
+        windows = batch.groupBy("window_end_ms").agg(
+            F.count_if(~is_late).alias("n_on_time"),
+            F.count_if(is_late).alias("n_late"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        counts(windows, batch_id)
 
     return runner.for_each_batch(records.with_window(statuses, clock.event_time()), store, output, drain)
 
@@ -180,7 +179,7 @@ def start_frequent_words(
 def read_frequent_words(
     spark: SparkSession, output: str, n_counters: int = WORD_COUNTERS, min_share: float = FREQUENT_SHARE
 ) -> DataFrame:
-    """All words with ``min_share`` of the occurrences so far. Counts are short by at most ``1 / n_counters`` of those."""
+    """All words with ``min_share`` of the occurrences so far, counted to within ``1 / n_counters`` of those."""
     return sketches.frequent_words(read_table(spark, output, "word string, c bigint"), n_counters, min_share)
 
 

@@ -54,13 +54,15 @@ def test_an_impossible_hash_length_is_refused(run, tmp_path):
 def test_exploring(run):
     shown = run("explore", table("posts"))
     assert all(f"{part}:" in shown for part in ("schema", "first_rows", "row_count", "statistics", "top_words"))
-    assert str(len(plain.read(supplied("sf0.001"), "posts"))) in run("sql", table("posts"), "SELECT count(*) FROM posts")
+    n_posts = len(plain.read(supplied("sf0.001"), "posts"))
+    assert str(n_posts) in run("sql", table("posts"), "SELECT count(*) FROM posts")
 
 
 def test_training_a_tree_and_using_it(run, spark, tmp_path):
     model = tmp_path / "model"
     shown = run("train-tree", table("posts"), 0.5, model)
-    assert all(part in shown for part in ("class_balance", "test_error", "right predictions", "wrong predictions", "If ("))
+    parts = "class_balance", "test_error", "right predictions", "wrong predictions", "If ("
+    assert all(part in shown for part in parts)
     assert "test_error" in run("classify-live", model, table("statuses"), tmp_path / "accuracy", "--drain")
     assert "true" in run("sql", table("posts"), "SELECT bool_or(label = prediction) FROM predictions", "--model", model)
     run("score-live", model, table("statuses"), tmp_path / "live", "--drain")

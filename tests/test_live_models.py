@@ -79,7 +79,8 @@ def test_swapping_across_crashes_loses_and_doubles_no_status(spark, corpus, tmp_
     statuses = stream_statuses(spark, deliver(tmp_path / "landing", [slang(0), slang(5)], schemas.STATUS), 1)
     output = str(tmp_path / "output")
     crash_once_per_batch(monkeypatch)
-    drain_with_restarts(lambda: refresh.start_refreshing_classifier(statuses, corpus, output, retrain_every=1, drain=True))
+    options = {"retrain_every": 1, "drain": True}
+    drain_with_restarts(lambda: refresh.start_refreshing_classifier(statuses, corpus, output, **options))
     stored = refresh.read_versioned_predictions(spark, output).select("id", "model_version")
     assert_rows(stored, [(number, 1 + number // 5) for number in range(10)])
 

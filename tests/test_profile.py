@@ -14,7 +14,8 @@ from tests.tools import assert_rows, frame, post, supplied
 
 def test_statistics_of_huge_ids_that_lie_close_together(spark):
     posts = frame(spark, (post(2**63 - step) for step in (1, 2, 3)))
-    assert_rows(profile.describe(posts), [("id", 3, 2.0**63, 1.0, 2**63 - 3, 2**63 - 1), ("user_id", 3, 1.0, 0.0, 1, 1)])
+    expected = [("id", 3, 2.0**63, 1.0, 2**63 - 3, 2**63 - 1), ("user_id", 3, 1.0, 0.0, 1, 1)]
+    assert_rows(profile.describe(posts), expected)
 
 
 def test_statistics_skip_nulls_and_need_two_values_for_a_deviation(spark):
