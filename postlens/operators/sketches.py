@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import clock, text
@@ -91,11 +91,13 @@ def merge_word_summaries(entries: DataFrame, n_counters: int) -> DataFrame:
     that a summary always adds up to the exact number of occurrences.
     """
     counts = entries.groupBy("word").agg(F.sum("c").alias("c"))
-    leaders = counts.where(F.col("word").isNotNull()).orderBy(F.desc("c"), "word").limit(n_counters + 1)
-    cut = overall(leaders, F.when(F.count("*") > n_counters, F.min("c")).otherwise(0))
-    kept = leaders.withColumn("c", F.col("c") - cut).where(F.col("c") > 0)
-    taken_off = F.zeroifnull(overall(counts, F.sum("c"))) - F.zeroifnull(F.sum("c"))
-    return kept.unionByName(kept.agg(taken_off.alias("c")), allowMissingColumns=True)
+    # N occurrences allow for fewer than sqrt(2N) different counts, so this histogram fits one task.
+    histogram = counts.groupBy("c").agg(F.count("word").alias("n_words"))
+    reached = histogram.withColumn("n_words", F.sum("n_words").over(Window.orderBy(F.desc("c"))))
+    cut = F.zeroifnull(overall(reached.where(F.col("n_words") > n_counters), F.max("c")))
+    lowered = counts.withColumn("taken", F.least("c", cut))
+    parts = lowered.selectExpr("stack(2, word, c - taken, NULL, taken) AS (word, c)")
+    return parts.where(F.col("c") > 0).groupBy("word").agg(F.sum("c").alias("c"))
 
 
 def frequent_words(summary: DataFrame, n_counters: int, min_share: float) -> DataFrame:

@@ -98,6 +98,16 @@ def read_sample(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, output, f"{_DELIVERY}, {WINDOW_COLUMN} bigint")
 
 
+def _new_or_earlier(deliveries: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    """The deliveries that earlier batches have not stored or have stored with a later time, each with its folder."""
+    known = near_ids(stored.where(F.col("first_batch") < batch_id), deliveries)
+    return (
+        deliveries.join(known.withColumnRenamed("received_at", "stored_at"), "id", "left")
+        .where(F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at")))
+        .select(*deliveries.columns, F.coalesce("first_batch", F.lit(batch_id)).alias("first_batch"))
+    )
+
+
 def start_first_deliveries(statuses: DataFrame, output: str, *, drain: bool = False) -> StreamingQuery:
     """Keep a table with one post per id: its earliest delivery, even if that is the last to be read.
 
@@ -109,14 +119,12 @@ def start_first_deliveries(statuses: DataFrame, output: str, *, drain: bool = Fa
 
     def store(batch: DataFrame, batch_id: int) -> None:
         earliest = batch.groupBy("id").agg(F.min_by(F.struct("*"), "received_at").alias("post")).select("post.*")
+        if batch_id == 0:
+            sink(earliest.withColumn("first_batch", F.lit(0)), batch_id)
+            return
         stored = read_table(batch.sparkSession, output, "id bigint, received_at timestamp, first_batch bigint")
-        known = near_ids(stored.where(F.col("first_batch") < batch_id), batch) if batch_id else stored.limit(0)
-        changes = (
-            earliest.join(known.withColumnRenamed("received_at", "stored_at"), "id", "left")
-            .where(F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at")))
-            .select(*batch.columns, F.coalesce("first_batch", F.lit(batch_id)).alias("first_batch"))
-        )
-        sink(changes, batch_id)
+        with cached(earliest):
+            sink(_new_or_earlier(earliest, stored, batch_id), batch_id)
 
     return runner.for_each_batch(records.to_posts(statuses), store, output, drain)
 

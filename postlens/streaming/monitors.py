@@ -14,7 +14,7 @@ from postlens import schemas
 from postlens.functions import clock, text
 from postlens.operators import density, records, sketches, vocabulary
 from postlens.operators.ordering import top_per_group
-from postlens.session import cached, freeze_by_key, setting
+from postlens.session import freeze_by_key, setting
 from postlens.streaming import runner
 from postlens.streaming.sinks import (
     AppendSink,
@@ -170,8 +170,7 @@ def start_frequent_words(
     sink = MergeSink(output, "summary", merge)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(vocabulary.word_counts(batch).withColumn("summary", F.lit(0))) as counts:
-            sink(counts, batch_id)
+        sink(vocabulary.word_counts(batch).withColumn("summary", F.lit(0)), batch_id)
 
     return runner.for_each_batch(statuses.select("text"), store, output, drain)
 
