@@ -24,8 +24,7 @@ class Consolidation:
 
 def summarise(spark: SparkSession, archive: str) -> DataFrame:
     """One row with the number of archived posts and up to 20 whole posts of a 10% sample."""
-    posts = read_archive(spark, archive).select("id", "user_id", "text", "location.*", "has_media")
-    return profile.summarise(posts)
+    return profile.summarise(read_archive(spark, archive))
 
 
 def consolidate(spark: SparkSession, archive: str, corpus: str, max_files: int = MAX_FILES) -> Consolidation:

@@ -27,7 +27,7 @@ LOGISTIC_ITERATIONS = 10
 
 # Every task returns a dense gradient of 2 MB in each iteration. So tasks should be neither more than the rows
 # justify, nor all report to one place.
-_MIN_ROWS_PER_GRADIENT = 25_000
+_MIN_ROWS_PER_GRADIENT = 100_000
 _AGGREGATION_DEPTH = 3
 
 _PLAIN, _MEDIA = "0.0", "1.0"

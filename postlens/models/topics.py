@@ -34,6 +34,7 @@ N_ANCHORS = 256
 MIN_LIFT = 1.5
 MIN_SHARE_OF_BEST_LIFT = 0.2
 
+_MAX_CANDIDATES = 16 * MAX_TERMS
 _MIN_HASHTAGS = 8
 # Added to the meetings expected by chance, so that rare anchors are not joined by a coincidence.
 _COINCIDENCES = 0.7
@@ -80,6 +81,12 @@ def _indices(sparse_vector: str) -> Column:
     return F.unwrap_udt(sparse_vector)["indices"]
 
 
+def _pick_terms(termed: DataFrame, n_occurrences: int) -> CountVectorizerModel:
+    # Every task hands in its own best candidates, so their number in all is bounded through their frequency.
+    least = max(MIN_TEXTS_PER_TERM, n_occurrences / _MAX_CANDIDATES)
+    return CountVectorizer(inputCol="terms", outputCol="features", minDF=least, vocabSize=MAX_TERMS).fit(termed)
+
+
 def _pick_anchors(vocabulary: list[str]) -> list[int]:
     """The anchors' places in a vocabulary that is sorted by frequency."""
     hashtags = [place for place, term in enumerate(vocabulary) if term.startswith("#") and term[1:].isalnum()]
@@ -120,14 +127,14 @@ def _learn_from_anchors(texts: DataFrame, groups: list[list[int]]) -> NaiveBayes
 
 def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS) -> TopicModel | None:
     """Learn up to ``n_topics`` topics; None if no term recurs. Each text counts once, so copies set no topic."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_TEXTS_PER_TERM, vocabSize=MAX_TERMS)
     with cached(_with_terms(posts.select("text").distinct()).select("terms")) as termed:
-        vectorizer = counter.fit(termed)
+        n_texts, n_occurrences = termed.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
+        vectorizer = _pick_terms(termed, n_occurrences)
         if not (anchors := _pick_anchors(vectorizer.vocabulary)):
             return None
         slicer = VectorSlicer(inputCol="features", outputCol="anchors", indices=anchors)
         texts = slicer.transform(vectorizer.transform(termed))
-        groups = _group_anchors(_count_meetings(texts, len(anchors)), termed.count())[:n_topics]
+        groups = _group_anchors(_count_meetings(texts, len(anchors)), n_texts)[:n_topics]
         used = [anchors[anchor] for group in groups for anchor in group]
         return TopicModel(vectorizer, used, _learn_from_anchors(texts, groups))
 

@@ -1,7 +1,7 @@
 """How language use differs from place to place. Only posts with a point on the globe take part.
 
-Terms are counted per cell first. After that even the commonest term has one row per cell, 32,768 at most at
-length 3, so gathering a term's rows in one task is safe at any table size.
+Terms are counted per cell first. After that even the commonest term has only one row per cell, and the number of
+cells is bounded, so gathering a term's rows in one task is safe at any table size.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from postlens.operators.ordering import top_per_group
 from postlens.operators.totals import most_frequent
 from postlens.session import spread
 
+# There are about a million cells of this length, which is as many as one task or one broadcast should hold.
+MAX_CELL_LENGTH = 4
 # Regions are compared all with all, so their number must stay small: 1,024 at this length.
 MAX_REGION_LENGTH = 2
 
@@ -28,6 +30,8 @@ _TERMS_PER_PRODUCT = 512
 
 def _items_in_cells(posts: DataFrame, length: int, items: Column, name: str) -> DataFrame:
     """``(geohash, <name>)`` for each element of the array of ``items`` that a post yields."""
+    if length > MAX_CELL_LENGTH:
+        raise ValueError(f"terms are mapped by geohashes of at most {MAX_CELL_LENGTH} characters, not {length}")
     return in_cells(spread(posts.select("location", "text")), length).select("geohash", F.explode(items).alias(name))
 
 
@@ -66,7 +70,7 @@ def hashtag_density(posts: DataFrame, length: int) -> DataFrame:
     cells = cell_counts(posts, length).withColumnRenamed("c", "cell_posts")
     return (
         counts.withColumn("largest", F.max("c").over(Window.partitionBy("hashtag")))
-        .join(cells, "geohash")
+        .join(F.broadcast(cells), "geohash")
         .select(
             "hashtag",
             "geohash",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.functions.text import is_blank
 from postlens.operators.records import with_window
+from postlens.session import spread
 
 STATUS, BLANK, NOTICE, MALFORMED = "status", "blank", "notice", "malformed"
 
@@ -107,9 +108,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The verdict is 'status', 'blank', 'notice', 'malformed' (not one JSON object) or 'bad <field>'.
     """
     # Exploding a one-element array keeps later filters from being pushed below the parse and repeating it.
-    parsed = lines.withColumn("_parsed", _parse("payload")).withColumn(
-        "_fields", F.explode(F.array(_unseal("_parsed", "payload")))
-    )
+    fields = F.explode(F.array(_unseal("_parsed", "payload")))
+    parsed = spread(lines).withColumn("_parsed", _parse("payload")).withColumn("_fields", fields)
     checked = parsed.withColumn("ts", _instant(_cast("ts", "string"))).withColumn("_fault", _first_fault())
     verdict = (
         F.when(is_blank("payload"), BLANK)

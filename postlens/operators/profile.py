@@ -15,14 +15,18 @@ from postlens.operators import records
 from postlens.operators.ordering import top
 from postlens.operators.sampling import sample_rows
 from postlens.operators.totals import overall
+from postlens.session import small_table
 
 PREVIEW_ROWS = 20
 
 
-def summarise(rows: DataFrame, fraction: float = 0.1, n_shown: int = PREVIEW_ROWS) -> DataFrame:
-    """One row: the exact ``n_posts``, and a ``preview`` of up to ``n_shown`` rows of an unseeded sample."""
-    shown = sample_rows(rows, fraction).limit(n_shown).agg(F.collect_list(F.struct("*")).alias("preview"))
-    return shown.select(overall(rows, F.count("*")).alias("n_posts"), "preview")
+def summarise(posts: DataFrame, fraction: float = 0.1, n_shown: int = PREVIEW_ROWS) -> DataFrame:
+    """One row: the exact ``n_posts``, and a ``preview`` of up to ``n_shown`` posts of an unseeded sample."""
+    sample = sample_rows(posts.select("id", "user_id", "text", "location.*", "has_media"), fraction)
+    # Taking the rows stops after the first few files, whereas a limit inside a plan would read from all of them.
+    shown = small_table(posts.sparkSession, sample.take(n_shown), sample.schema.toDDL())
+    preview = shown.coalesce(1).agg(F.collect_list(F.struct("*")).alias("preview"))
+    return preview.select(overall(posts, F.count("*")).alias("n_posts"), "preview")
 
 
 def _statistics(rows: DataFrame, name: str) -> Column:
@@ -31,7 +35,8 @@ def _statistics(rows: DataFrame, name: str) -> Column:
         # Ids overflow a 64-bit sum and lose their last digits as doubles. So the sum is a decimal, and the
         # spread is taken from the exact distances to one of the values.
         value = value.cast("decimal(28, 0)")
-        spread = (value - rows.select(name).dropna().limit(1).scalar()).cast("double")
+        anchor = rows.select(name).dropna().first()
+        spread = (value - (anchor[0] if anchor else 0)).cast("double")
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count(name).alias("n"),

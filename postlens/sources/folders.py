@@ -7,13 +7,29 @@ from pyspark.sql import functions as F
 
 from postlens.session import shuffle_width
 
+# Rows in perfect order give about one file per folder and task. A shuffle pays off beyond this many times as many.
+_TOLERATED_FILES = 2
+
+
+def _lie_by_folder(rows: DataFrame, folder_column: str) -> bool:
+    """Whether writing the rows as they are would occupy all cores and give few files, as rows in time order do."""
+    n_tasks = rows.rdd.getNumPartitions()
+    if n_tasks < rows.sparkSession.sparkContext.defaultParallelism:
+        return False
+    files = rows.select(folder_column, F.spark_partition_id()).distinct()
+    n_files, n_folders = files.agg(F.count("*"), F.count_distinct(folder_column)).first()
+    return n_files <= _TOLERATED_FILES * (n_folders + n_tasks)
+
 
 def cluster_by_folder(rows: DataFrame, folder_column: str) -> DataFrame:
     """Arrange rows so that a partitioned write gives few files per folder, yet no task a whole burst.
 
     Ranges of (folder, input partition) keep a small folder in one task and cut a crowded one into as
-    many pieces as its share of the rows calls for, even if all its rows are copies.
+    many pieces as its share of the rows calls for, even if all its rows are copies. Rows that lie well
+    enough already are not shuffled at all.
     """
+    if _lie_by_folder(rows, folder_column):
+        return rows
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(shuffle_width(rows.sparkSession), folder_column, "_origin").drop("_origin")
 

@@ -53,13 +53,15 @@ def start_archive(
 
 def _start_feed(lines: DataFrame, keep: runner.BatchAction, output: str, drain: bool) -> StreamingQuery:
     quarantine = AppendSink(output, QUARANTINE)
+    # Only the quarantine needs the raw lines, so those of the statuses stay out of the cache.
+    if_rejected = F.when(F.col("verdict") != feed.STATUS, F.col("payload"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            keep(feed.accepted(batch), batch_id)
-            quarantine(feed.rejected(batch), batch_id)
+        with cached(feed.classify_lines(batch).withColumn("payload", if_rejected)) as classified:
+            keep(feed.accepted(classified), batch_id)
+            quarantine(feed.rejected(classified), batch_id)
 
-    return runner.for_each_batch(feed.classify_lines(lines), store, output, drain)
+    return runner.for_each_batch(lines, store, output, drain)
 
 
 def start_feed_parser(lines: DataFrame, output: str, *, drain: bool = False) -> StreamingQuery:

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import lru_cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +52,8 @@ class _RefreshingClassifier:
     def _current_version(self, batch_id: int) -> int:
         has_model = self._registry.latest_version() is not None
         if self._training is None and (not has_model or (batch_id > 0 and batch_id % self._every == 0)):
-            self._training = self._trainer.submit(self._retrain)
+            # Training joins the stream's job group, so that stopping the stream also cancels it.
+            self._training = self._trainer.submit(inheritable_thread_target(self._corpus.sparkSession)(self._retrain))
         if self._training is not None and (self._training.done() or self._wait or not has_model):
             # A training failure surfaces here and stops the stream, instead of leaving it on a stale model.
             self._training.result()

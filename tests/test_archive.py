@@ -121,3 +121,8 @@ def test_a_burst_of_copies_is_written_by_several_tasks(spark):
     tasks = cluster_by_folder(rows, "window_end_ms").selectExpr("window_end_ms", "spark_partition_id() AS task")
     assert max(size for _, size in tasks.groupBy("task").count().collect()) < 40_000 / 4
     assert tasks.distinct().count() <= 51 + 8
+
+
+def test_rows_in_time_order_are_written_without_a_shuffle(spark):
+    in_order = spark.range(0, 40_000, 1, spark.sparkContext.defaultParallelism).selectExpr("id DIV 100 AS window")
+    assert cluster_by_folder(in_order, "window") is in_order

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from postlens.models.features import with_tokens
 from postlens.models.word_vectors import learn_from_text
+from postlens.operators import dialects
 from postlens.operators.lookups import near_ids
 from postlens.plans import corpus, features, maps, words
 from postlens.session import freeze_by_key
@@ -79,3 +80,9 @@ def test_a_vocabulary_that_fits_is_looked_up_without_a_shuffle(spark):
 def test_a_table_frozen_by_key_is_not_shuffled_or_sorted_again(spark):
     plan = plan_of(spark.range(5).join(freeze_by_key(spark.range(100), "id"), "id", "left"))
     assert (count_of("Exchange", plan), count_of("Sort", plan)) == (1, 1)
+
+
+@pytest.mark.parametrize(("operator", "length"), [(dialects.hashtag_density, 5), (dialects.language_similarity, 3)])
+def test_cells_too_many_for_one_task_are_refused(spark, operator, length):
+    with pytest.raises(ValueError, match="at most"):
+        operator(tables.posts(spark, supplied("sf0.001")), length)

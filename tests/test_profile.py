@@ -41,6 +41,12 @@ def test_the_summary_counts_all_posts_and_shows_twenty_whole_ones(spark):
     assert shown <= Counter((row["id"], row["user_id"], row["text"], row["has_media"]) for row in archived)
 
 
+def test_a_preview_keeps_odd_values_as_they_are(spark, awkward_dir):
+    archived = tables.archived_posts(spark, awkward_dir)
+    shown = profile.summarise(archived, fraction=1, n_shown=1_000).selectExpr("inline(preview)")
+    assert_rows(shown, archived.select("id", "user_id", "text", "location.*", "has_media"))
+
+
 def test_the_summary_of_an_empty_archive(spark, empty_dir):
     assert_rows(summarise_archive(spark, empty_dir), [(0, [])])
 
