@@ -18,14 +18,14 @@ CORPUS, MAP = "corpus", "density.geojson"
 
 def _count_cells(spark: SparkSession, corpus: str, length: int, output: str) -> DataFrame:
     Files(spark).require_apart(corpus, output)
-    return freeze(density.cell_counts(read_corpus(spark, corpus), length))
+    return density.with_shares(freeze(density.cell_counts(read_corpus(spark, corpus), length)))
 
 
 def export_map(spark: SparkSession, corpus: str, length: int, output: str, clockwise: bool = True) -> DataFrame:
     """Write the corpus's density as one GeoJSON file, densest cell first, and return the cells with their shares."""
     cells = _count_cells(spark, corpus, length, output)
-    maps.write_map(density.cell_features(cells, length, clockwise), output)
-    return density.with_shares(cells)
+    maps.write_map(cells, output, length, clockwise)
+    return cells
 
 
 def export_tiles(
@@ -33,8 +33,8 @@ def export_tiles(
 ) -> DataFrame:
     """Write the corpus's density as one GeoJSON file per geohash prefix, and return the cells with their shares."""
     cells = _count_cells(spark, corpus, length, output)
-    maps.write_tiles(density.cell_features(cells, length, clockwise), output, length, tile_length)
-    return density.with_shares(cells)
+    maps.write_tiles(cells, output, length, tile_length, clockwise)
+    return cells
 
 
 def feed_to_map(lines: DataFrame, output: str, length: int, max_files: int = MAX_FILES) -> DataFrame:

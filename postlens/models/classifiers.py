@@ -20,6 +20,7 @@ from postlens.models.features import hasher, with_tokens
 from postlens.models.word_vectors import MAX_CORE, WordVectors, learn_from_text
 from postlens.operators.sampling import SEED
 from postlens.session import cached, small_table
+from postlens.sources.files import Files
 
 TREE_DEPTH = 5
 LOGISTIC_PENALTY = 0.01
@@ -34,6 +35,11 @@ _PLAIN, _MEDIA = "0.0", "1.0"
 _VECTOR_FOLDER = "word_vectors"
 
 
+def check_model_folder(spark: SparkSession, path: str) -> None:
+    """Refuse a folder in which saving a model would replace anything but an earlier model."""
+    Files(spark).require_only(path, f"{{metadata,stages,{_VECTOR_FOLDER}}}")
+
+
 @dataclass(frozen=True)
 class MediaModel:
     """Everything from text to prediction.
@@ -82,6 +88,7 @@ class MediaModel:
 
     def save(self, path: str) -> None:
         """Write the whole model as a folder in Spark ML's format, replacing any earlier one."""
+        check_model_folder(SparkSession.active(), path)
         self.pipeline.write().overwrite().save(path)
         if self.vectors is not None:
             self.vectors.save(f"{path}/{_VECTOR_FOLDER}")

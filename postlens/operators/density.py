@@ -74,10 +74,10 @@ def density_by_area(posts: DataFrame, length: int) -> DataFrame:
     return cells.withColumn("posts_per_km2", F.col("c") / F.col("area_km2"))
 
 
-def cell_features(cells: DataFrame, length: int, clockwise: bool = True) -> DataFrame:
-    """``(geohash, c, feature)``: each counted cell as a GeoJSON Feature, opaque for the densest cell."""
+def with_feature(cells: DataFrame, length: int, clockwise: bool = True) -> DataFrame:
+    """Add to cells with shares their GeoJSON ``feature``, which is opaque for the densest cell."""
     feature = geojson.cell_feature("geohash", "c", "p_scaled", geojson.box_ring(*EDGES, clockwise))
-    return with_bounds(with_shares(cells), length).select("geohash", "c", feature.alias("feature"))
+    return with_bounds(cells, length).select(*cells.columns, feature.alias("feature"))
 
 
 def with_ancestors(cells: DataFrame, lengths: range) -> DataFrame:

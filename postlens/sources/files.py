@@ -46,6 +46,13 @@ class Files:
         if first.startswith(second) or second.startswith(first):
             raise ValueError(f"the output {target} overlaps the input {source}")
 
+    def require_only(self, folder: str, pattern: str) -> None:
+        """Refuse to replace a folder that holds more than an earlier output, whose names match ``pattern``."""
+        system, visible = self.resolve(f"{folder}/[!_.]*")
+        expected = self.resolve(f"{folder}/{pattern}")[1]
+        if len(system.globStatus(visible) or []) > len(system.globStatus(expected) or []):
+            raise ValueError(f"{folder} holds something other than an earlier output, so it is not replaced")
+
     def make_folder(self, path: str) -> None:
         system, location = self.resolve(path)
         system.mkdirs(location)

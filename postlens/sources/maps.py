@@ -1,11 +1,14 @@
-"""GeoJSON maps on storage. Executors sort and format the features; no document is ever held in memory to write it."""
+"""GeoJSON maps on storage.
+
+Executors sort the bare cells and only then format them as features. No document is ever held in memory to write it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.operators.density import densest_first
+from postlens.operators.density import densest_first, with_feature
 from postlens.session import bulk_listing, shared_dir, shuffle_width
 from postlens.sources.files import Files, Scratch
 
@@ -22,17 +25,18 @@ _TAIL = "  ]\n}"
 _INDENT = "    "
 
 
-def write_map(features: DataFrame, path: str) -> None:
-    """Write ``(geohash, c, feature)`` rows as one indented FeatureCollection, replacing any earlier file.
+def write_map(cells: DataFrame, path: str, length: int, clockwise: bool = True) -> None:
+    """Write ``(geohash, c, p_scaled)`` rows as one indented FeatureCollection, replacing any earlier file.
 
     The sorted text is written in parallel, and the parts are then copied end to end. That copy grows with
     the number of cells, so use ``write_tiles`` for maps too large to open as one document anyway.
     """
-    spark = features.sparkSession
-    last = features.orderBy("c", F.desc("geohash")).limit(1).select("geohash").scalar()
+    spark = cells.sparkSession
+    last = cells.orderBy("c", F.desc("geohash")).limit(1).select("geohash").scalar()
     indented = F.replace(F.to_json("feature", {"pretty": "true"}), F.lit("\n"), F.lit(f"\n{_INDENT}"))
     comma = F.when(F.col("geohash") == last, "").otherwise(",")
-    entries = features.orderBy(*densest_first()).select(F.concat(F.lit(_INDENT), F.trim(indented), comma))
+    features = with_feature(cells.orderBy(*densest_first()), length, clockwise)
+    entries = features.select(F.concat(F.lit(_INDENT), F.trim(indented), comma))
     files = Files(spark)
     parts = Scratch(files, shared_dir(spark), "map-parts")
     entries.write.text(parts.path, compression="none")
@@ -44,23 +48,24 @@ def _part_number(path: str) -> int:
     return int(path.rsplit("/", 1)[1].split("-")[1])
 
 
-def write_tiles(features: DataFrame, folder: str, length: int, tile_length: int) -> None:
+def write_tiles(cells: DataFrame, folder: str, length: int, tile_length: int, clockwise: bool = True) -> None:
     """Write one FeatureCollection per geohash prefix into ``tile=<prefix>``, replacing any earlier export.
 
     Each Feature takes one line, so the tiles can also be read line by line.
     """
     if not max(1, length - MAX_TILE_DEPTH) <= tile_length <= length:
         raise ValueError(f"cells of length {length} need tiles that are at most {MAX_TILE_DEPTH} characters shorter")
+    Files(cells.sparkSession).require_only(folder, "tile=*")
     in_tile = Window.partitionBy("tile").orderBy(*densest_first())
     before = F.when(F.lag("c").over(in_tile).isNull(), _HEAD + _INDENT).otherwise(_INDENT)
     after = F.when(F.lead("c").over(in_tile).isNull(), f"\n{_TAIL}").otherwise(",")
-    lines = (
-        features.withColumn("tile", F.substring("geohash", 1, tile_length))
-        .repartition(shuffle_width(features.sparkSession), "tile")
-        .withColumn("line", F.concat(before, F.to_json("feature"), after))
+    placed = (
+        cells.withColumn("tile", F.substring("geohash", 1, tile_length))
+        .repartition(shuffle_width(cells.sparkSession), "tile")
+        .withColumns({"before": before, "after": after})
         .sortWithinPartitions("tile", *densest_first())
-        .select("tile", "line")
     )
+    lines = with_feature(placed, length, clockwise).select("tile", F.concat("before", F.to_json("feature"), "after"))
     writer = lines.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
     writer.partitionBy("tile").text(folder, compression="none")
 

@@ -78,6 +78,14 @@ def test_an_empty_sample_never_replaces_a_saved_model(run, tmp_path):
     assert (tmp_path / "earlier").exists()
 
 
+@pytest.mark.parametrize(("command", "options"), [("train-tree", []), ("map", ["--tile-length", 1])])
+def test_a_folder_of_other_things_is_not_replaced(run, tmp_path, command, options):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="not replaced"):
+        run(command, table("posts"), 1, tmp_path, *options)
+    assert (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("command", ["train-logistic", "train-tree-on-shared-vectors"])
 def test_the_other_trainings(run, command):
     assert "test_error" in run(command, table("posts"))
