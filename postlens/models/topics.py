@@ -8,11 +8,12 @@ topic of all the others. A corpus with hardly any hashtags is anchored by its co
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorSlicer
+from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,15 +82,17 @@ def _indices(sparse_vector: str) -> Column:
     return F.unwrap_udt(sparse_vector)["indices"]
 
 
-def _pick_terms(termed: DataFrame, n_occurrences: int) -> CountVectorizerModel:
+def _pick_terms(termed: DataFrame, n_occurrences: int) -> list[str]:
+    """The commonest terms, with ties in a fixed order so that the model repeats."""
     # Every task hands in its own best candidates, so their number in all is bounded through their frequency.
     least = max(MIN_TEXTS_PER_TERM, n_occurrences / _MAX_CANDIDATES)
-    return CountVectorizer(inputCol="terms", outputCol="features", minDF=least, vocabSize=MAX_TERMS).fit(termed)
+    counts = termed.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= least)
+    return [term for term, _ in counts.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
 
 
 def _pick_anchors(vocabulary: list[str]) -> list[int]:
     """The anchors' places in a vocabulary that is sorted by frequency."""
-    hashtags = [place for place, term in enumerate(vocabulary) if term.startswith("#") and term[1:].isalnum()]
+    hashtags = [place for place, term in enumerate(vocabulary) if re.fullmatch(r"#\w+", term)]
     return (hashtags if len(hashtags) >= _MIN_HASHTAGS else list(range(len(vocabulary))))[:N_ANCHORS]
 
 
@@ -129,9 +132,10 @@ def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS) -> TopicModel | None:
     """Learn up to ``n_topics`` topics; None if no term recurs. Each text counts once, so copies set no topic."""
     with cached(_with_terms(posts.select("text").distinct()).select("terms")) as termed:
         n_texts, n_occurrences = termed.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
-        vectorizer = _pick_terms(termed, n_occurrences)
-        if not (anchors := _pick_anchors(vectorizer.vocabulary)):
+        if not (vocabulary := _pick_terms(termed, n_occurrences)):
             return None
+        anchors = _pick_anchors(vocabulary)
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         slicer = VectorSlicer(inputCol="features", outputCol="anchors", indices=anchors)
         texts = slicer.transform(vectorizer.transform(termed))
         groups = _group_anchors(_count_meetings(texts, len(anchors)), n_texts)[:n_topics]

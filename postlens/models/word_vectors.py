@@ -57,11 +57,13 @@ def _look_up(core: Broadcast, tokens: str) -> Column:
     def add_up(hashed: pa.Array) -> pa.Array:
         keys, vectors = core.value
         n_rows, size = len(hashed), vectors.shape[1]
+        # One entry per token occurrence: its row, its position in that row, and its place in the core.
         wanted, lengths = hashed.flatten().to_numpy(), hashed.value_lengths().to_numpy()
         row = np.repeat(np.arange(n_rows), lengths)
         position = (np.arange(len(wanted)) - (lengths.cumsum() - lengths)[row]).astype(np.int32)
         place = keys.get_indexer(wanted)
         found = place >= 0
+
         totals = np.stack([np.bincount(row[found], axis, n_rows) for axis in vectors[place[found]].T], 1, dtype=float)
         total = pa.ListArray.from_arrays(np.arange(n_rows + 1) * size, totals.ravel())
         lacks = pa.ListArray.from_arrays(row[~found].searchsorted(np.arange(n_rows + 1)), position[~found])

@@ -13,13 +13,12 @@ from postlens import schemas
 from postlens.session import bulk_listing
 from postlens.sources.corpus import EARLY_COLUMNS, with_current_names
 from postlens.sources.files import Files
-from postlens.sources.folders import cluster_by_folder, replace_folders
+from postlens.sources.folders import cluster_by_folder, folder_name, replace_folders
 
 WINDOW_COLUMN = "window_end_ms"
 
 _NEW_FOLDERS = f"{WINDOW_COLUMN}=*"
 _OLD_FOLDERS = "{-,[0-9]}*.parquet"
-_OLD_FOLDER_IN_PATH = r"/(-?\d+)\.parquet/[^/]+$"
 # Marks an old folder whose window has been written anew. Its files stay, but are no longer read.
 _REPLACED = "_REPLACED"
 
@@ -38,7 +37,7 @@ def _old_windows(files: Files, root: str, marker: str = "") -> set[int]:
 
 def _read_old(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.schema(f"{schemas.POST}, {EARLY_COLUMNS}").parquet(f"{root}/{_OLD_FOLDERS}")
-    window = F.regexp_extract("_metadata.file_path", _OLD_FOLDER_IN_PATH, 1).cast("bigint")
+    window = F.substring_index(folder_name(), ".", 1).cast("bigint")
     current = stored.where(~window.isin(_old_windows(Files(spark), root, _REPLACED)))
     return with_current_names(current.withColumns({WINDOW_COLUMN: window, "layout": F.lit("old")}))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.session import shuffle_width
@@ -37,3 +37,8 @@ def cluster_by_folder(rows: DataFrame, folder_column: str) -> DataFrame:
 def replace_folders(rows: DataFrame, table: str, folder_column: str) -> None:
     """Make each folder that occurs in ``rows`` hold exactly those rows, leaving all others untouched."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", folder_column)
+
+
+def folder_name() -> Column:
+    """The name of the folder that a row was read from."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlens.operators.density import densest_first, with_feature
 from postlens.session import bulk_listing, shared_dir, shuffle_width
 from postlens.sources.files import Files, Scratch
+from postlens.sources.folders import folder_name
 
 FEATURE = (
     "struct<id: string, geometry: struct<coordinates: array<array<array<double>>>>, properties: struct<"
@@ -95,7 +96,7 @@ def read_tiles(spark: SparkSession, folder: str) -> DataFrame:
     with bulk_listing(spark):
         lines = spark.read.text(folder, recursiveFileLookup=True)
     placed = lines.where(F.col("value").startswith(_INDENT)).select(
-        F.regexp_extract("_metadata.file_path", r"/tile=(\w+)/[^/]+$", 1).alias("tile"),
+        F.substring_index(folder_name(), "=", -1).alias("tile"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line_no"),
         F.from_json(F.rtrim("value", F.lit(",")), FEATURE, {"mode": "FAILFAST"}).alias("feature"),

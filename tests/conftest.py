@@ -9,7 +9,9 @@ from tests import awkward, tools
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     sizing = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("postlens tests", sizing)
+    # The tests run the same plans many times, so generated code is kept and shared between streams.
+    reuse = {"spark.sql.codegen.cache.maxEntries": "5000", "spark.sql.artifact.isolation.enabled": "false"}
+    session = build_session("postlens tests", sizing | reuse)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

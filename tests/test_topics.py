@@ -11,7 +11,7 @@ import pytest
 from postlens.models.topics import regional_topics
 from postlens.plans.features import discover_post_topics
 from tests import plain
-from tests.tools import frame, point, post, supplied
+from tests.tools import assert_rows, frame, point, post, supplied
 
 HOMES = {"sea": point(10.0, 10.0), "hill": point(-40.0, 100.0), "town": None}
 
@@ -56,5 +56,9 @@ def test_shares_add_up_in_every_region(spark):
     assert sum(row.n_posts for row in rows) > 0.95 * len(plain.read(supplied("sf0.01"), "posts"))
 
 
+def test_the_same_corpus_gives_the_same_topics(spark):
+    assert_rows(*(discover_post_topics(spark, supplied("sf0.001")) for _ in range(2)))
+
+
 def test_no_recurring_term_means_no_topics(spark):
     assert regional_topics(frame(spark, [post(1, "alone"), post(2, None)]), length=2).collect() == []
