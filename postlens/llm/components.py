@@ -1,0 +1,45 @@
+"""Connected components of a graph of any size, by alternating large-star and small-star (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.llm.joins import lookup
+from postlens.session import freeze
+
+
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every edge moves on to its parent's least parent."""
+    above = _least_parents(edges).withColumnRenamed("node", "parent")
+    moved = lookup(edges, above, "parent", salt="node", how="left")
+    return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node keeps its least parent and hands its other parents to it."""
+    joined = lookup(edges, _least_parents(edges), "node", salt="parent")
+    child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
+    degrees = ends.groupBy("end").agg(F.sum("is_child").alias("n_parents"), F.count("*").alias("n_edges"))
+    return degrees.where("n_parents > 0 AND n_edges > 1").count() == 0
+
+
+def least_connected(edges: DataFrame) -> DataFrame:
+    """``(node, parent)``, with the least node of its component as the parent, for every node that is not that one.
+
+    ``edges`` has the same columns, and no parent is greater than its node.
+    """
+    edges = freeze(edges.where("parent < node").select("node", "parent").distinct())
+    while not _are_stars(edges):
+        edges = freeze(_small_star(freeze(_large_star(edges))))
+    return edges
