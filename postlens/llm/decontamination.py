@@ -142,10 +142,10 @@ def _overlaps(found: DataFrame) -> DataFrame:
 def with_contamination(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``passages`` (ranges of hit words) and ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Only A to Z are lower-cased. An item shorter than a window is one window,
-    and one without words has none. An item without an id hits words but is not listed; repeated items count once. Null
-    and empty documents have no words and are clean, as are all if the benchmark is empty. Texts of any length are read
-    whole, repeated rows get equal results, and columns with the names of the results are replaced.
+    ``benchmark`` has ``item_id`` and ``text``. Only A to Z are lower-cased. An item shorter than a window is one
+    window, and one without words has none. An item without an id hits words but is not listed; repeated items count
+    once. Null and empty documents have no words and are clean, as are all if the benchmark is empty. Texts of any
+    length are read whole, repeated rows get equal results, and columns with the names of the results are replaced.
     """
     joined = attach(
         documents.withColumn("n_words", F.regexp_count(text(), F.lit(WORD)).cast("bigint")),

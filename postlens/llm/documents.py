@@ -41,4 +41,5 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each ``key`` in ``wanted``, with its columns unchanged. Of unequal rows, the first as JSON stays."""
     packed = documents.select(key(), F.struct("*").alias("row")).join(wanted.select("key"), "key", "semi")
-    return packed.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+    return packed.groupBy("key").agg(first.alias("row")).select("row.*")

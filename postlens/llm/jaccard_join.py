@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets become one *node*, so exact copies cost nothing more, however many there are.
 2. Spark groups the nodes by the *branches* of the forest. Most nodes share no branch, and their text never moves.
 3. Near copies share many branches. Overlapping branches are given one *home*, to which a text is sent once.
-4. A large home is cut into blocks, and each pair of blocks is one task, a *tile*. It walks up the sorted tries, verifies
-   the candidates exactly, and returns one row per linked node instead of one per link.
+4. A large home is cut into blocks, and each pair of blocks is one task, a *tile*. It walks up the sorted tries,
+   verifies the candidates exactly, and returns one row per linked node instead of one per link.
 5. What the tiles have connected is merged into classes.
 """
 
@@ -58,8 +58,8 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 def _visits(nodes: DataFrame) -> DataFrame:
     """``(home, node, trees)``, where ``trees`` has a bit for each tree whose branch of the node is at that home.
 
-    A branch goes where its least node's least neighbour is. That gathers a group of near copies in one place, but unlike
-    a whole component it cannot grow along chains of chance meetings.
+    A branch goes where its least node's least neighbour is. That gathers a group of near copies in one place, but
+    unlike a whole component it cannot grow along chains of chance meetings.
     """
     leaves = nodes.select("node", F.posexplode("branches").alias("tree", "branch"))
     ends = leaves.groupBy("branch").agg(F.min("node").alias("least"), F.count("*").alias("n_nodes"))
@@ -116,9 +116,9 @@ def _join(documents: DataFrame, forest: Forest, block_nodes: int) -> tuple[DataF
     found = freeze(_verified(_tiles(documents, nodes, block_nodes), forest))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.drop("branches").join(degrees, "node", "left").join(least_connected(found), "node", "left")
-    n_links = F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))
+    n_links = (F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")
     component = F.coalesce("parent", "node").alias("component")
-    return sketches.select("key", "digest"), linked.select("digest", "key", "n_copies", n_links.alias("n_links"), component)
+    return sketches.select("key", "digest"), linked.select("digest", "key", "n_copies", n_links, component)
 
 
 def with_similarity_classes(
@@ -126,10 +126,10 @@ def with_similarity_classes(
 ) -> DataFrame:
     """Add ``class_id``, ``class_size`` and ``n_links``, the number of other rows at or above the threshold.
 
-    A class is what links connect, and its id is its smallest ``doc_id`` (null if it has none). Case and ASCII punctuation
-    do not matter. A text shorter than a shingle is linked only with the same words, and one without words only with the
-    same characters; null is empty. Texts of any length are compared whole. Repeated rows are copies like any others.
-    Columns with the names of the results are replaced.
+    A class is what links connect, and its id is its smallest ``doc_id`` (null if it has none). Case and ASCII
+    punctuation do not matter. A text shorter than a shingle is linked only with the same words, and one without words
+    only with the same characters; null is empty. Texts of any length are compared whole. Repeated rows are copies like
+    any others. Columns with the names of the results are replaced.
     """
     rows, nodes = _join(documents, forest, block_nodes)
     nodes = freeze(nodes)

@@ -59,11 +59,12 @@ class Forest:
         """
         words = Tokens.words(texts)
         shingles = words.ngrams(hash_strings(words.vocabulary)[words.ids], self.shingle_words)
-        counts = words.per_text()
-        return [
-            tally(shingles[first : first + max(n - self.shingle_words + 1, 1)])[0] if n else ~hash_strings(texts[i : i + 1])
-            for i, (first, n) in enumerate(zip((np.cumsum(counts) - counts).tolist(), counts.tolist(), strict=True))
-        ]
+        sets, first = [], 0
+        for row, n_words in enumerate(words.per_text().tolist()):
+            own = shingles[first : first + max(n_words - self.shingle_words + 1, 1)]
+            sets.append(tally(own)[0] if n_words else hash_strings(texts[row : row + 1]))
+            first += n_words
+        return sets
 
     def labels(self, sets: list[np.ndarray], length: int) -> np.ndarray:
         """``[set, place, tree]``: the first ``length`` MinHash values of every set in every tree."""

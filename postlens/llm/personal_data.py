@@ -108,7 +108,7 @@ def _revealing_forms(documents: DataFrame, mentions: DataFrame, policy: Policy)
     attested = lookup(
         pairs.where(F.col("n_texts") >= policy.min_texts), entities.where("information > 0"), "entity", salt="form"
     )
-    # The rarer a form, the more it discloses. Each keeps the entity for which it may be commonest and still be too rare.
+    # The rarer a form, the more it discloses. Each keeps the entity that it would reveal even if it were commonest.
     leeway = F.log("n_both") + (1 - policy.max_disclosure) * F.col("information")
     worst = attested.groupBy("form").agg(F.max(F.struct(leeway, "n_both", "information")).alias("worst"))
     suspects = freeze(worst.select("form", "worst.n_both", "worst.information"))

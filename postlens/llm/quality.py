@@ -1,8 +1,8 @@
 """A quality classifier that needs no labels (Dawid and Skene, 1979; Ratner et al., 2016).
 
 Overlapping heuristics, the *labellers*, vote on every document or abstain. Expectation-maximisation learns from their
-agreements how accurate each is, which turns a document's votes into a chance of being good. Those chances train a hashed
-linear scorer, which also judges the texts on which the labellers are silent.
+agreements how accurate each is, which turns a document's votes into a chance of being good. Those chances train a
+hashed linear scorer, which also judges the texts on which the labellers are silent.
 """
 
 from __future__ import annotations
@@ -110,8 +110,11 @@ def fit_label_model(documents: DataFrame, labellers: Mapping[str, Labeller] = LA
     """Estimate the labellers' accuracies from their votes on all documents."""
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"there are 1 to {MAX_LABELLERS} labellers, not {len(labellers)}")
-    votes = per_text(lambda texts: pa.array(list(_votes(Reading(texts), labellers)), pa.list_(pa.int8())), "array<byte>")
-    counted = sorted(documents.select(votes.alias("votes")).groupBy("votes").count().collect())
+
+    def votes(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_votes(Reading(texts), labellers)), pa.list_(pa.int8()))
+
+    counted = sorted(documents.select(per_text(votes, "array<byte>").alias("votes")).groupBy("votes").count().collect())
     patterns = np.array([pattern for pattern, _ in counted]).reshape(-1, len(labellers))
     return LabelModel.fit(patterns, np.array([count for _, count in counted]))
 

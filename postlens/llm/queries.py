@@ -22,6 +22,7 @@ from postlens.llm import (
     vector_search,
 )
 from postlens.llm.documents import text
+from postlens.llm.spans import span
 
 N_SHARDS = 24
 QUERY_EVERY = 20
@@ -30,7 +31,7 @@ TOKEN_LIMIT = 512
 
 
 def _of_kinds(spans: str, kinds: Sequence[str]) -> Column:
-    return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+    return F.filter(spans, lambda one: one["kind"].isin(*kinds))
 
 
 def _counts(spans: str, kinds: Sequence[str]) -> list[Column]:
@@ -40,10 +41,10 @@ def _counts(spans: str, kinds: Sequence[str]) -> list[Column]:
 def _listed(spans: Column, kinds: Sequence[str], order: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
     """The spans as 'kind:start:end', joined by commas. ``order`` arranges the kind's rank and the start for sorting."""
 
-    def entry(span: Column) -> Column:
-        first, second = order(F.array_position(F.lit(list(kinds)), span["kind"]), span["start"])
-        written = F.concat_ws(":", span["kind"], span["start"], span["end"])
-        return F.struct(first.alias("first"), second.alias("second"), span["end"], written.alias("written"))
+    def entry(one: Column) -> Column:
+        first, second = order(F.array_position(F.lit(list(kinds)), one["kind"]), one["start"])
+        written = F.concat_ws(":", one["kind"], one["start"], one["end"])
+        return F.struct(first.alias("first"), second.alias("second"), one["end"], written.alias("written"))
 
     return F.array_join(F.array_distinct(F.sort_array(F.transform(spans, entry))["written"]), ",")
 
@@ -58,6 +59,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), split AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), sizes AS (
+    SELECT list(DISTINCT least(len(words), 13)) AS sizes FROM split WHERE is_item AND len(words) > 0
+), stretches AS (
+    SELECT is_item, id, size, unnest(range(len(words) - size + 1)) AS start,
+           unnest([array_to_string(words[i + 1 : i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS stretch
+    FROM (SELECT *, unnest((FROM sizes)) AS size FROM split)
+), hit_words AS (
+    SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.start, d.start + d.size)) AS word
+    FROM stretches d JOIN stretches i USING (stretch) WHERE i.is_item AND NOT d.is_item
+), counted AS (
+    SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256
+    FROM split LEFT JOIN hit_words USING (id) WHERE NOT is_item GROUP BY ALL
+)
+SELECT *, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated FROM counted
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words that a mix takes of it in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
     documents = tables.documents(spark, data_dir)
@@ -80,21 +107,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [detector.kind for detector in secret_scan.CERTAIN]
 
     def values(verdict: str) -> Column:
-        return F.transform(
-            F.filter("secrets", lambda secret: secret["verdict"] == verdict),
-            lambda s: F.struct(s["value_start"].alias("start"), s["value_end"].alias("end"), s["verdict"].alias("kind")),
-        )
+        return F.array_distinct(secret_scan.value_spans(F.col("secrets"), [verdict]))
 
     def listed(spans: Column) -> Column:
         return _listed(spans, [*kinds, "live"], lambda kind, start: (start, kind))
 
-    base = F.transform(_of_kinds("secrets", kinds), lambda s: F.struct(*(s[f].alias(f) for f in ("start", "end", "kind"))))
+    base = F.transform(_of_kinds("secrets", kinds), lambda one: span(one["start"], one["end"], one["kind"]))
     return secret_scan.with_secrets(tables.documents(spark, data_dir)).select(
         "doc_id",
         *_counts("secrets", kinds),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.concat(base, values("live"))).alias("spans"),
-        *(F.size(F.array_distinct(values(v)["start"])).cast("bigint").alias(f"n_{v}") for v in ("live", "example")),
+        *(F.size(values(verdict)).cast("bigint").alias(f"n_{verdict}") for verdict in ("live", "example")),
     )
 
 
@@ -127,7 +151,7 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: its bytes, its tokens and whether they exceed 512. The tokenizer's folder defaults to TOKENIZER_DIR."""
+    """Per document: its bytes, its tokens and whether they exceed 512. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counted = token_counts.with_token_counts(tables.documents(spark, data_dir), tokenizer_file)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))

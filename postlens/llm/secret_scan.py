@@ -99,6 +99,12 @@ def ownership(found: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return counted.withColumn("verdict", policy.verdict()).drop("looks_live")
 
 
+def value_spans(secrets: Column, verdicts: list[str]) -> Column:
+    """Where the values of the findings with these verdicts lie, with the verdict as their kind."""
+    chosen = F.filter(secrets, lambda one: one["verdict"].isin(verdicts))
+    return F.transform(chosen, lambda one: spans.span(one["value_start"], one["value_end"], one["verdict"]))
+
+
 def with_secrets(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``secrets``, the findings in order of their start, and ``redacted``, the text with their values masked.
 
@@ -114,10 +120,7 @@ def with_secrets(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         "start", "end", "kind", "value_start", "value_end", "verdict", "n_repositories", "n_owners", "fingerprint"
     )
     joined = attach(documents, reported.groupBy("key").agg(F.sort_array(F.collect_set(finding)).alias("secrets")))
-    values = F.transform(
-        F.filter("secrets", lambda secret: secret["verdict"] != "example"),
-        lambda secret: F.struct(secret["value_start"].alias("start"), secret["value_end"].alias("end")),
-    )
+    values = value_spans(F.col("secrets"), ["live", "inert"])
     return joined.withColumn("secrets", F.coalesce("secrets", F.array())).withColumn(
         "redacted", spans.replaced(F.col("text"), values, lambda _: F.lit("[secret]"))
     )

@@ -17,6 +17,10 @@ from postlens.llm.arrays import let, running
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
+def span(start: Column, end: Column, kind: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"))
+
+
 @dataclass(frozen=True)
 class Detector:
     """A kind of span: a Java pattern that never matches the empty string, and a test that a match has to pass."""
@@ -28,14 +32,13 @@ class Detector:
     def find(self, text: Column) -> Column:
         """``(start, end, kind, match)`` of the leftmost matches that do not overlap, less those that fail the test."""
 
-        def span(match: Column, end: Column) -> Column:
-            start = end - F.length(match)
-            return F.struct(start.alias("start"), end.alias("end"), F.lit(self.kind).alias("kind"), match.alias("match"))
+        def placed(match: Column, end: Column) -> Column:
+            return span(end - F.length(match), end, F.lit(self.kind)).withField("match", match)
 
         def locate(matches: Column) -> Column:
             gaps = F.slice(F.split(text, self.pattern), 1, F.size(matches))
             ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-            accepted = F.filter(F.zip_with(matches, ends, span), lambda found: self.accepts(found["match"]))
+            accepted = F.filter(F.zip_with(matches, ends, placed), lambda found: self.accepts(found["match"]))
             return F.when(F.size(matches) > 0, accepted).otherwise(F.array())
 
         return let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
@@ -60,8 +63,8 @@ def with_cutter(text: Column, body: Callable[[Callable[[Column, Column], Column]
 
 
 def _in_order(spans: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """``body(ordered, reach)``: spans by start, the longer first, and ``reach[i]``, where the first ``i`` of them end."""
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+    """``body(ordered, reach)``: the spans by start, longer first, and ``reach[i]``, where the first ``i`` end."""
+    keyed = F.transform(spans, lambda one: F.struct(one["start"], -one["end"], one.alias("span")))
 
     def with_reach(ordered: Column) -> Column:
         ends = F.concat(F.array(F.lit(0)), ordered["end"])
@@ -72,7 +75,7 @@ def _in_order(spans: Column, body: Callable[[Column, Column], Column]) -> Column
 
 def outermost(spans: Column) -> Column:
     """The spans that lie within no other, in order. Of equal stretches, the one that sorts first stays."""
-    return _in_order(spans, lambda ordered, reach: F.filter(ordered, lambda span, i: span["end"] > reach[i]))
+    return _in_order(spans, lambda ordered, reach: F.filter(ordered, lambda one, i: one["end"] > reach[i]))
 
 
 def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
@@ -80,8 +83,8 @@ def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column
 
     def rewrite(ordered: Column, reach: Column) -> Column:
         def join(cut: Callable[[Column, Column], Column]) -> Column:
-            def up_to(span: Column, i: Column) -> Column:
-                return F.when(span["start"] >= reach[i], F.concat(cut(reach[i], span["start"]), replacement(span)))
+            def up_to(one: Column, i: Column) -> Column:
+                return F.when(one["start"] >= reach[i], F.concat(cut(reach[i], one["start"]), replacement(one)))
 
             return F.concat_ws("", F.transform(ordered, up_to), cut(F.element_at(reach, -1), F.length(text)))
 

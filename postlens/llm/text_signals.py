@@ -35,12 +35,12 @@ class Signals:
     plain: np.ndarray
     short: np.ndarray
     stops: np.ndarray
-    # Plain, as is the next one, and beginning three tokens that the text has not had before.
-    fresh: np.ndarray
+    # The commonest one; those equal to the token before; those that begin three tokens which the text has had before.
     commonest: np.ndarray
-    # Equal to the token before; beginning three tokens that the text has had before.
     stutters: np.ndarray
     echoes: np.ndarray
+    # Plain, as is the next one, and neither a stutter nor an echo.
+    fresh: np.ndarray
 
 
 class Reading:
@@ -67,6 +67,7 @@ class Reading:
         noisy = (self._total(_IS_SYMBOL) > 0) | (self._total(_IS_LOUD) > 1)
         capitals = self._is_upper & (self._n_letters > 1)
         plain = (self._n_letters > 0) & ~noisy & ~capitals
+        next_is_plain = np.roll(plain[ids], -1) | (np.diff(tokens.rows, append=-1) != 0)
         per_token = {
             "marks_per_token": self._total(_IS_MARK).astype(float)[ids],
             "noisy": noisy[ids],
@@ -74,7 +75,7 @@ class Reading:
             "plain": plain[ids],
             "short": (plain & (self._n_letters <= 3))[ids],
             "stops": (plain & (self._total(_IS_STOP) > 0))[ids],
-            "fresh": plain[ids] & (np.roll(plain[ids], -1) | (np.diff(tokens.rows, append=-1) != 0)) & ~self._echoes,
+            "fresh": plain[ids] & next_is_plain & ~self._stutters & ~self._echoes,
             "stutters": self._stutters,
             "echoes": self._echoes,
         }

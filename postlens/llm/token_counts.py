@@ -1,7 +1,8 @@
 """Exact token counts from an Arrow function that returns lengths only.
 
 Texts are cut into *pieces* at boundaries that no token crosses, so a long text never reaches the tokenizer whole and a
-piece that recurs is encoded once. The new pieces are encoded in batches of equal bytes, and their ids are dropped at once.
+piece that recurs is encoded once. The new pieces are encoded in batches of equal bytes, and their ids are dropped at
+once.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ class TokenCounter:
 
 
 def safe_separators(tokenizer: _JsonTokenizer | _SentencePiece) -> bytes:
-    """Of space and line end, those that no token has after a visible character, and at which a trial text can be cut."""
+    """Of space and line end, those that no token has after a visible character and that pass a trial."""
     tokens, whole = tokenizer.tokens(), tokenizer.lengths([_TRIAL_TEXT], continued=False)
 
     def is_safe(separator: str) -> bool:
@@ -136,9 +137,9 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, encode_bytes: i
     """Add ``n_bytes`` and ``n_tokens``, as the tokenizer counts the whole text without adding special tokens.
 
     ``tokenizer_file`` is a local ``.json`` or ``.model`` file; it is sent to the executors. Special strings in a text
-    count as the library counts them by default. Null and empty texts have no tokens. Nothing is truncated, and a stretch
-    without a safe boundary is encoded whole. Each row is counted on its own, without a shuffle. Columns with the names
-    of the results are replaced.
+    count as the library counts them by default. Null and empty texts have no tokens. Nothing is truncated, and a
+    stretch without a safe boundary is encoded whole. Each row is counted on its own, without a shuffle. Columns with
+    the names of the results are replaced.
     """
     path = Path(tokenizer_file)
     if path.suffix not in _FORMATS:

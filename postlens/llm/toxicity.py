@@ -1,8 +1,8 @@
 """Grading toxicity by cumulative-link ordinal regression (McCullagh, 1980).
 
 A text has one score, the sum of the weights of the distinct words in it. All grades share that score, and differ by
-ordered thresholds: P(grade > g) = sigmoid(score - threshold[g]). Weights are sparse and never negative, so harmless text
-neither adds up to an insult in a long document nor dilutes one.
+ordered thresholds: P(grade > g) = sigmoid(score - threshold[g]). Weights are sparse and never negative, so harmless
+text neither adds up to an insult in a long document nor dilutes one.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import Tokens, by_bytes, hash_strings, per_text, tally
 from postlens.llm.training import Sample, Sparse, minimise, sigmoid
 
-# The price of a unit of weight, in log-likelihood.
-PENALTY = 0.1
+# How firmly a weight is held to its word's own leaning. Insults come together, and would otherwise share one weight.
+PENALTY = 0.3
 # With yes-or-no labels, a toxic text is mild (1), and from so many distinct offensive words strong (2) and severe (3).
 GRADE_STEPS = (3, 6)
 
-# A word is a feature if its G statistic for leaning to toxic texts has a chance of under 1% of being luck.
-_MIN_EVIDENCE = 6.63
+# A leaning that rests on so many toxic texts counts half.
+_DOUBT = 3
 _STEPS = 500
 
 
@@ -55,14 +55,16 @@ def _restricted(presence: Sparse, words: np.ndarray) -> Sparse:
     return Sparse(presence.rows[known], places[known], presence.values[known], presence.n_rows)
 
 
-def _leaning_words(presence: Sparse, is_toxic: np.ndarray) -> np.ndarray:
-    """The words that are in at least two toxic texts, and in more of them than chance explains."""
+def _leanings(presence: Sparse, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that are in more toxic texts than chance explains, and a cautious estimate of their log ratios."""
     words, n_toxic = tally(presence.columns[is_toxic[presence.rows]])
     words, n_toxic = words[n_toxic > 1], n_toxic[n_toxic > 1]
     n_all = np.bincount(_restricted(presence, words).columns, minlength=len(words))
     seen, expected = np.array([n_toxic, n_all - n_toxic]), np.outer([is_toxic.mean(), 1 - is_toxic.mean()], n_all)
-    evidence = 2 * (seen * np.log(seen.clip(1) / expected.clip(1e-9))).sum(axis=0)
-    return words[(seen[0] > expected[0]) & (evidence >= _MIN_EVIDENCE)]
+    surplus = np.log(seen.clip(0.5) / expected.clip(1e-9))
+    # Among n harmless words, luck alone reaches a likelihood ratio of about n.
+    leans = (surplus[0] > 0) & ((seen * surplus).sum(axis=0) >= np.log1p(len(words)))
+    return words[leans], ((surplus[0] - surplus[1]) * n_toxic / (n_toxic + _DOUBT))[leans]
 
 
 def _fit(presence: Sparse, grades: np.ndarray, penalty: float) -> ToxicityModel:
@@ -70,7 +72,7 @@ def _fit(presence: Sparse, grades: np.ndarray, penalty: float) -> ToxicityModel:
     n_thresholds = int(grades.max(initial=0))
     if n_thresholds == 0:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.empty(0))
-    words = _leaning_words(presence, grades > 0)
+    words, leanings = _leanings(presence, grades > 0)
     features = _restricted(presence, words)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +88,9 @@ def _fit(presence: Sparse, grades: np.ndarray, penalty: float) -> ToxicityModel:
         lower_pull, upper_pull = sigmoid(-above) + squeeze, sigmoid(-below) + squeeze
         by_edge = np.bincount(grades, lower_pull, len(edges)) - np.bincount(grades + 1, upper_pull, len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, gaps[1:])
-        by_root = 2 * roots * (features.transposed_times(upper_pull - lower_pull, len(words)) + penalty)
-        return (loss + penalty * roots @ roots) / len(grades), np.append(by_gap, by_root) / len(grades)
+        drift = roots**2 - leanings
+        by_root = 2 * roots * (features.transposed_times(upper_pull - lower_pull, len(words)) + penalty * drift)
+        return (loss + penalty / 2 * drift @ drift) / len(grades), np.append(by_gap, by_root) / len(grades)
 
     roots, gaps = unpack(minimise(objective, np.append(np.ones(n_thresholds), np.full(len(words), 0.3)), _STEPS))
     matter = roots**2 > 1e-3
@@ -134,10 +137,11 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``severity`` (the expected grade), ``grade`` (the median one), ``p_toxic`` and ``toxic`` (grade above 0).
 
     A null or empty text has the lowest severity there is, and a score right at a threshold takes the lower grade. Texts
-    of any length are read whole, each row on its own, without a shuffle. Columns with the names of the results are replaced.
+    of any length are read whole, each row on its own, without a shuffle. Columns with the names of the results are
+    replaced.
     """
     scored = documents.withColumn("severity", per_text(lambda texts: pa.array(model.scores(texts)), "double"))
-    exceeds = [1 / (1 + F.exp(threshold - F.col("severity"))) for threshold in model.thresholds.tolist()] or [F.lit(0.0)]
+    exceeds = [1 / (1 + F.exp(edge - F.col("severity"))) for edge in model.thresholds.tolist()] or [F.lit(0.0)]
     return scored.withColumns(
         {
             "severity": sum(exceeds),

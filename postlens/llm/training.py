@@ -26,8 +26,9 @@ class Sample:
     def draw(self, documents: DataFrame, labels: DataFrame | None = None) -> pa.Table:
         """Whole, distinct texts in the order of a seeded hash, until either bound is reached.
 
-        With ``labels``, a table of ``(doc_id, label)``, only labelled texts are drawn, each with its highest label. A text
-        that would take over a sixteenth of the bytes is passed over. No text is shuffled that is not in the sample.
+        With ``labels``, a table of ``(doc_id, label)``, only labelled texts are drawn, each with its highest label. A
+        text that would take over a sixteenth of the bytes is passed over. No text is shuffled that is not in the
+        sample.
         """
         lots = documents.select("doc_id", text().alias("text"), F.xxhash64(F.lit(self.seed), text()).alias("lot"))
         sizes = lots.select("doc_id", "lot", F.octet_length("text").alias("bytes"))

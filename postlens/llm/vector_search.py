@@ -79,7 +79,8 @@ class HashForest:
         while length > 0:
             # Lengths that would add nothing are skipped: the entries just outside the ranges tell the next match.
             outside = np.concatenate([firsts - 1, ends])
-            differences = (trees.take(outside, mode="clip") ^ np.tile(strings, 2))[(outside >= 0) & (outside < len(trees))]
+            exists = (outside >= 0) & (outside < len(trees))
+            differences = trees[outside[exists]] ^ np.tile(strings, 2)[exists]
             length = max(_BITS - int(differences.min(initial=2**_BITS)).bit_length(), 0)
             rest = np.uint64(2 ** (_BITS - length) - 1)
             wider = np.searchsorted(trees, strings & ~rest), np.searchsorted(trees, strings | rest, "right")
@@ -166,7 +167,8 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, scan: Scan, segment_
 
     visits = dealt("segment", "block").cogroup(dealt("block", "segment"))
     found = visits.applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
-    return top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    ranked = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest(
@@ -187,7 +189,7 @@ def nearest(
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = K) -> float:
-    """The share of the queries' true ``k`` nearest that ``found`` holds, by scoring every vector; 1 if there are none."""
+    """The share of the true ``k`` nearest that ``found`` holds, by scoring every vector; 1 if there are none."""
     truth = _search(vectors, queries, k, _scan_all, SEGMENT_ROWS)
     marked = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("met")), ["query_id", "vec_id"], "left")
     return marked.agg(F.coalesce(F.try_divide(F.count("met"), F.count("*")), F.lit(1.0))).first()[0]

@@ -1,0 +1,18 @@
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from postlens.llm.joins import lookup, sieve
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    passed = {row.id for row in sieve(spark.range(100_000), spark.range(0, 100_000, 50), "id").collect()}
+    assert passed >= set(range(0, 100_000, 50)) and len(passed) < 2_010
+
+
+def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, like_a_cluster):
+    rows = spark.range(9_000).withColumn("k", F.when(F.col("id") < 8_000, 0).otherwise(F.col("id")))
+    table = spark.range(0, 9_000, 2).selectExpr("id AS k", "id + 1 AS value")
+    joined = lookup(rows, table, "k", salt="id", how="left").withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 9_000 and all(row.value == (None if row.k % 2 else row.k + 1) for row in joined)
+    assert len({row.task for row in joined if row.k == 0}) >= 4
