@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage before
-it kept. All but the last return the columns of ``docs`` unchanged, whatever their names. Texts of any length are handled
-whole, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
+before it kept. All but the last return the columns of ``docs`` unchanged, whatever their names. Texts of any length are
+handled whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -30,12 +30,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row 0 to 3 times, so that the sources, null last, weigh 1, 2, 3, 1 and so on. Texts without words go."""
+    """Take each row 0 to 3 times, so that the sources, null last, weigh 1, 2, 3, 1 and so on. Wordless texts go."""
     return mixing.mix(docs, mixing.cyclic_weights(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, a ``slot`` of its own in a ``shard``, by its ``size``; these replace namesakes."""
+    """Give every row, repeated or not, its ``size``, a ``shard`` and a ``slot`` of its own, replacing namesakes."""
     return sharding.with_shards(docs, N_SHARDS)
 
 
