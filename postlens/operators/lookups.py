@@ -1,15 +1,23 @@
-"""Thinning out a very large table as it is scanned, so that looking a few rows up in it shuffles little of it.
+"""Looking rows up in tables that are too large to shuffle whole, or by a key that holds much of the rows.
 
-Both functions keep every row that could match, and perhaps some more. The join that follows decides.
+The filters thin out a table as it is scanned. They keep every row that could match, and perhaps some more. The join
+that follows decides.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.session import shuffle_width
+
 # A filter is at most about 2^22 numbers of 64 bits: 32 MB.
 FILTER_BITS = 22
+# A sieve has at most 2^21 blocks of 64 bits, whatever is put into it: 32 MB with their numbers.
+BLOCK_BITS = 21
+_PROBES = 3
 
 
 def _sharing(large: DataFrame, wanted: DataFrame, number: Column) -> DataFrame:
@@ -33,3 +41,38 @@ def near_ids(large: DataFrame, wanted: DataFrame, filter_bits: int = FILTER_BITS
 def with_keys_of(large: DataFrame, wanted: DataFrame, key: str, filter_bits: int = FILTER_BITS) -> DataFrame:
     """The rows of ``large`` whose ``key`` hashes like one of ``wanted``; all rows if those are too many."""
     return _sharing(large, wanted, F.xxhash64(key)) if wanted.count() <= 2**filter_bits else large
+
+
+def _block(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - BLOCK_BITS)
+
+
+def _bits(hashed: Column) -> Column:
+    places = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(_PROBES))
+    return reduce(lambda a, b: a.bitwiseOR(b), (single_bit(place) for place in places))
+
+
+def single_bit(place: Column) -> Column:
+    """The 64-bit number that has only this bit set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """All rows whose ``on`` occurs in ``wanted``, and a few more, picked without a shuffle by a Bloom filter.
+
+    Beyond some tens of millions of wanted values ever more other rows pass.
+    """
+    hashed = F.xxhash64(on)
+    blocks = wanted.groupBy(_block(hashed).alias("_block")).agg(F.bit_or(_bits(hashed)).alias("_bits"))
+    passes = (_block(hashed) == F.col("_block")) & (_bits(hashed).bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(blocks), passes, "semi")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str, salt: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table``, spreading the rows of each value of ``on`` over the tasks by their ``salt``.
+
+    A row of ``table`` is copied only to the pieces that ask for it, so rare values are not copied at all.
+    """
+    pieces = rows.withColumn("_piece", F.pmod(F.xxhash64(salt), F.lit(shuffle_width(rows.sparkSession))))
+    dealt = pieces.select(on, "_piece").distinct().join(table, on)
+    return pieces.join(dealt, [on, "_piece"], how).drop("_piece")
