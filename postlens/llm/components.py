@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.joins import lookup
+from postlens.operators.lookups import lookup
 from postlens.session import freeze
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.arrays import let, positions
 from postlens.llm.documents import attach, key, text, without
-from postlens.llm.joins import lookup, sieve
+from postlens.operators.lookups import lookup, sieve
 from postlens.session import freeze
 
 # A run of ASCII letters, digits and characters beyond ASCII.

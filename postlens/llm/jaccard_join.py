@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import per_text
 from postlens.llm.components import least_connected
 from postlens.llm.documents import attach, key, one_row_each, text
-from postlens.llm.joins import lookup, sieve, single_bit
 from postlens.llm.minhash_forest import Forest, find_links
+from postlens.operators.lookups import lookup, sieve, single_bit
 from postlens.operators.totals import with_group_totals
 from postlens.session import freeze
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from postlens.llm import spans
 from postlens.llm.arrays import let
 from postlens.llm.documents import attach, key, text
-from postlens.llm.joins import lookup, sieve
 from postlens.llm.spans import Detector
+from postlens.operators.lookups import lookup, sieve
 from postlens.session import freeze
 
 TERM_KIND = "term"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from postlens.llm import spans
 from postlens.llm.arrays import let
 from postlens.llm.documents import attach, key, text
-from postlens.llm.joins import lookup
 from postlens.llm.spans import Detector
+from postlens.operators.lookups import lookup
 from postlens.session import freeze
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
