@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from postlens import schemas
 from postlens.functions.text import is_blank
 from postlens.operators.records import with_window
-from postlens.session import spread
 
 STATUS, BLANK, NOTICE, MALFORMED = "status", "blank", "notice", "malformed"
 
@@ -40,6 +39,7 @@ STATUS_FIELDS = (
     Field("ts", "string"),
 )
 NOTICE_FIELDS = ("delete", "limit")
+WITHDRAWN_ID = "delete.status.id"
 
 # How schema_of_variant spells each plain JSON type. Integers beyond 64 bits are decimals or doubles.
 _SPELLINGS = {"integer": ["BIGINT"], "number": ["BIGINT", "DECIMAL", "DOUBLE"], "string": ["STRING"]}
@@ -105,11 +105,16 @@ def _first_fault() -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and the columns of a status, which mean something only for a status.
 
-    The verdict is 'status', 'blank', 'notice', 'malformed' (not one JSON object) or 'bad <field>'.
+    The verdict is 'status', 'blank', 'notice', 'malformed' (not one JSON object) or 'bad <field>'. A notice that
+    deletes a status has its ``withdrawn_id``.
+
+    This allows repeated keys in the session's variants. The setting is read as the plan runs, and without it one
+    repeated unknown key would void the whole object that holds it.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Exploding a one-element array keeps later filters from being pushed below the parse and repeating it.
     fields = F.explode(F.array(_unseal("_parsed", "payload")))
-    parsed = spread(lines).withColumn("_parsed", _parse("payload")).withColumn("_fields", fields)
+    parsed = lines.withColumn("_parsed", _parse("payload")).withColumn("_fields", fields)
     checked = parsed.withColumn("ts", _instant(_cast("ts", "string"))).withColumn("_fault", _first_fault())
     verdict = (
         F.when(is_blank("payload"), BLANK)
@@ -118,9 +123,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.coalesce(*map(_value, NOTICE_FIELDS)).isNotNull(), NOTICE)
         .otherwise(F.col("_fault"))
     )
+    withdraws = F.col("_fault").isNotNull() & _fits(_value(WITHDRAWN_ID), "integer")
     return checked.select(
         *lines.columns,
         verdict.alias("verdict"),
+        F.when(withdraws, _cast(WITHDRAWN_ID, "bigint")).alias("withdrawn_id"),
         _cast("id", "bigint").alias("id"),
         _cast("user.id", "bigint").alias("user_id"),
         _cast("text", "string").alias("text"),
@@ -136,12 +143,20 @@ def accepted(classified: DataFrame) -> DataFrame:
 
 
 def rejected(classified: DataFrame) -> DataFrame:
-    """Every other line as it came, with the ``reason``."""
+    """Every other line as it came, with the ``reason`` and, if it came as text, its ``source_file``."""
+    source_file = F.col("source_file") if "source_file" in classified.columns else F.lit(None).cast("string")
     return classified.where(F.col("verdict") != STATUS).select(
-        "line_id", "received_at", "payload", F.col("verdict").alias("reason")
+        "line_id", "received_at", "payload", F.col("verdict").alias("reason"), source_file.alias("source_file")
     )
 
 
+def statuses_and_deletions(classified: DataFrame) -> DataFrame:
+    """The accepted statuses, and with ``deleted`` true the delete notices, which have only an id and an arrival."""
+    notices = classified.where(F.col("withdrawn_id").isNotNull())
+    deletions = notices.selectExpr("line_id", "withdrawn_id AS id", "received_at", "true AS deleted")
+    return accepted(classified).withColumn("deleted", F.lit(False)).unionByName(deletions, allowMissingColumns=True)
+
+
 def health_by_window(lines: DataFrame) -> DataFrame:
     """Per arrival window, how many lines are statuses, keep-alives, notices and broken."""
     verdict = F.col("verdict")

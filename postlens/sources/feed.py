@@ -15,13 +15,16 @@ from postlens.sources.files import Files
 # A backlog is worked off in batches of bounded size, so that a failure repeats little and a batch fits in cache.
 BATCH_BYTES_PER_CORE = 2**29
 
+# By default Spark passes over files that are a week older than the newest, as those of a replay or a restore are.
+_NEVER_TOO_OLD = "3650000d"
+
 
 def _watch(spark: SparkSession, path: str, kind: str, schema: str, files_per_batch: int | None) -> DataFrame:
     if Files(spark).is_file(path):
         # The file source takes a folder or a pattern, so a single file is named as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.format(kind).schema(schema)
+    reader = spark.readStream.format(kind).schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
     return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism).load(path)
@@ -48,9 +51,10 @@ def stream_feed_lines(spark: SparkSession, path: str, files_per_batch: int | Non
 
 
 def stream_text_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Feed lines as they land in plain text files. They arrive with their file and have no ``line_id``."""
+    """Feed lines as they land in plain text files. They arrive with their ``source_file`` and have no ``line_id``."""
     return _watch(spark, path, "text", "value string", files_per_batch).select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
+        F.col("_metadata.file_path").alias("source_file"),
     )
