@@ -27,7 +27,7 @@ def summarise(spark: SparkSession, archive: str) -> DataFrame:
     return profile.summarise(read_archive(spark, archive))
 
 
-def consolidate(spark: SparkSession, archive: str, corpus: str, max_files: int = MAX_FILES) -> Consolidation:
+def consolidate(spark: SparkSession, archive: str, corpus: str, max_files: int | None = MAX_FILES) -> Consolidation:
     """Rewrite all window folders as one corpus of at most ``max_files`` files, in place of any earlier one."""
     Files(spark).require_apart(archive, corpus)
     replace_corpus(read_archive(spark, archive), corpus, max_files)

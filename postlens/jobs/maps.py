@@ -8,7 +8,7 @@ from postlens.jobs.archive import consolidate
 from postlens.operators import density
 from postlens.session import freeze
 from postlens.sources import maps
-from postlens.sources.corpus import MAX_FILES, read_corpus
+from postlens.sources.corpus import read_corpus
 from postlens.sources.files import Files
 from postlens.streaming import ingest
 
@@ -37,7 +37,7 @@ def export_tiles(
     return cells
 
 
-def feed_to_map(lines: DataFrame, output: str, length: int, max_files: int = MAX_FILES) -> DataFrame:
+def feed_to_map(lines: DataFrame, output: str, length: int) -> DataFrame:
     """Drain a stream of feed lines into an archive, consolidate that, and map the corpus; all under ``output``.
 
     The stream resumes where it stopped and the later steps replace their outputs, so the chain can be run
@@ -47,5 +47,5 @@ def feed_to_map(lines: DataFrame, output: str, length: int, max_files: int = MAX
     archive, corpus = f"{output}/{ingest.ARCHIVE}", f"{output}/{CORPUS}"
     Files(spark).make_folder(archive)
     ingest.start_feed_archive(lines, output, drain=True).awaitTermination()
-    consolidate(spark, archive, corpus, max_files)
+    consolidate(spark, archive, corpus, max_files=None)
     return export_map(spark, corpus, length, f"{output}/{MAP}")

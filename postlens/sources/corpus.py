@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.sources.files import Files
 
 MAX_FILES = 100
 
@@ -24,13 +25,14 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return with_current_names(spark.read.schema(f"{schemas.POST}, {EARLY_COLUMNS}").parquet(path))
 
 
-def replace_corpus(posts: DataFrame, path: str, max_files: int = MAX_FILES) -> None:
-    """Write ``posts`` in place of any earlier corpus.
+def replace_corpus(posts: DataFrame, path: str, max_files: int | None = MAX_FILES) -> None:
+    """Write ``posts`` in place of any earlier corpus, which stays as it is until the new one is complete.
 
-    There is no shuffle, and one task writes each file: raise ``max_files`` with the size of the corpus.
+    There is no shuffle, and one task writes each file. Without ``max_files``, every task of the scan writes one.
     """
-    packed = posts.select(*schemas.POST_COLUMNS).coalesce(max_files)
-    packed.write.option("maxRecordsPerFile", 0).parquet(path, "overwrite")
+    rows = posts.select(*schemas.POST_COLUMNS)
+    packed = rows if max_files is None else rows.coalesce(max_files)
+    Files(posts.sparkSession).swap_in(path, packed.write.option("maxRecordsPerFile", 0).parquet)
 
 
 def append_to_corpus(posts: DataFrame, path: str) -> None:

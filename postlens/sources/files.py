@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +35,11 @@ class Files:
         system, location = self.resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a Hadoop glob pattern."""
+        system, location = self.resolve(pattern)
+        return [status.getLen() for status in system.globStatus(location) or []]
+
     def has_folder(self, pattern: str) -> bool:
         """Whether any folder matches a Hadoop glob pattern."""
         system, location = self.resolve(pattern)
@@ -68,6 +73,19 @@ class Files:
         if not system.rename(location, self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def swap_in(self, target: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder, and only then put that in the place of ``target``.
+
+        So a failure leaves an earlier output as it was. Nothing of it is deleted on success either: it is set aside
+        next to the target as ``_replaced-<name>-<random>``.
+        """
+        parent, _, name = self.resolve(target)[1].toString().rpartition("/")
+        staged = Scratch(self, parent, f"_incomplete-{name}")
+        staged.fill(write)
+        if self.exists(target):
+            self.move(target, f"{parent}/_replaced-{name}-{uuid.uuid4().hex[:12]}")
+        self.move(staged.path, f"{parent}/{name}")
+
     def join(self, parts: Iterable[str], target: str, head: str, tail: str) -> None:
         """Write ``head``, the bytes of all parts and ``tail`` as one file, in constant memory."""
         system, location = self.resolve(target)
@@ -93,5 +111,13 @@ class Scratch:
         self.path = f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
         self._system, self._location = files.resolve(self.path)
 
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` create the folder. If it fails, what it has written is discarded."""
+        try:
+            write(self.path)
+        except Exception:
+            self.discard()
+            raise
+
     def discard(self) -> None:
         self._system.delete(self._location, True)

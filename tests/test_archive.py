@@ -40,6 +40,17 @@ def contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def test_a_failed_consolidation_leaves_the_earlier_corpus_whole(spark, archive, tmp_path):
+    corpus = tmp_path / "corpus"
+    jobs.consolidate(spark, str(archive), str(corpus))
+    before = contents(corpus)
+    # Deliberately corrupted for the test.
+    (archive / f"window_end_ms={window(4)}/part-1.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="part-1.parquet"):
+        jobs.consolidate(spark, str(archive), str(corpus))
+    assert contents(corpus) == before and read_corpus(spark, str(corpus)).count() == 6
+
+
 def test_both_layouts_and_both_namings_read_as_one_table(spark, archive):
     assert_rows(
         read_archive(spark, str(archive)).drop("location"),
