@@ -91,7 +91,7 @@ def learning_curve(training: DataFrame, fresh: DataFrame, percents: Sequence[int
     spark = training.sparkSession
 
     def trial(percent: int) -> tuple:
-        sample = sampling.sample_rows(training, percent / 100, sampling.SEED)
+        sample = sampling.sample_rows(training.select("id", "text", "label"), percent / 100, sampling.SEED)
         outcome = confusion(fit_tree(sample).score(fresh, "label")).first()
         return percent, sample.count(), outcome.n_scored, outcome.n_media, outcome.n_correct, outcome.accuracy
 

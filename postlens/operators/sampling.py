@@ -33,8 +33,18 @@ def sample_by_id(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFram
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:
-    """Each row with the given chance. With one seed and the same files, samples repeat and nest."""
-    return rows if _check(fraction) == 1 else rows.where(F.rand(seed) < fraction)
+    """Each row with the given chance.
+
+    With a seed, a hash of the row decides and its copies are taken in proportion. Such samples repeat and nest however
+    the rows are stored, at the price of a shuffle.
+    """
+    if _check(fraction) == 1:
+        return rows
+    if seed is None:
+        return rows.where(F.rand() < fraction)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"), F.xxhash64(*rows.columns).alias("_hash"))
+    taken = sampled_copies("_copies", fraction, "_hash", seed)
+    return counted.where(taken > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), taken))).select(*rows.columns)
 
 
 def sampled_copies(copies: str, fraction: float, key: str, seed: int = SEED) -> Column:
