@@ -106,3 +106,18 @@ def feed_to_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_TO_DENSITY_MAP_SQL = f"""
     SELECT geohash, c, 100 * c / sum(c) OVER () AS p, c / max(c) OVER () AS p_scaled
     FROM {sql.cells(3, _STATUSES)}"""
+
+
+def stream_apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored once the feed's delete notices are honoured: the other statuses, and a row per withdrawn id."""
+    output = work_dir(spark, "deletions")
+    ingest.start_honouring_deletions(tables.feed_line_stream(spark, data_dir), output, drain=True).awaitTermination()
+    return ingest.read_statuses_and_deletions(spark, output).select("line_id", "id", "user_id", "text", "deleted")
+
+
+STREAM_APPLY_DELETE_NOTICES_SQL = f"""
+    WITH notices AS (
+        SELECT min(line_id) AS line_id, try_cast(j ->> '$.delete.status.id' AS BIGINT) AS id
+        FROM {_LINES} WHERE verdict = 'notice' AND {_is_id_sql("$.delete.status.id")} GROUP BY 2)
+    SELECT line_id, id, user_id, text, false AS deleted FROM ({PARSE_STATUS_FEED_SQL}) ANTI JOIN notices USING (id)
+    UNION ALL SELECT line_id, id, NULL, NULL, true FROM notices"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.session import shuffle_width
+from postlens.sources.files import Files
 
 # Rows in perfect order give about one file per folder and task. A shuffle pays off beyond this many times as many.
 _TOLERATED_FILES = 2
@@ -39,6 +43,21 @@ def replace_folders(rows: DataFrame, table: str, folder_column: str) -> None:
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", folder_column)
 
 
+def folders_of(rows: DataFrame, folder_column: str) -> list[int]:
+    """The folders that the rows belong in."""
+    return [folder for (folder,) in rows.select(folder_column).distinct().collect()]
+
+
+def read_folders(
+    spark: SparkSession, table: str, folder_column: str, folders: Iterable[int], schema: StructType
+) -> DataFrame:
+    """The rows of some numbered folders, which need not exist. The table's other folders are not even listed."""
+    paths = list(filter(Files(spark).exists, (f"{table}/{folder_column}={folder}" for folder in folders)))
+    if not paths:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.names)
+
+
 def folder_name() -> Column:
     """The name of the folder that a row was read from."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)

@@ -1,4 +1,4 @@
-"""Streams that store what arrives: the parsed feed, the window archive, a sample, and first deliveries."""
+"""Streams that store what arrives: the parsed feed, the window archive, a sample, first deliveries and deletions."""
 
 from __future__ import annotations
 
@@ -12,11 +12,10 @@ from postlens import schemas
 from postlens.functions import clock
 from postlens.operators import feed, records, sampling
 from postlens.operators.archive_audit import window_preview
-from postlens.operators.lookups import near_ids
 from postlens.session import cached
 from postlens.sources.archive import WINDOW_COLUMN
 from postlens.streaming import runner
-from postlens.streaming.sinks import AppendSink, MergeSink, read_table, replacing
+from postlens.streaming.sinks import COMPACT_EVERY, AppendSink, FirstPerIdSink, read_table
 
 LIVE_SAMPLE_FRACTION = 0.3
 
@@ -83,8 +82,8 @@ def read_parsed_statuses(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that were set aside, with the ``reason``."""
-    return read_table(spark, f"{output}/{QUARANTINE}", f"{schemas.FEED_LINE}, reason string")
+    """The lines that were set aside, with the ``reason`` and, for those that came as text, their ``source_file``."""
+    return read_table(spark, f"{output}/{QUARANTINE}", f"{schemas.FEED_LINE}, reason string, source_file string")
 
 
 def start_sample(
@@ -100,37 +99,36 @@ def read_sample(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, output, f"{_DELIVERY}, {WINDOW_COLUMN} bigint")
 
 
-def _new_or_earlier(deliveries: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
-    """The deliveries that earlier batches have not stored or have stored with a later time, each with its folder."""
-    known = near_ids(stored.where(F.col("first_batch") < batch_id), deliveries)
-    return (
-        deliveries.join(known.withColumnRenamed("received_at", "stored_at"), "id", "left")
-        .where(F.col("stored_at").isNull() | (F.col("received_at") < F.col("stored_at")))
-        .select(*deliveries.columns, F.coalesce("first_batch", F.lit(batch_id)).alias("first_batch"))
-    )
-
-
-def start_first_deliveries(statuses: DataFrame, output: str, *, drain: bool = False) -> StreamingQuery:
+def start_first_deliveries(
+    statuses: DataFrame, output: str, *, compact_every: int = COMPACT_EVERY, drain: bool = False
+) -> StreamingQuery:
     """Keep a table with one post per id: its earliest delivery, even if that is the last to be read.
 
     The table itself is the memory of earlier ids, so there is no state to expire and no delay is too long.
-    An id stays in the folder of the batch that first brought it. A batch thus adds one folder, and rewrites
-    an older one only to put an earlier delivery in the place of a later one.
     """
-    sink = MergeSink(output, "first_batch", replacing("id"), gather=False)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy("id").agg(F.min_by(F.struct("*"), "received_at").alias("post")).select("post.*")
-        if batch_id == 0:
-            sink(earliest.withColumn("first_batch", F.lit(0)), batch_id)
-            return
-        stored = read_table(batch.sparkSession, output, "id bigint, received_at timestamp, first_batch bigint")
-        with cached(earliest):
-            sink(_new_or_earlier(earliest, stored, batch_id), batch_id)
-
-    return runner.for_each_batch(records.to_posts(statuses), store, output, drain)
+    sink = FirstPerIdSink(output, F.col("received_at"), compact_every)
+    return runner.for_each_batch(records.to_posts(statuses), sink, output, drain)
 
 
 def read_first_deliveries(spark: SparkSession, output: str) -> DataFrame:
     """One post per id seen so far, with the ``received_at`` of its earliest delivery."""
     return read_table(spark, output, _DELIVERY)
+
+
+def start_honouring_deletions(lines: DataFrame, output: str, *, drain: bool = False) -> StreamingQuery:
+    """Store the feed's statuses, and erase from the stored files those that a delete notice withdraws.
+
+    An id's first notice stays in the place of its statuses. It keeps them out however much later they are delivered.
+    """
+    sink = FirstPerIdSink(output, F.when(F.col("deleted"), F.zeroifnull("line_id")))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(feed.classify_lines(batch).drop("payload")) as classified:
+            sink(feed.statuses_and_deletions(classified), batch_id)
+
+    return runner.for_each_batch(lines, store, output, drain)
+
+
+def read_statuses_and_deletions(spark: SparkSession, output: str) -> DataFrame:
+    """The statuses that nobody has withdrawn so far, and one row with ``deleted`` true for each withdrawn id."""
+    return read_table(spark, output, f"line_id bigint, {schemas.STATUS}, deleted boolean")

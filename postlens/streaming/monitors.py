@@ -14,12 +14,16 @@ from postlens import schemas
 from postlens.functions import clock, text
 from postlens.operators import density, records, sketches, vocabulary
 from postlens.operators.ordering import top_per_group
-from postlens.session import freeze_by_key, setting
+from postlens.session import cached, freeze_by_key, setting
+from postlens.sources.folders import folders_of, read_folders
 from postlens.streaming import runner
 from postlens.streaming.sinks import (
+    COMPACT_EVERY,
     AppendSink,
     MergeSink,
     combining,
+    ledger_sink,
+    read_ledger,
     read_table,
     replacing,
     window_sink,
@@ -30,8 +34,10 @@ ALLOWED_LATENESS_MS = clock.MINUTE_MS
 WORD_COUNTERS = 4_000
 FREQUENT_SHARE = 0.001
 
-# Subfolders of the late-arrival job.
-COUNTS, LATE_STATUSES = "counts", "late_statuses"
+# Subfolders of the jobs that write two tables.
+COUNTS, LATE_STATUSES, TOP_LISTS = "counts", "late_statuses", "top_lists"
+
+_ADD_CELLS = combining(["geohash"], c=F.sum, last_received_at=F.max)
 
 # After partial aggregation a batch is a few rows per task, and every state partition costs files in every batch.
 _STATE_PARTITIONS = 2
@@ -46,8 +52,16 @@ def _start_windows(
     windows = timed.groupBy(F.window("time", f"{size_ms} milliseconds", f"{clock.WINDOW_MS} milliseconds"))
     rows = windows.agg(*figures).withColumn("window_end_ms", F.unix_millis("window.end")).drop("window")
     updates = runner.writer(with_period(rows), output, drain).outputMode("update")
+    sink = MergeSink(output, "period_ms", replacing("window_end_ms"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Spark's state advances only as a batch is computed, so that has to happen even if it is stored already.
+        with cached(batch):
+            batch.count()
+            sink(batch, batch_id)
+
     with setting(timed.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return updates.foreachBatch(MergeSink(output, "period_ms", replacing("window_end_ms"))).start()
+        return updates.foreachBatch(store).start()
 
 
 def start_window_counts(
@@ -121,13 +135,15 @@ def read_late_statuses(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, f"{output}/{LATE_STATUSES}", f"{schemas.STATUS}, window_end_ms bigint")
 
 
-def start_density(statuses: DataFrame, output: str, *, length: int = 5, drain: bool = False) -> StreamingQuery:
-    """Keep the number of statuses per geohash cell current."""
-    sink = MergeSink(output, "region", combining(["region", "geohash"], c=F.sum, last_received_at=F.max))
+def start_density(
+    statuses: DataFrame, output: str, *, length: int = 5, compact_every: int = COMPACT_EVERY, drain: bool = False
+) -> StreamingQuery:
+    """Keep the number of statuses per geohash cell current. Between compactions a batch writes only its own cells."""
+    sink = ledger_sink(output, _ADD_CELLS, compact_every)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         cells = batch.groupBy("geohash").agg(F.count("*").alias("c"), F.max("received_at").alias("last_received_at"))
-        sink(cells.withColumn("region", F.substring("geohash", 1, 1)), batch_id)
+        sink(cells, batch_id)
 
     placed = density.in_cells(statuses, length, "geo_location").select("geohash", "received_at")
     return runner.for_each_batch(placed, store, output, drain)
@@ -135,28 +151,40 @@ def start_density(statuses: DataFrame, output: str, *, length: int = 5, drain: b
 
 def read_density(spark: SparkSession, output: str) -> DataFrame:
     """The density map so far. Shares are worked out on reading, since every batch changes all of them."""
-    cells = read_table(spark, output, "geohash string, c bigint, last_received_at timestamp")
+    entries = read_ledger(spark, output, "geohash string, c bigint, last_received_at timestamp")
+    cells = _ADD_CELLS(entries.limit(0), entries)
     return density.with_shares(cells).select("geohash", "c", "p", "p_scaled", "last_received_at")
 
 
-def start_window_words(statuses: DataFrame, output: str, *, drain: bool = False) -> StreamingQuery:
-    """Count every word per five-minute window of arrival. All are kept, since late rows can lift any to the top.
+def start_window_words(
+    statuses: DataFrame, output: str, *, k: int = vocabulary.TOP_WORDS, drain: bool = False
+) -> StreamingQuery:
+    """Keep the ``k`` most frequent words of each five-minute window of arrival.
 
-    A window spans only a few batches, so each batch appends its counts and reading adds them up.
+    Late rows can lift any word to the top, so all counts are kept as well, in a folder per hour. A batch appends its
+    own, and ranks anew only the windows that it touches.
     """
-    sink = AppendSink(output)
+    counts = AppendSink(output, COUNTS, "period_ms")
+    lists = MergeSink(output, "period_ms", replacing("window_end_ms"), TOP_LISTS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sink(vocabulary.word_counts(batch, "window_end_ms"), batch_id)
+        with cached(with_period(vocabulary.word_counts(batch, "window_end_ms"), clock.HOUR_MS)) as fresh:
+            counts(fresh, batch_id)
+            hours, windows = folders_of(fresh, "period_ms"), folders_of(fresh, "window_end_ms")
+        totals = (
+            read_folders(batch.sparkSession, counts.table, "period_ms", hours, fresh.schema)
+            .where(F.col("window_end_ms").isin(windows))
+            .groupBy("period_ms", "window_end_ms", "word")
+            .agg(F.sum("c").alias("c"))
+        )
+        lists(top_per_group(totals, "window_end_ms", [F.desc("c"), "word"], k), batch_id)
 
     return runner.for_each_batch(records.with_window(statuses).select("window_end_ms", "text"), store, output, drain)
 
 
-def read_top_words(spark: SparkSession, output: str, k: int = vocabulary.TOP_WORDS) -> DataFrame:
-    """The ``k`` most frequent words of each window so far."""
-    stored = read_table(spark, output, "window_end_ms bigint, word string, c bigint")
-    counts = stored.groupBy("window_end_ms", "word").agg(F.sum("c").alias("c"))
-    return top_per_group(counts, "window_end_ms", [F.desc("c"), "word"], k).select("window_end_ms", "rank", "word", "c")
+def read_top_words(spark: SparkSession, output: str) -> DataFrame:
+    """The most frequent words of each window so far."""
+    return read_table(spark, f"{output}/{TOP_LISTS}", "window_end_ms bigint, rank int, word string, c bigint")
 
 
 def start_frequent_words(

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.models import evaluation
-from postlens.models.classifiers import MediaModel, fit_logistic
+from postlens.models.classifiers import MediaModel, fit_hashed, hash_examples
 from postlens.models.registry import ModelRegistry
 from postlens.operators import records
 from postlens.session import cached
+from postlens.sources.files import Files
 from postlens.streaming import runner
 from postlens.streaming.scoring import PREDICTION, live_examples, predictions_for
 from postlens.streaming.sinks import AppendSink, read_table
@@ -28,7 +29,7 @@ from postlens.streaming.sinks import AppendSink, read_table
 RETRAIN_EVERY = 60
 
 # Subfolders of the job's output.
-MODELS, EXAMPLES, PREDICTIONS = "models", "examples", "predictions"
+MODELS, PREDICTIONS, CORPUS_FEATURES, LIVE_FEATURES = "models", "predictions", "corpus_features", "live_features"
 
 
 class _RefreshingClassifier:
@@ -41,13 +42,18 @@ class _RefreshingClassifier:
         self._registry = ModelRegistry(corpus.sparkSession, f"{output}/{MODELS}")
         self._load = lru_cache(maxsize=1)(self._registry.load)
         self._predictions = AppendSink(output, PREDICTIONS)
-        self._examples = AppendSink(output, EXAMPLES)
+        self._corpus_features = AppendSink(output, CORPUS_FEATURES)
+        self._live_features = AppendSink(output, LIVE_FEATURES)
         self._trainer = ThreadPoolExecutor(1, "postlens-retrain")
         self._training: Future | None = None
 
     def _retrain(self) -> None:
-        archived = read_table(self._corpus.sparkSession, self._examples.table, "id bigint, text string, label double")
-        self._registry.publish(self._fit(records.labelled_examples(self._corpus).unionByName(archived)))
+        spark, hashed = self._corpus.sparkSession, hash_examples(records.labelled_examples(self._corpus).drop("id"))
+        # The corpus is that sink's one and only batch, so it is never written, nor read, again.
+        self._corpus_features(hashed, 0)
+        tables = filter(Files(spark).exists, (self._corpus_features.table, self._live_features.table))
+        with cached(spark.read.schema(hashed.schema).parquet(*tables)) as features:
+            self._registry.publish(self._fit(features))
 
     def _current_version(self, batch_id: int) -> int:
         has_model = self._registry.latest_version() is not None
@@ -65,7 +71,7 @@ class _RefreshingClassifier:
         with cached(batch):
             scored = predictions_for(batch, self._load(version))
             self._predictions(scored.withColumn("model_version", F.lit(version)), batch_id)
-            self._examples(batch, batch_id)
+            self._live_features(hash_examples(batch.select("text", "label")), batch_id)
 
 
 def start_refreshing_classifier(
@@ -74,11 +80,14 @@ def start_refreshing_classifier(
     output: str,
     *,
     retrain_every: int = RETRAIN_EVERY,
-    fit: Callable[[DataFrame], MediaModel] = fit_logistic,
+    fit: Callable[[DataFrame], MediaModel] = fit_hashed,
     drain: bool = False,
 ) -> StreamingQuery:
     """Score every status, and every ``retrain_every`` batches retrain on the corpus and all statuses so far.
 
+    The corpus is hashed once, when the first model is trained, and each status as it arrives. ``fit`` is given all
+    those stored ``(label, features)`` rows.
+
     A live stream trains in the background and goes on scoring with the old model. A draining stream has no
     deadline, so it waits for each new model, which makes a replay repeatable. A model that another job
     publishes to ``<output>/models`` is picked up in the same way.

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.functions import clock
 from postlens.models import evaluation
 from postlens.models.classifiers import MediaModel
 from postlens.operators import records, sampling
+from postlens.operators.lookups import sieve
 from postlens.session import cached
+from postlens.sources.folders import folders_of, read_folders
 from postlens.streaming import runner
 from postlens.streaming.ingest import LIVE_SAMPLE_FRACTION
-from postlens.streaming.sinks import AppendSink, read_table, window_sink
+from postlens.streaming.sinks import AppendSink, read_table, window_sink, with_period
 
 PREDICTION = "id bigint, received_at timestamp, label double, probability double, prediction double"
 
+# How many copies of each delivery every batch has brought. The underscore hides it from readers of the accuracy.
+_COPIES = "_copies"
+
 
 def live_examples(statuses: DataFrame) -> DataFrame:
     """``(id, received_at, text, label)`` for every status, geotagged or not."""
@@ -45,16 +51,30 @@ def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, output, PREDICTION)
 
 
-def _tally(deliveries: DataFrame, model: MediaModel) -> DataFrame:
+def _with_picked(arrived: DataFrame, earlier: DataFrame, fraction: float) -> DataFrame:
+    """Add ``picked``: how many more copies of each delivery the sample takes than it did of the earlier ones."""
+    before = sieve(earlier, arrived, "delivery").groupBy("delivery").agg(F.sum("copies").alias("before"))
+    counted = arrived.join(before, "delivery", "left").withColumns(
+        {"before": F.zeroifnull("before"), "after": F.zeroifnull("before") + F.col("copies")}
+    )
+    taken_before, taken_after = (sampling.sampled_copies(n, fraction, "delivery") for n in ("before", "after"))
+    return counted.withColumn("picked", taken_after - taken_before)
+
+
+def _tally(batch: DataFrame, deliveries: DataFrame, model: MediaModel) -> DataFrame:
     """Per window, all statuses and the media ones, and the picked ones with the right answers among them."""
-    arrived = deliveries.selectExpr("window_end_ms", "copies AS n_statuses", "copies * bigint(label) AS n_media")
-    scored = model.score(deliveries.where(F.col("picked") > 0), "window_end_ms", "label", "picked").select(
-        "window_end_ms",
-        F.col("picked").alias("n_scored"),
-        F.when(evaluation.is_correct(), F.col("picked")).alias("n_correct"),
+    scored = model.score(sieve(batch, deliveries.where(F.col("picked") > 0), "delivery"), "delivery", "label")
+    right = evaluation.correct(scored).select("delivery", F.lit(True).alias("is_right")).distinct()
+    return (
+        deliveries.join(right, "delivery", "left")
+        .groupBy("window_end_ms")
+        .agg(
+            F.sum("copies").alias("n_statuses"),
+            F.sum("n_media").alias("n_media"),
+            F.sum("picked").alias("n_scored"),
+            F.sum(F.when(F.col("is_right"), F.col("picked")).otherwise(0)).alias("n_correct"),
+        )
     )
-    both = arrived.unionByName(scored, allowMissingColumns=True)
-    return both.groupBy("window_end_ms").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:]))
 
 
 def start_live_accuracy(
@@ -68,24 +88,30 @@ def start_live_accuracy(
 ) -> StreamingQuery:
     """Score a sample of the stream with the saved model, and keep its accuracy per five-minute window of arrival.
 
+    The sample takes its share of a delivery's copies, in however many batches they come, and no text is shuffled.
     After each batch, ``report`` is shown the figures so far of the windows that the batch touched.
     """
     model = MediaModel.load(statuses.sparkSession, model_path)
     sink = window_sink(output, n_statuses=F.sum, n_media=F.sum, n_scored=F.sum, n_correct=F.sum)
+    copies = AppendSink(output, _COPIES, "period_ms")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Copies of a delivery are scored once and weighted.
-        distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        keyed = distinct.withColumn("delivery", F.concat_ws("@", "id", F.unix_micros("received_at")))
-        drawn = keyed.withColumn("picked", sampling.sampled_copies("copies", fraction, "delivery"))
-        with cached(records.with_window(drawn).drop("delivery")) as deliveries:
-            sink(_tally(deliveries, model), batch_id)
+        spark = batch.sparkSession
+        counts = F.count("*").alias("copies"), F.count_if(F.col("label") == 1).alias("n_media")
+        with cached(with_period(batch.groupBy("window_end_ms", "delivery").agg(*counts), clock.HOUR_MS)) as arrived:
+            entries = arrived.select("delivery", "copies", F.lit(batch_id).cast("bigint").alias("batch"), "period_ms")
+            stored = read_folders(spark, copies.table, "period_ms", folders_of(arrived, "period_ms"), entries.schema)
+            deliveries = _with_picked(arrived, stored.where(F.col("batch") < batch_id), fraction)
+            sink(_tally(batch, deliveries, model), batch_id)
+            copies(entries, batch_id)
             if report is not None:
-                touched = deliveries.select("window_end_ms").distinct()
-                figures = read_live_accuracy(batch.sparkSession, output)
-                report(figures.join(touched, "window_end_ms", "left_semi").orderBy("window_end_ms"))
+                figures = read_live_accuracy(spark, output)
+                touched = F.col("window_end_ms").isin(folders_of(arrived, "window_end_ms"))
+                report(figures.where(touched).orderBy("window_end_ms"))
 
-    return runner.for_each_batch(live_examples(statuses), store, output, drain)
+    delivery = F.concat_ws("@", "id", F.unix_micros("received_at"))
+    examples = records.with_window(live_examples(statuses)).withColumn("delivery", delivery)
+    return runner.for_each_batch(examples, store, output, drain)
 
 
 def read_live_accuracy(spark: SparkSession, output: str) -> DataFrame:

@@ -9,21 +9,34 @@ its marked output and merely finishes publishing it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.functions import clock
-from postlens.session import cached, small_table
+from postlens.operators.lookups import near_ids
+from postlens.operators.totals import overall
+from postlens.session import cached, setting, small_table
 from postlens.sources.files import Files, Scratch
-from postlens.sources.folders import cluster_by_folder, replace_folders
+from postlens.sources.folders import folders_of, read_folders, replace_folders
 from postlens.streaming.runner import BatchAction, checkpoint_of
 
 # How stored rows and a batch's rows, in that order, become the new stored rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A table is compacted after so many batches or small files: about once an hour, at one batch a minute.
+COMPACT_EVERY = 60
+
+# Status ids count milliseconds from their 22nd bit, so a range of 44 bits is 70 minutes. Ranges take turns in a fixed
+# number of folders, which ids of any other kind cannot exceed either.
+ID_RANGE, ID_RANGE_BITS, ID_FOLDERS = "id_range", 44, 4_096
+
 _COMPLETE = "_COMPLETE"
+_DATA = "[!_.]*"
+_SMALL_FILE_BYTES = 2**23
+_PARALLEL_MOVES = 16
 
 
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -34,23 +47,54 @@ def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 class _Staging:
-    """The complete but perhaps unpublished output of a stream's current batch."""
+    """Publishes each batch of a stream to one table once."""
 
     def __init__(self, output: str, table: str) -> None:
         self._folder = f"{checkpoint_of(output)}/staged{table.removeprefix(output)}"
-        self._own_attempt: Scratch | None = None
 
-    def stage(self, files: Files, batch_id: int, write: Callable[[str], None]) -> str:
-        """The folder with the batch's output. ``write`` fills it, unless an earlier attempt already has."""
+    def run(self, files: Files, batch_id: int, write: Callable[[str], None], publish: Callable[[str], None]) -> None:
+        """Have ``write`` fill a folder and ``publish`` it, leaving out what an earlier attempt has done."""
+        published = f"{self._folder}/published-{batch_id}"
+        if files.exists(published):
+            return
+        own = Scratch(files, self._folder, str(batch_id))
         if markers := files.glob(f"{self._folder}/{batch_id}-*/{_COMPLETE}"):
-            return markers[0].removesuffix(f"/{_COMPLETE}")
-        if self._own_attempt is not None:
-            # A new batch starts only after the one before has been committed.
-            self._own_attempt.discard()
-        self._own_attempt = Scratch(files, self._folder, str(batch_id))
-        write(self._own_attempt.path)
-        files.touch(f"{self._own_attempt.path}/{_COMPLETE}")
-        return self._own_attempt.path
+            publish(markers[0].removesuffix(f"/{_COMPLETE}"))
+        else:
+            own.fill(write)
+            files.touch(f"{own.path}/{_COMPLETE}")
+            publish(own.path)
+        # Only the last batch is ever repeated, so one marker is handed on from batch to batch.
+        if earlier := files.glob(f"{self._folder}/published-*"):
+            files.move(earlier[0], published)
+        else:
+            files.make_folder(published)
+        own.discard()
+
+
+def _write_folders(rows: DataFrame, path: str, folder_column: str | None) -> None:
+    """Write the rows in one pass. A small folder becomes one file, and a crowded one is shared among tasks."""
+    if folder_column is None:
+        rows.write.parquet(path)
+        return
+    # Creating a file costs more than a small folder's rows, so small folders are not packed into few tasks.
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rows.hint("rebalance", folder_column).write.parquet(path, partitionBy=folder_column)
+
+
+def _move_contents(files: Files, source: str, target: str) -> None:
+    """Move data files and folders, several at a time. File names are unique, so a taken name is a folder's."""
+
+    def move(path: str) -> None:
+        destination = f"{target}/{path.rsplit('/', 1)[1]}"
+        if not files.exists(destination):
+            files.move(path, destination)
+        elif not files.is_file(destination):
+            _move_contents(files, path, destination)
+
+    files.make_folder(target)
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, files.glob(f"{source}/{_DATA}")))
 
 
 class AppendSink:
@@ -64,62 +108,101 @@ class AppendSink:
         self._folder_column = folder_column
         self._staging = _Staging(output, self.table)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        arranged = cluster_by_folder(rows, self._folder_column) if self._folder_column else rows
-        arranged.write.parquet(path, partitionBy=self._folder_column)
-
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         files = Files(rows.sparkSession)
-        staged = self._staging.stage(files, batch_id, lambda path: self._write(rows, path))
-        files.make_folder(self.table)
-        _move_contents(files, staged, self.table)
-
-
-def _move_contents(files: Files, source: str, target: str) -> None:
-    """Move data files and partition folders. File names are unique, so a name that is taken is a folder's."""
-    for path in files.glob(f"{source}/[!_.]*"):
-        destination = f"{target}/{path.rsplit('/', 1)[1]}"
-        if not files.exists(destination):
-            files.move(path, destination)
-        elif not files.is_file(destination):
-            _move_contents(files, path, destination)
+        self._staging.run(
+            files,
+            batch_id,
+            write=lambda path: _write_folders(rows, path, self._folder_column),
+            publish=lambda path: _move_contents(files, path, self.table),
+        )
 
 
 class MergeSink:
-    """Merges each batch's rows into a table, rewriting only the folders that they touch.
+    """Merges each batch's rows into a table of numbered folders, reading and rewriting only those that they touch.
 
     The table is the stream's ``output`` folder itself, or its subfolder ``name``.
-    ``merge`` may add to stored values: a repeated batch is published again but never merged again.
-    With ``gather``, a folder's rows are brought together first, so that rewriting it never multiplies its files.
+    ``merge`` may add to stored values: a repeated batch is never merged again.
     """
 
-    def __init__(
-        self, output: str, folder_column: str, merge: Merge, name: str | None = None, gather: bool = True
-    ) -> None:
+    def __init__(self, output: str, folder_column: str, merge: Merge, name: str | None = None) -> None:
         self.table = f"{output}/{name}" if name else output
         self._folder_column = folder_column
         self._merge = merge
-        self._gather = gather
         self._staging = _Staging(output, self.table)
 
     def _publish(self, rows: DataFrame) -> None:
-        arranged = rows.hint("rebalance", self._folder_column) if self._gather else rows
-        replace_folders(arranged, self.table, self._folder_column)
+        replace_folders(rows.hint("rebalance", self._folder_column), self.table, self._folder_column)
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
+        spark, alone = changes.sparkSession, self._merge(changes.limit(0), changes)
         if batch_id == 0:
             # The first batch depends on no stored row, so writing it twice does no harm.
-            self._publish(self._merge(changes.limit(0), changes))
+            self._publish(alone)
             return
-        with cached(changes):
-            touched = [folder for (folder,) in changes.select(self._folder_column).distinct().collect()]
-            if not touched:
-                return
-            stored = spark.read.schema(changes.schema).parquet(self.table)
-            merged = self._merge(stored.where(F.col(self._folder_column).isin(touched)), changes)
-            staged = self._staging.stage(Files(spark), batch_id, merged.write.parquet)
-        self._publish(spark.read.schema(merged.schema).parquet(staged))
+
+        def write(path: str) -> None:
+            with cached(changes):
+                touched = folders_of(changes, self._folder_column)
+                stored = read_folders(spark, self.table, self._folder_column, touched, changes.schema)
+                self._merge(stored, changes).write.parquet(path)
+
+        def publish(path: str) -> None:
+            self._publish(spark.read.schema(alone.schema).parquet(path))
+
+        self._staging.run(Files(spark), batch_id, write, publish)
+
+
+class FirstPerIdSink:
+    """Keeps of each ``id`` only the row with the lowest ``rank``, or all its rows as long as none has a rank.
+
+    The table is its own memory, in folders of id ranges. A batch reads only the ranges that it touches and adds files
+    to them. It rewrites a folder only to take rows out of it, or to compact it once it has many small files.
+    """
+
+    def __init__(self, output: str, rank: Column, compact_every: int = COMPACT_EVERY) -> None:
+        self.table = output
+        self._rank, self._compact_every = rank, compact_every
+        self._staging = _Staging(output, self.table)
+
+    def _firsts(self, rows: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct("*"), self._rank).alias("first")
+        ranked = rows.where(self._rank.isNotNull()).groupBy("id").agg(first).select("first.*")
+        return rows.where(self._rank.isNull()).join(ranked, "id", "left_anti").unionByName(ranked)
+
+    def _is_crowded(self, files: Files, folder: int) -> bool:
+        sizes = files.sizes(f"{self.table}/{ID_RANGE}={folder}/{_DATA}")
+        return sum(size < _SMALL_FILE_BYTES for size in sizes) >= self._compact_every
+
+    def _write(self, files: Files, rows: DataFrame, path: str) -> None:
+        touched = folders_of(rows, ID_RANGE)
+        stored = read_folders(rows.sparkSession, self.table, ID_RANGE, touched, rows.schema)
+        known = near_ids(stored, rows).groupBy("id").agg(F.min(self._rank).alias("_best"), F.lit(True).alias("_known"))
+        compared = self._firsts(rows).join(known, "id", "left")
+        with cached(compared.where(F.col("_best").isNull() | (self._rank < F.col("_best")))) as winners:
+            added, displacing = winners.select(*rows.columns), winners.where(F.col("_known") & self._rank.isNotNull())
+            rewritten = {*folders_of(displacing, ID_RANGE), *(f for f in touched if self._is_crowded(files, f))}
+            is_rewritten = F.col(ID_RANGE).isin(rewritten)
+            _write_folders(added.where(~is_rewritten), f"{path}/added", ID_RANGE)
+            if rewritten:
+                kept = stored.where(is_rewritten).join(displacing, "id", "left_anti")
+                added.where(is_rewritten).unionByName(kept).write.parquet(f"{path}/rewritten")
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        spark, files = rows.sparkSession, Files(rows.sparkSession)
+        ranged = rows.withColumn(ID_RANGE, F.pmod(F.shiftright("id", ID_RANGE_BITS), F.lit(ID_FOLDERS)))
+
+        def write(path: str) -> None:
+            with cached(ranged):
+                self._write(files, ranged, path)
+
+        def publish(path: str) -> None:
+            if files.exists(f"{path}/rewritten"):
+                rewritten = spark.read.schema(ranged.schema).parquet(f"{path}/rewritten")
+                replace_folders(rewritten.hint("rebalance", ID_RANGE), self.table, ID_RANGE)
+            _move_contents(files, f"{path}/added", self.table)
+
+        self._staging.run(files, batch_id, write, publish)
 
 
 def replacing(*keys: str) -> Merge:
@@ -146,3 +229,27 @@ def window_sink(output: str, name: str | None = None, **aggregates: Callable[[st
     """A sink that combines each batch's row for a window with the stored one, as in ``n=F.sum``."""
     sink = MergeSink(output, "period_ms", combining(["period_ms", "window_end_ms"], **aggregates), name)
     return lambda windows, batch_id: sink(with_period(windows), batch_id)
+
+
+def ledger_sink(output: str, merge: Merge, compact_every: int = COMPACT_EVERY) -> BatchAction:
+    """A sink for totals that change all over: a batch writes only its own rows, to be merged on reading.
+
+    The table is a ring of ``compact_every`` folders. At the start of each *lap*, all rows are merged into the first
+    one. The others are then out of date, and are overwritten in turn. A stream must resume with the ring that it began
+    with.
+    """
+    sink = MergeSink(output, "slot", lambda stored, changes: changes)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        slot = batch_id % compact_every
+        if slot == 0 and batch_id > 0:
+            changes = merge(read_ledger(changes.sparkSession, output, changes.schema.toNullable().toDDL()), changes)
+        sink(changes.withColumns({"lap": F.lit(batch_id - slot).cast("bigint"), "slot": F.lit(slot)}), batch_id)
+
+    return store
+
+
+def read_ledger(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The rows of a ledger's current lap, not yet merged."""
+    rows = read_table(spark, output, f"{schema}, lap bigint")
+    return rows.where(F.col("lap") == overall(rows, F.max("lap"))).drop("lap")

@@ -39,7 +39,7 @@ def crash_once_per_batch(monkeypatch) -> None:
 
         return write_and_crash
 
-    for kind in (sinks.AppendSink, sinks.MergeSink):
+    for kind in (sinks.AppendSink, sinks.MergeSink, sinks.FirstPerIdSink):
         monkeypatch.setattr(kind, "__call__", crashing(kind.__call__))
 
 

@@ -6,9 +6,10 @@ import threading
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.models.classifiers import fit_logistic, fit_tree
+from postlens.models.classifiers import fit_hashed, fit_logistic, fit_tree
 from postlens.models.registry import ModelRegistry
 from postlens.operators import records
 from postlens.sources.feed import read_statuses, stream_statuses
@@ -62,6 +63,14 @@ def test_accuracy_is_reported_while_running_and_counted_once(spark, saved_tree,
     )
 
 
+def test_the_live_sample_takes_its_share_of_copies_however_they_are_batched(spark, saved_tree, tmp_path):
+    ten = [status(number, 0, "photo", media_entities=PHOTO) for number in range(10)]
+    statuses = stream_statuses(spark, deliver(tmp_path / "landing", [ten, ten * 3], schemas.STATUS), 1)
+    output = str(tmp_path / "output")
+    scoring.start_live_accuracy(statuses, saved_tree[1], output, fraction=0.25, drain=True).awaitTermination()
+    assert_rows(scoring.read_live_accuracy(spark, output), [(window(1), 40, 40, 10, 10, 1.0, 0.0)])
+
+
 def slang(first_id: int) -> list[dict]:
     """Media statuses in a wording that the corpus lacks."""
     return [status(first_id + step, first_id, "snap", media_entities=PHOTO) for step in range(5)]
@@ -75,6 +84,14 @@ def test_a_retrained_model_knows_the_new_wording(spark, corpus, tmp_path):
     assert_rows(report, [(1, 5, 0.0), (2, 5, 1.0)])
 
 
+def test_retraining_reads_stored_features_instead_of_the_corpus(spark, corpus, tmp_path):
+    output, unreadable = str(tmp_path / "output"), corpus.withColumn("text", F.raise_error("text").cast("string"))
+    for first_id, posts in ((0, corpus), (10, unreadable)):
+        statuses = stream_statuses(spark, deliver(tmp_path / "landing", [slang(first_id)], schemas.STATUS))
+        refresh.start_refreshing_classifier(statuses, posts, output, retrain_every=1, drain=True).awaitTermination()
+    assert_rows(refresh.accuracy_by_version(spark, output).select("model_version", "accuracy"), [(1, 0.0), (2, 1.0)])
+
+
 def test_swapping_across_crashes_loses_and_doubles_no_status(spark, corpus, tmp_path, monkeypatch):
     statuses = stream_statuses(spark, deliver(tmp_path / "landing", [slang(0), slang(5)], schemas.STATUS), 1)
     output = str(tmp_path / "output")
@@ -91,9 +108,9 @@ def test_a_live_stream_keeps_scoring_while_the_next_model_trains(spark, corpus,
     registry = ModelRegistry(spark, f"{output}/{refresh.MODELS}")
     registry.publish(fit_logistic(records.with_label(corpus)))
 
-    def slow_fit(examples):
+    def slow_fit(features):
         may_train.wait(60)
-        return fit_logistic(examples)
+        return fit_hashed(features)
 
     def land(first_id: int) -> None:
         deliver(landing, [slang(first_id)], schemas.STATUS)
