@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.geohash import MAX_LENGTH
-from postlens.jobs import archive, maps, training, words
+from postlens.jobs import archive, maps, sql, training, words
 from postlens.models import evaluation
 from postlens.operators.profile import PREVIEW_ROWS
 from postlens.plans import catalog
@@ -34,9 +34,6 @@ STREAMS = {
     "first-deliveries": (ingest.start_first_deliveries, ingest.read_first_deliveries),
 }
 
-# A live batch touches a window or two. This only keeps a long backlog from flooding the console.
-_ROWS_SHOWN_PER_BATCH = 1_000
-
 _COMMANDS: dict[str, tuple[Command, tuple[Argument, ...]]] = {}
 
 
@@ -73,6 +70,11 @@ def _show(title: str, content: DataFrame | str | int, n_rows: int = PREVIEW_ROWS
         print(f"{title}: {content}")
 
 
+def _show_all(title: str, rows: DataFrame) -> None:
+    with cached(rows):
+        _show(title, rows, rows.count())
+
+
 def _show_fields(report: object) -> None:
     for field in dataclasses.fields(report):
         _show(field.name, getattr(report, field.name))
@@ -93,6 +95,12 @@ def _parse_feed(spark: SparkSession, args: Namespace) -> None:
     ingest.start_feed_parser(_lines(spark, args), args.output, drain=args.drain).awaitTermination()
 
 
+@_command("apply-deletions", _LINES, _OUTPUT, _LINE_FORMAT, _DRAIN, _PACE)
+def _apply_deletions(spark: SparkSession, args: Namespace) -> None:
+    """Store the feed's statuses, and erase those that a delete notice withdraws."""
+    ingest.start_honouring_deletions(_lines(spark, args), args.output, drain=args.drain).awaitTermination()
+
+
 @_command(
     "ingest",
     _STATUSES,
@@ -104,7 +112,7 @@ def _parse_feed(spark: SparkSession, args: Namespace) -> None:
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Archive the geotagged statuses, one folder per five-minute window."""
-    preview = (lambda rows: _show("preview", rows, _ROWS_SHOWN_PER_BATCH)) if args.preview else None
+    preview = (lambda rows: _show_all("preview", rows)) if args.preview else None
     ingest.start_archive(
         _statuses(spark, args), args.archive, by_event_time=args.by_event_time, preview=preview, drain=args.drain
     ).awaitTermination()
@@ -187,12 +195,11 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     _CORPUS,
     _argument("statement", "Spark SQL over the views 'posts' and 'words'"),
     _argument("--model", "also offer this saved model's answers as the view 'predictions'"),
+    _argument("--length", "characters of the views' geohash", type=int, default=sql.HASH_LENGTH),
 )
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Query the corpus, its words and a model's predictions in SQL."""
-    if args.model is not None:
-        training.register_predictions(spark, args.model, args.corpus)
-    _show("result", words.query(spark, args.corpus, args.statement))
+    """Query the corpus, its cells, its words and a model's predictions in SQL."""
+    _show("result", sql.query(spark, args.corpus, args.statement, args.model, args.length))
 
 
 def _show_training(trained: training.Training) -> None:
@@ -238,7 +245,7 @@ def _classify_live(spark: SparkSession, args: Namespace) -> None:
         _statuses(spark, args),
         args.model,
         args.output,
-        report=lambda windows: _show("accuracy", windows, _ROWS_SHOWN_PER_BATCH),
+        report=lambda windows: _show_all("accuracy", windows),
         drain=args.drain,
     ).awaitTermination()
 

@@ -15,9 +15,7 @@ _SEPARATOR = r"\s"
 _SEPARATORS = " \t\n\v\f\r"
 _BLANK = r"\A\s*+\z"
 _HASHTAG = r"(?<!\S)#[\p{L}\p{M}\p{N}_]+"
-
-# The Unicode scripts that are told apart. Letters of any other script count as 'Other'.
-SCRIPTS = "Latin Greek Cyrillic Hebrew Arabic Devanagari Thai Hangul Hiragana Katakana Han".split()
+_TAG_OR_LINK = r"(?<!\S)(?:[#@]|\S*?://)\S*+"
 
 
 def lower_case(text: str | Column) -> Column:
@@ -62,10 +60,14 @@ def hashtags(text: str = "text") -> Column:
     return F.when(F.col(text).contains("#"), F.array_distinct(found))
 
 
+def letters(text: str = "text") -> Column:
+    """Every letter of the text that is not part of a hashtag, a mention or a link; null for null."""
+    return F.regexp_extract_all(F.regexp_replace(text, _TAG_OR_LINK, ""), F.lit(r"\p{L}"), 0)
+
+
 def script_of(character: str) -> Column:
-    """The writing system of a letter; null for any other character."""
-    named = (F.when(F.col(character).rlike(rf"\p{{Is{script}}}"), script) for script in SCRIPTS)
-    return F.when(F.col(character).rlike(r"\p{L}"), F.coalesce(*named, F.lit("Other")))
+    """The name of a character's Unicode script. This calls into Java by reflection, so count characters first."""
+    return F.initcap(F.java_method(F.lit("java.lang.Character$UnicodeScript"), F.lit("of"), F.ascii(character)))
 
 
 def adjacent_pairs(items: str) -> Column:

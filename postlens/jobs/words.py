@@ -29,12 +29,6 @@ def register_views(posts: DataFrame) -> None:
     vocabulary.explode_words(posts).createOrReplaceTempView("words")
 
 
-def query(spark: SparkSession, corpus: str, statement: str) -> DataFrame:
-    """Run a SQL statement over the views ``posts`` and ``words`` of a corpus."""
-    register_views(read_corpus(spark, corpus))
-    return spark.sql(statement)
-
-
 def explore(spark: SparkSession, corpus: str) -> Exploration:
     """Profile a corpus, rank its words, and leave the views of ``register_views`` in the session."""
     posts = read_corpus(spark, corpus)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -11,12 +12,13 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.models.features import hasher, with_tokens
+from postlens.models.features import hasher, lot, with_tokens
+from postlens.models.stages import MeanEmbedding, TextTokenizer
 from postlens.models.word_vectors import MAX_CORE, WordVectors, learn_from_text
 from postlens.operators.sampling import SEED
 from postlens.session import cached, small_table
@@ -30,36 +32,39 @@ LOGISTIC_ITERATIONS = 10
 # justify, nor all report to one place.
 _MIN_ROWS_PER_GRADIENT = 100_000
 _AGGREGATION_DEPTH = 3
+# A tree's partitions grow with the root of its rows: 16 for a million, and 15,626 for a million million.
+_ROOT_ROWS_PER_PARTITION = 64
 
 _PLAIN, _MEDIA = "0.0", "1.0"
-_VECTOR_FOLDER = "word_vectors"
 
 
 def check_model_folder(spark: SparkSession, path: str) -> None:
     """Refuse a folder in which saving a model would replace anything but an earlier model."""
-    Files(spark).require_only(path, f"{{metadata,stages,{_VECTOR_FOLDER}}}")
+    Files(spark).require_only(path, "{metadata,stages,word_vectors}")
 
 
 @dataclass(frozen=True)
 class MediaModel:
     """Everything from text to prediction.
 
-    A tree model has word ``vectors`` and a pipeline of label indexer and tree. A logistic model has no
-    vectors, and a pipeline of token hasher and regression.
+    A tree's pipeline tokenizes, embeds, numbers the labels, decides, and names its answer as ``predicted_label``. A
+    logistic model's tokenizes, hashes and regresses. Once saved, either scores raw text through ``PipelineModel.load``.
     """
 
     pipeline: PipelineModel
-    vectors: WordVectors | None = None
+
+    @property
+    def is_tree(self) -> bool:
+        return isinstance(self.pipeline.stages[1], MeanEmbedding)
 
     @property
     def classifier(self) -> DecisionTreeClassificationModel | LogisticRegressionModel:
-        return self.pipeline.stages[-1]
+        return self.pipeline.stages[-2 if self.is_tree else -1]
 
     @property
     def media_index(self) -> int:
         """The class that means "has media". Trees number the labels by frequency, so it can be 0."""
-        first = self.pipeline.stages[0]
-        return first.labels.index(_MEDIA) if isinstance(first, StringIndexerModel) else 1
+        return self.pipeline.stages[-1].getLabels().index(_MEDIA) if self.is_tree else 1
 
     def with_indexed_label(self, examples: DataFrame) -> DataFrame:
         """Add ``indexed_label``, the class that stands for each row's ``label`` in this model."""
@@ -67,8 +72,8 @@ class MediaModel:
 
     def prepare(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, by default all, and the ``features`` of the ``text``."""
-        featurize = self.pipeline.stages[0].transform if self.vectors is None else self.vectors.with_features
-        return featurize(with_tokens(rows).select(*(kept or rows.columns), "tokens")).drop("tokens")
+        tokenizer, featurizer = self.pipeline.stages[:2]
+        return featurizer.transform(tokenizer.transform(rows).select(*(kept or rows.columns), "tokens")).drop("tokens")
 
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of media, and ``prediction``, a label, from ``features``."""
@@ -87,19 +92,15 @@ class MediaModel:
         return self.predict(self.prepare(rows, *kept)).drop("features")
 
     def save(self, path: str) -> None:
-        """Write the whole model as a folder in Spark ML's format, replacing any earlier one."""
-        check_model_folder(SparkSession.active(), path)
-        self.pipeline.write().overwrite().save(path)
-        if self.vectors is not None:
-            self.vectors.save(f"{path}/{_VECTOR_FOLDER}")
+        """Write the whole model as a folder in Spark ML's format, and only then replace any earlier one."""
+        spark = SparkSession.active()
+        check_model_folder(spark, path)
+        Files(spark).swap_in(path, self.pipeline.save)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MediaModel:
         """Read a saved model of either kind."""
-        pipeline = PipelineModel.load(path)
-        if isinstance(pipeline.stages[-1], LogisticRegressionModel):
-            return cls(pipeline)
-        return cls(pipeline, WordVectors.load(spark, f"{path}/{_VECTOR_FOLDER}"))
+        return cls(PipelineModel.read().session(spark).load(path))
 
 
 def _count_labels(examples: DataFrame) -> tuple[int, int]:
@@ -117,26 +118,27 @@ def _no_examples(spark: SparkSession) -> DataFrame:
     return small_table(spark, [([""], 0.0)], "tokens array<string>, label double")
 
 
-def _grow_tree(embedded: DataFrame, vectors: WordVectors, seed: int) -> MediaModel:
-    n_plain, n_media = _count_labels(embedded)
-    if not n_plain + n_media:
-        embedded = vectors.with_features(_no_examples(embedded.sparkSession))
-    by_frequency = [_MEDIA, _PLAIN] if n_media > n_plain else [_PLAIN, _MEDIA]
-    indexer = StringIndexerModel.from_labels(by_frequency, "label", "indexed_label")
-    learner = DecisionTreeClassifier(labelCol="indexed_label", maxDepth=TREE_DEPTH, impurity="gini", seed=seed)
-    return MediaModel(PipelineModel([indexer, learner.fit(indexer.transform(embedded))]), vectors)
-
-
 def fit_tree(
     examples: DataFrame, vectors: WordVectors | None = None, max_core: int = MAX_CORE, seed: int = SEED
 ) -> MediaModel:
     """A decision tree on mean word vectors, from ``(text, label)`` rows.
 
-    Unless ``vectors`` are given, they are learned from the same rows.
+    Unless ``vectors`` are given, they are learned from the same rows. The same rows give the same tree.
     """
-    vectors = vectors or learn_from_text(examples, max_core, seed)
-    with cached(vectors.with_features(with_tokens(examples).select("tokens", "label"))) as embedded:
-        return _grow_tree(embedded, vectors, seed)
+    n_plain, n_media = _count_labels(examples)
+    embedding = MeanEmbedding(vectors or learn_from_text(examples, max_core, seed))
+    by_frequency = [_MEDIA, _PLAIN] if n_media > n_plain else [_PLAIN, _MEDIA]
+    indexer = StringIndexerModel.from_labels(by_frequency, "label", "indexed_label")
+    learner = DecisionTreeClassifier(labelCol="indexed_label", maxDepth=TREE_DEPTH, impurity="gini", seed=seed)
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=by_frequency)
+
+    tokenized = with_tokens(examples) if n_plain + n_media else _no_examples(examples.sparkSession)
+    embedded = embedding.transform(tokenized.select("tokens", "label", lot(tokenized)))
+    # Spark samples its split points partition by partition, so the partitions must follow from the rows alone.
+    n_partitions = math.isqrt(n_plain + n_media) // _ROOT_ROWS_PER_PARTITION + 1
+    with cached(embedded.repartition(n_partitions, "lot").sortWithinPartitions("lot", "label")) as arranged:
+        tree = learner.fit(indexer.transform(arranged))
+    return MediaModel(PipelineModel([TextTokenizer(), embedding, indexer, tree, decoder]))
 
 
 def hash_examples(examples: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def fit_hashed(hashed: DataFrame, penalty: float = LOGISTIC_PENALTY) -> MediaMod
     # The training summary holds the session, which would be shipped with every scoring task. That fails in
     # Spark 4.1 once the session has used an Observation.
     regression._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return MediaModel(PipelineModel([hasher(), regression]))
+    return MediaModel(PipelineModel([TextTokenizer(), hasher(), regression]))
 
 
 def fit_logistic(examples: DataFrame, penalty: float = LOGISTIC_PENALTY) -> MediaModel:

@@ -82,7 +82,7 @@ def term_weights(model: MediaModel, posts: DataFrame, min_posts: int = 20) -> Da
     Hashing cannot be undone, so each term is scored as a post of its own, less the score of no text at all.
     """
     terms = media_counts(posts, min_posts)
-    scored = model.pipeline.transform(terms.withColumn("tokens", F.array("term")))
+    scored = model.pipeline.transform(terms.withColumn("text", F.col("term")))
     weight = vector_to_array("rawPrediction")[1] - model.classifier.intercept
     # A model that has seen only one label has no weights and an infinite intercept.
     return scored.select(*terms.columns, F.nanvl(weight, F.lit(0.0)).alias("weight"))

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text
-from postlens.session import spread
 
 HASHED_FEATURES = 2**18
 
 
 def with_tokens(rows: DataFrame) -> DataFrame:
     """Add ``tokens``, the list that all models read, from ``text``."""
-    return spread(rows).withColumn("tokens", text.tokens())
+    return rows.withColumn("tokens", text.tokens())
+
+
+def lot(tokenized: DataFrame) -> Column:
+    """``lot``: a hash of the ``tokens``, and of the ``id`` if there is one, by which rows are dealt out and ordered."""
+    return F.xxhash64(*(name for name in ("id", "tokens") if name in tokenized.columns)).alias("lot")
 
 
 def hasher() -> HashingTF:

@@ -1,10 +1,11 @@
-"""Word2vec for a vocabulary of any size, in one scan and one aggregation.
+"""Word2vec for a vocabulary of any size, in one scan and two shuffles.
 
 Spark's Word2Vec collects the vocabulary and copies it to every executor, but one-off links and misspellings
 make the vocabulary of posts grow without end. Here the vocabulary is only ever a distributed table. Each task
 runs skip-gram with negative sampling (Mikolov et al., 2013) on its own *shard* of the text, and Spark averages
 each token's vectors over the shards. A token's starting vector follows from its hash, so all shards start
-alike, and their results agree well enough to be averaged.
+alike, and their results agree well enough to be averaged. Posts are dealt to shards by their hash, so the vectors
+depend neither on the files nor on the cluster.
 """
 
 from __future__ import annotations
@@ -17,43 +18,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.models.features import lot
 from postlens.operators.sampling import SEED
+from postlens.session import shuffle_width
 
 VECTOR_SIZE = 3
 WINDOW = 5
+EPOCHS = 2
 LEARNING_RATE = 0.4
 
-# A task learns from this many token occurrences at a time, which bounds its memory.
-SHARD_TOKENS = 2**21
-# Every occurrence is paired with a neighbour this often, or more often if the shard is too small to learn from.
-PAIRS_PER_TOKEN = 2
-MIN_PAIRS = 2**19
+# A task learns from about this many token occurrences at a time, which bounds its memory.
+SHARD_TOKENS = 2**17
 
-_PAIRS_PER_STEP = 4_096
+_TOKENS_PER_POST = 16
+_STEPS_PER_EPOCH = 256
 _LARGEST_COMPONENT = 6.0
-# The nearer a neighbour, the likelier it is drawn.
-_OFFSETS = np.array([side * gap for reach in range(WINDOW) for gap in range(1, reach + 2) for side in (-1, 1)])
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.ListArray]:
-    """A task's token lists, always whole, in runs of about ``shard_tokens`` occurrences."""
-    held, n_tokens = [], 0
-    for batch in batches:
-        held.append(batch["tokens"])
-        n_tokens += len(held[-1].flatten())
-        if n_tokens >= shard_tokens:
-            yield pa.concat_arrays(held)
-            held, n_tokens = [], 0
-    if n_tokens:
-        yield pa.concat_arrays(held)
-
-
 def _starting_vectors(vocabulary: pa.Array, size: int, seed: int) -> np.ndarray:
     """Small word and context vectors that depend on the token and the seed alone; one column per token."""
     hashes = pd.util.hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False)
@@ -61,15 +48,19 @@ def _starting_vectors(vocabulary: pa.Array, size: int, seed: int) -> np.ndarray:
     return ((hashes * multipliers / 2**64 - 0.5) / size).astype(np.float32)
 
 
-def _pairs(post_of: np.ndarray, dice: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Per step: positions, positions near them in the same post, and the share of the steps that is left."""
-    n_tokens = len(post_of)
-    order = dice.permutation(n_tokens * max(PAIRS_PER_TOKEN, math.ceil(MIN_PAIRS / n_tokens))) % n_tokens
-    for start in range(0, len(order), _PAIRS_PER_STEP):
-        centres = order[start : start + _PAIRS_PER_STEP]
-        nearby = (centres + dice.choice(_OFFSETS, len(centres))).clip(0, n_tokens - 1)
-        paired = (post_of[centres] == post_of[nearby]) & (centres != nearby)
-        yield centres[paired], nearby[paired], 1 - start / len(order)
+def _pairs(post_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position with every other one of its post that is at most ``WINDOW`` away."""
+    earlier = [np.flatnonzero(post_of[gap:] == post_of[:-gap]).astype(np.int32) for gap in range(1, WINDOW + 1)]
+    later = [positions + gap for gap, positions in enumerate(earlier, 1)]
+    return np.concatenate(earlier + later), np.concatenate(later + earlier)
+
+
+def _steps(n_pairs: int, step_size: int, dice: np.random.Generator) -> Iterator[tuple[np.ndarray, float]]:
+    """All pairs in random order, once per epoch: those of each step, and the share of the training that is left."""
+    for epoch in range(EPOCHS):
+        order = dice.permutation(n_pairs)
+        for start in range(0, n_pairs, step_size):
+            yield order[start : start + step_size], 1 - (epoch + start / n_pairs) / EPOCHS
 
 
 def _chance(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -77,41 +68,53 @@ def _chance(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * (words * contexts).sum(axis=0))
 
 
-def _learn_shard(posts: pa.ListArray, size: int, seed: int) -> pa.RecordBatch:
+def _learn_shard(posts: pa.ListArray, size: int, seed: int) -> pa.Table:
     """``(token, c, vector)`` for every token of one shard."""
     encoded = posts.flatten().dictionary_encode()
     token_at, post_of = encoded.indices.to_numpy(), posts.value_parent_indices().to_numpy().astype(np.int32)
     counts = np.bincount(token_at)
     words, contexts = _starting_vectors(encoded.dictionary, size, seed)
+    centres, nearby = _pairs(post_of)
+    step_size = max(len(centres) // _STEPS_PER_EPOCH, 2)
+    # The nearer a neighbour, the more it counts.
+    closeness = ((WINDOW + 1 - np.abs(centres - nearby)) / WINDOW).astype(np.float32)
     # A common token is in many pairs of one step. Their pulls add up, so each of them has to be weaker.
-    rates = (LEARNING_RATE / (1 + LEARNING_RATE * _PAIRS_PER_STEP * counts / len(token_at))).astype(np.float32)
+    rates = (LEARNING_RATE / (1 + LEARNING_RATE * step_size * counts / len(token_at))).astype(np.float32)
 
-    for centres, nearby, share_left in _pairs(post_of, np.random.default_rng(seed)):
-        word_ids, context_ids = token_at[centres], token_at[nearby]
+    for step, share_left in _steps(len(centres), step_size, np.random.default_rng(seed)):
+        word_ids, context_ids, pace = token_at[centres[step]], token_at[nearby[step]], share_left * closeness[step]
         word = words.take(word_ids, axis=1).clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT)
         context = contexts.take(context_ids, axis=1).clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT)
         # The pairs come in random order, so each takes the context of the one before as its negative sample.
         stranger = np.roll(context, 1, axis=1)
         pull, push = 1 - _chance(word, context), _chance(word, stranger)
-        word_moves = (pull * context - push * stranger) * (share_left * rates[word_ids])
-        context_moves = (pull * word - np.roll(push * word, -1, axis=1)) * (share_left * rates[context_ids])
+        word_moves = (pull * context - push * stranger) * (pace * rates[word_ids])
+        context_moves = (pull * word - np.roll(push * word, -1, axis=1)) * (pace * rates[context_ids])
         for axis in range(size):
             np.add.at(words[axis], word_ids, word_moves[axis])
             np.add.at(contexts[axis], context_ids, context_moves[axis])
 
     vectors = pa.ListArray.from_arrays(np.arange(0, words.size + 1, size), words.T.ravel())
-    return pa.record_batch({"token": encoded.dictionary, "c": counts, "vector": vectors})
+    return pa.table({"token": encoded.dictionary, "c": counts, "vector": vectors})
 
 
 def token_vectors(
     tokenized: DataFrame, size: int = VECTOR_SIZE, seed: int = SEED, shard_tokens: int = SHARD_TOKENS
 ) -> DataFrame:
-    """``(token, c, vector)`` for every token in ``tokens``, however rare. The same files give the same vectors."""
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_learn_shard(shard, size, seed) for shard in _shards(batches, shard_tokens))
-
-    per_shard = tokenized.select("tokens").mapInArrow(learn, "token string, c bigint, vector array<float>")
+    """``(token, c, vector)`` for every token in ``tokens``, however rare. The same rows give the same vectors."""
+
+    def learn(shard: pa.Table) -> pa.Table:
+        return _learn_shard(shard.sort_by("lot")["tokens"].combine_chunks(), size, seed)
+
+    n_shards = max(math.ceil(tokenized.count() * _TOKENS_PER_POST / shard_tokens), 1)
+    shard = F.pmod("lot", F.lit(n_shards)).cast("int")
+    dealt = tokenized.select("tokens", lot(tokenized)).withColumn("shard", shard)
+    # Long posts or a flood of copies can overfill a shard, which is then learned in several parts.
+    so_far = Window.partitionBy("shard").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    parts = dealt.repartitionById(shuffle_width(tokenized.sparkSession), "shard").withColumn(
+        "part", F.floor(F.sum(F.size("tokens")).over(so_far) / (4 * shard_tokens))
+    )
+    per_shard = parts.groupBy("shard", "part").applyInArrow(learn, "token string, c bigint, vector array<float>")
     mean = F.array(*(F.sum(F.col("vector")[axis].cast("double") * F.col("c")) / F.sum("c") for axis in range(size)))
     # Single precision is all that was learned, and it hides the order in which the shards were added up.
     rounded = mean.cast("array<float>").cast("array<double>")

@@ -1,162 +1,178 @@
 """The topics that posts are about, and their shares from region to region.
 
 On posts of a dozen words, unguided topic models find languages and stock phrases instead of subjects. But authors
-label their subjects themselves, with hashtags that all languages share. So the commonest hashtags serve as
-*anchors*: those that are used together form a topic, and naive Bayes learns from the anchored posts to tell the
-topic of all the others. A corpus with hardly any hashtags is anchored by its commonest terms.
+label their subjects themselves, with hashtags that all languages share. So all hashtags serve as *anchors*:
+
+1. Each anchor follows the commoner anchor to which it is bound most closely, and so they fall into groups.
+2. The largest groups found the topics. Every other group joins the one whose wording is most like its own.
+3. Naive Bayes learns from the anchored texts to tell the topic of all posts.
+
+Anchors, groups and terms are only ever distributed tables. Only a name and two totals per topic are gathered.
 """
 
 from __future__ import annotations
 
-import re
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.operators.density import with_geohash
-from postlens.session import cached, small_table, spread
+from postlens.operators.lookups import lookup
+from postlens.operators.ordering import top_per_group
+from postlens.operators.totals import overall
+from postlens.session import freeze
 
 N_TOPICS = 16
 TYPICAL_TERMS = 10
 
-# The model's size is fixed by these: the terms that carry topics are the commonest ones that recur.
-MAX_TERMS = 2**16
-MIN_TEXTS_PER_TERM = 5
-N_ANCHORS = 256
-
-# Two groups of anchors are one topic if they meet this many times more often than by chance, and if their
-# bond is not far weaker than the strongest one found.
+# A group founds a topic only if so many different texts are about it.
+MIN_TEXTS = 5
+# The bond between two anchors is their meetings beyond this many times those by chance. An anchor follows another
+# only if that bond is not far weaker than its strongest one.
 MIN_LIFT = 1.5
-MIN_SHARE_OF_BEST_LIFT = 0.2
+MIN_SHARE_OF_BEST_BOND = 0.25
 
-_MAX_CANDIDATES = 16 * MAX_TERMS
-_MIN_HASHTAGS = 8
-# Added to the meetings expected by chance, so that rare anchors are not joined by a coincidence.
-_COINCIDENCES = 0.7
 _SMOOTHING = 0.5
+# Log-likelihoods are whole multiples of 2^-20, so that their sums do not depend on the order of adding.
+_UNIT = 2**20
 
-_TOPIC = "topic int, typical_terms array<string>, corpus_share double"
-_IN_REGION = "geohash string, n_posts bigint, n_anchored bigint, region_share double"
+Anchors = Callable[[], Column]
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The terms that carry topics, the places of the anchors among them, and each topic's use of the terms."""
-
-    vectorizer: CountVectorizerModel
-    anchors: list[int]
-    mixture: NaiveBayesModel
-
-    def describe(self, n_terms: int = TYPICAL_TERMS) -> list[tuple[int, list[str], float]]:
-        """Each topic's number, its typical terms, and its share of the anchored texts.
-
-        A term is typical if it is frequent in the topic and more so than overall, which leaves out filler words.
-        """
-        vocabulary = self.vectorizer.vocabulary
-        shares, usage = np.exp(self.mixture.pi.toArray()), np.exp(self.mixture.theta.toArray())
-        typicality = usage * np.log(usage / (shares @ usage))
-        return [
-            (topic, [vocabulary[term] for term in np.argsort(-scores, kind="stable")[:n_terms]], float(shares[topic]))
-            for topic, scores in enumerate(typicality)
+    """``counts`` has ``(term, per_topic)``: the anchored texts of each topic that hold the term."""
+
+    counts: DataFrame
+    n_texts: Sequence[int]
+    # Each topic's sum of all counts, with their smoothing.
+    n_uses: Sequence[float]
+
+    @classmethod
+    def of(cls, uses: DataFrame, n_topics: int) -> TopicModel:
+        """From ``(topic, term, c)``, in which a null term counts the texts themselves."""
+        sums = (F.sum(F.when(F.col("topic") == topic, F.col("c")).otherwise(0)) for topic in range(n_topics))
+        counts = freeze(uses.groupBy("term").agg(F.array(*sums).alias("per_topic")))
+        totals = F.array(*(F.sum(F.col("per_topic")[topic]) for topic in range(n_topics)))
+        (_, n_texts, _), (_, n_uses, n_terms) = sorted(
+            counts.groupBy(F.col("term").isNotNull()).agg(totals, F.count("*")).collect()
+        )
+        return cls(counts.dropna(), n_texts, [n + _SMOOTHING * n_terms for n in n_uses])
+
+    def _usage(self) -> list[Column]:
+        return [(F.col("per_topic")[topic] + _SMOOTHING) / total for topic, total in enumerate(self.n_uses)]
+
+    def classify(self, uses: DataFrame) -> DataFrame:
+        """``(item, topic)`` from ``(item, term, c)``. The topic is null if none of the item's terms is known."""
+        fits = [
+            F.sum(F.col("c") * (F.log(usage) * _UNIT).cast("decimal(9, 0)")) + round(math.log(n_texts) * _UNIT)
+            for usage, n_texts in zip(self._usage(), self.n_texts, strict=True)
         ]
+        weighed = lookup(uses, self.counts, "term", salt="item", how="left")
+        scored = weighed.groupBy("item").agg(F.array(*fits).alias("fits"))
+        return scored.select("item", (F.array_position("fits", F.array_max("fits")) - 1).cast("int").alias("topic"))
+
+    def typical_terms(self, n_terms: int = TYPICAL_TERMS) -> DataFrame:
+        """``(topic, typical_terms)``: frequent in the topic and more so than overall, which leaves out filler words."""
+        usages = self._usage()
+        mean = sum(usage * (n / sum(self.n_texts)) for usage, n in zip(usages, self.n_texts, strict=True))
+        each = self.counts.select("term", mean.alias("mean"), F.posexplode(F.array(*usages)).alias("topic", "usage"))
+        typical = each.withColumn("typicality", F.col("usage") * F.log(F.col("usage") / F.col("mean")))
+        best = top_per_group(typical, "topic", [F.desc("typicality"), "term"], n_terms)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+        return best.groupBy("topic").agg(in_order.alias("typical_terms"))
+
+
+def _leaders(texts: DataFrame) -> DataFrame:
+    """``(anchor, leader)`` for the anchors that follow another. Two anchors meet where one comes after the other."""
+    pairs = texts.select(F.inline(text.adjacent_pairs("anchors")).alias("a", "b")).groupBy("a", "b").count()
+    both_ways = pairs.union(pairs.select("b", "a", "count")).toDF("anchor", "leader", "n")
+    meetings = freeze(both_ways.groupBy("anchor", "leader").agg(F.sum("n").alias("n")))
+    sizes = meetings.groupBy("anchor").agg(F.sum("n"))
+    sized = lookup(meetings, sizes.toDF("anchor", "size"), "anchor", salt="leader")
+    sized = lookup(sized, sizes.toDF("leader", "leader_size"), "leader", salt="anchor")
+    by_chance = F.col("size") / overall(meetings, F.sum("n")) * F.col("leader_size")
+    bonds = sized.withColumn("bond", F.col("n") - MIN_LIFT * by_chance).where(F.col("bond") > 0)
+
+    is_commoner = F.struct("leader_size", "leader") > F.struct("size", "anchor")
+    upward = F.max(F.when(is_commoner, F.struct("bond", "leader"))).alias("upward")
+    best = bonds.groupBy("anchor").agg(upward, F.max("bond").alias("strongest"))
+    following = best.where(F.col("upward.bond") >= MIN_SHARE_OF_BEST_BOND * F.col("strongest"))
+    return following.select("anchor", "upward.leader")
+
+
+def _heads(leaders: DataFrame) -> DataFrame:
+    """Put the head of its group in the place of each leader. Every pass doubles the steps that have been taken."""
+    while True:
+        leaders = freeze(leaders)
+        further = lookup(leaders, leaders.toDF("leader", "next"), "leader", salt="anchor", how="left")
+        if further.where(F.col("next").isNotNull()).isEmpty():
+            return leaders
+        leaders = further.select("anchor", F.coalesce("next", "leader").alias("leader"))
 
-    def with_topic(self, posts: DataFrame) -> DataFrame:
-        """Add each post's likeliest ``topic``, null if it has none of the model's terms, and ``is_anchored``."""
-        judged = self.mixture.transform(self.vectorizer.transform(_with_terms(spread(posts))))
-        topic = F.when(F.size(_indices("features")) > 0, F.col("prediction").cast("int"))
-        is_anchored = F.arrays_overlap(_indices("features"), F.lit(self.anchors))
-        return judged.select(*posts.columns, topic.alias("topic"), is_anchored.alias("is_anchored"))
-
-
-def _with_terms(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("terms", F.coalesce(text.distinct_terms(), F.array()))
-
-
-def _indices(sparse_vector: str) -> Column:
-    return F.unwrap_udt(sparse_vector)["indices"]
-
-
-def _pick_terms(termed: DataFrame, n_occurrences: int) -> list[str]:
-    """The commonest terms, with ties in a fixed order so that the model repeats."""
-    # Every task hands in its own best candidates, so their number in all is bounded through their frequency.
-    least = max(MIN_TEXTS_PER_TERM, n_occurrences / _MAX_CANDIDATES)
-    counts = termed.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= least)
-    return [term for term, _ in counts.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
-
-
-def _pick_anchors(vocabulary: list[str]) -> list[int]:
-    """The anchors' places in a vocabulary that is sorted by frequency."""
-    hashtags = [place for place, term in enumerate(vocabulary) if re.fullmatch(r"#\w+", term)]
-    return (hashtags if len(hashtags) >= _MIN_HASHTAGS else list(range(len(vocabulary))))[:N_ANCHORS]
-
-
-def _count_meetings(texts: DataFrame, n_anchors: int) -> np.ndarray:
-    """For every two anchors, the texts that hold both."""
-    held = texts.select(F.explode_outer(_indices("anchors")).alias("anchor"), "anchors").dropna()
-    meetings = np.zeros((n_anchors, n_anchors))
-    for anchor, counts in held.groupBy("anchor").agg(Summarizer.sum(F.col("anchors"))).collect():
-        meetings[anchor] = counts.toArray().round()
-    return meetings
 
+def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS, anchors: Anchors = text.hashtags) -> TopicModel | None:
+    """Learn up to ``n_topics`` topics; None if no anchors recur. Each text counts once, so copies set no topic.
 
-def _group_anchors(meetings: np.ndarray, n_texts: int) -> list[list[int]]:
-    """Merge the two groups with the highest lift for as long as that is high. The most used group comes first."""
-    groups = [[anchor] for anchor in range(len(meetings))]
-    sizes, between, least_lift = meetings.diagonal().copy(), meetings.copy(), MIN_LIFT
-    while True:
-        np.fill_diagonal(between, 0)
-        lift = between / (np.outer(sizes, sizes) / n_texts + _COINCIDENCES)
-        kept, merged = np.unravel_index(lift.argmax(), lift.shape)
-        least_lift = max(least_lift, MIN_SHARE_OF_BEST_LIFT * lift[kept, merged])
-        if lift[kept, merged] < least_lift:
-            return [groups[place] for place in np.argsort(-sizes, kind="stable") if groups[place]]
-        groups[kept], groups[merged] = groups[kept] + groups[merged], []
-        for totals in (sizes, between, between.T):
-            totals[kept] += totals[merged]
-            totals[merged] = 0
-
-
-def _learn_from_anchors(texts: DataFrame, groups: list[list[int]]) -> NaiveBayesModel:
-    holds = F.array(*(F.arrays_overlap(_indices("anchors"), F.lit(group)) for group in groups))
-    anchored = texts.select("features", F.posexplode(holds).alias("topic", "is_held")).where("is_held")
-    return NaiveBayes(labelCol="topic", smoothing=_SMOOTHING).fit(anchored)
-
-
-def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS) -> TopicModel | None:
-    """Learn up to ``n_topics`` topics; None if no term recurs. Each text counts once, so copies set no topic."""
-    with cached(_with_terms(posts.select("text").distinct()).select("terms")) as termed:
-        n_texts, n_occurrences = termed.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
-        if not (vocabulary := _pick_terms(termed, n_occurrences)):
-            return None
-        anchors = _pick_anchors(vocabulary)
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        slicer = VectorSlicer(inputCol="features", outputCol="anchors", indices=anchors)
-        texts = slicer.transform(vectorizer.transform(termed))
-        groups = _group_anchors(_count_meetings(texts, len(anchors)), n_texts)[:n_topics]
-        used = [anchors[anchor] for group in groups for anchor in group]
-        return TopicModel(vectorizer, used, _learn_from_anchors(texts, groups))
-
-
-def regional_topics(posts: DataFrame, length: int, n_topics: int = N_TOPICS) -> DataFrame:
-    """One row per topic and cell in which it occurs, with the topic's share among the cell's posts that have one.
-
-    ``n_anchored`` of the ``n_posts`` hold an anchor; for the others the topic is a guess from their wording. The
-    ``geohash`` is null for the posts without a point on the globe.
+    For a corpus without hashtags, pass ``text.distinct_terms`` as the ``anchors``.
+    """
+    anchored = posts.select("text").where(F.size(anchors()) > 0).distinct()
+    texts = freeze(anchored.select(text.distinct_terms().alias("terms"), anchors().alias("anchors")))
+    # A text speaks for one of its anchors, drawn by its hash, so that one with many weighs no more than any other.
+    drawn = F.get("anchors", F.pmod(F.hash("terms"), F.size("anchors")))
+    terms_and_null = F.array_append("terms", F.lit(None).cast("string"))
+    uses = texts.select(drawn.alias("anchor"), "terms").select("anchor", F.explode(terms_and_null).alias("term"))
+    led = lookup(uses.groupBy("anchor", "term").count(), _heads(_leaders(texts)), "anchor", salt="term", how="left")
+    groups = freeze(led.groupBy(F.coalesce("leader", "anchor").alias("item"), "term").agg(F.sum("count").alias("c")))
+
+    sizes = groups.where(F.col("term").isNull() & (F.col("c") >= MIN_TEXTS))
+    if not (founders := [row.item for row in sizes.orderBy(F.desc("c"), "item").take(n_topics)]):
+        return None
+    numbered = groups.withColumn("topic", (F.array_position(F.lit(founders), F.col("item")) - 1).cast("int"))
+    founding, others = numbered.where("topic >= 0"), numbered.where("topic < 0").drop("topic")
+    nearest = TopicModel.of(founding, len(founders)).classify(others).dropna()
+    return TopicModel.of(founding.unionByName(lookup(others, nearest, "item", salt="term")), len(founders))
+
+
+def regional_topics(
+    posts: DataFrame, length: int, n_topics: int = N_TOPICS, anchors: Anchors = text.hashtags
+) -> DataFrame:
+    """One row per topic and cell in which it occurs, with the topic's share of the corpus and of the cell.
+
+    Every post that has a term counts. Those that share no term with any topic are listed under the null topic, and
+    those without a point on the globe under the null ``geohash``. ``n_anchored`` of the ``n_posts`` hold an anchor; for
+    the others the topic is a guess from their wording.
     """
-    spark, model = posts.sparkSession, fit_topics(posts, n_topics)
-    if model is None:
-        return small_table(spark, [], f"{_TOPIC}, {_IN_REGION}")
-    counts = (
-        with_geohash(model.with_topic(posts.select("location", "text")), length)
-        .groupBy("topic", "geohash")
-        .agg(F.count("topic").alias("n_posts"), F.count_if("is_anchored").alias("n_anchored"))
+    worded = with_geohash(posts.select("location", "text").where(~text.is_blank("text")), length)
+    distinct = freeze(worded.groupBy("text", "geohash").count())
+    n_anchored = F.when(F.size(anchors()) > 0, F.col("count")).otherwise(0).alias("n_anchored")
+    items = distinct.select(F.struct(F.xxhash64("text"), "geohash", "count", n_anchored).alias("item"), "text")
+
+    if model := fit_topics(distinct, n_topics, anchors):
+        uses = items.select("item", F.explode(text.distinct_terms()).alias("term"), F.lit(1).alias("c"))
+        assigned = model.classify(uses)
+    else:
+        assigned = items.withColumn("topic", F.lit(None).cast("int"))
+    totals = F.sum("item.count").alias("n_posts"), F.sum("item.n_anchored").alias("n_anchored")
+    counts = freeze(assigned.groupBy("topic", "item.geohash").agg(*totals))
+    if model:
+        counts = counts.join(F.broadcast(model.typical_terms()), "topic", "left")
+    else:
+        counts = counts.withColumn("typical_terms", F.lit(None).cast("array<string>"))
+
+    def posts_of(group: str) -> Column:
+        return F.sum("n_posts").over(Window.partitionBy(group))
+
+    return counts.select(
+        "topic",
+        F.coalesce("typical_terms", F.array()).alias("typical_terms"),
+        (posts_of("topic") / overall(distinct, F.sum("count"))).alias("corpus_share"),
+        "geohash",
+        "n_posts",
+        "n_anchored",
+        (F.col("n_posts") / posts_of("geohash")).alias("region_share"),
     )
-    in_region = F.sum("n_posts").over(Window.partitionBy("geohash"))
-    shares = counts.withColumn("region_share", F.try_divide("n_posts", in_region))
-    return F.broadcast(small_table(spark, model.describe(), _TOPIC)).join(shares, "topic")

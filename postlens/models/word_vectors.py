@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.models.features import with_tokens
 from postlens.models.skipgram import VECTOR_SIZE, token_vectors
-from postlens.operators.lookups import with_keys_of
+from postlens.operators.lookups import lookup, with_keys_of
 from postlens.operators.sampling import SEED
 from postlens.session import freeze
 from postlens.sources.files import Files
@@ -69,7 +69,8 @@ def _look_up(core: Broadcast, tokens: str) -> Column:
         lacks = pa.ListArray.from_arrays(row[~found].searchsorted(np.arange(n_rows + 1)), position[~found])
         return pa.StructArray.from_arrays([total, lacks], ["total", "lacks"])
 
-    return add_up(F.transform(tokens, lambda token: F.xxhash64(token)))
+    # Otherwise Spark would copy the function into every filter on its result, and run it once more for each.
+    return add_up.asNondeterministic()(F.transform(tokens, lambda token: F.xxhash64(token)))
 
 
 class WordVectors:
@@ -105,21 +106,24 @@ class WordVectors:
     def _add_tail(self, summed: DataFrame) -> DataFrame:
         """Add the vectors of the ``_rare`` tokens to ``_total``, and their number to ``n_known``.
 
-        Rows are numbered, so copies of a text do not meet. The numbers are frozen, since a repeated task might
-        deal them out differently. A flood of one unknown token is split by adaptive execution.
+        Rows without a rare token pass straight from their scan. The others are numbered, so copies of a text do not
+        meet, and a flood of one new token is spread by those numbers. They are frozen, since a repeated task might
+        deal them out differently.
         """
-        numbered = freeze(summed.withColumn("_row", F.monotonically_increasing_id()))
+        has_rare = F.size("_rare") > 0
+        numbered = freeze(summed.where(has_rare).withColumn("_row", F.monotonically_increasing_id()))
         rare = numbered.select("_row", F.explode("_rare").alias("token"))
         total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(VECTOR_SIZE)))
         found = (
-            rare.join(with_keys_of(self.tail, rare, "token"), "token")
+            lookup(rare, with_keys_of(self.tail, rare, "token"), "token", salt="_row")
             .groupBy("_row")
             .agg(F.count("*").cast("int").alias("_n_tail"), total.alias("_tail"))
         )
         both = (F.col("_total")[axis] + F.zeroifnull(F.col("_tail")[axis]) for axis in range(VECTOR_SIZE))
-        return numbered.join(found, "_row", "left").withColumns(
+        completed = numbered.join(found, "_row", "left").withColumns(
             {"_total": F.array(*both), "n_known": F.col("n_known") + F.zeroifnull("_n_tail")}
         )
+        return summed.where(~has_rare).unionByName(completed.select(*summed.columns))
 
     def embed(self, tokenized: DataFrame) -> DataFrame:
         """Put ``n_tokens``, ``n_known`` and the mean ``vector`` in the place of ``tokens``.

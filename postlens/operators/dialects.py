@@ -18,7 +18,6 @@ from postlens.functions.geohash import Grid
 from postlens.operators.density import cell_counts, in_cells
 from postlens.operators.ordering import top_per_group
 from postlens.operators.totals import most_frequent
-from postlens.session import spread
 
 # There are about a million cells of this length, which is as many as one task or one broadcast should hold.
 MAX_CELL_LENGTH = 4
@@ -32,7 +31,7 @@ def _items_in_cells(posts: DataFrame, length: int, items: Column, name: str) ->
     """``(geohash, <name>)`` for each element of the array of ``items`` that a post yields."""
     if length > MAX_CELL_LENGTH:
         raise ValueError(f"terms are mapped by geohashes of at most {MAX_CELL_LENGTH} characters, not {length}")
-    return in_cells(spread(posts.select("location", "text")), length).select("geohash", F.explode(items).alias(name))
+    return in_cells(posts.select("location", "text"), length).select("geohash", F.explode(items).alias(name))
 
 
 def _count_per_cell(posts: DataFrame, length: int, items: Column, name: str) -> DataFrame:
@@ -82,21 +81,13 @@ def hashtag_density(posts: DataFrame, length: int) -> DataFrame:
 
 
 def script_use(posts: DataFrame, length: int) -> DataFrame:
-    """Per cell and writing system, the term occurrences that start with one of its letters, and their ``share``.
+    """Per cell and writing system, the number of letters that were written in it, and their ``share`` of the cell's.
 
     Hashtags, mentions and links say little about an author's language, and are left out like numbers and emoji.
     """
-    scripts = (
-        _items_in_cells(posts, length, text.terms(), "term")
-        .where(~F.col("term").contains("://"))
-        .groupBy("geohash", F.substring("term", 1, 1).alias("initial"))
-        .count()
-        .groupBy("geohash", text.script_of("initial").alias("script"))
-        .agg(F.sum("count").alias("c"))
-    )
-    # Dropping the non-letters only after the window keeps the patterns from being pushed down to every occurrence.
-    of_letters = F.sum(F.when(F.col("script").isNotNull(), F.col("c"))).over(Window.partitionBy("geohash"))
-    return scripts.withColumn("share", F.col("c") / of_letters).where(F.col("script").isNotNull())
+    letters = _count_per_cell(posts, length, text.letters(), "letter").withColumn("script", text.script_of("letter"))
+    scripts = letters.groupBy("geohash", "script").agg(F.sum("c").alias("c"))
+    return scripts.withColumn("share", F.col("c") / F.sum("c").over(Window.partitionBy("geohash")))
 
 
 def _gram_matrix(profiles: DataFrame, n_cells: int) -> DataFrame:
@@ -132,7 +123,7 @@ def language_similarity(posts: DataFrame, length: int = MAX_REGION_LENGTH) -> Da
         raise ValueError(f"regions are geohashes of at most {MAX_REGION_LENGTH} characters, not {length}")
     number = F.col("x") * 2 ** Grid(length).y_bits + F.col("y")
     counts = (
-        in_cells(spread(posts.select("location", "text")), length)
+        in_cells(posts.select("location", "text"), length)
         .withColumn("cell", number)
         .select("cell", "geohash", F.explode(text.terms()).alias("term"))
         .groupBy("cell", "geohash", "term")

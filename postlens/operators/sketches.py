@@ -9,7 +9,7 @@ from postlens.functions import clock, text
 from postlens.operators.density import in_cells, level_counts, with_ancestors
 from postlens.operators.ordering import Running, with_running
 from postlens.operators.totals import overall
-from postlens.session import setting, spread
+from postlens.session import setting
 
 # 2^14 registers give a standard error below 1%. Sketches of small sets stay small and all but exact.
 HLL_PRECISION = 14
@@ -46,7 +46,7 @@ def users_per_cell(posts: DataFrame, max_length: int) -> DataFrame:
 def vocabulary_size(posts: DataFrame) -> DataFrame:
     """Per UTC hour, its term occurrences and the estimated distinct terms of the hour and to date."""
     hours = (
-        spread(posts.where(F.col("ts").isNotNull()).select("ts", "text"))
+        posts.where(F.col("ts").isNotNull()).select("ts", "text")
         .withColumn("hour_start", clock.utc_hour("ts"))
         .select("hour_start", F.explode(text.terms()).alias("term"))
         .groupBy("hour_start")

@@ -12,13 +12,13 @@ from postlens.operators import records
 from postlens.operators.ordering import top_per_group
 from postlens.operators.totals import overall
 from postlens.operators.vocabulary import dated_terms
-from postlens.session import freeze, spread
+from postlens.session import freeze
 
 
 def media_counts(posts: DataFrame, min_posts: int) -> DataFrame:
     """``(term, n_posts, n_media)`` for each term that at least ``min_posts`` posts hold."""
     return (
-        spread(posts.select("has_media", "text"))
+        posts.select("has_media", "text")
         .select("has_media", F.explode(text.distinct_terms()).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_posts"), F.count_if("has_media").alias("n_media"))
@@ -49,7 +49,7 @@ def trending(posts: DataFrame, k: int = 20, min_users: int = 3) -> DataFrame:
 
 def pair_counts(posts: DataFrame) -> DataFrame:
     """``(first_term, second_term, c)`` for all terms that directly follow each other in a post."""
-    termed = spread(posts.select("text")).select(text.terms().alias("terms"))
+    termed = posts.select("text").select(text.terms().alias("terms"))
     pairs = termed.select(F.inline(text.adjacent_pairs("terms")).alias("first_term", "second_term"))
     return pairs.groupBy("first_term", "second_term").agg(F.count("*").alias("c"))
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from postlens.functions import clock, text
 from postlens.operators.ordering import Running, top, with_running
 from postlens.operators.totals import overall
-from postlens.session import spread
 
 TOP_WORDS = 20
 
 
 def explode_words(posts: DataFrame, *kept: str) -> DataFrame:
     """One ``(word, cnt)`` row with ``cnt`` 1 per word as written, after the ``kept`` columns."""
-    texts = spread(posts.select(*kept, "text"))
+    texts = posts.select(*kept, "text")
     return texts.select(*kept, F.explode(text.words()).alias("word"), F.lit(1).cast("bigint").alias("cnt"))
 
 
@@ -31,12 +30,12 @@ def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
 def token_vocabulary(posts: DataFrame) -> DataFrame:
     """Every distinct ``token``."""
-    return spread(posts.select("text")).select(F.explode(text.tokens()).alias("token")).distinct()
+    return posts.select("text").select(F.explode(text.tokens()).alias("token")).distinct()
 
 
 def token_counts(posts: DataFrame) -> DataFrame:
     """``(token, c, n_posts)``: each token's occurrences, and the number of posts that hold it."""
-    tokenized = spread(posts.select("text")).select(text.tokens().alias("tokens"))
+    tokenized = posts.select("text").select(text.tokens().alias("tokens"))
     # A post lists all its tokens and then its distinct ones, so one aggregation yields both counts.
     listed = tokenized.select(
         F.size("tokens").alias("n_tokens"), F.concat("tokens", F.array_distinct("tokens")).alias("listed")
@@ -61,7 +60,7 @@ def coverage(posts: DataFrame) -> DataFrame:
 
 def dated_terms(posts: DataFrame, *kept: str) -> DataFrame:
     """One ``(post_day, term)`` row per term occurrence in a dated post, after the ``kept`` columns."""
-    dated = spread(posts.where(F.col("ts").isNotNull()).select(*kept, "text", clock.utc_day("ts").alias("post_day")))
+    dated = posts.where(F.col("ts").isNotNull()).select(*kept, "text", clock.utc_day("ts").alias("post_day"))
     return dated.select(*kept, "post_day", F.explode(text.terms()).alias("term"))
 
 

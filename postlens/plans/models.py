@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.jobs import training
-from postlens.models import evaluation, explain, selection
+from postlens.jobs import sql, training
+from postlens.models import evaluation, explain, locator, selection
 from postlens.models.classifiers import MediaModel, fit_logistic, fit_tree
 from postlens.operators import records
+from postlens.operators.density import with_geohash
 from postlens.session import work_dir
 from postlens.sources import tables
 from postlens.streaming import scoring
@@ -133,3 +134,24 @@ def stream_score_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = tables.status_stream(spark, data_dir)
     scoring.start_predictions(statuses, model_path, output, drain=True).awaitTermination()
     return scoring.read_predictions(spark, output)
+
+
+def sql_over_cells_and_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell of length 3, its posts and the saved tree model's held-out accuracy, asked in Spark SQL."""
+    corpus, model_path = tables.path(data_dir, "posts"), work_dir(spark, "model")
+    training.train_tree(spark, corpus, 1.0, model_path)
+    statement = """
+        SELECT geohash, c, 100 * c / (SELECT count(*) FROM posts) AS p, n_media, n_held_out, n_held_out_media,
+               n_correct, try_divide(n_correct, n_held_out) AS accuracy
+        FROM (SELECT coalesce(geohash, 'none') AS geohash, count(*) AS c, count_if(has_media) AS n_media,
+                     count_if(held_out) AS n_held_out, count_if(held_out AND has_media) AS n_held_out_media,
+                     count_if(held_out AND predicted_label = label) AS n_correct
+              FROM predictions GROUP BY 1)"""
+    return sql.query(spark, corpus, statement, model_path, length=3)
+
+
+def locate_statuses_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status with the cell of length 2 that its wording points to, beside the cell of its geotag if it has one."""
+    places = locator.learn_places(tables.posts(spark, data_dir), 2)
+    statuses = with_geohash(tables.statuses(spark, data_dir), 2, "geo_location")
+    return places.locate(statuses.selectExpr("id", "received_at", "geohash AS true_cell", "text"))

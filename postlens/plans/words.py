@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.functions.text import SCRIPTS
+from postlens.jobs import sql as sql_job
 from postlens.jobs import words as jobs
 from postlens.operators import dialects, terms, vocabulary
 from postlens.plans import sql_parts as sql
@@ -39,7 +39,7 @@ EXPLORE_WORDS_SQL = f"""
 def word_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words occur once, twice and so on, asked in Spark SQL of the ``words`` view."""
     statement = "SELECT c, count(*) AS n_words FROM (SELECT sum(cnt) AS c FROM words GROUP BY word) GROUP BY c"
-    return jobs.query(spark, tables.path(data_dir, "posts"), statement)
+    return sql_job.query(spark, tables.path(data_dir, "posts"), statement)
 
 
 WORD_FREQUENCY_SPECTRUM_SQL = f"SELECT c, count(*) AS n_words FROM ({WORD_COUNTS_SQL}) GROUP BY c"
@@ -128,15 +128,6 @@ def script_use_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialects.script_use(tables.posts(spark, data_dir), 2)
 
 
-_SCRIPT_CASES = " ".join(rf"WHEN regexp_matches(term, '^\p{{{script}}}') THEN '{script}'" for script in SCRIPTS)
-
-SCRIPT_USE_BY_REGION_SQL = rf"""
-    SELECT geohash, CASE {_SCRIPT_CASES} ELSE 'Other' END AS script, count(*) AS c,
-           c / sum(c) OVER (PARTITION BY geohash) AS share
-    FROM (SELECT geohash, unnest({sql.TERMS}) AS term FROM {sql.hashed(2)})
-    WHERE regexp_matches(term, '^\pL') AND NOT contains(term, '://') GROUP BY geohash, script"""
-
-
 def term_media_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each common term goes with media."""
     return terms.media_association(tables.posts(spark, data_dir))

@@ -24,9 +24,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_BYTES_WORTH_A_TASK = 2**16
-_SMALL_BYTES_PER_CORE = 2**21
-
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The master and the sizing are left to the deployment."""
@@ -101,19 +98,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for its scan to occupy all cores, ahead of costly work on each row.
-
-    Any larger table is returned as it is, so this never shuffles more than a few megabytes per core.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
-
-
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of result rows as a DataFrame. Going through Arrow spares it the Python workers."""
     struct = StructType.fromDDL(schema)

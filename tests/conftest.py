@@ -1,11 +1,18 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from postlens.session import build_session
 from tests import awkward, tools
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     sizing = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from postlens.models import evaluation, explain, selection
 from postlens.models.classifiers import MediaModel, fit_logistic, fit_tree
+from postlens.models.word_vectors import WordVectors
 from postlens.operators import records
 from postlens.sources import tables
 from tests import awkward
-from tests.tools import assert_rows, at, frame, post, supplied
+from tests.tools import assert_rows, at, frame, post, settings, supplied
 
 both_models = pytest.mark.parametrize("fit", [fit_tree, fit_logistic])
 
@@ -56,6 +58,40 @@ def test_a_saved_model_replaces_any_earlier_one_and_answers_alike(spark, tmp_pat
         assert_rows(MediaModel.load(spark, str(tmp_path)).score(unlabelled), model.score(unlabelled))
 
 
+@pytest.mark.parametrize(("fit", "answer"), [(fit_tree, "predicted_label"), (fit_logistic, "prediction")])
+def test_a_saved_model_scores_raw_text_as_a_stock_pipeline(spark, tmp_path, fit, answer):
+    fit(examples(spark, 30, 10)).save(str(tmp_path))
+    scored = PipelineModel.load(str(tmp_path)).transform(texts(spark, "LOOK at this Photo", "just some words"))
+    answers = scored.select("text", F.col(answer).cast("double"))
+    assert_rows(answers, [("LOOK at this Photo", 1.0), ("just some words", 0.0)])
+
+
+def test_a_failed_save_leaves_the_earlier_model_whole(spark, tmp_path, monkeypatch):
+    def fail(vectors, path):
+        raise OSError("simulated crash")
+
+    model, path = fit_tree(examples(spark, 5, 5)), str(tmp_path / "model")
+    model.save(path)
+    monkeypatch.setattr(WordVectors, "save", fail)
+    with pytest.raises(OSError, match="simulated"):
+        model.save(path)
+    assert MediaModel.load(spark, path).score(texts(spark, "look at this photo")).first().prediction == 1
+    assert [folder.name for folder in tmp_path.iterdir()] == ["model"]
+
+
+def test_one_file_and_eight_give_the_same_tree(spark, tmp_path):
+    # Beyond 10,000 rows, Spark takes the split points from a sample.
+    posts = tables.posts(spark, supplied("sf0.01"))
+    corpus = records.with_label(posts.union(posts.withColumn("id", -F.col("id"))))
+
+    def rules(n_files: int) -> list[str]:
+        corpus.repartition(n_files).write.parquet(str(tmp_path / str(n_files)))
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_files + 1)}):
+            return fit_tree(spark.read.parquet(str(tmp_path / str(n_files)))).classifier.toDebugString.splitlines()[1:]
+
+    assert rules(1) == rules(8)
+
+
 def test_a_tree_learns_when_most_tokens_are_outside_the_core(spark):
     model = fit_tree(records.with_label(tables.posts(spark, supplied("sf0.01"))), max_core=1_000)
     fresh = records.with_label(records.to_posts(tables.statuses(spark, supplied("sf0.01"))))

@@ -6,10 +6,10 @@ import json
 
 import pytest
 
-from postlens import cli
+from postlens import cli, schemas
 from postlens.sources import tables
 from tests import plain
-from tests.tools import supplied
+from tests.tools import point, status, supplied, window, write_parquet
 
 
 @pytest.fixture
@@ -58,6 +58,19 @@ def test_exploring(run):
     assert str(n_posts) in run("sql", table("posts"), "SELECT count(*) FROM posts")
 
 
+def test_the_preview_of_a_backlog_shows_every_window(run, tmp_path):
+    backlog = [status(number, 15 * number, geo_location=point(1.0, 1.0)) for number in range(1_200)]
+    landed = write_parquet(tmp_path / "statuses.parquet", backlog, schemas.STATUS)
+    shown = run("ingest", landed, tmp_path / "archive", "--drain", "--preview")
+    assert [shown.count(str(window(number))) for number in range(1, 61)] == [20] * 60
+
+
+def test_sql_groups_by_cells_of_a_given_length(run):
+    cell = next(filter(None, (plain.geohash(row["location"], 5) for row in plain.read(supplied("sf0.001"), "posts"))))
+    statement = f"SELECT geohash, count(*) FROM posts WHERE geohash LIKE '{cell[:4]}%' GROUP BY geohash"
+    assert f"|{cell} " in run("sql", table("posts"), statement, "--length", 5)
+
+
 def test_training_a_tree_and_using_it(run, spark, tmp_path):
     model = tmp_path / "model"
     shown = run("train-tree", table("posts"), 0.5, model)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -46,7 +46,10 @@ def size_and_media(rows: list[dict]) -> tuple[int, int]:
 
 
 def sizes_by(rows: list[dict], key) -> dict:
-    return {value: size_and_media([row for row in rows if key(row) == value]) for value in set(map(key, rows)) - {None}}
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return {value: size_and_media(group) for value, group in groups.items() if value is not None}
 
 
 def assert_same_labelled_ids(result: list, source: list[dict]) -> None:
@@ -165,6 +168,28 @@ def test_accuracy_by_region(spark, data):
     data.assert_has_learned(sum(row.accuracy * row.n_scored for row in rows), sum(row.n_scored for row in rows))
 
 
+def test_sql_tells_held_out_predictions_cell_by_cell(spark, data):
+    rows = models.sql_over_cells_and_predictions(spark, data.folder).collect()
+    cells = sizes_by(data.posts, lambda row: plain.geohash(row["location"], 3) or "none")
+    assert {row.geohash: (row.c, row.n_media) for row in rows} == cells
+    assert sum(row.p for row in rows) == pytest.approx(100)
+    (metrics,) = models.tree_held_out_accuracy(spark, data.folder).collect()
+    totals = [sum(row[name] for row in rows) for name in ("n_held_out", "n_held_out_media", "n_correct")]
+    assert totals == [metrics.n_scored, metrics.n_media, metrics.n_correct]
+    data.assert_has_learned(metrics.n_correct, metrics.n_scored)
+
+
+def test_wording_places_statuses_better_than_the_busiest_cell(spark, data):
+    rows = models.locate_statuses_from_text(spark, data.folder).collect()
+    assert Counter((row.id, row.true_cell) for row in rows) == Counter(
+        (row["id"], plain.geohash(row["geo_location"], 2)) for row in data.statuses
+    )
+    assert {row.predicted_cell for row in rows} <= {plain.geohash(row["location"], 2) for row in data.posts} - {None}
+    placed = Counter(row.true_cell for row in rows if row.true_cell)
+    n_right = sum(row.true_cell == row.predicted_cell for row in rows)
+    assert not data.is_learnable or n_right > max(placed.values()) + 0.1 * placed.total()
+
+
 def test_the_daily_backtest(spark, data):
     rows = models.daily_retrain_backtest(spark, data.folder).collect()
     days = sizes_by(data.posts, lambda row: row["ts"] and row["ts"].date())

@@ -9,14 +9,15 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from postlens.models import word_vectors
 from postlens.models.features import with_tokens
 from postlens.models.word_vectors import learn_from_text
 from postlens.operators import dialects
 from postlens.operators.lookups import near_ids
 from postlens.plans import corpus, features, maps, words
-from postlens.session import freeze_by_key
+from postlens.session import freeze, freeze_by_key
 from postlens.sources import tables
-from tests.tools import supplied
+from tests.tools import frame, post, supplied
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -42,7 +43,7 @@ def count_of(step: str, plan: str) -> int:
         (maps.cell_bounds_and_area, 1),
         (words.word_counts, 1),
         (words.explore_words, 1),
-        (features.fit_word_vectors, 1),
+        (features.fit_word_vectors, 2),
         (words.term_geographic_spread, 2),
     ],
 )
@@ -77,6 +78,22 @@ def test_a_vocabulary_that_fits_is_looked_up_without_a_shuffle(spark):
     assert (count_of("ArrowEvalPython", plan), count_of("Exchange", plan)) == (1, 0)
 
 
+def test_rows_without_a_rare_token_are_neither_checkpointed_nor_shuffled(spark, monkeypatch):
+    posts = frame(spark, [post(1, "common words")] * 50 + [post(2, "common rarity")])
+    vectors, frozen = learn_from_text(posts, max_core=2), []
+
+    def freeze_and_note(rows: DataFrame) -> DataFrame:
+        frozen.append(freeze(rows))
+        return frozen[-1]
+
+    monkeypatch.setattr(word_vectors, "freeze", freeze_and_note)
+    embedded = vectors.embed(with_tokens(posts))
+    assert [rows.count() for rows in frozen] == [1]
+    direct = embedded._jdf.queryExecution().executedPlan().initialPlan().children().head().toString()
+    assert "LocalTableScan" in direct and not re.search("Exchange|ExistingRDD", direct)
+    assert [row.n_known for row in embedded.collect()] == [2] * 51
+
+
 def test_a_table_frozen_by_key_is_not_shuffled_or_sorted_again(spark):
     plan = plan_of(spark.range(5).join(freeze_by_key(spark.range(100), "id"), "id", "left"))
     assert (count_of("Exchange", plan), count_of("Sort", plan)) == (1, 1)

@@ -8,6 +8,7 @@ from itertools import product
 
 import pytest
 
+from postlens.functions.text import distinct_terms
 from postlens.models.topics import regional_topics
 from postlens.plans.features import discover_post_topics
 from tests import plain
@@ -27,11 +28,13 @@ def planted_posts() -> list[dict]:
 
 def test_planted_topics_are_found_in_their_regions(spark):
     without_topic = [post(1, text, location=HOMES["sea"]) for text in (None, " ", "one text again and again")] * 100
-    rows = regional_topics(frame(spark, planted_posts() + without_topic), length=1, n_topics=8).collect()
+    posts = frame(spark, planted_posts() + without_topic)
+    rows = regional_topics(posts, length=1, n_topics=8, anchors=distinct_terms).collect()
     theme_of = {plain.geohash(home, 1): theme for theme, home in HOMES.items()}
     for row in rows:
         assert all(term.startswith(theme_of[row.geohash]) for term in row.typical_terms[:5])
-    assert sum(row.n_posts for row in rows) == 600
+    assert sum(row.n_posts for row in rows if row.topic is not None) == 600
+    assert [(row.n_posts, row.corpus_share) for row in rows if row.topic is None] == [(100, pytest.approx(1 / 7))]
 
 
 def test_hashtags_tie_a_topic_together_across_languages(spark):
@@ -46,6 +49,22 @@ def test_hashtags_tie_a_topic_together_across_languages(spark):
     assert sorted((row.topic, row.n_posts, row.n_anchored) for row in rows) == [(topic, 400, 200) for topic in range(3)]
 
 
+def test_groups_beyond_the_topics_join_those_with_their_wording(spark):
+    # 24 groups of 12 hashtags. Eight small groups write like, and live with, the first eight of the large ones.
+    dice, posts = random.Random(2), []
+    for group in range(24):
+        for number in range(200 if group < 16 else 120):
+            tags = [f"#g{group}x0", f"#g{group}x{1 + number % 11}"]
+            wording = [f"theme{group % 16}-{dice.randrange(30)}" for _ in range(3)]
+            posts.append(post(1, " ".join(wording + tags), location=point(0.0, 11.25 * (group % 16))))
+    # A hashtag alone is enough to find the topic, even a rare one of a small group.
+    posts += [post(1, f"#g{group}x11", location=point(0.0, 11.25 * (group % 16))) for group in range(24)]
+    rows = regional_topics(frame(spark, posts), length=2).collect()
+    assert sorted(row.topic for row in rows) == list(range(16))
+    assert sorted(row.n_anchored for row in rows) == [201] * 8 + [322] * 8
+    assert all(row.corpus_share == pytest.approx(row.n_posts / len(posts)) for row in rows)
+
+
 def test_shares_add_up_in_every_region(spark):
     rows = discover_post_topics(spark, supplied("sf0.01")).collect()
     shares = Counter()
@@ -53,7 +72,8 @@ def test_shares_add_up_in_every_region(spark):
         shares[row.geohash] += row.region_share
     assert shares == pytest.approx(dict.fromkeys(shares, 1))
     assert len({tuple(row.typical_terms) for row in rows}) >= 12
-    assert sum(row.n_posts for row in rows) > 0.95 * len(plain.read(supplied("sf0.01"), "posts"))
+    worded = [row for row in plain.read(supplied("sf0.01"), "posts") if plain.terms(row["text"])]
+    assert sum(row.n_posts for row in rows) == len(worded)
 
 
 def test_the_same_corpus_gives_the_same_topics(spark):
@@ -61,4 +81,5 @@ def test_the_same_corpus_gives_the_same_topics(spark):
 
 
 def test_no_recurring_term_means_no_topics(spark):
-    assert regional_topics(frame(spark, [post(1, "alone"), post(2, None)]), length=2).collect() == []
+    rows = regional_topics(frame(spark, [post(1, "alone"), post(2, None)]), length=2)
+    assert_rows(rows, [(None, [], 1.0, None, 1, 0, 1.0)])

@@ -62,6 +62,17 @@ def test_many_shards_average_to_good_vectors_that_repeat(spark, token_lists):
     assert_neighbours_lie_together(first, token_lists)
 
 
+def test_every_token_with_a_neighbour_moves_from_its_start(spark, token_lists):
+    def learned(lists: list[list[str]]) -> dict[str, list[float]]:
+        table = token_vectors(frame(spark, ({"tokens": tokens} for tokens in lists), "tokens array<string>"))
+        return dict(table.select("token", "vector").collect())
+
+    trained = learned(token_lists)
+    untrained = learned([[token] for token in trained])
+    moved = {token for token, vector in trained.items() if vector != untrained[token]}
+    assert moved == {token for tokens in token_lists if len(tokens) > 1 for token in tokens}
+
+
 def test_tokens_are_never_paired_across_posts(spark):
     def vector_of_loner(*others: str) -> list[float]:
         posts = frame(spark, (post(1, text) for text in ["loner", *others] * 20))
