@@ -3,9 +3,11 @@
 1. Documents with equal shingle sets become one *node*, so exact copies cost nothing more, however many there are.
 2. Spark groups the nodes by the *branches* of the forest. Most nodes share no branch, and their text never moves.
 3. Near copies share many branches. Overlapping branches are given one *home*, to which a text is sent once.
-4. A large home is cut into blocks, and each pair of blocks is one task, a *tile*. It walks up the sorted tries,
-   verifies the candidates exactly, and returns one row per linked node instead of one per link.
-5. What the tiles have connected is merged into classes.
+4. In a crowded home, the nodes within half the allowed distance of its centre are a *clique*. Jaccard distance is a
+   metric, so they are all linked and are never compared with each other.
+5. A home is cut into blocks, and each pair of blocks is one task, a *tile*, unless both lie in its clique. A tile walks
+   up the sorted tries, verifies the candidates exactly, and returns one row per linked node instead of one per link.
+6. What cliques and tiles have connected is merged into classes.
 """
 
 from __future__ import annotations
@@ -14,20 +16,22 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.arrays import positions
 from postlens.llm.batches import per_text
 from postlens.llm.components import least_connected
 from postlens.llm.documents import attach, key, one_row_each, text
 from postlens.llm.minhash_forest import Forest, find_links
 from postlens.operators.lookups import lookup, sieve, single_bit
 from postlens.operators.totals import with_group_totals
-from postlens.session import freeze
+from postlens.session import freeze, freeze_by_key
 
 # A block holds about so many nodes, or fewer of those that have over 1,024 shingles.
 BLOCK_NODES = 512
 _NODE_SHINGLES = 1_024
+_PAIRS_PER_STEP = 64
 
 
 def _sketches(documents: DataFrame, forest: Forest) -> DataFrame:
@@ -56,7 +60,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _visits(nodes: DataFrame) -> DataFrame:
-    """``(home, node, trees)``, where ``trees`` has a bit for each tree whose branch of the node is at that home.
+    """One row per ``home`` and ``node``, whose ``trees`` have a bit for each of the node's branches that is there.
 
     A branch goes where its least node's least neighbour is. That gathers a group of near copies in one place, but
     unlike a whole component it cannot grow along chains of chance meetings.
@@ -68,21 +72,48 @@ def _visits(nodes: DataFrame) -> DataFrame:
     neighbours = freeze(members.groupBy("node", "least").agg(F.bit_or(single_bit(F.col("tree"))).alias("trees")))
     homes = neighbours.groupBy("node").agg(F.min("least").alias("home")).withColumnRenamed("node", "least")
     housed = lookup(neighbours, homes, "least", salt="node")
-    return housed.groupBy("home", "node").agg(F.bit_or("trees").alias("trees"))
+    load = F.greatest(F.col("n_shingles") / _NODE_SHINGLES, F.lit(1)).alias("load")
+    visits = housed.groupBy("home", "node").agg(F.bit_or("trees").alias("trees"))
+    return visits.join(nodes.select("node", "key", "n_copies", load), "node")
+
+
+def _cliques(visits: DataFrame, texts: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
+    """``(node, n_copies, clique)``. The centre of a home is the node that has most of its branches there."""
+
+    def similarities(own: pa.Array, centres: pa.Array) -> pa.Array:
+        found = []
+        for first in range(0, len(own), _PAIRS_PER_STEP):
+            sides = (forest.shingle_sets(side[first : first + _PAIRS_PER_STEP]) for side in (own, centres))
+            for a, b in zip(*sides, strict=True):
+                n_common = len(np.intersect1d(a, b, assume_unique=True))
+                found.append(n_common / (len(a) + len(b) - n_common))
+        return pa.array(found, pa.float64())
+
+    centre = F.max(F.struct(F.bit_count("trees"), "key"))["key"].alias("key")
+    crowded = visits.groupBy("home").agg(centre, F.sum("load").alias("load")).where(F.col("load") > block_nodes)
+    centres = freeze(crowded.join(texts, "key").select("home", F.col("text").alias("centre")))
+    members = lookup(sieve(visits, centres, "home").join(texts, "key"), centres, "home", salt="node")
+    similarity = F.arrow_udf(similarities, "double").asNondeterministic()("text", "centre")
+    close = members.where(similarity >= (1 + forest.threshold) / 2)
+    return close.groupBy("node", "n_copies").agg(F.min("home").alias("clique"))
 
 
-def _tiles(documents: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
+def _tiles(visits: DataFrame, cliques: DataFrame, texts: DataFrame, block_nodes: int) -> DataFrame:
     """The text of each visiting node, once for every tile ``(home, low, high)`` that its ``block`` is part of."""
-    load = F.greatest(F.col("n_shingles") / _NODE_SHINGLES, F.lit(1)).alias("load")
-    visits = freeze(_visits(nodes).join(nodes.select("node", "key", "n_copies", load), "node"))
-    n_blocks = F.ceil(F.col("home_load") / block_nodes)
-    blocked = with_group_totals(visits, "home", "node", home_load=(F.sum, "load")).withColumns(
-        {"block": F.pmod(F.xxhash64("key"), n_blocks), "n_blocks": n_blocks}
-    )
-    texts = sieve(documents.select(key(), text().alias("text")), visits, "key").dropDuplicates(["key"])
-    paired = blocked.join(texts, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    alone = -1 - F.col("node")
+    marked = visits.join(cliques.drop("n_copies"), "node", "left").withColumn("clique", F.coalesce("clique", alone))
+
+    def either(in_clique: Column | int, loose: Column | int) -> Column:
+        return F.when(F.col("clique") == F.col("home"), in_clique).otherwise(loose)
+
+    loads = {"loose_load": (F.sum, either(0, F.col("load"))), "clique_load": (F.sum, either(F.col("load"), 0))}
+    n_loose, n_clique = (F.ceil(F.col(name) / block_nodes) for name in loads)
+    # The clique's blocks come after the loose ones, and meet only those.
+    block = either(n_loose, 0) + F.pmod(F.xxhash64("key"), either(n_clique, n_loose))
+    blocked = with_group_totals(marked, "home", "node", **loads).withColumn("block", block).join(texts, "key")
+    paired = blocked.withColumn("other", F.explode(positions(n_loose + either(0, n_clique))))
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return paired.select("home", low, high, "block", "node", "n_copies", "trees", "text")
+    return paired.select("home", low, high, "block", "node", "n_copies", "trees", "clique", "text")
 
 
 def _least_linked(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -99,9 +130,11 @@ def _verified(tiles: DataFrame, forest: Forest) -> DataFrame:
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
-        blocks, nodes, copies, trees = (tile[name].to_numpy() for name in ("block", "node", "n_copies", "trees"))
+        numbers = ("block", "node", "n_copies", "trees", "clique")
+        blocks, nodes, copies, trees, cliques = (tile[name].to_numpy() for name in numbers)
         left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-        first, second = find_links(forest, forest.shingle_sets(tile["text"].combine_chunks()), left, right, trees)
+        sets = forest.shingle_sets(tile["text"].combine_chunks())
+        first, second = find_links(forest, sets, left, right, trees, cliques)
         n_links = np.bincount(first, copies[second], len(nodes)) + np.bincount(second, copies[first], len(nodes))
         found = {"node": nodes, "parent": _least_linked(nodes, first, second), "n_links": n_links.astype(np.int64)}
         return pa.table({name: values[n_links > 0] for name, values in found.items()})
@@ -109,11 +142,22 @@ def _verified(tiles: DataFrame, forest: Forest) -> DataFrame:
     return tiles.groupBy("home", "low", "high").applyInArrow(verify, "node bigint, parent bigint, n_links bigint")
 
 
+def _connections(documents: DataFrame, nodes: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
+    """``(node, parent, n_links)`` from all cliques and tiles. Every link is counted in exactly one of them."""
+    visits = freeze(_visits(nodes))
+    likely = sieve(documents.select(key(), text().alias("text")), visits, "key").dropDuplicates(["key"])
+    texts = freeze_by_key(likely.join(visits, "key", "semi"), "key")
+    cliques = freeze(_cliques(visits, texts, forest, block_nodes))
+    totals = with_group_totals(cliques, "clique", "node", parent=(F.min, "node"), n_rows=(F.sum, "n_copies"))
+    within = totals.select("node", "parent", (F.col("n_rows") - F.col("n_copies")).alias("n_links"))
+    return _verified(_tiles(visits, cliques, texts, block_nodes), forest).unionByName(within)
+
+
 def _join(documents: DataFrame, forest: Forest, block_nodes: int) -> tuple[DataFrame, DataFrame]:
     """The ``(key, digest)`` of every row, and ``(digest, key, n_copies, n_links, component)`` of every node."""
     sketches = freeze(_sketches(documents, forest))
     nodes = freeze(_nodes(sketches))
-    found = freeze(_verified(_tiles(documents, nodes, block_nodes), forest))
+    found = freeze(_connections(documents, nodes, forest, block_nodes))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.drop("branches").join(degrees, "node", "left").join(least_connected(found), "node", "left")
     n_links = (F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")

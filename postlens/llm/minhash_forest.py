@@ -122,16 +122,17 @@ class Overlaps:
 
 
 def find_links(
-    forest: Forest, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, trees: np.ndarray
+    forest: Forest, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, trees: np.ndarray, cliques: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The two ends of the links from a set of ``left`` to a later one of ``right``.
+    """The two ends of the links from a set of ``left`` to a later one of ``right`` in another of the ``cliques``.
 
     A pair belongs to the first tree in which it shares a branch, and is looked at only if that tree's bit is in the
     left set's ``trees``. So when branches are dealt out to tasks, no pair is verified twice.
     """
     tries, overlaps = Tries(forest.labels(sets, forest.depth)), Overlaps(sets)
     in_branch = tries.meet(left, right, forest.shortest_prefix)
-    waiting = in_branch.any(axis=0) & (left[:, None] < right) & (trees[left, None] >> in_branch.argmax(axis=0) & 1 > 0)
+    is_ours = in_branch.any(axis=0) & (trees[left, None] >> in_branch.argmax(axis=0) & 1 > 0)
+    waiting = is_ours & (left[:, None] < right) & (cliques[left, None] != cliques[right])
     similarity = np.zeros(waiting.shape)
     for length in range(forest.depth, forest.shortest_prefix - 1, -1):
         rows, columns = np.nonzero(waiting & tries.meet(left, right, length).any(axis=0))

@@ -63,6 +63,20 @@ def test_classes_and_links_agree_with_brute_force_across_many_tiles(spark, like_
     assert rows[189].class_size == 30
 
 
+def test_a_flood_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    base, n_sent, verified = corpus.words(100, "form"), [], jaccard_join._verified
+
+    def count_and_verify(tiles, forest):
+        n_sent.append(tiles.count())
+        return verified(tiles, forest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", count_and_verify)
+    texts = [" ".join([*base, f"customer{i}"]) for i in range(2_000)] + [" ".join(base[:85])]
+    rows = jaccard_join.with_similarity_classes(corpus.documents(spark, texts), block_nodes=50).collect()
+    assert {(row.class_id, row.class_size, row.n_links) for row in rows} == {(0, 2_001, 2_000)}
+    assert n_sent[0] < 1.1 * len(texts)
+
+
 def test_the_query_agrees_with_brute_force(spark):
     rows = corpus.in_order(queries.similarity_classes(spark, tools.supplied("sf0.01")))
     expected = brute_force([row["text"] for row in corpus.supplied_rows("documents")])
@@ -74,7 +88,7 @@ def test_a_higher_target_shortens_the_prefixes_and_finds_more():
     truth, everyone = true_links(texts), np.arange(400)
 
     def recall(forest: Forest) -> float:
-        ends = find_links(forest, forest.shingle_sets(pa.array(texts)), everyone, everyone, np.full(400, -1))
+        ends = find_links(forest, forest.shingle_sets(pa.array(texts)), everyone, everyone, np.full(400, -1), everyone)
         found = set(zip(*(end.tolist() for end in ends), strict=True))
         assert found <= truth
         return len(found) / len(truth)

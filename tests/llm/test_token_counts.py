@@ -13,8 +13,8 @@ from postlens.llm.batches import by_bytes
 from tests import tools
 from tests.llm import corpus
 
-PARTS = [" ", " ", " ", "\n", "\t", "\r", "\u00a0", "\u3000", "\u2003", "\u2581", "\x85", "\x1c", "\x00", "'s", "'", "."]
-PARTS += ["the", "Word", "é", "\u0301", "42", "七", "の", "\U0001f600", "<|endoftext|>", "<s>", "--"]
+PARTS = [" ", " ", " ", "\n", "\t", "\r", "\u00a0", "\u3000", "\u2003", "\u2581", "\x85", "\x1c", "\x00"]
+PARTS += ["'s", "'", ".", "the", "Word", "é", "\u0301", "42", "七", "の", "\U0001f600", "<|endoftext|>", "<s>", "--"]
 
 
 def tokenizer_file(name: str) -> str:
