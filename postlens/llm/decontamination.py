@@ -112,13 +112,14 @@ def occurrences(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule())
     long_enough, has_room = F.col("n_words") >= size, start.between(0, F.col("n_words") - size)
     first = F.greatest(F.col("before") - F.col("offset"), F.lit(0)) + 1
 
-    def n_in_place(stretch: Column) -> Column:
+    def holds_window(stretch: Column) -> Column:
         def in_place(offset: Column) -> Column:
             return F.slice(stretch, offset + 1, "width") == F.slice("window", offset + 1, "width")
 
-        return F.size(F.filter(positions(_n_shingles("window")), in_place))
+        n_in_place = F.size(F.filter(positions(_n_shingles("window")), in_place))
+        return (stretch == F.col("window")) | (n_in_place >= rule.needed(_n_shingles("window")))
 
-    contained = let(F.slice(F.split("around", " "), first, size), n_in_place) >= rule.needed(_n_shingles("window"))
+    contained = let(F.slice(F.split("around", " "), first, size), holds_window)
     verified = candidates.where(long_enough & has_room).where(contained)
     return verified.select("key", "n_words", "item_id", start.alias("start"), (start + size).alias("end"))
 
