@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import clock, text
 from postlens.operators import records
+from postlens.operators.lookups import lookup
 from postlens.operators.ordering import top_per_group
 from postlens.operators.totals import overall
 from postlens.operators.vocabulary import dated_terms
@@ -49,7 +50,7 @@ def trending(posts: DataFrame, k: int = 20, min_users: int = 3) -> DataFrame:
 
 def pair_counts(posts: DataFrame) -> DataFrame:
     """``(first_term, second_term, c)`` for all terms that directly follow each other in a post."""
-    termed = posts.select("text").select(text.terms().alias("terms"))
+    termed = posts.select(text.terms().alias("terms"))
     pairs = termed.select(F.inline(text.adjacent_pairs("terms")).alias("first_term", "second_term"))
     return pairs.groupBy("first_term", "second_term").agg(F.count("*").alias("c"))
 
@@ -74,6 +75,6 @@ def collocations(posts: DataFrame, min_count: int = 5) -> DataFrame:
     ends = common.where(first.isNull()).select(second, F.col("c").alias("ending"))
     total = overall(common.where(first.isNull() & second.isNull()), F.sum("c"))
     lift = F.col("c") / F.col("starting") * (total / F.col("ending"))
-    # Both sides of these joins are plain scans, so adaptive execution can split a hot term.
-    joined = common.join(starts, "first_term").join(ends, "second_term")
+    started = lookup(common.dropna(), starts, "first_term", salt="second_term")
+    joined = lookup(started, ends, "second_term", salt="first_term")
     return joined.select(first, second, "c", lift.alias("lift"))

@@ -30,12 +30,12 @@ def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
 def token_vocabulary(posts: DataFrame) -> DataFrame:
     """Every distinct ``token``."""
-    return posts.select("text").select(F.explode(text.tokens()).alias("token")).distinct()
+    return posts.select(F.explode(text.tokens()).alias("token")).distinct()
 
 
 def token_counts(posts: DataFrame) -> DataFrame:
     """``(token, c, n_posts)``: each token's occurrences, and the number of posts that hold it."""
-    tokenized = posts.select("text").select(text.tokens().alias("tokens"))
+    tokenized = posts.select(text.tokens().alias("tokens"))
     # A post lists all its tokens and then its distinct ones, so one aggregation yields both counts.
     listed = tokenized.select(
         F.size("tokens").alias("n_tokens"), F.concat("tokens", F.array_distinct("tokens")).alias("listed")
