@@ -15,7 +15,7 @@ from postlens.session import shuffle_width
 
 # A filter is at most about 2^22 numbers of 64 bits: 32 MB.
 FILTER_BITS = 22
-# A sieve has at most 2^21 blocks of 64 bits, whatever is put into it: 32 MB with their numbers.
+# A sieve has at most 2^21 blocks of 64 bits, whatever is put into it: 32 MB, and some 130 MB as a hash table.
 BLOCK_BITS = 21
 _PROBES = 3
 
