@@ -25,8 +25,10 @@ from postlens.session import freeze
 
 K = 20
 # A task holds one segment of the vectors and one block of the queries, each of about so many rows at most.
-SEGMENT_ROWS = 2**14
+SEGMENT_ROWS = 2**16
 
+# Idle cores are given blocks of their own, if each has so many queries to pay for building its segment's forest.
+_QUERIES_WORTH_A_FOREST = 512
 # A hash string fills seven bytes. The tree's number goes before it, so that one sorted array holds the whole forest.
 _BITS = 56
 _ROWS_PER_STEP = 1_024
@@ -35,9 +37,13 @@ _ROWS_PER_STEP = 1_024
 Scan = Callable[[np.ndarray, np.ndarray, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def _scores(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Inner products that are equal for equal vectors wherever they stand, which a matrix product does not promise."""
-    return np.einsum("ij,j->i", vectors, query)
+    scores = np.empty(len(rows))
+    for first in range(0, len(rows), _ROWS_PER_STEP):
+        step = slice(first, first + _ROWS_PER_STEP)
+        scores[step] = np.einsum("ij,j->i", vectors.take(rows[step], axis=0), query)
+    return scores
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -89,37 +95,40 @@ class HashForest:
 
     def _chance(self, cosine: float, length: int) -> float:
         """The chance that a point at this angle shares a prefix of this length with the query in some tree."""
-        same_sign = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+        same_sign = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
         return 1 - (1 - same_sign**length) ** self.n_trees
 
     def scan(self, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple]:
         """Index one segment, and score for each query the candidates that its ascent meets."""
         # One more coordinate puts all vectors on a sphere, where the largest product is the smallest angle.
-        longest, query_lengths = _lengths(vectors).max(), _lengths(queries)
-        lift = np.sqrt((1 - (_lengths(vectors) / longest) ** 2).clip(0))
+        lengths, query_lengths = _lengths(vectors), _lengths(queries)
+        longest = lengths.max()
+        lift = np.sqrt(1 - (lengths / longest) ** 2)
         indexed = self._strings(np.hstack([vectors / longest, lift])).ravel()
         order = np.argsort(indexed)
-        trees, owners = indexed[order], order // self.n_trees
+        trees, owners = indexed[order], (order // self.n_trees).astype(np.int32)
         asked = self._strings(np.hstack([queries / query_lengths, np.zeros_like(query_lengths)]))
 
+        # A row's stamp is the number of the last match that led to it, so a query costs only as much as it meets.
+        stamps, n_matches = np.full(len(vectors), -1), 0
         for query, strings, itself, scale in zip(queries, asked, own, query_lengths[:, 0] * longest, strict=True):
-            unseen = np.arange(len(vectors)) != itself
-            met, scores = np.empty(0, np.int64), np.empty(0)
+            first_match, met, scores, best = n_matches, [], [], np.empty(0)
             for length, matches in self._ascend(trees, strings):
-                reached = np.zeros(len(vectors), bool)
-                reached[owners[matches]] = True
-                fresh = np.flatnonzero(reached & unseen)
-                unseen[fresh] = False
-                met, scores = np.append(met, fresh), np.append(scores, _scores(vectors[fresh], query))
-                if len(met) >= k and self._chance(np.partition(scores, -k)[-k] / scale, length) > self.target_recall:
+                rows = owners[matches]
+                rows = rows[(stamps[rows] < first_match) & (rows != itself)]
+                stamps[rows] = numbers = np.arange(n_matches, n_matches := n_matches + len(rows))
+                met.append(rows[stamps[rows] == numbers])
+                scores.append(_scores(vectors, met[-1], query))
+                best = np.sort(np.append(best, scores[-1]))[-k:]
+                if len(best) == k and self._chance(best[0] / scale, length) > self.target_recall:
                     break
-            yield met, scores
+            yield np.concatenate(met), np.concatenate(scores)
 
 
 def _scan_all(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple]:
     for query, itself in zip(queries, own, strict=True):
         others = np.flatnonzero(np.arange(len(vectors)) != itself)
-        yield others, _scores(vectors, query)[others]
+        yield others, _scores(vectors, others, query)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -158,7 +167,10 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, scan: Scan, segment_
         return pa.table({name: found[name].copy() for name in hit.names})
 
     sides = {"segment": _usable(vectors), "block": _usable(queries)}
-    parts = {side: max(math.ceil(rows.count() / segment_rows), 1) for side, rows in sides.items()}
+    sizes = {side: rows.count() for side, rows in sides.items()}
+    parts = {side: max(math.ceil(size / segment_rows), 1) for side, size in sizes.items()}
+    cores_per_segment = vectors.sparkSession.sparkContext.defaultParallelism // parts["segment"]
+    parts["block"] = max(parts["block"], min(cores_per_segment, sizes["block"] // _QUERIES_WORTH_A_FOREST))
 
     def dealt(side: str, other: str):
         own = sides[side].withColumn(side, F.pmod(F.xxhash64("vec_id"), F.lit(parts[side])).cast("int"))
