@@ -168,3 +168,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its chance of being good prose and whether to keep it, by a model learned without labels."""
     documents = tables.documents(spark, data_dir)
     return quality.with_quality(documents, quality.fit_quality(documents)).select("doc_id", "quality_score", "keep")
+
+
+REPORTS = (
+    benchmark_overlap,
+    source_mix,
+    shard_layout,
+    secret_findings,
+    similarity_classes,
+    nearest_vectors,
+    personal_data_findings,
+    document_token_counts,
+    toxicity_grades,
+    quality_scores,
+)
