@@ -67,8 +67,8 @@ class Policy:
     max_disclosure: float = 0.98
     # A term is near an entity if it lies within so many characters of it.
     reach: int = 80
-    # One meeting proves nothing, however often its text was copied. It takes so many different texts.
-    min_texts: int = 2
+    # A term has to be near the entity in so many different texts. Most people are mentioned in just one.
+    min_texts: int = 1
     generalise: Callable[[Column], Column] = initials
 
     def forms(self, terms: Column) -> Column:

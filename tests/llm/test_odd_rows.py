@@ -77,7 +77,7 @@ OPERATORS = {
         lambda row: row.redacted.endswith("token=[secret] dunderwit"),
     ),
     "personal data": (
-        lambda docs, _: personal_data.with_personal_data(docs),
+        lambda docs, _: personal_data.with_personal_data(docs, personal_data.Policy(min_texts=2)),
         lambda row: row.personal_data == [] and row.sanitised == row.text,
         lambda row: row.sanitised == LONG.replace("ann@mail.test", "[email]"),
     ),
