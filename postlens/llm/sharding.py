@@ -32,7 +32,7 @@ class Sampling:
     ranges_per_shard: int = 64
     range_bytes: int = 2**27
     samples_per_range: int = 16
-    # One round cuts a range into at most so many, which bounds the sample that one task sorts.
+    # One pass cuts a range into at most so many, which bounds the sample that one task sorts.
     fan_out: int = 4_096
     seed: int = SEED
 

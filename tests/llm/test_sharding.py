@@ -30,7 +30,7 @@ def test_the_query_balances_bytes(spark):
 
 def test_overfull_ranges_are_cut_again_even_within_a_flood_of_copies(spark, like_a_cluster):
     texts = ["the same text " * 3] * 2_000 + [corpus.prose(1 + i // 2 % 15, i // 2) for i in range(4_000)]
-    # With a fan-out of 16, one round cannot make the 160 ranges.
+    # With a fan-out of 16, one pass cannot make the 160 ranges.
     sharded = sharding.with_shards(corpus.documents(spark, texts), 10, sampling=Sampling(16, fan_out=16))
     rows = corpus.in_order(sharded)
     sizes = shard_bytes(rows, 10)
