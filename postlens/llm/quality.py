@@ -28,6 +28,7 @@ MAX_LABELLERS = 12
 # Before any evidence, a labeller is taken to have been right in seven of ten votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.7, 10
 _EM_STEPS, _SCORER_STEPS = 500, 60
+_TRAINING_BATCH_BYTES = 2**18
 
 Labeller = Callable[[Signals], np.ndarray]
 
@@ -127,9 +128,15 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the label model to all documents, and the scorer to its posterior labels of a bounded ``sample``."""
     label_model = fit_label_model(documents, labellers)
-    readings = map(Reading, by_bytes(sample.draw(documents)["text"].combine_chunks()))
-    parts = [(reading.features(), label_model.posterior(_votes(reading, labellers))) for reading in readings]
-    features, targets = Sparse.stack(part for part, _ in parts), np.concatenate([chances for _, chances in parts])
+    parts = [
+        (reading.features(), _votes(reading, labellers))
+        for reading in map(Reading, by_bytes(sample.draw(documents)["text"].combine_chunks(), _TRAINING_BATCH_BYTES))
+    ]
+    # Arrow would hold on to the memory of the sample's texts, and the parts would double that of its features.
+    pa.default_memory_pool().release_unused()
+    features = Sparse.stack(part for part, _ in parts)
+    targets = label_model.posterior(np.concatenate([votes for _, votes in parts]))
+    parts.clear()
     share = 1 / max(len(targets), 1)
 
     def cross_entropy(point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from postlens.llm.documents import text
 from postlens.operators.sampling import SEED
 
+# Products are taken in steps, so that they need no copy of the whole matrix.
+_ENTRIES_PER_STEP = 2**15
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -57,13 +60,20 @@ class Sparse:
         columns, values = np.concatenate([p.columns for p in parts]), np.concatenate([p.values for p in parts])
         return cls(rows, columns, values, firsts[-1])
 
+    def _add_up(self, into: np.ndarray, length: int, factors: np.ndarray, of: np.ndarray) -> np.ndarray:
+        totals = np.zeros(length)
+        for first in range(0, len(self.values), _ENTRIES_PER_STEP):
+            step = slice(first, first + _ENTRIES_PER_STEP)
+            np.add.at(totals, into[step], self.values[step] * factors.take(of[step]))
+        return totals
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows).astype(float)
+        return self._add_up(self.rows, self.n_rows, weights, self.columns)
 
     def transposed_times(self, per_row: np.ndarray, n_columns: int) -> np.ndarray:
         """Each column's sum, weighted by row."""
-        return np.bincount(self.columns, self.values * per_row[self.rows], n_columns).astype(float)
+        return self._add_up(self.columns, n_columns, per_row, self.rows)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
