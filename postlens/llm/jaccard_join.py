@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.arrays import positions
@@ -32,6 +32,9 @@ from postlens.session import freeze, freeze_by_key
 BLOCK_NODES = 512
 _NODE_SHINGLES = 1_024
 _PAIRS_PER_STEP = 64
+# At most so many branches are broadcast, as two numbers each.
+_MAX_HOT_BRANCHES = 2**16
+_SAMPLE_ONE_IN = 64
 
 
 def _sketches(documents: DataFrame, forest: Forest) -> DataFrame:
@@ -59,16 +62,30 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return merged.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
 
 
-def _visits(nodes: DataFrame) -> DataFrame:
+def _shared_branches(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """``(node, tree, least)`` wherever a node is not alone in its branch. One member, ``least``, stands for the branch.
+
+    The largest branches are spotted in a sample and never gathered; all others are. So no group is more than a few
+    blocks or a 65,536th of all leaves, and which way a branch takes changes no result.
+    """
+    leaves = nodes.select("digest", "node", F.posexplode("branches").alias("tree", "branch"))
+    sampled = leaves.where(F.xxhash64("digest") % _SAMPLE_ONE_IN == 0).groupBy("branch")
+    sizes = sampled.agg(F.min("node").alias("least"), (_SAMPLE_ONE_IN * (F.count("*") - 1)).alias("size"))
+    largest = sizes.where(F.col("size") > block_nodes).orderBy(F.desc("size"), "branch").limit(_MAX_HOT_BRANCHES)
+    hot, branch = F.broadcast(freeze(largest.drop("size"))), Window.partitionBy("branch")
+    others = leaves.join(hot, "branch", "anti").withColumns(
+        {"least": F.min("node").over(branch), "size": F.count("*").over(branch)}
+    )
+    return others.where("size > 1").drop("size").unionByName(leaves.join(hot, "branch")).select("node", "tree", "least")
+
+
+def _visits(nodes: DataFrame, block_nodes: int) -> DataFrame:
     """One row per ``home`` and ``node``, whose ``trees`` have a bit for each of the node's branches that is there.
 
     A branch goes where its least node's least neighbour is. That gathers a group of near copies in one place, but
     unlike a whole component it cannot grow along chains of chance meetings.
     """
-    leaves = nodes.select("node", F.posexplode("branches").alias("tree", "branch"))
-    ends = leaves.groupBy("branch").agg(F.min("node").alias("least"), F.count("*").alias("n_nodes"))
-    shared = freeze(ends.where("n_nodes > 1").drop("n_nodes"))
-    members = lookup(sieve(leaves, shared, "branch"), shared, "branch", salt="node")
+    members = _shared_branches(nodes, block_nodes)
     neighbours = freeze(members.groupBy("node", "least").agg(F.bit_or(single_bit(F.col("tree"))).alias("trees")))
     homes = neighbours.groupBy("node").agg(F.min("least").alias("home")).withColumnRenamed("node", "least")
     housed = lookup(neighbours, homes, "least", salt="node")
@@ -144,7 +161,7 @@ def _verified(tiles: DataFrame, forest: Forest) -> DataFrame:
 
 def _connections(documents: DataFrame, nodes: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
     """``(node, parent, n_links)`` from all cliques and tiles. Every link is counted in exactly one of them."""
-    visits = freeze(_visits(nodes))
+    visits = freeze(_visits(nodes, block_nodes))
     likely = sieve(documents.select(key(), text().alias("text")), visits, "key").dropDuplicates(["key"])
     texts = freeze_by_key(likely.join(visits, "key", "semi"), "key")
     cliques = freeze(_cliques(visits, texts, forest, block_nodes))
