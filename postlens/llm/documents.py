@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.session import freeze
+
+# Up to so many keys of 16 bytes are broadcast, which spares the texts a shuffle.
+MAX_BROADCAST_KEYS = 2**21
+
 
 def text() -> Column:
     """The document's text, empty where it is null."""
@@ -35,7 +40,9 @@ def attach(documents: DataFrame, results: DataFrame, *more: str) -> DataFrame:
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in ``unwanted``, with their columns unchanged."""
     name = spare_name(documents, "key")
-    return documents.withColumn(name, key()).join(unwanted.select(F.col("key").alias(name)), name, "anti").drop(name)
+    keys = freeze(unwanted.select(F.col("key").alias(name)))
+    side = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return documents.withColumn(name, key()).join(side, name, "anti").drop(name)
 
 
 def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:

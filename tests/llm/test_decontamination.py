@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from postlens.llm import decontamination, queries
+from postlens.llm import decontamination, documents, queries
 from postlens.llm.decontamination import Rule
 from postlens.session import small_table
 from tests import tools
@@ -92,6 +92,14 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
     assert kept.count() == len(TEXTS)
 
 
+@pytest.mark.parametrize(("max_keys", "is_shuffled"), [(4, False), (3, True)])
+def test_texts_are_shuffled_only_if_too_many_go(spark, like_a_cluster, monkeypatch, max_keys, is_shuffled):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_KEYS", max_keys)
+    kept = decontamination.drop_contaminated(corpus.documents(spark, TEXTS), small_table(spark, ITEMS, corpus.ITEM))
+    assert ("hashpartitioning" in corpus.plan(kept)) == is_shuffled
+    assert [row.doc_id for row in corpus.in_order(kept)] == [1, 3, 6, 7]
+
+
 def test_the_query_agrees_with_sql(spark):
     folder = tools.supplied("sf0.001")
     with duckdb.connect() as connection:
