@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import by_bytes, per_text
 from postlens.llm.text_signals import FEATURE_BITS, Reading, Signals
 from postlens.llm.training import Sample, Sparse, minimise, sigmoid
+from postlens.session import small_table
 
 JUNK, ABSTAIN, GOOD = -1, 0, 1
 THRESHOLD = 0.5
@@ -92,14 +93,26 @@ class QualityModel:
 
     def score(self) -> Column:
         """The chance that the text is good; 0 if it has no tokens."""
+        weights, bias = self.weights, self.bias
 
         def chances(texts: pa.Array) -> pa.Array:
             features = Reading(texts).features()
             has_tokens = np.bincount(features.rows, minlength=len(texts)) > 0
-            return pa.array(sigmoid(features.times(self.weights) + self.bias) * has_tokens)
+            return pa.array(sigmoid(features.times(weights) + bias) * has_tokens)
 
         return per_text(chances, "double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        row = self.weights.tolist(), self.bias, list(self.accuracies.items())
+        schema = "weights array<float>, bias double, accuracies map<string, double>"
+        small_table(spark, [row], schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        weights, bias, accuracies = spark.read.parquet(path).first()
+        return cls(np.array(weights, np.float32), bias, accuracies)
+
 
 def _votes(reading: Reading, labellers: Mapping[str, Labeller]) -> np.ndarray:
     signals = reading.signals()

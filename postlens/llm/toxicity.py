@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import Tokens, by_bytes, hash_strings, per_text, tally
 from postlens.llm.training import Sample, Sparse, minimise, sigmoid
+from postlens.session import small_table
 
 # How firmly a weight is held to its word's own leaning. Insults come together, and would otherwise share one weight.
 PENALTY = 0.3
@@ -36,8 +37,21 @@ class ToxicityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        return _restricted(_presence(texts), self.words).times(self.weights)
+    def score(self) -> Column:
+        """The sum of the weights of the text's distinct words."""
+        words, weights = self.words, self.weights
+        return per_text(lambda texts: pa.array(_restricted(_presence(texts), words).times(weights)), "double")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        row = self.words.view(np.int64).tolist(), self.weights.tolist(), self.thresholds.tolist()
+        schema = "words array<bigint>, weights array<double>, thresholds array<double>"
+        small_table(spark, [row], schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        words, weights, thresholds = spark.read.parquet(path).first()
+        return cls(np.array(words, np.int64).view(np.uint64), np.array(weights, float), np.array(thresholds, float))
 
 
 def _presence(texts: pa.Array) -> Sparse:
@@ -140,7 +154,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     of any length are read whole, each row on its own, without a shuffle. Columns with the names of the results are
     replaced.
     """
-    scored = documents.withColumn("severity", per_text(lambda texts: pa.array(model.scores(texts)), "double"))
+    scored = documents.withColumn("severity", model.score())
     exceeds = [1 / (1 + F.exp(edge - F.col("severity"))) for edge in model.thresholds.tolist()] or [F.lit(0.0)]
     return scored.withColumns(
         {

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postlens.llm import queries
-from postlens.llm.quality import LabelModel
-from postlens.llm.text_signals import Reading
+from postlens.llm import quality, queries
+from postlens.llm.quality import LabelModel, QualityModel
+from postlens.llm.text_signals import FEATURE_BITS, Reading
 from postlens.llm.training import Sample, minimise
 from tests import tools
 from tests.llm import corpus
@@ -39,6 +39,14 @@ def test_the_query_matches_labels_that_it_never_saw(spark):
     assert np.mean([rows[label["doc_id"]].keep for label in labels if not label["quality"]]) < 0.05
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    model = QualityModel(np.random.default_rng(1).standard_normal(2**FEATURE_BITS, np.float32), 0.5, {"symbols": 0.9})
+    model.save(spark, str(tmp_path / "model"))
+    loaded, documents = QualityModel.load(spark, str(tmp_path / "model")), corpus.documents(spark, ["One two.", "x"])
+    assert loaded.accuracies == model.accuracies
+    tools.assert_rows(quality.with_quality(documents, loaded), quality.with_quality(documents, model))
+
+
 def test_a_sample_keeps_both_bounds_and_counts_copies_once(spark):
     documents = corpus.documents(spark, ["copy"] * 500 + [f"{i:04}" for i in range(100)] + ["x" * 1_000])
     by_rows, by_bytes = (sample.draw(documents)["text"].to_pylist() for sample in (Sample(50, 800), Sample(50, 82)))

@@ -13,13 +13,15 @@ from tests.llm import corpus
 INSULTS = [[], ["dunderwit", "mopsy"], ["grubnose", "slugpate"], ["vilemaw", "rotgullet"]]
 
 
-def test_ordered_grades_are_learned_with_one_set_of_weights(spark):
+def test_ordered_grades_are_learned_with_one_set_of_weights_and_survive_saving(spark, tmp_path):
     dice = random.Random(1)
     texts = [" ".join([corpus.prose(30, i), *dice.sample(INSULTS[i % 4], min(i % 4, 1))]) for i in range(480)]
     texts += [corpus.prose(20_000, "long"), corpus.prose(20_000, "long") + " VILEMAW!", None]
     documents = corpus.documents(spark, texts)
     grades = [(i, i % 4) for i in range(400)] + [(0, None), (None, 3), (4, -1), (3, 0), (9_999, 3)]
-    model = toxicity.fit_grades(documents, small_table(spark, grades, "doc_id bigint, grade int"))
+    fitted = toxicity.fit_grades(documents, small_table(spark, grades, "doc_id bigint, grade int"))
+    fitted.save(spark, str(tmp_path / "model"))
+    model = toxicity.ToxicityModel.load(spark, str(tmp_path / "model"))
     held_out = corpus.in_order(toxicity.with_toxicity(documents, model))[400:]
 
     assert len(model.thresholds) == 3 and (np.diff(model.thresholds) > 0).all()
