@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import spans
-from postlens.llm.arrays import let
+from postlens.llm.arrays import let, positions
 from postlens.llm.documents import attach, key, text
 from postlens.llm.spans import Detector
 from postlens.operators.lookups import lookup, sieve
@@ -46,11 +46,12 @@ def _is_card(match: Column) -> Column:
 
 
 # Lookbehinds and possessive repeats change no match. They spare long runs quadratic time and deep recursion.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IDENTIFIERS = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Detector("email", _EMAIL, mark="@"),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15)),
+    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15), mark="+"),
 )
 
 
@@ -130,12 +131,13 @@ def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
 def _term_spans(documents: DataFrame, replacements: DataFrame) -> DataFrame:
     """Every occurrence of a revealing term, in any document."""
     stretches = documents.select(key(), "text").select("key", F.inline(_STRETCHES.find(text())))
-    pieces = stretches.withColumn("pieces", F.regexp_extract_all("match", F.lit(f"{_IN_TERM}+|{_BETWEEN_TERMS}+"), 0))
-    each = pieces.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("pieces"))))
-    piece = F.element_at("pieces", F.col("place"))
-    end = F.col("start") + F.length(F.concat_ws("", F.slice("pieces", 1, "place")))
-    likely = sieve(each.withColumn("term", F.lower(piece)), replacements, "term")
-    located = freeze(likely.select("key", "term", (end - F.length(piece)).alias("start"), end.alias("end")))
+    split = stretches.withColumn("terms", F.regexp_extract_all("match", F.lit(f"{_IN_TERM}+"), 0))
+    each = split.withColumn("place", F.explode(positions(F.size("terms"))))
+    written = F.get("terms", "place")
+    passed = (F.slice(parts, 1, F.col("place") + 1) for parts in (F.col("terms"), F.split("match", f"{_IN_TERM}+")))
+    likely = sieve(each.withColumn("term", F.lower(written)), replacements, "term")
+    ended = likely.withColumn("end", F.col("start") + F.length(F.concat_ws("", *passed)))
+    located = freeze(ended.select("key", "term", (F.col("end") - F.length(written)).alias("start"), "end"))
     return lookup(located, replacements, "term", salt="key").withColumn("kind", F.lit(TERM_KIND))
 
 

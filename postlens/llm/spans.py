@@ -28,6 +28,8 @@ class Detector:
     kind: str
     pattern: str
     accepts: Callable[[Column], Column] = lambda match: F.lit(True)
+    # What every match contains. A text without it is spared the pattern.
+    mark: str = ""
 
     def find(self, text: Column) -> Column:
         """``(start, end, kind, match)`` of the leftmost matches that do not overlap, less those that fail the test."""
@@ -41,7 +43,7 @@ class Detector:
             accepted = F.filter(F.zip_with(matches, ends, placed), lambda found: self.accepts(found["match"]))
             return F.when(F.size(matches) > 0, accepted).otherwise(F.array())
 
-        return let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
+        return let(F.when(text.contains(self.mark), F.regexp_extract_all(text, F.lit(self.pattern), 0)), locate)
 
 
 def find_all(text: Column, detectors: Sequence[Detector]) -> Column:
