@@ -104,10 +104,13 @@ def _revealing_forms(documents: DataFrame, mentions: DataFrame, policy: Policy)
     whole_terms = F.regexp_extract_all("around", F.lit(f"(?<={_BETWEEN_TERMS}){_IN_TERM}++(?={_BETWEEN_TERMS})"), 0)
     near = mentions.select("entity", "row", "key.content", F.explode(policy.forms(whole_terms)).alias("form"))
     per_text = near.distinct().groupBy("entity", "form", "content").count()
-    pairs = per_text.groupBy("entity", "form").agg(F.sum("count").alias("n_both"), F.count("*").alias("n_texts"))
+    pairs = per_text.groupBy("entity", "form").agg(
+        F.sum("count").alias("n_both"), F.count("*").alias("n_texts"), F.min("content").alias("content")
+    )
     entities = mentions.groupBy("entity").agg(F.log(n_documents / F.count_distinct("row")).alias("information"))
+    # Salting by text spreads an entity that many texts mention, and leaves a rare one in one piece.
     attested = lookup(
-        pairs.where(F.col("n_texts") >= policy.min_texts), entities.where("information > 0"), "entity", salt="form"
+        pairs.where(F.col("n_texts") >= policy.min_texts), entities.where("information > 0"), "entity", salt="content"
     )
     # The rarer a form, the more it discloses. Each keeps the entity that it would reveal even if it were commonest.
     leeway = F.log("n_both") + (1 - policy.max_disclosure) * F.col("information")
