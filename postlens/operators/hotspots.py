@@ -1,9 +1,8 @@
 """Regions of touching dense cells: connected components on the geohash grid.
 
-Label propagation needs more passes the longer a corridor is. Here the grid's own hierarchy does the work
-in a fixed number of steps: links inside a small tile are resolved tile by tile, and only the links that
-cross tile borders go on to the next, larger tiles. No task sees more than the inside of one small tile
-or the seams of one large tile, however the posts are distributed.
+Links inside a tile of 32,768 cells are resolved tile by tile, which settles nearly all of them. Those that
+cross tile borders form a much smaller graph, whose components are found by joins. So no task gathers more
+than one tile, however fine the grid is and however the posts are distributed.
 """
 
 from __future__ import annotations
@@ -14,17 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.geohash import Grid
+from postlens.operators.components import least_connected
 from postlens.operators.density import grid_counts
 from postlens.operators.totals import with_group_totals
 from postlens.session import freeze
 
 # Half of a cell's eight neighbours. The other half link to it in turn.
 _FORWARD = [(0, 1), (1, -1), (1, 0), (1, 1)]
-
-
-def _tile_lengths(length: int) -> list[int]:
-    """Prefix lengths from tiles of 32,768 cells up to the globe, each tile holding 1,024 of the ones before."""
-    return [*range(length - 3, 0, -2), 0]
+# A tile's geohash is so many characters shorter than those of its cells.
+_TILE_DEPTH = 3
 
 
 def _links(cells: DataFrame, grid: Grid) -> DataFrame:
@@ -34,7 +31,7 @@ def _links(cells: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _merge_within_tiles(links: DataFrame, tile_length: int) -> DataFrame:
-    """``(merged, into)`` for each label that is linked, within its tile, to a smaller one."""
+    """``(node, parent)`` for each cell that is linked, within its tile, to a smaller one: the smallest of those."""
 
     def merge(tile: pa.Table) -> pa.Table:
         ends = np.concatenate([tile["a"].to_numpy(), tile["b"].to_numpy()]).astype(str)
@@ -46,27 +43,25 @@ def _merge_within_tiles(links: DataFrame, tile_length: int) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         moved = root != np.arange(len(labels))
-        return pa.table({"merged": labels[moved], "into": labels[root[moved]]})
+        return pa.table({"node": labels[moved], "parent": labels[root[moved]]})
 
-    return links.groupBy(F.substring("a", 1, tile_length)).applyInArrow(merge, "merged string, into string")
+    return links.groupBy(F.substring("a", 1, tile_length)).applyInArrow(merge, "node string, parent string")
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    looked_up = rows.join(merges.withColumnRenamed("merged", column), column, "left")
-    return looked_up.withColumn(column, F.coalesce("into", column)).drop("into")
+    looked_up = rows.join(merges.withColumnRenamed("node", column), column, "left")
+    return looked_up.withColumn(column, F.coalesce("parent", column)).drop("parent")
 
 
 def with_region_id(cells: DataFrame, length: int) -> DataFrame:
     """Add to ``(x, y, geohash)`` rows the smallest geohash that chains of touching cells reach."""
-    links = _links(cells, Grid(length))
-    labelled = cells.withColumn("region_id", F.col("geohash"))
-    for tile_length in _tile_lengths(length):
-        links = freeze(links)
-        inside = F.substring("a", 1, tile_length) == F.substring("b", 1, tile_length)
-        merges = freeze(_merge_within_tiles(links.where(inside), tile_length))
-        labelled = _relabel(labelled, "region_id", merges)
-        links = _relabel(_relabel(links.where(~inside), "a", merges), "b", merges).distinct()
-    return labelled
+    links, tile_length = freeze(_links(cells, Grid(length))), max(length - _TILE_DEPTH, 0)
+    inside = F.substring("a", 1, tile_length) == F.substring("b", 1, tile_length)
+    within = freeze(_merge_within_tiles(links.where(inside), tile_length))
+    seams = _relabel(_relabel(links.where(~inside), "a", within), "b", within)
+    across = least_connected(seams.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")))
+    labelled = _relabel(cells.withColumn("region_id", F.col("geohash")), "region_id", within)
+    return _relabel(labelled, "region_id", across)
 
 
 def hotspot_regions(posts: DataFrame, length: int, min_posts: int = 3) -> DataFrame:
