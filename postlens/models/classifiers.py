@@ -126,7 +126,7 @@ def fit_tree(
     Unless ``vectors`` are given, they are learned from the same rows. The same rows give the same tree.
     """
     n_plain, n_media = _count_labels(examples)
-    embedding = MeanEmbedding(vectors or learn_from_text(examples, max_core, seed))
+    embedding = MeanEmbedding(vectors or learn_from_text(examples, max_core, seed, n_plain + n_media))
     by_frequency = [_MEDIA, _PLAIN] if n_media > n_plain else [_PLAIN, _MEDIA]
     indexer = StringIndexerModel.from_labels(by_frequency, "label", "indexed_label")
     learner = DecisionTreeClassifier(labelCol="indexed_label", maxDepth=TREE_DEPTH, impurity="gini", seed=seed)

@@ -99,14 +99,22 @@ def _learn_shard(posts: pa.ListArray, size: int, seed: int) -> pa.Table:
 
 
 def token_vectors(
-    tokenized: DataFrame, size: int = VECTOR_SIZE, seed: int = SEED, shard_tokens: int = SHARD_TOKENS
+    tokenized: DataFrame,
+    size: int = VECTOR_SIZE,
+    seed: int = SEED,
+    shard_tokens: int = SHARD_TOKENS,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """``(token, c, vector)`` for every token in ``tokens``, however rare. The same rows give the same vectors."""
+    """``(token, c, vector)`` for every token in ``tokens``, however rare. The same rows give the same vectors.
+
+    A caller that has counted the rows spares a scan by passing ``n_rows``.
+    """
 
     def learn(shard: pa.Table) -> pa.Table:
         return _learn_shard(shard.sort_by("lot")["tokens"].combine_chunks(), size, seed)
 
-    n_shards = max(math.ceil(tokenized.count() * _TOKENS_PER_POST / shard_tokens), 1)
+    n_rows = tokenized.count() if n_rows is None else n_rows
+    n_shards = max(math.ceil(n_rows * _TOKENS_PER_POST / shard_tokens), 1)
     shard = F.pmod("lot", F.lit(n_shards)).cast("int")
     dealt = tokenized.select("tokens", lot(tokenized)).withColumn("shard", shard)
     # Long posts or a flood of copies can overfill a shard, which is then learned in several parts.

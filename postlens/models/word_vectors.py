@@ -149,6 +149,8 @@ class WordVectors:
         return embedded.drop("n_tokens", "n_known", "vector")
 
 
-def learn_from_text(posts: DataFrame, max_core: int = MAX_CORE, seed: int = SEED) -> WordVectors:
-    """Learn a vector for every token in the ``text`` of posts."""
-    return WordVectors.of(freeze(token_vectors(with_tokens(posts), seed=seed)), max_core)
+def learn_from_text(
+    posts: DataFrame, max_core: int = MAX_CORE, seed: int = SEED, n_rows: int | None = None
+) -> WordVectors:
+    """Learn a vector for every token in the ``text`` of posts, which are counted unless ``n_rows`` is given."""
+    return WordVectors.of(freeze(token_vectors(with_tokens(posts), seed=seed, n_rows=n_rows)), max_core)

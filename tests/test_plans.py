@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from postlens.models import word_vectors
+from postlens.models.classifiers import fit_tree
 from postlens.models.features import with_tokens
 from postlens.models.word_vectors import learn_from_text
-from postlens.operators import dialects
+from postlens.operators import dialects, records
 from postlens.operators.lookups import near_ids
 from postlens.plans import corpus, features, maps, words
 from postlens.session import freeze, freeze_by_key
@@ -103,3 +104,10 @@ def test_a_table_frozen_by_key_is_not_shuffled_or_sorted_again(spark):
 def test_cells_too_many_for_one_task_are_refused(spark, operator, length):
     with pytest.raises(ValueError, match="at most"):
         operator(tables.posts(spark, supplied("sf0.001")), length)
+
+
+def test_a_tree_sizes_its_shards_from_the_label_counts_without_another_scan(spark, monkeypatch):
+    examples = records.with_label(tables.posts(spark, supplied("sf0.001")))
+    counted_anew = sorted(learn_from_text(examples).table().collect())
+    monkeypatch.setattr(type(examples), "count", lambda rows: pytest.fail("the rows were counted again"))
+    assert sorted(fit_tree(examples).pipeline.stages[1].vectors.table().collect()) == counted_anew
