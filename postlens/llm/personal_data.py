@@ -1,10 +1,10 @@
 """Sanitising personal data by what terms disclose (Sánchez and Batet, 2016), in Spark expressions alone.
 
 Masking an address is not enough if the surname beside it occurs nowhere else. Every identifier that the detectors find
-is a protected *entity* c, whose information content is IC(c) = -log p(c). A term t that is seen near it gives away
-PMI(c, t) = log p(c, t) / (p(c) p(t)) of that, with all chances counted over the documents of the whole corpus. A term
-whose *disclosure* PMI / IC reaches the threshold is generalised wherever it occurs, or removed if even its general form
-discloses too much.
+is a protected *entity* c, whose information content is IC(c) = -log p(c). A term t anywhere in the same document gives
+away PMI(c, t) = log p(c, t) / (p(c) p(t)) of that, with all chances counted over the documents of the whole corpus. A
+term whose *disclosure* PMI / IC reaches the threshold is generalised wherever it occurs, or removed if even its general
+form discloses too much.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ TERM_KIND = "term"
 _IN_TERM, _BETWEEN_TERMS = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}]"
 # Terms are located within stretches of about this length, so that an offset never costs a walk through the text.
 _STRETCHES = Detector("stretch", rf"(?s).{{1,512}}+{_IN_TERM}*+")
+# The counts of fewer than so many forms are broadcast. That spares the shuffle hopeless pairs, and changes no result.
+_MAX_COMMON_FORMS = 2**20
 
 
 def _digits(match: Column) -> Column:
@@ -66,9 +68,7 @@ class Policy:
 
     detectors: Sequence[Detector] = IDENTIFIERS
     max_disclosure: float = 0.98
-    # A term is near an entity if it lies within so many characters of it.
-    reach: int = 80
-    # A term has to be near the entity in so many different texts. Most people are mentioned in just one.
+    # A term has to share so many different texts with the entity. Most people are mentioned in just one.
     min_texts: int = 1
     generalise: Callable[[Column], Column] = initials
 
@@ -79,48 +79,50 @@ class Policy:
 
 
 def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
-    """One row per identifier: its span, a hash of its ``entity`` however it is spelled, and the text ``around`` it."""
-    margin = F.lit(" " * (policy.reach + 1))
-
-    def describe(found: Column) -> Column:
-        def with_surroundings(cut: Callable[[Column, Column], Column]) -> Column:
-            def one(span: Column) -> Column:
-                around = cut(span["start"], span["end"] + 2 * (policy.reach + 1))
-                return span.withField("around", around)
-
-            return F.transform(found, one)
-
-        return F.when(F.size(found) > 0, spans.with_cutter(F.concat(margin, text(), margin), with_surroundings))
-
+    """One row per identifier: its span, and a hash of its ``entity`` however it is spelled."""
     numbered = documents.select(key(), "text", F.monotonically_increasing_id().alias("row"))
-    found = numbered.select("key", "row", F.inline(let(spans.find_all(text(), policy.detectors), describe)))
+    found = numbered.select("key", "row", F.inline(spans.find_all(text(), policy.detectors)))
     spelling = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("match"))).otherwise(F.lower("match"))
     return found.withColumn("entity", F.xxhash64("kind", spelling)).drop("match")
 
 
+def _entities_by_text(mentions: DataFrame, n_documents: int) -> DataFrame:
+    """``(content, n_copies, entities)`` per distinct text, each entity with ``n_entity``, its number of documents.
+
+    Entities that occur in the very same texts are revealed alike, so one stands for them all. A long list of addresses
+    thus costs no more than a single one.
+    """
+    per_text = mentions.groupBy("entity", "key.content").agg(F.count_distinct("row").alias("n_copies"))
+    entities = per_text.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"), F.bit_xor("content").alias("texts"))
+    informative = entities.where(F.col("n_entity") < n_documents)
+    unlike = informative.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity"))
+    placed = lookup(per_text, unlike.drop("texts"), "entity", salt="content")
+    return placed.groupBy("content", "n_copies").agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
+
+
 def _revealing_forms(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """``(form, disclosure)`` for the terms and general forms that disclose too much of some entity."""
     n_documents = documents.count()
-    whole_terms = F.regexp_extract_all("around", F.lit(f"(?<={_BETWEEN_TERMS}){_IN_TERM}++(?={_BETWEEN_TERMS})"), 0)
-    near = mentions.select("entity", "row", "key.content", F.explode(policy.forms(whole_terms)).alias("form"))
-    per_text = near.distinct().groupBy("entity", "form", "content").count()
-    pairs = per_text.groupBy("entity", "form").agg(
-        F.sum("count").alias("n_both"), F.count("*").alias("n_texts"), F.min("content").alias("content")
-    )
-    entities = mentions.groupBy("entity").agg(F.log(n_documents / F.count_distinct("row")).alias("information"))
-    # Salting by text spreads an entity that many texts mention, and leaves a rare one in one piece.
-    attested = lookup(
-        pairs.where(F.col("n_texts") >= policy.min_texts), entities.where("information > 0"), "entity", salt="content"
+
+    def disclosure(n_both: str) -> Column:
+        return 1 - F.log(F.col("n_form") / F.col(n_both)) / F.log(n_documents / F.col("n_entity"))
+
+    form = F.explode(policy.forms(F.regexp_extract_all(text(), F.lit(f"{_IN_TERM}+"), 0))).alias("form")
+    counts = freeze(documents.select(form).groupBy("form").agg(F.count("*").alias("n_form")))
+    n_uses = counts.agg(F.sum("n_form")).first()[0] or 0
+    common = F.broadcast(counts.where(F.col("n_form") > n_uses // _MAX_COMMON_FORMS))
+
+    entities = freeze(_entities_by_text(mentions, n_documents))
+    texts = sieve(documents.select(key(), "text").select("key.content", "text"), entities, "content")
+    uses = texts.dropDuplicates(["content"]).join(entities, "content").select("n_copies", "entities", form)
+    met = uses.join(common, "form", "left").select("form", "n_form", "n_copies", F.inline("entities"))
+    # A pair is hopeless if the form would disclose too little even were it in every document of the entity.
+    hopeful = met.where(F.col("n_form").isNull() | (disclosure("n_entity") >= policy.max_disclosure))
+    pairs = hopeful.groupBy("form", "entity", "n_entity").agg(
+        F.sum("n_copies").alias("n_both"), F.count("*").alias("n_texts")
     )
-    # The rarer a form, the more it discloses. Each keeps the entity that it would reveal even if it were commonest.
-    leeway = F.log("n_both") + (1 - policy.max_disclosure) * F.col("information")
-    worst = attested.groupBy("form").agg(F.max(F.struct(leeway, "n_both", "information")).alias("worst"))
-    suspects = freeze(worst.select("form", "worst.n_both", "worst.information"))
-
-    terms = F.regexp_extract_all(text(), F.lit(f"{_IN_TERM}+"), 0)
-    uses = sieve(documents.select(F.explode(policy.forms(terms)).alias("form")), suspects, "form")
-    disclosure = 1 - F.log(F.col("count") / F.col("n_both")) / F.col("information")
-    scored = suspects.join(uses.groupBy("form").count(), "form").select("form", disclosure.alias("disclosure"))
+    attested = pairs.where(F.col("n_texts") >= policy.min_texts).join(counts, "form")
+    scored = attested.groupBy("form").agg(F.max(disclosure("n_both")).alias("disclosure"))
     return scored.where(F.col("disclosure") >= policy.max_disclosure)
 
 
