@@ -67,7 +67,8 @@ class Policy:
     """What is protected, and how much a term may disclose of it."""
 
     detectors: Sequence[Detector] = IDENTIFIERS
-    max_disclosure: float = 0.98
+    # From 30 documents on, this catches a name that occurs twice with an address and once without it.
+    max_disclosure: float = 0.85
     # A term has to share so many different texts with the entity. Most people are mentioned in just one.
     min_texts: int = 1
     generalise: Callable[[Column], Column] = initials
