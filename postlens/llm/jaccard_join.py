@@ -5,8 +5,8 @@
 3. Near copies share many branches. Overlapping branches are given one *home*, to which a text is sent once.
 4. In a crowded home, the nodes within half the allowed distance of its centre are a *clique*. Jaccard distance is a
    metric, so they are all linked and are never compared with each other.
-5. A home is cut into blocks, and each pair of blocks is one task, a *tile*, unless both lie in its clique. A tile walks
-   up the sorted tries, verifies the candidates exactly, and returns one row per linked node instead of one per link.
+5. A home is cut into blocks, and each pair of blocks is one task, a *tile*, unless both lie in its clique. A tile reads
+   the sorted tries, verifies all candidates exactly, and returns one row per linked node instead of one per link.
 6. What cliques and tiles have connected is merged into classes.
 """
 

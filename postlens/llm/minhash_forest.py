@@ -1,4 +1,4 @@
-"""What one task of the Jaccard join does: shingle sets, MinHash labels, and the walk up an LSH forest.
+"""What one task of the Jaccard join does: shingle sets, MinHash labels, and the search of an LSH forest.
 
 Each tree of the forest (Bawa et al., 2005) labels a set with a string of MinHash values. Two sets of similarity s share
 a prefix of d values with chance s^d, so a shorter prefix finds more links at the price of more candidates.
@@ -44,14 +44,6 @@ class Forest:
         """The length at which even links right at the threshold are found with the target recall."""
         return max(n for n in range(1, self.depth + 1) if self.chance(self.threshold, n) >= self.target_recall)
 
-    def recall(self, found: np.ndarray, length: int) -> float:
-        """The share of all links that the ``found`` similarities are, by the Horvitz-Thompson estimate.
-
-        A link at the threshold is always counted in, so that a few close copies cannot end the search early.
-        """
-        chances = self.chance(np.append(found, self.threshold), length)
-        return len(chances) / (1 / chances.clip(np.finfo(float).eps)).sum()
-
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes.
 
@@ -127,19 +119,13 @@ def find_links(
     """The two ends of the links from a set of ``left`` to a later one of ``right`` in another of the ``cliques``.
 
     A pair belongs to the first tree in which it shares a branch, and is looked at only if that tree's bit is in the
-    left set's ``trees``. So when branches are dealt out to tasks, no pair is verified twice.
+    left set's ``trees``. So when branches are dealt out to tasks, no pair is verified twice. Every such pair is
+    verified, down to the shortest prefix: however many close links there are, a borderline one may be a text's only.
     """
-    tries, overlaps = Tries(forest.labels(sets, forest.depth)), Overlaps(sets)
+    tries = Tries(forest.labels(sets, forest.shortest_prefix))
     in_branch = tries.meet(left, right, forest.shortest_prefix)
     is_ours = in_branch.any(axis=0) & (trees[left, None] >> in_branch.argmax(axis=0) & 1 > 0)
-    waiting = is_ours & (left[:, None] < right) & (cliques[left, None] != cliques[right])
-    similarity = np.zeros(waiting.shape)
-    for length in range(forest.depth, forest.shortest_prefix - 1, -1):
-        rows, columns = np.nonzero(waiting & tries.meet(left, right, length).any(axis=0))
-        similarity[rows, columns] = overlaps.jaccard(left[rows], right[columns])
-        waiting[rows, columns] = False
-        linked = similarity >= forest.threshold
-        if not waiting.any() or forest.recall(similarity[linked], length) >= forest.target_recall:
-            break
-    rows, columns = np.nonzero(linked)
-    return left[rows], right[columns]
+    rows, columns = np.nonzero(is_ours & (left[:, None] < right) & (cliques[left, None] != cliques[right]))
+    first, second = left[rows], right[columns]
+    linked = Overlaps(sets).jaccard(first, second) >= forest.threshold
+    return first[linked], second[linked]

@@ -98,6 +98,17 @@ def test_a_higher_target_shortens_the_prefixes_and_finds_more():
     assert 0.55 <= recall(hasty) < 0.9 < 0.97 <= recall(thorough)
 
 
+def test_many_close_copies_do_not_hide_a_borderline_one():
+    base, forest, everyone = corpus.words(100, 121), Forest(), np.arange(121)
+    texts = [" ".join([*base, f"customer{i}"]) for i in range(120)] + [" ".join(base[:82])]
+    sets = forest.shingle_sets(pa.array(texts))
+    # The last text has a similarity of 0.804 with all others, but shares a whole label with none of them.
+    assert not Tries(forest.labels(sets, forest.depth)).meet(everyone[:-1], everyone[-1:], forest.depth).any()
+    first, second = find_links(forest, sets, everyone, everyone, np.full(121, -1), everyone)
+    assert set(zip(first.tolist(), second.tolist(), strict=True)) == true_links(texts)
+    assert (second == 120).sum() == 120
+
+
 def test_the_nodes_of_the_tries_are_common_prefixes():
     labels, everyone = np.random.default_rng(1).integers(2, size=(30, 4, 3), dtype=np.uint32), np.arange(30)
     for length in range(5):
