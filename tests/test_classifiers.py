@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from postlens.models import evaluation, explain, selection
-from postlens.models.classifiers import MediaModel, fit_logistic, fit_tree
+from postlens.models.classifiers import MediaModel, fit_hashed, fit_logistic, fit_tree, hash_examples
 from postlens.models.word_vectors import WordVectors
 from postlens.operators import records
 from postlens.sources import tables
@@ -165,3 +166,17 @@ def test_cross_validation_never_scores_an_id_it_learned_from(spark):
     result = selection.tune_penalty(records.with_label(frame(spark, unlearnable)), penalties=[0.001]).first()
     assert result.n_scored == 180
     assert result.accuracy <= 0.6
+
+
+def test_a_fit_on_a_thin_slice_leaves_each_partition_to_its_own_task(spark):
+    @F.udf("boolean")
+    def is_in_slice(number):
+        if TaskContext.get().partitionId() != number // 100:
+            raise ValueError("one task scans several partitions")
+        return number % 100 < 10
+
+    written = "IF(id % 2 = 1, 'photo', 'words') AS text"
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("id", written, "double(id % 2) AS label")
+    model = fit_hashed(hash_examples(rows).where(is_in_slice("id")))
+    scored = model.score(texts(spark, "photo", "words"))
+    assert_rows(scored.select("text", "prediction"), [("photo", 1.0), ("words", 0.0)])
