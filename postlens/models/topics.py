@@ -7,7 +7,8 @@ label their subjects themselves, with hashtags that all languages share. So all
 2. The largest groups found the topics. Every other group joins the one whose wording is most like its own.
 3. Naive Bayes learns from the anchored texts to tell the topic of all posts.
 
-Anchors, groups and terms are only ever distributed tables. Only a name and two totals per topic are gathered.
+Anchors, groups and terms are distributed tables. Only a name and two totals per topic are gathered, and the weights of
+the commonest terms, up to a fixed size, are broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text
 from postlens.operators.density import with_geohash
-from postlens.operators.lookups import lookup
+from postlens.operators.lookups import least_common_count, lookup
 from postlens.operators.ordering import top_per_group
 from postlens.operators.totals import overall
 from postlens.session import freeze
@@ -36,6 +37,10 @@ MIN_TEXTS = 5
 MIN_LIFT = 1.5
 MIN_SHARE_OF_BEST_BOND = 0.25
 
+# The most that the broadcast terms take, each with its weights.
+MAX_COMMON_BYTES = 2**24
+_ROW_BYTES, _WEIGHT_BYTES = 48, 4
+
 _SMOOTHING = 0.5
 # Log-likelihoods are whole multiples of 2^-20, so that their sums do not depend on the order of adding.
 _UNIT = 2**20
@@ -66,14 +71,31 @@ class TopicModel:
     def _usage(self) -> list[Column]:
         return [(F.col("per_topic")[topic] + _SMOOTHING) / total for topic, total in enumerate(self.n_uses)]
 
-    def classify(self, uses: DataFrame) -> DataFrame:
+    def _with_weights(self, uses: DataFrame, max_common_bytes: int) -> DataFrame:
+        """Every use of a known term once with its log-likelihoods per topic, ``weights``, and every item at least once.
+
+        Common terms are looked up where the uses lie. Only the uses of the other terms are shuffled to a join.
+        """
+        weights = F.array(*(F.ceil(F.log(usage) * _UNIT - 0.5).cast("int") for usage in self._usage()))
+        n_holding = sum(F.col("per_topic")[topic] for topic in range(len(self.n_texts)))
+        table = self.counts.select("term", n_holding.alias("c"), weights.alias("weights"))
+        row_size = F.octet_length("term") + _ROW_BYTES + _WEIGHT_BYTES * len(self.n_texts)
+        least = least_common_count(table, max_common_bytes, row_size)
+        common, rare = table.where(F.col("c") >= least).drop("c"), table.where(F.col("c") < least).drop("c")
+
+        weighed = uses.join(F.broadcast(common), "term", "left")
+        if not least:
+            return weighed
+        left_over = freeze(uses.join(F.broadcast(common), "term", "anti"))
+        return weighed.unionByName(lookup(left_over, rare, "term", salt="item"))
+
+    def classify(self, uses: DataFrame, max_common_bytes: int = MAX_COMMON_BYTES) -> DataFrame:
         """``(item, topic)`` from ``(item, term, c)``. The topic is null if none of the item's terms is known."""
         fits = [
-            F.sum(F.col("c") * (F.log(usage) * _UNIT).cast("decimal(9, 0)")) + round(math.log(n_texts) * _UNIT)
-            for usage, n_texts in zip(self._usage(), self.n_texts, strict=True)
+            F.sum(F.col("c").cast("bigint") * F.col("weights")[topic]) + round(math.log(n_texts) * _UNIT)
+            for topic, n_texts in enumerate(self.n_texts)
         ]
-        weighed = lookup(uses, self.counts, "term", salt="item", how="left")
-        scored = weighed.groupBy("item").agg(F.array(*fits).alias("fits"))
+        scored = self._with_weights(uses, max_common_bytes).groupBy("item").agg(F.array(*fits).alias("fits"))
         return scored.select("item", (F.array_position("fits", F.array_max("fits")) - 1).cast("int").alias("topic"))
 
     def typical_terms(self, n_terms: int = TYPICAL_TERMS) -> DataFrame:
@@ -125,9 +147,10 @@ def fit_topics(posts: DataFrame, n_topics: int = N_TOPICS, anchors: Anchors = te
     # A text speaks for one of its anchors, drawn by its hash, so that one with many weighs no more than any other.
     drawn = F.get("anchors", F.pmod(F.hash("terms"), F.size("anchors")))
     terms_and_null = F.array_append("terms", F.lit(None).cast("string"))
-    uses = texts.select(drawn.alias("anchor"), "terms").select("anchor", F.explode(terms_and_null).alias("term"))
-    led = lookup(uses.groupBy("anchor", "term").count(), _heads(_leaders(texts)), "anchor", salt="term", how="left")
-    groups = freeze(led.groupBy(F.coalesce("leader", "anchor").alias("item"), "term").agg(F.sum("count").alias("c")))
+    speaking = texts.select(drawn.alias("anchor"), "terms")
+    led = lookup(speaking, _heads(_leaders(texts)), "anchor", salt="terms", how="left")
+    uses = led.select(F.coalesce("leader", "anchor").alias("item"), F.explode(terms_and_null).alias("term"))
+    groups = freeze(uses.groupBy("item", "term").agg(F.count("*").alias("c")))
 
     sizes = groups.where(F.col("term").isNull() & (F.col("c") >= MIN_TEXTS))
     if not (founders := [row.item for row in sizes.orderBy(F.desc("c"), "item").take(n_topics)]):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from itertools import product
@@ -9,7 +10,9 @@ from itertools import product
 import pytest
 
 from postlens.functions.text import distinct_terms
-from postlens.models.topics import regional_topics
+from postlens.models import topics
+from postlens.models.topics import TopicModel, regional_topics
+from postlens.operators.lookups import lookup
 from postlens.plans.features import discover_post_topics
 from tests import plain
 from tests.tools import assert_rows, frame, point, post, supplied
@@ -83,3 +86,36 @@ def test_the_same_corpus_gives_the_same_topics(spark):
 def test_no_recurring_term_means_no_topics(spark):
     rows = regional_topics(frame(spark, [post(1, "alone"), post(2, None)]), length=2)
     assert_rows(rows, [(None, [], 1.0, None, 1, 0, 1.0)])
+
+
+@pytest.mark.parametrize(
+    ("room", "joined_terms"),
+    [
+        ({}, set()),
+        ({"max_common_bytes": 150}, {"kelp", "crag", "unheard"}),
+        ({"max_common_bytes": 0}, {"sea", "hill", "kelp", "crag", "unheard"}),
+    ],
+    ids=["all_common", "some_rare", "all_rare"],
+)
+def test_every_term_counts_but_only_rare_ones_are_shuffled(spark, monkeypatch, room, joined_terms):
+    counts = {"sea": (90, 10), "hill": (10, 70), "kelp": (3, 0), "crag": (0, 2)}
+    learned = [(topic, term, c) for term, both in (counts | {None: (100, 80)}).items() for topic, c in enumerate(both)]
+    model, joined = TopicModel.of(spark.createDataFrame(learned, "topic int, term string, c bigint"), 2), set()
+    items = [dict(zip([*counts, "unheard"], times, strict=True)) for times in product(range(3), repeat=5) if any(times)]
+    uses = [(number, term, c) for number, item in enumerate(items) for term, c in item.items() if c]
+
+    def likeliest(item: dict[str, int]) -> int | None:
+        fits = [
+            math.log(n_texts) + sum(item[term] * math.log((counts[term][topic] + 0.5) / n_uses) for term in counts)
+            for topic, (n_texts, n_uses) in enumerate([(100, 105), (80, 84)])
+        ]
+        return fits.index(max(fits)) if any(item[term] for term in counts) else None
+
+    def note_and_look_up(rows, *arguments, **options):
+        joined.update(row.term for row in rows.collect())
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(topics, "lookup", note_and_look_up)
+    assigned = model.classify(spark.createDataFrame(uses, "item int, term string, c int"), **room)
+    assert_rows(assigned, enumerate(map(likeliest, items)))
+    assert joined == joined_terms
