@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import date
 from itertools import product
 from typing import TypeVar
@@ -92,8 +93,11 @@ def learning_curve(training: DataFrame, fresh: DataFrame, percents: Sequence[int
 
     def trial(percent: int) -> tuple:
         sample = sampling.sample_rows(training.select("id", "text", "label"), percent / 100, sampling.SEED)
-        outcome = confusion(fit_tree(sample).score(fresh, "label")).first()
-        return percent, sample.count(), outcome.n_scored, outcome.n_media, outcome.n_correct, outcome.accuracy
+        # Drawing a sample shuffles the whole corpus, and a fit reads its rows several times.
+        with cached(sample) if percent < 100 else nullcontext():
+            n_train, tree = sample.count(), fit_tree(sample)
+        outcome = confusion(tree.score(fresh, "label")).first()
+        return percent, n_train, outcome.n_scored, outcome.n_media, outcome.n_correct, outcome.accuracy
 
     schema = "sample_pct int, n_train bigint, n_scored bigint, n_media bigint, n_correct bigint, accuracy double"
     return small_table(spark, _run_all(spark, trial, percents), schema)

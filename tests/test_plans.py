@@ -8,8 +8,9 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postlens.models import word_vectors
+from postlens.models import selection, word_vectors
 from postlens.models.classifiers import fit_tree
 from postlens.models.features import with_tokens
 from postlens.models.word_vectors import learn_from_text
@@ -111,3 +112,17 @@ def test_a_tree_sizes_its_shards_from_the_label_counts_without_another_scan(spar
     counted_anew = sorted(learn_from_text(examples).table().collect())
     monkeypatch.setattr(type(examples), "count", lambda rows: pytest.fail("the rows were counted again"))
     assert sorted(fit_tree(examples).pipeline.stages[1].vectors.table().collect()) == counted_anew
+
+
+def test_a_learning_curve_draws_each_sample_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def note_reading(post_id):
+        n_read.add(1)
+        return True
+
+    examples = spark.range(200).selectExpr("id", "IF(id % 2 = 1, 'photo', 'words') AS text", "double(id % 2) AS label")
+    watched = examples.where(note_reading.asNondeterministic()("id"))
+    (row,) = selection.learning_curve(watched, examples, percents=[50]).collect()
+    assert (n_read.value, row.n_scored, row.n_correct) == (200, 200, 200)

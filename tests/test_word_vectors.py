@@ -124,3 +124,9 @@ def test_embeddings_separate_statuses_with_and_without_media(spark):
     media, others = (np.array([row.vector for row in rows if has_media[row.id] == flag]) for flag in (True, False))
     axis = media.mean(axis=0) - others.mean(axis=0)
     assert np.greater.outer(media @ axis, others @ axis).mean() > 0.75
+
+
+def test_tokens_reach_their_shard_unchanged(spark):
+    lists = [[], [""], ["", "a", "", ""], ["new york", "a"], [" "], ["ネゅ", "a\u3000b"]]
+    tokenized = frame(spark, ({"tokens": tokens} for tokens in lists), "tokens array<string>")
+    assert_one_usable_vector_per_token(token_vectors(tokenized).collect(), lists)
