benchmark_overlap: spend less CPU on each word of a text

Symptom: benchmark_overlap took 461 CPU seconds per GB of documents, nearly all in its two scans of the texts.
Evidence: On 0.51 GB the shingle scan took 125 JVM seconds and the word count 96. Both ran a pattern that tries four ranges on every character, and the first also joined a string at every word just to hash it.
Fix: Blank the separators while lowering and split at spaces, list them one by one in the counting pattern, and join a shingle only after it has passed the sieve. The results are unchanged; drop_contaminated shares the shingle scan.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1183 -> 344 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 49 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 11849 -> 1582 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 144 -> 28 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 490 -> 190 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -19,8 +19,10 @@ from postlens.llm.documents import attach, key, text, without
 from postlens.operators.lookups import lookup, sieve
 from postlens.session import freeze
 
-# A run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# A run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one, because Java looks
+# those up in a table, while it would try ranges in turn on every character.
+WORD = "[^" + "".join(rf"\x{ord(separator):02X}" for separator in _SEPARATORS) + "]+"
 
 
 @dataclass(frozen=True)
@@ -46,16 +48,21 @@ class Rule:
 
 
 def _words() -> Column:
-    lowered = F.translate(text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    """The matches of ``WORD``, with A to Z lowered. The same pass blanks the separators, so no pattern has to run."""
+    spaced = F.translate(text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _n_shingles(words: str) -> Column:
     return F.size(words) - F.col("width") + 1
 
 
+def _run(words: str, start: Column) -> Column:
+    return F.slice(words, start + 1, "width")
+
+
 def _shingle(words: str, start: Column) -> Column:
-    return F.concat_ws(" ", F.slice(words, start + 1, "width"))
+    return F.concat_ws(" ", _run(words, start))
 
 
 def _window_shingles(benchmark: DataFrame, rule: Rule) -> DataFrame:
@@ -77,14 +84,17 @@ def _sightings(documents: DataFrame, shingles: DataFrame, rule: Rule) -> DataFra
     """Every place where a document has a shingle of the benchmark, with the words that a window there could cover."""
     widths = shingles.agg(F.collect_set("width")).first()[0]
     everywhere = (
-        documents.select(key(), _words(), F.explode(F.lit(sorted(widths)).cast("array<int>")).alias("width"))
+        documents.select(key(), _words())
+        .withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
         .withColumn("position", F.explode(positions(_n_shingles("words"))))
-        .withColumn("shingle", _shingle("words", F.col("position")))
+        .withColumn("run", _run("words", F.col("position")))
     )
+    # The sieve hashes the words as they stand. Only the few runs that pass it are joined into a string.
+    wanted = shingles.select(_run("window", F.col("offset")).alias("run"))
     before = F.least(F.col("position"), rule.window_words - F.col("width"))
-    return sieve(everywhere, shingles, "shingle").select(
+    return sieve(everywhere, wanted, "run").select(
         "key",
-        "shingle",
+        _shingle("words", F.col("position")).alias("shingle"),
         "position",
         F.size("words").alias("n_words"),
         before.alias("before"),

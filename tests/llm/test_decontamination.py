@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from postlens.llm import decontamination, documents, queries
 from postlens.llm.decontamination import Rule
-from postlens.session import small_table
+from postlens.session import freeze, small_table
 from tests import tools
 from tests.llm import corpus
 
@@ -66,6 +67,37 @@ def test_null_ids_and_null_texts(report):
     assert report[7] == (0, 0, [], [], False)
 
 
+def test_of_all_characters_only_ascii_marks_and_spaces_part_words(spark):
+    # Made up for the test: control characters, spaces and letters beyond ASCII, each around and between two words.
+    characters = [*map(chr, range(256)), "\u0130", "\u2028", "\u212a", "\u3000", "\U0001f600"]
+    texts = corpus.documents(spark, [f"{one}Left{one}{one}RIGHT{one}" for one in characters])
+    found = decontamination.with_contamination(texts, small_table(spark, [(1, "left right")], corpus.ITEM))
+    expected = [(2, 2) if one.isascii() and not one.isalnum() else (1, 0) for one in characters]
+    assert [(row.n_words, row.n_hit) for row in corpus.in_order(found)] == expected
+
+
+def test_null_and_repeated_ids_and_wordless_texts(spark):
+    rows = [(None, "one two"), (None, None), (1, "one two"), (1, "one two"), (1, "onetwo Solo"), (2, ""), (3, " - ")]
+    found = decontamination.with_contamination(
+        small_table(spark, rows, "doc_id bigint, text string"),
+        small_table(spark, [(7, "one, two"), (8, "solo")], corpus.ITEM),
+    )
+    expected = [(None, 2, 2), (None, 0, 0), (1, 2, 2), (1, 2, 2), (1, 2, 1), (2, 0, 0), (3, 0, 0)]
+    tools.assert_rows(found.select("doc_id", "n_words", "n_hit"), expected)
+
+
+def test_texts_reach_the_sieve_without_a_pattern_or_a_string_per_shingle(spark, monkeypatch):
+    plans = []
+
+    def note_and_freeze(rows):
+        plans.append(corpus.plan(rows))
+        return freeze(rows)
+
+    monkeypatch.setattr(decontamination, "freeze", note_and_freeze)
+    decontamination.occurrences(corpus.documents(spark, TEXTS), small_table(spark, ITEMS, corpus.ITEM))
+    assert plans and not re.findall(r"regexp_extract_all|xxhash64\(concat_ws", "".join(plans))
+
+
 @pytest.mark.parametrize("containment, needed", [(1.0, 5), (0.6, 3)])
 def test_the_prefix_filter_loses_no_occurrence(spark, like_a_cluster, containment, needed):
     dice = random.Random(containment)
