@@ -52,6 +52,39 @@ def test_the_ascent_stops_early_where_neighbours_are_close():
     assert all(20 <= len(met) < 100 for met, _ in HashForest().scan(vectors, vectors[asked], asked, 20))
 
 
+def test_few_candidates_need_an_exact_score(monkeypatch):
+    vectors, asked = np.random.default_rng(7).standard_normal((4_000, 32)), np.arange(0, 4_000, 200)
+    scores, n_exact = vector_search._scores, []
+
+    def note_and_score(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        n_exact.append(len(rows))
+        return scores(vectors, rows, query)
+
+    monkeypatch.setattr(vector_search, "_scores", note_and_score)
+    n_met = sum(len(met) for met, _ in HashForest().scan(vectors, vectors[asked], asked, 20))
+    assert 20 * len(asked) <= sum(n_exact) < n_met / 10
+
+
+@pytest.mark.parametrize("size", [1e-160, 1.0, 1e100])
+def test_vectors_too_close_for_single_precision_keep_their_exact_order(size):
+    dice = np.random.default_rng(11)
+    vectors = (dice.standard_normal(16) + 1e-7 * dice.standard_normal((600, 16))) * size
+    # The queries are blind to these coordinates, which only scatter the vectors over the trees.
+    vectors = np.hstack([vectors, dice.standard_normal((600, 8)) * size])
+    asked = np.hstack([vectors[:70, :16], np.zeros((70, 8))])
+    scans = HashForest(target_recall=1).scan(vectors, asked, np.full(70, -1), 5)
+    for query, (met, scores) in zip(asked, scans, strict=True):
+        exact = np.einsum("ij,j->i", vectors, query)
+        assert sorted(met) == list(range(600))
+        assert sorted(zip(-scores, met, strict=True))[:5] == sorted(zip(-exact, range(600), strict=True))[:5]
+
+
+def test_repeated_and_null_ids_among_queries_from_another_table(spark):
+    table = small_table(spark, [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (2, [0.0, 2.0]), (3, None)], VECTOR)
+    asked = small_table(spark, [(9, [1.0, 1.0]), (9, [1.0, 1.0]), (2, [3.0, 0.0]), (None, [1.0, 1.0]), (8, [])], VECTOR)
+    tools.assert_rows(vector_search.nearest(table, asked), [(9, 1, 2, 2.0), (9, 2, 1, 1.0), (2, 1, 1, 3.0)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (2, [9.0, 9.0]), (4, [-1.0, 0.0])]
