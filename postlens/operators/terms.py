trending_terms: shuffle texts instead of a row per term

Symptom: trending_terms wrote and read 156 MB of shuffle for 59 MB of posts.
Evidence: 115 MB of it was 6.5 million rows of day, term and author, sent only to drop an author's repeats. The hash table in front of that shuffle took 84 MB in a task.
Fix: Send each text once, in ranges of day and author, and drop the repeats there. Authors with over 256 posts in a day are still counted term by term, so they cannot swamp a task; their broadcast list holds at most 2^18 hashes. The results are unchanged.
Effect: at 1 GB of input CPU 632 -> 456 s, shuffle 1.48 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.28 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 638 -> 88 MB; at 6 GB of input CPU 3380 -> 1287 s, shuffle 6.85 -> 4.08 GB, spill 3.04 -> 0.00 GB, read 2.43 -> 7.69 GB, longest task 77 -> 20 s, peak JVM execution memory of a task 772 -> 252 MB; with hot keys, at 1 GB of input CPU 492 -> 448 s, shuffle 1.31 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.27 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 570 -> 201 MB.

@@ -15,6 +15,11 @@ from postlens.operators.totals import overall
 from postlens.operators.vocabulary import dated_terms
 from postlens.session import freeze
 
+# An author's day is busy if it has more posts than this.
+BUSY_POSTS = 256
+# Only so many of the busiest are broadcast, as 2 MB of hashes. Any other has under a 2^18th of all posts.
+MAX_BUSY_DAYS = 2**18
+
 
 def media_counts(posts: DataFrame, min_posts: int) -> DataFrame:
     """``(term, n_posts, n_media)`` for each term that at least ``min_posts`` posts hold."""
@@ -33,12 +38,26 @@ def media_association(posts: DataFrame, min_posts: int = 10) -> DataFrame:
     return rated.withColumn("lift", F.try_divide("media_rate", overall(posts, F.avg(records.label()))))
 
 
+def _daily_users(posts: DataFrame) -> DataFrame:
+    """``(post_day, term, n_users)``: the number of distinct authors of each term on each UTC day.
+
+    An author's texts of one day are brought together to drop repeated terms. Those of a busy day would swamp one task,
+    so they are split where they are read, and partial aggregation absorbs their repeats.
+    """
+    keyed = posts.select("user_id", "ts", "text", F.xxhash64("user_id", clock.utc_day("ts")).alias("author_day"))
+    crowded = keyed.groupBy("author_day").count().where(F.col("count") > BUSY_POSTS)
+    busy = F.broadcast(crowded.orderBy(F.desc("count"), "author_day").limit(MAX_BUSY_DAYS))
+    on_calm_days = dated_terms(keyed.join(busy, "author_day", "anti"), "user_id", distinct=True)
+    on_busy_days = dated_terms(keyed.join(busy, "author_day", "semi"), "user_id").distinct()
+    return on_calm_days.unionByName(on_busy_days).groupBy("post_day", "term").agg(F.count("user_id").alias("n_users"))
+
+
 def trending(posts: DataFrame, k: int = 20, min_users: int = 3) -> DataFrame:
     """Per UTC day, the ``k`` terms whose number of authors grew most against the day before.
 
     Counting authors instead of posts keeps one busy account from setting a trend.
     """
-    days = dated_terms(posts, "user_id").groupBy("post_day", "term").agg(F.count_distinct("user_id").alias("n_users"))
+    days = _daily_users(posts)
     rising = (
         days.withColumn("n_users_before", clock.on_day_before("n_users", of="term"))
         .withColumn("growth", (F.col("n_users") + 1) / (F.col("n_users_before") + 1))

@@ -58,10 +58,19 @@ def coverage(posts: DataFrame) -> DataFrame:
     return ranked.select("token", "c", "n_posts", "rank", share.alias("coverage"))
 
 
-def dated_terms(posts: DataFrame, *kept: str) -> DataFrame:
-    """One ``(post_day, term)`` row per term occurrence in a dated post, after the ``kept`` columns."""
+def dated_terms(posts: DataFrame, *kept: str, distinct: bool = False) -> DataFrame:
+    """One ``(post_day, term)`` row per term occurrence in a dated post, after the ``kept`` columns.
+
+    ``distinct`` gives each row once. It shuffles texts, which are much smaller than a row for each of their terms, and
+    joins those that agree in day and ``kept`` into one. So it is only for posts among which these groups are small.
+    """
     dated = posts.where(F.col("ts").isNotNull()).select(*kept, "text", clock.utc_day("ts").alias("post_day"))
-    return dated.select(*kept, "post_day", F.explode(text.terms()).alias("term"))
+    if distinct:
+        # Ranges leave each task few days, so a count by day that follows has few partial counts to shuffle.
+        groups = dated.repartitionByRange("post_day", *kept).groupBy("post_day", *kept)
+        dated = groups.agg(F.concat_ws(" ", F.collect_set("text")).alias("text"))
+    terms = text.distinct_terms() if distinct else text.terms()
+    return dated.select(*kept, "post_day", F.explode(terms).alias("term"))
 
 
 def growth(posts: DataFrame) -> DataFrame:
